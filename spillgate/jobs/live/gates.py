@@ -1,0 +1,192 @@
+"""Live jobs that hold records back: resends, stragglers, and all that follows a run of failures.
+
+They rely on each partition arriving in offset order from batch to batch. Within a batch any order
+will do, and a partition is spread over many tasks.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from spillgate.functions.times import micros, micros_between, millis_between
+from spillgate.operators import steps
+from spillgate.operators.joins import broadcast_if_small
+from spillgate.operators.outgoing import OUTGOING_SCHEMA, forwarded
+from spillgate.operators.positions import POSITION
+from spillgate.operators.routing import destination_of
+from spillgate.operators.running import MAX, earlier, running_by_offset
+from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, has_status
+from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES
+from spillgate.sinks.folders import output_folder
+from spillgate.sinks.topics import Step, TopicTables
+from spillgate.sources.tables import BOOKING_RECORDS
+from spillgate.streaming.runner import cached, run_batches, stored
+from spillgate.streaming.tables import DayIndex, KeyedTable
+
+LATE_TOPIC = "late-record-dlq-topic"
+ON_TIME_TOPIC = "on-time-delivery-booked-topic"
+
+_MESSAGES_SCHEMA = "src_partition int, src_offset bigint, ts timestamp, msg_key string, status string, digest binary"
+_CLOCKS_SCHEMA = "src_partition int, last_offset bigint, clock timestamp"
+_BREAKERS_SCHEMA = (
+    "src_partition int, last_offset bigint, dead_in_a_row bigint, halt_offset bigint, "
+    "accepted bigint, filtered bigint, dead bigint, unprocessed bigint"
+)
+_TALLIES = (ACCEPTED, FILTERED, DEAD, "unprocessed")
+
+
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Run the delivery flow on each message only once, even if its sender delivered it several times.
+
+    Records with the same partition, time, key and bytes are one message, and the lowest offset is
+    kept. Copies share their time, so a batch looks them up only among the digests of its own days.
+    """
+    folder = output_folder(spark, output)
+    topics, messages = TopicTables(folder / "topics"), DayIndex(folder / "messages", _MESSAGES_SCHEMA, "ts")
+
+    def handle(records: DataFrame, batch: int) -> None:
+        first = F.min_by(F.struct(*records.columns), "src_offset").alias("first")
+        firsts = records.groupBy(_message_digest().alias("digest")).agg(first).select("digest", "first.*")
+        known = messages.read(messages.days_shared_with(records), before=batch)
+        with cached(firsts.join(known, "digest", "left_anti")) as new:
+            topics.write(DELIVERIES.outgoing(new, DELIVERY_RULES), Step(1, batch))
+            messages.add(batch, DELIVERIES.outcomes(new))
+
+    run_batches(BOOKING_RECORDS.stream(spark, data_dir), folder / "checkpoint", handle, every)
+    return messages.read(messages.days()).select(*POSITION, "ts", "msg_key", "status")
+
+
+def stream_late_record_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    grace_minutes: int = 60,
+    every: str | None = None,
+) -> DataFrame:
+    """Divert records that lag too far behind their partition's clock to a dead-letter topic.
+
+    A partition's clock is the greatest time among its earlier records. All other records are passed
+    on unchanged. Returns the late ones.
+    """
+    folder = output_folder(spark, output)
+    topics = TopicTables(folder / "topics", f"{OUTGOING_SCHEMA}, partition_time timestamp")
+    clocks = KeyedTable(folder / "clocks", _CLOCKS_SCHEMA, ["src_partition"], max_changes=0)
+
+    def handle(records: DataFrame, batch: int) -> None:
+        new = _beyond_last_offset(records, clocks.read(batch))
+        timed = running_by_offset(new.distinct(), ["src_partition"], "src_offset", latest=earlier(MAX, F.col("ts")))
+        partition_time = F.greatest("clock", "latest")
+        late = micros_between("ts", partition_time) > micros(timedelta(minutes=grace_minutes))
+        message = f"The record is over {grace_minutes} minutes behind its partition"
+        routed = timed.withColumns(
+            {
+                "error": F.when(late, steps.error(steps.PROCESSING, "lateness-check", "late_record", message)),
+                "route": destination_of(F.when(late, LATE_TOPIC).otherwise(ON_TIME_TOPIC)),
+            }
+        )
+        topics.write(forwarded(routed, F.when(late, partition_time).alias("partition_time")), Step(1, batch))
+        reached = F.max("src_offset").alias("last_offset"), F.max(F.greatest("clock", "ts")).alias("clock")
+        clocks.upsert(batch, new.groupBy("src_partition").agg(*reached))
+
+    run_batches(BOOKING_RECORDS.stream(spark, data_dir), folder / "checkpoint", handle, every)
+    letters = topics.read().where(F.col("out_topic") == LATE_TOPIC)
+    return letters.select(
+        *POSITION,
+        F.col("out_key").cast("string").alias("msg_key"),
+        "ts",
+        "partition_time",
+        millis_between("ts", "partition_time").alias("late_ms"),
+    )
+
+
+def stream_circuit_breaker(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_in_a_row: int = 5,
+    every: str | None = None,
+) -> DataFrame:
+    """Dead-letter single failures, but halt a partition for good after several in a row.
+
+    Such a run points to a fault in the system, not in a record. Returns where each partition halted
+    and what became of its records.
+    """
+    folder = output_folder(spark, output)
+    topics = TopicTables(folder / "topics")
+    breakers = KeyedTable(folder / "breakers", _BREAKERS_SCHEMA, ["src_partition"], max_changes=0)
+
+    def handle(records: DataFrame, batch: int) -> None:
+        before = breakers.read(batch)
+        new = _beyond_last_offset(records, before).select(*records.columns)
+        with (
+            cached(DELIVERIES.outcomes(new).select(*POSITION, "status").distinct()) as statuses,
+            stored(_halts(statuses, before, max_in_a_row)) as halts,
+        ):
+            halts = broadcast_if_small(halts)
+            handled = new.join(halts, "src_partition", "left").where(~_is_behind_halt())
+            topics.write(DELIVERIES.outgoing(handled, DELIVERY_RULES).distinct(), Step(1, batch))
+            breakers.upsert(batch, _advance_breakers(before, statuses.join(halts, "src_partition", "left")))
+
+    run_batches(BOOKING_RECORDS.stream(spark, data_dir), folder / "checkpoint", handle, every)
+    return breakers.read().select("src_partition", "halt_offset", *_TALLIES)
+
+
+def _message_digest() -> Column:
+    """SHA-256 of what identifies a message. The lengths keep null, empty and shifted bytes apart."""
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in ("msg_key", "msg_value")]
+    parts = [F.col("src_partition"), F.unix_micros("ts"), *lengths, F.col("msg_key"), F.col("msg_value")]
+    return F.unhex(F.sha2(F.concat_ws("|", *[part.cast("string") for part in parts]), 256))
+
+
+def _beyond_last_offset(records: DataFrame, state: DataFrame) -> DataFrame:
+    """Records with their partition's state, without the copies of those that earlier batches had."""
+    joined = records.join(broadcast_if_small(state), "src_partition", "left")
+    return joined.where(F.isnull("last_offset") | (F.col("src_offset") > F.col("last_offset")))
+
+
+def _is_behind_halt() -> Column:
+    return (F.col("src_offset") > F.col("halt_offset")).eqNullSafe(True)
+
+
+def _halts(statuses: DataFrame, before: DataFrame, max_in_a_row: int) -> DataFrame:
+    """Each partition's `halt_offset`, old or new, and the `last_sound` offset of this batch."""
+    dead = has_status(DEAD)
+    sound_offset = F.when(~dead, F.col("src_offset"))
+    runs = running_by_offset(statuses, ["src_partition"], "src_offset", since=earlier(MAX, sound_offset))
+    place = F.row_number().over(Window.partitionBy("src_partition", "since").orderBy("src_offset"))
+    # A run that no sound record precedes goes on from the last batch.
+    carried = F.coalesce(F.when(F.isnull("since"), F.col("dead_in_a_row")), F.lit(0))
+    tripping = (
+        runs.where(dead)
+        .withColumn("place", place)
+        .where(F.col("place") <= max_in_a_row)
+        .join(broadcast_if_small(before), "src_partition", "left")
+        .where(F.col("place") + carried >= max_in_a_row)
+    )
+    return (
+        tripping.select("src_partition", F.col("src_offset").alias("halt_offset"))
+        .union(before.select("src_partition", "halt_offset"))
+        .unionByName(statuses.select("src_partition", sound_offset.alias("last_sound")), allowMissingColumns=True)
+        .groupBy("src_partition")
+        .agg(F.min("halt_offset").alias("halt_offset"), F.max("last_sound").alias("last_sound"))
+    )
+
+
+def _advance_breakers(before: DataFrame, statuses: DataFrame) -> DataFrame:
+    ending = F.when(_is_behind_halt(), "unprocessed").otherwise(F.col("status"))
+    in_last_run = F.isnull("last_sound") | (F.col("src_offset") > F.col("last_sound"))
+    batch = statuses.groupBy("src_partition", "halt_offset", "last_sound").agg(
+        F.max("src_offset").alias("last_offset"),
+        F.count_if(in_last_run).alias("dead_in_a_row"),
+        *[F.count_if(ending == name).alias(name) for name in _TALLIES],
+    )
+
+    def continued(name: str) -> Column:
+        return F.col(name) + F.coalesce(F.col("before")[name], F.lit(0))
+
+    run = F.when(F.isnull("last_sound"), continued("dead_in_a_row")).otherwise(F.col("dead_in_a_row"))
+    joined = batch.join(before.select("src_partition", F.struct("*").alias("before")), "src_partition", "left")
+    return joined.withColumns({"dead_in_a_row": run, **{name: continued(name) for name in _TALLIES}})

@@ -1,0 +1,106 @@
+"""Live tables about dead letters: where each came from, and whether anyone has looked at it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spillgate.functions import headers
+from spillgate.functions.times import DAY, shifted
+from spillgate.operators.positions import LETTER_POSITION
+from spillgate.sinks.folders import output_folder
+from spillgate.sources.tables import DEAD_LETTERS, TRIAGE_DECISIONS
+from spillgate.streaming.runner import cached, run_batches, started, state_on_disk
+from spillgate.streaming.tables import DayIndex, KeyedTable
+
+_ORIGIN_HEADERS = {
+    "origin_topic": headers.ORIGINAL_TOPIC,
+    "origin_partition": headers.ORIGINAL_PARTITION,
+    "origin_offset": headers.ORIGINAL_OFFSET,
+}
+_REGISTRY_SCHEMA = (
+    "origin_topic string, origin_partition string, origin_offset string, letters bigint, first_ts timestamp, "
+    "last_ts timestamp, last_dlq_topic string, last_error_type string, attempts int"
+)
+_POSITION_SCHEMA = "dlq_topic string, dlq_partition int, dlq_offset bigint"
+
+
+def stream_letter_registry_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep one registry row for each original record, merging double publications and failed replays.
+
+    A letter's origin is in its first failure headers. Letters without one go to a quarantine table.
+    """
+    folder, origin = output_folder(spark, output), list(_ORIGIN_HEADERS)
+    registry = KeyedTable(folder / "registry", _REGISTRY_SCHEMA, origin)
+    origins = {column: headers.first(name) for column, name in _ORIGIN_HEADERS.items()}
+    letters = DEAD_LETTERS.stream(spark, data_dir).withColumns(origins)
+    traceable = F.concat(*origin).isNotNull()
+
+    failure = headers.last(headers.EXCEPTION_TYPE).alias("error_type"), headers.attempts().alias("attempts")
+    latest = F.max(F.struct("ts", *LETTER_POSITION, "error_type", "attempts"))
+    entries = (
+        letters.where(traceable)
+        .select(*origin, "ts", *LETTER_POSITION, *failure)
+        .dropDuplicates(LETTER_POSITION)
+        .groupBy(*origin)
+        .agg(
+            F.count("*").alias("letters"),
+            F.min("ts").alias("first_ts"),
+            latest["ts"].alias("last_ts"),
+            latest["dlq_topic"].alias("last_dlq_topic"),
+            latest["error_type"].alias("last_error_type"),
+            latest["attempts"].alias("attempts"),
+        )
+    )
+
+    def handle(changed: DataFrame, batch: int) -> None:
+        with cached(changed):
+            # Spark commits its state only for a batch that is read, even if the table has it already.
+            changed.count()
+            registry.upsert(batch, changed)
+
+    strays = letters.where(~traceable).drop(*origin).dropDuplicates(LETTER_POSITION)
+    to_quarantine = strays.writeStream.format("parquet").option("path", (folder / "quarantine").path)
+    with state_on_disk(spark), started(to_quarantine, folder / "quarantine_checkpoint", every) as quarantine:
+        run_batches(entries, folder / "checkpoint", handle, every, until=quarantine.exception, output_mode="update")
+        quarantine.awaitTermination()
+    return registry.read()
+
+
+def stream_triage_deadline(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Match letters with the operators' decisions, and flag those without a verdict within 24 hours.
+
+    The escalation table lists every letter that lacks such a verdict so far, with its `deadline`. A
+    letter leaves it when the verdict turns up, however late either stream delivers.
+    """
+    folder = output_folder(spark, output)
+    events = DayIndex(folder / "events", f"{_POSITION_SCHEMA}, at timestamp, is_letter boolean", "at")
+    triage = KeyedTable(folder / "triage", f"{_POSITION_SCHEMA}, first_decided_at timestamp", LETTER_POSITION)
+    escalations = KeyedTable(folder / "escalations", f"{_POSITION_SCHEMA}, deadline timestamp", LETTER_POSITION)
+
+    def handle(arrived: DataFrame, batch: int) -> None:
+        days = events.add(batch, arrived.distinct())
+        near = events.read(day + shift for day in days for shift in (-1, 0, 1))
+        with cached(_first_verdicts(near).where(F.col("batch") == batch)) as changed:
+            triage.upsert(batch, changed)
+            escalations.upsert(batch, changed.where(F.isnull("first_decided_at")), replacing=changed)
+
+    letters = DEAD_LETTERS.stream(spark, data_dir).selectExpr(*LETTER_POSITION, "ts as at", "true as is_letter")
+    verdicts = TRIAGE_DECISIONS.stream(spark, data_dir).where(F.isnotnull("verdict"))
+    both = letters.union(verdicts.select(*LETTER_POSITION, "decided_at", F.lit(False)))
+    run_batches(both, folder / "checkpoint", handle, every)
+    return triage.read().withColumn("overdue", F.isnull("first_decided_at"))
+
+
+def _first_verdicts(events: DataFrame) -> DataFrame:
+    """Each letter's `deadline`, its `first_decided_at` and the last `batch` that bears on them."""
+    letters = events.where("is_letter").withColumn("deadline", shifted("at", DAY))
+    verdicts = events.where("not is_letter").selectExpr(*LETTER_POSITION, "at as decided_at", "batch as decided_in")
+    in_time = letters.join(verdicts, list(LETTER_POSITION)).where("decided_at between at and deadline")
+    return (
+        letters.unionByName(in_time, allowMissingColumns=True)
+        .groupBy(*LETTER_POSITION, "deadline")
+        .agg(F.min("decided_at").alias("first_decided_at"), F.max(F.greatest("batch", "decided_in")).alias("batch"))
+    )

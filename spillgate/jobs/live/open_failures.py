@@ -1,0 +1,116 @@
+"""Live views of what is going wrong: incidents, and keys whose latest booking failed."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from spillgate.functions.times import periods, shifted
+from spillgate.operators.joins import null_safe_join
+from spillgate.operators.positions import POSITION
+from spillgate.plans.deliveries import DELIVERIES
+from spillgate.sinks.folders import output_folder
+from spillgate.sources.tables import BOOKING_RECORDS, FAILURE_REPORTS
+from spillgate.streaming.runner import cached, run_batches, state_on_disk
+from spillgate.streaming.tables import DayIndex, KeyedTable
+
+_SOURCE_OF_ERRORS = ["application_id", "src_partition", "error_type"]
+_INCIDENTS_SCHEMA = (
+    "application_id string, src_partition int, error_type string, "
+    "started_at timestamp, ended_at timestamp, failures bigint"
+)
+_OUTCOMES_SCHEMA = "msg_key string, ts timestamp, src_partition int, src_offset bigint, error_type string"
+_UNRESOLVED_SCHEMA = "msg_key string, open_failures bigint, open_since timestamp, last_error_type string"
+
+
+def stream_failure_incidents(
+    spark: SparkSession, data_dir: str, output: str | None = None, gap_minutes: int = 10, every: str | None = None
+) -> DataFrame:
+    """Keep a table of incidents: bursts of one error in one application and partition.
+
+    A quiet time of over `gap_minutes` ends an incident, and a late report can join two into one.
+    """
+    folder, gap = output_folder(spark, output), timedelta(minutes=gap_minutes)
+    incidents = KeyedTable(folder / "incidents", _INCIDENTS_SCHEMA, [*_SOURCE_OF_ERRORS, "started_at"])
+
+    def handle(reports: DataFrame, batch: int) -> None:
+        # Reports within one slot of a gap's length belong together, however many they are.
+        slots = reports.groupBy(*_SOURCE_OF_ERRORS, periods("failed_at", gap).alias("slot")).agg(
+            F.min("failed_at").alias("started_at"), F.max("failed_at").alias("ended_at"), F.count("*").alias("failures")
+        )
+        with cached(slots.drop("slot")) as bursts:
+            # Spark commits its state only for a batch that is read, even if the table has it already.
+            bursts.count()
+            near = _within_reach(incidents.read(batch), bursts, gap)
+            incidents.upsert(batch, _merge_bursts(bursts.unionByName(near), gap), replacing=near)
+
+    reports = FAILURE_REPORTS.stream(spark, data_dir).select("failure_id", "failed_at", *_SOURCE_OF_ERRORS)
+    with state_on_disk(spark):
+        run_batches(reports.dropDuplicates(["failure_id"]), folder / "checkpoint", handle, every)
+    return incidents.read()
+
+
+def stream_unresolved_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep a table of the keys whose latest booking failed, and clear each once a sound one follows.
+
+    Open failures are rows of a table, not a list under their key, since a late sound record may
+    close any part of them and one key may have millions.
+    """
+    folder, order = output_folder(spark, output), ["ts", *POSITION]
+    history = DayIndex(folder / "history", _OUTCOMES_SCHEMA, "ts")
+    open_failures = KeyedTable(folder / "open_failures", _OUTCOMES_SCHEMA, POSITION)
+    unresolved = KeyedTable(folder / "unresolved", _UNRESOLVED_SCHEMA, ["msg_key"])
+
+    def handle(outcomes: DataFrame, batch: int) -> None:
+        # Every failure matters, but of a key's sound records only the last.
+        dead = F.isnotnull("error_type")
+        last = F.max(F.struct(*order, "error_type")).alias("last")
+        relevant = outcomes.groupBy("msg_key", F.when(dead, F.struct(*POSITION))).agg(last)
+        days = history.add(batch, relevant.select("msg_key", "last.*"))
+        recent = history.read(day for day in history.days() if days and day >= days[0])
+        arrived = recent.where(F.col("batch") == batch).drop("batch")
+
+        was_open = open_failures.read(batch).join(arrived.select("msg_key").distinct(), "msg_key", "left_semi")
+        sound = recent.where(~dead).select(F.col("msg_key").alias("sound_key"), F.struct(*order).alias("sound_at"))
+        resolves = (F.col("msg_key") == F.col("sound_key")) & (F.col("sound_at") > F.struct(*order))
+        failures = arrived.where(dead).unionByName(was_open).distinct()
+        with cached(failures.join(sound, resolves, "left_anti")) as still_open:
+            keys = still_open.groupBy("msg_key").agg(
+                F.count("*").alias("open_failures"),
+                F.min("ts").alias("open_since"),
+                F.max_by("error_type", F.struct(*order)).alias("last_error_type"),
+            )
+            open_failures.upsert(batch, still_open, replacing=was_open)
+            unresolved.upsert(batch, keys, replacing=was_open)
+
+    keyed = BOOKING_RECORDS.stream(spark, data_dir).where(F.col("msg_key") != "")
+    outcomes = DELIVERIES.outcomes(keyed).select("msg_key", *order, F.col("error.type").alias("error_type"))
+    run_batches(outcomes, folder / "checkpoint", handle, every)
+    return unresolved.read()
+
+
+def _within_reach(incidents: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored incidents that new bursts might extend or join."""
+    reach = bursts.groupBy(*_SOURCE_OF_ERRORS).agg(
+        shifted(F.min("started_at"), -gap).alias("earliest"), shifted(F.max("ended_at"), gap).alias("latest")
+    )
+    joined = null_safe_join(incidents, reach, _SOURCE_OF_ERRORS, "inner")
+    return joined.where("ended_at >= earliest and started_at <= latest").select(*incidents.columns)
+
+
+def _merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
+    """Join bursts that are at most a gap apart. A window holds at most two rows for each slot of time."""
+    in_time_order = Window.partitionBy(*_SOURCE_OF_ERRORS).orderBy("started_at", "ended_at")
+    quiet_since = F.max("ended_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        bursts.withColumn("begins", F.col("started_at") > shifted(quiet_since, gap))
+        .withColumn("incident", F.count_if("begins").over(in_time_order))
+        .groupBy(*_SOURCE_OF_ERRORS, "incident")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("failures").alias("failures"),
+        )
+    )

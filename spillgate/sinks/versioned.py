@@ -1,0 +1,56 @@
+"""Tables that a batch job replaces as a whole."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from spillgate.sinks.folders import Folder, OwnFolder, stage
+
+
+class VersionedTable:
+    """A Parquet table whose content is its highest `version=N` folder.
+
+    A version appears only when it is complete. So a job that stops midway leaves the old table
+    whole, and a rerun replaces the earlier output instead of adding to it.
+    """
+
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+        self.folder = folder
+        self.partition_by = partition_by
+        self._written: list[OwnFolder] = []
+
+    def exists(self) -> bool:
+        return bool(self.folder.numbers("version"))
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current version."""
+        versions = self.folder.numbers("version")
+        if not versions:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        return (self.folder / f"version={versions[-1]}").read(schema)
+
+    def read_or_start(self, initial: DataFrame) -> DataFrame:
+        """The current version; the first is a copy of `initial`."""
+        return self.read(initial.schema) if self.exists() else self.replace(initial)
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Make `rows` the table's content and return them as stored.
+
+        `check` sees the written files before anyone else, and keeps them out by raising.
+        """
+        version = max(self.folder.numbers("version"), default=0) + 1
+        staged = stage(rows, self.folder, self.partition_by)
+        if check:
+            check(staged.read(rows.schema))
+        self._written.append(staged.move_to(self.folder / f"version={version}"))
+        return self._written[-1].read(rows.schema).select(*rows.columns)
+
+    def drop_superseded(self) -> list[str]:
+        """Remove the old versions that this object wrote, and return the paths of all other old ones.
+
+        Versions from earlier runs may still have readers, so removing them is left to their owner.
+        """
+        while len(self._written) > 1:
+            self._written.pop(0).remove()
+        return [f"{self.folder.path}/version={number}" for number in self.folder.numbers("version")[:-1]]
