@@ -4,3 +4,10 @@ Every record ends as accepted, filtered or dead. A dead record keeps its bytes a
 a policy decides where it goes. See `plans.flow` for the processing, `plans.policies` for the
 policies, `streaming.application` for running them, and `jobs` for ready-made jobs.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions of this package that run in tasks travel with them, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

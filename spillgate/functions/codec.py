@@ -112,6 +112,20 @@ def fits(part: Column, data_type: T.DataType) -> Column:
     return part.isNull() | shaped
 
 
+def without_repeated_keys(value: Column, data_type: T.DataType) -> Column:
+    """A parsed value in whose maps, at any depth, only the last entry of each key is left."""
+    if "map<" not in data_type.simpleString():
+        return value
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda item: without_repeated_keys(item, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        fields = [without_repeated_keys(value[f.name], f.dataType).alias(f.name) for f in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    keys, entries = F.array_distinct(F.map_keys(value)), F.map_entries(value)
+    values = F.transform(keys, lambda key: without_repeated_keys(last_value(entries, key), data_type.valueType))
+    return F.map_from_arrays(keys, values)
+
+
 def whole_part(number: Column) -> Column:
     """A JSON number's text cut toward zero, as text; null if that is too long for any integer.
 

@@ -9,6 +9,11 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
 
 
+def hash_fraction(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but depends on the values alone, so retries agree."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def last_value(entries: Column, key: Column | str) -> Column:
     """The `value` of the last entry with this `key` in an array, or null if there is none."""
     backwards = F.reverse(entries)

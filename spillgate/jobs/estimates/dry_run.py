@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillgate.functions.columns import hash_fraction
 from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES, routed_bookings
 from spillgate.sources.tables import BOOKING_RECORDS
 
@@ -15,8 +16,8 @@ def sampled_dry_run(spark: SparkSession, data_dir: str, one_in: int = 10, seed:
     A row is drawn by a hash of the seed, its position and its place in its file. So copies of a
     record are drawn independently, and the draw does not depend on how Spark splits the files.
     """
-    ticket = F.xxhash64(F.lit(seed), "src_partition", "src_offset", "_metadata.row_index")
-    drawn = BOOKING_RECORDS.read(spark, data_dir).where(ticket / 2.0**64 + 0.5 <= 1 / one_in)
+    ticket = hash_fraction(F.lit(seed), "src_partition", "src_offset", "_metadata.row_index")
+    drawn = BOOKING_RECORDS.read(spark, data_dir).where(ticket <= 1 / one_in)
     routed = routed_bookings(drawn).select(F.coalesce("route.topic", F.lit(DROPPED)).alias("to"))
 
     destinations = [DELIVERIES.output_topic, *DELIVERY_RULES.topics(), DROPPED]

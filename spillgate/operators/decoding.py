@@ -76,7 +76,8 @@ def _decoder(schema: T.StructType, value: str) -> list[Column]:
         "_parsed": F.when(~plain, _parse(text, schema)),
         "_state": F.when(plain, DECODED).otherwise(_state(value, text, parsed, schema)),
     }
-    payload = F.when(state == DECODED, F.struct(*[parsed[name].alias(name) for name in schema.names]))
+    fields = [codec.without_repeated_keys(parsed[field.name], field.dataType).alias(field.name) for field in schema]
+    payload = F.when(state == DECODED, F.struct(*fields))
     if codec.is_flat(schema):
         cuts = codec.plain_fields(F.when(plain, text), schema)
         columns.update(cuts)
@@ -100,7 +101,7 @@ def _state(value: str, text: Column, parsed: Column, schema: T.StructType) -> Co
     # It also objects to a mistyped field that a later one of the same name replaces.
     overruled = (
         codec.may_repeat_a_field(text, schema)
-        & codec.fits(json_text.outline(text), schema)
+        & codec.fits(json_text.trimmed(json_text.outline(text)), schema)
         & json_text.is_json(text)
     )
     tombstone = F.isnull(value) | (json_text.trimmed(text) == "null")

@@ -5,14 +5,20 @@ gathers a node's neighbours in one place: aggregates combine before the shuffle,
 stored tables, so adaptive execution can split a hub.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillgate.sinks.folders import materialize, write_scratch
+from spillgate.sinks.folders import materialize
 
 JUMPS_PER_PASS = 4
+# Bounds a task's memory: about a million edges with Spark's default batch size.
+ARROW_BATCHES_AT_ONCE = 100
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -33,31 +39,42 @@ def roots(links: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Give each `node` of the edges (`a`, `b`) a `component`, which is one of that component's nodes.
+    """Give each `node` of the stored edges (`a`, `b`) a `component`, which is one of that component's nodes.
 
-    Each pass merges every node into whichever of itself and its neighbours has the least hash, and
-    drops the edges that have become loops. A new hash for each pass makes the graph shrink
-    geometrically whatever its shape (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    In each pass a task connects the edges that it happens to hold. Every node then merges into the
+    node of least hash that any task connected it to, and edges that have become loops are dropped.
+    Ranking by hash makes even a chain of consecutive ids shrink geometrically.
     """
-    a, b = F.col("a"), F.col("b")
-    stored, merges = write_scratch(edges.select(a, b).distinct()), []
-    while not (current := stored.read(edges.select(a, b).schema)).isEmpty():
-        rank = {end: F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
-        lower = F.when(rank["a"] <= rank["b"], a).otherwise(b)
-        merge = materialize(
-            current.withColumn("node", F.explode(F.array(a, b)))
-            .groupBy("node")
-            .agg(F.min_by(lower, F.least(*rank.values())).alias("component"))
-        )
-        merges.append(merge)
-        moved = _relabel(_relabel(current, "a", merge), "b", merge).where(a != b)
-        smaller = write_scratch(moved.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
-        stored.remove()
-        stored = smaller
-    if not merges:
-        return current.toDF("node", "component")
-    return reduce(lambda labels, merge: _relabel(merge, "component", labels), reversed(merges))
+    a, b, merges = F.col("a"), F.col("b"), []
+    labels = edges.select(a.alias("node"), b.alias("component"), F.xxhash64(b).alias("rank")).schema
+    while not merges or not edges.isEmpty():
+        ranked = edges.select(a, b, F.xxhash64(a).alias("a_rank"), F.xxhash64(b).alias("b_rank"))
+        local = ranked.mapInArrow(_connect_locally, labels)
+        merges.append(materialize(local.groupBy("node").agg(F.min_by("component", "rank").alias("component"))))
+        moved = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where(a != b)
+        edges = materialize(moved.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+    return reduce(lambda later, merge: _relabel(merge, "component", later), reversed(merges))
+
+
+def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, ARROW_BATCHES_AT_ONCE)):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+        codes, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        ranks[codes] = np.concatenate([batch[f"{end}_rank"].to_numpy() for end in "ab" for batch in chunk])
+        by_rank = np.argsort(ranks)
+        least = by_rank[_least_connected(*np.split(np.argsort(by_rank)[codes], 2), len(ranks))]
+        columns = [ends.dictionary.take(by_rank), ends.dictionary.take(least), pa.array(ranks[least])]
+        yield pa.record_batch(columns, ["node", "component", "rank"])
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For the nodes 0 to `count` - 1, the least node that the edges connect each to."""
+    least = np.arange(count)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
 
 
 def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,12 +4,10 @@ Records reach Python in Arrow batches. Column expressions are much faster, so us
 for logic that Spark's functions cannot state.
 """
 
-import sys
 from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,9 +15,6 @@ from pyspark.sql.types import StructType
 
 from spillgate.operators import steps
 
-# The few functions of this package that run in tasks travel with them, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules["spillgate"])
-
 
 def guarded_call(function: Callable[[dict], Any], argument: Column, result_type: str) -> Column:
     """Call `function` on each non-null struct, giving `struct<result, error_type, error_message>`.

@@ -11,12 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spillgate.functions.columns import hash_fraction
 from spillgate.operators.joins import null_safe_join
 from spillgate.sinks.folders import materialize
 
 OFFSET_BLOCK_BITS = 16
-CUTS_PER_TASK = 4
-MAX_CUTS = 2**17 - 1
+
+# Blocks differ in size and reach tasks by hash, so it takes many of them to even out a task's load.
+BLOCKS_PER_TASK = 32
+MIN_BLOCK_ROWS = 16
+MAX_BLOCKS = 2**15
 
 
 class Fold(NamedTuple):
@@ -61,18 +65,20 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     """
     stored = materialize(rows)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut_count = min(CUTS_PER_TASK * tasks - 1, MAX_CUTS)
-    place = F.struct(*order)
+    count = stored.count()
+    blocks = min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS, count // MIN_BLOCK_ROWS + 1)
+    most_cuts, place = 2 * blocks - 1, F.struct(*order)
     cuts = (
-        stored.orderBy(F.xxhash64(*keys, *order), *keys, *order)
-        .limit(cut_count)
+        stored.where(hash_fraction(*keys, *order) * count < blocks)
+        .orderBy(*keys, *order)
+        .limit(most_cuts)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
     )
 
     # A row's block is the number of its group's cuts at or before it, found by binary search.
     blocked = null_safe_join(stored, F.broadcast(cuts), keys, "left").withColumn("_block", F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         probe = F.col("_block") + 2**bit
         reached = F.try_element_at("_cuts", probe) <= place
         blocked = blocked.withColumn("_block", F.when(reached, probe).otherwise(F.col("_block")))

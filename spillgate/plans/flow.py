@@ -60,8 +60,10 @@ class Flow:
         return outgoing(routed, key, value, *also)
 
     def outgoing(self, records: DataFrame, router: Router) -> DataFrame:
-        """All that is to be written for these raw records."""
-        return self.encode(self.route(self.outcomes(records), router).where(F.isnotnull("route")))
+        """All that is to be written for these raw records. A failure without a route fails the write."""
+        routed = self.route(self.outcomes(records), router)
+        lost = F.raise_error("a failed record has no route; give its phase a policy")
+        return self.encode(routed.where(F.when(F.isnotnull("route"), True).when(F.isnotnull("error"), lost)))
 
     def _run(self, begun: DataFrame) -> DataFrame:
         processed = self.process(begun)

@@ -45,7 +45,10 @@ class TopicTables:
     def read(self) -> DataFrame:
         """Everything written so far, with the `run` and `batch` that wrote it."""
         schema = f"{self.schema}, run int, batch bigint"
-        return self.folder.read(schema) if self.folder.names() else no_rows(self.folder.spark, schema)
+        if not self.folder.names():
+            return no_rows(self.folder.spark, schema)
+        # Spark reads the folder of an empty name back as null.
+        return self.folder.read(schema).fillna("", ["out_topic"])
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillgate.operators.joins import broadcast_if_small
-from spillgate.operators.steps import DEAD, has_status, no_error
+from spillgate.operators.steps import no_error
 from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies
 from spillgate.sinks.topics import Sink, Step
@@ -87,8 +87,7 @@ class Application:
             return
         plan = self.progress.plan(step, self._positions_after(records, self._positions_before(step)))
         covered = _from_start(records, plan).where(F.col("src_offset") < F.col("next_offset"))
-        routed = self.flow.route(self.flow.outcomes(covered.select(*records.columns)), self.policies)
-        self._write(self.flow.encode(_sendable(routed)), step)
+        self._write(self.flow.outgoing(covered.select(*records.columns), self.policies), step)
         self.progress.save(step)
 
     def _positions_before(self, step: Step) -> DataFrame:
@@ -153,9 +152,3 @@ def _from_start(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records that no earlier run has handled, with their partition's position."""
     joined = records.join(broadcast_if_small(positions), "src_partition", "left")
     return joined.where(F.isnull("start_offset") | (F.col("src_offset") >= F.col("start_offset")))
-
-
-def _sendable(routed: DataFrame) -> DataFrame:
-    """The records with a route. A dead one has none only if its policy was taken away after a crash."""
-    lost = F.raise_error("a step that broke off has to be finished under a policy for its failures")
-    return routed.where(F.when(F.isnotnull("route"), True).when(has_status(DEAD), lost).otherwise(False))
