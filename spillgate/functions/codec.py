@@ -15,6 +15,11 @@ from spillgate.functions.columns import last_value
 # How many digits always fit each integer type.
 _SAFE_DIGITS = {T.ByteType(): 2, T.ShortType(): 4, T.IntegerType(): 9, T.LongType(): 18}
 
+# A JSON string without escapes. Java tests a class of single characters with one table lookup, far
+# faster than a union of ranges. Bytes that are not UTF-8 reach it as U+FFFD, and so do not match.
+_PLAIN_ASCII = "[" + re.escape("".join(c for c in map(chr, range(0x20, 0x7F)) if c not in '"\\')) + "]"
+_PLAIN_STRING = rf'"{_PLAIN_ASCII}*(?:[\x7f-\ufffc]{_PLAIN_ASCII}*)*+"'
+
 _LONGEST_ESCAPE = len(r"\u001F")
 _LONGEST_INTEGER = len(str(-(2**63)))
 
@@ -142,5 +147,5 @@ def whole_part(number: Column) -> Column:
 
 def _plain_pattern(data_type: T.DataType) -> str:
     if data_type == T.StringType():
-        return r'"[^"\\\x00-\x1f]*+"'
+        return _PLAIN_STRING
     return f"-?(?:0|[1-9][0-9]{{0,{_SAFE_DIGITS[data_type] - 1}}})"

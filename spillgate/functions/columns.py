@@ -16,8 +16,9 @@ def hash_fraction(*columns: Column | str) -> Column:
 
 def last_value(entries: Column, key: Column | str) -> Column:
     """The `value` of the last entry with this `key` in an array, or null if there is none."""
-    backwards = F.reverse(entries)
-    return F.get(backwards, F.array_position(backwards["key"], key).cast("int") - 1)["value"]
+    # Taking the entry first and its value second trips Spark's pruning of nested columns.
+    from_end = F.array_position(F.reverse(entries["key"]), key).cast("int")
+    return F.get(entries["value"], F.array_size(entries["key"]) - from_end)
 
 
 def non_empty(text: Column | str) -> Column:

@@ -31,7 +31,7 @@ def last(name: str) -> Column:
 
 def first(name: str) -> Column:
     """The value of the first header of this name."""
-    return F.get("headers", F.array_position("headers.key", name).cast("int") - 1)["value"]
+    return F.get("headers.value", F.array_position("headers.key", name).cast("int") - 1)
 
 
 def source_position() -> list[Column]:

@@ -4,6 +4,8 @@ Spark's JSON functions forgive a lot: single quotes, `NaN`, text after the value
 only a forgiving reader understands has to become a dead letter, so these helpers close the gaps.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 
+# The parser stops reading at the end of the first value. So text is parsed as the first element of
+# an array whose second is this mark, which no record can contain: trailing text then either is a
+# syntax error or keeps the mark from arriving in second place.
+END_MARK = secrets.token_hex(8)
+
 _WHITE_SPACE = " \t\n\r"
 
 # Possessive quantifiers keep Java's matcher from recursing, so a string may be of any length.
@@ -39,19 +46,9 @@ def members(text: Column) -> Column:
     return F.map_entries(F.from_json(text, "map<string, string>", STRICT))
 
 
-def stands_alone(text: Column) -> Column:
-    """Whether nothing follows the JSON value that the text begins with.
-
-    Inside brackets, trailing text is a syntax error, or adds an element, or closes the array
-    early. The first count catches the first two cases and the second count the third.
-    """
-    alone = F.json_array_length(_bracketed(text)).eqNullSafe(1)
-    return alone & F.json_array_length(_bracketed(text, ",0]")).eqNullSafe(2)
-
-
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value. Never null."""
-    return stands_alone(text) & elements(_bracketed(text)).isNotNull()
+    return F.get(_with_end_mark(text), 1).eqNullSafe(END_MARK)
 
 
 def outline(text: Column) -> Column:
@@ -100,7 +97,7 @@ def unwrap_strings(text: Column) -> Column:
 
     def peel(state: Column, _: Column) -> Column:
         wrapped = opens_a_string(state["text"]) & is_json(state["text"])
-        content = F.get(elements(_bracketed(state["text"])), 0)
+        content = F.get(_with_end_mark(state["text"]), 0)
         return (
             F.when(state["done"], state)
             .when(wrapped, peeled(state["layers"] + 1, content, False))
@@ -115,5 +112,5 @@ def unwrap_strings(text: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), most_layers), start, peel, lambda end: end.dropFields("done"))
 
 
-def _bracketed(text: Column, closing: str = "]") -> Column:
-    return F.concat(F.lit("["), text, F.lit(closing))
+def _with_end_mark(text: Column) -> Column:
+    return elements(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))

@@ -13,6 +13,7 @@ from spillgate.jobs.applications.downstream import (
     upsert_delivery_snapshot,
 )
 from spillgate.jobs.applications.streams import (
+    collect_dead_letters,
     deliveries_fail_fast_stream,
     deliveries_fixed_dlq_stream,
     deliveries_on_live_broker,
@@ -53,7 +54,7 @@ from spillgate.jobs.quality.senders import (
     time_to_recovery,
     top_failing_trucks,
 )
-from spillgate.jobs.records.raw import decode_records, decode_with_coercion, record_outcomes
+from spillgate.jobs.records.raw import decode_records, decode_with_coercion, record_outcomes, stage_funnel
 from spillgate.jobs.records.typed import encode_records, guarded_user_functions, validate_typed_bookings
 from spillgate.jobs.routing.bookings import dead_letter_headers, dead_letter_routes, destination_counts
 from spillgate.jobs.routing.reports import custom_resolver, dlq_fallback_delivery, route_reported_failures
@@ -74,6 +75,7 @@ __all__ = [
     "deliveries_fail_fast_stream",
     "deliveries_policy_per_phase_stream",
     "deliveries_restart_with_dlq",
+    "collect_dead_letters",
     "deliveries_on_live_broker",
     "manifests_nested_stream",
     "sampled_dry_run",
@@ -125,6 +127,7 @@ __all__ = [
     "decode_records",
     "decode_with_coercion",
     "record_outcomes",
+    "stage_funnel",
     "encode_records",
     "validate_typed_bookings",
     "guarded_user_functions",

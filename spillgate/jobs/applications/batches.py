@@ -1,5 +1,6 @@
 """The delivery application as a batch over the stored log: catching up, backfilling and rewinding."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
@@ -13,9 +14,10 @@ from spillgate.jobs.applications.wiring import RULES, build_application, logging
 from spillgate.jobs.offsets.commits import latest_commits
 from spillgate.operators.joins import broadcast_if_small, lookup_table
 from spillgate.operators.outgoing import legible
-from spillgate.operators.positions import POSITION, by_status, count_once, sum_if
+from spillgate.operators.positions import POSITION, count_once
+from spillgate.operators.routing import UNPINNED
 from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, has_status
-from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES
+from spillgate.plans.deliveries import DELIVERIES, routed_bookings
 from spillgate.sinks.folders import materialize, no_rows, output_folder
 from spillgate.sinks.versioned import VersionedTable
 from spillgate.sources.tables import APP_SETTINGS, BOOKING_RECORDS, OFFSET_COMMITS
@@ -46,47 +48,46 @@ def deliveries_configured_apps(
 ) -> DataFrame:
     """Run every application of the settings over the log, and count where each one's records end.
 
-    Each has its own output and progress, so one that stops does not hold up the others.
+    The log is decoded and judged once for all. Each application has its own output and progress, so
+    one that stops or fails does not hold up the others.
     """
-    folder, records = output_folder(spark, output), BOOKING_RECORDS.read(spark, data_dir)
-    applications = [
-        build_application(
-            folder, row.application_id, (row.on_deserialization, row.on_processing, row.on_production), row.dlq_topic
-        )
-        for row in APP_SETTINGS.rows(spark, data_dir)
-    ]
+    folder, applications = output_folder(spark, output), []
+    for row in APP_SETTINGS.rows(spark, data_dir):
+        policies = row.on_deserialization, row.on_processing, row.on_production
+        applications.append(build_application(folder, row.application_id, policies, row.dlq_topic))
     if not applications:
         return no_rows(spark, _COUNTS_SCHEMA)
+    judged = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir))
+    outcomes = materialize(judged.withColumn("msg_value", F.when(has_status(DEAD), F.col("msg_value"))))
 
     def catch_up(application: Application) -> None:
         with logging_stops():
-            application.catch_up(records)
+            application.catch_up(outcomes, judged=True)
 
     with ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(catch_up), each) for each in applications]
     for run in runs:
         run.result()
-    return _count_endings(applications, records)
+    return _count_endings(applications, outcomes)
 
 
 def deliveries_routed_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill tables by topic and UTC day from the whole log, each record once; a rerun replaces them.
 
-    The new tables only become visible if the records read equal those written plus those filtered.
+    The new tables only become visible if the records read equal accepted plus filtered plus dead.
     """
     records = BOOKING_RECORDS.read(spark, data_dir)
 
     def check_balance(written: DataFrame) -> None:
-        counts = dict(count_once(DELIVERIES.outcomes(records), "status").select("status", "records").collect())
-        read, filtered, stored = sum(counts.values()), counts.get(FILTERED, 0), written.count()
-        if read != filtered + stored:
-            raise RuntimeError(f"read {read} records, but filtered {filtered} and wrote {stored}")
+        read, stored = count_once(records).select("records").first()[0] or 0, written.count()
+        if read != stored:
+            raise RuntimeError(f"read {read} records, but accepted, filtered and dead add up to {stored}")
 
-    rows = DELIVERIES.outgoing(records, DELIVERY_RULES).distinct().withColumn("event_date", utc_date("ts"))
-    layout = ["out_topic", "event_date"]
+    rows = _every_record_once(records).withColumn("event_date", utc_date("ts"))
+    layout = ["status", "out_topic", "event_date"]
     table = VersionedTable(output_folder(spark, output) / "topics", layout)
-    written = table.replace(rows.hint("rebalance", *layout), check_balance)
-    return legible(written).select(*POSITION, *layout, "out_key", "value_hex", "error_type")
+    written = table.replace(rows.hint("rebalance", *layout), check_balance).where(~has_status(FILTERED))
+    return legible(written).select(*POSITION, "out_topic", "event_date", "out_key", "value_hex", "error_type")
 
 
 def reprocess_from_timestamp(
@@ -101,21 +102,29 @@ def reprocess_from_timestamp(
     starts = materialize(records.groupBy("src_partition").agg(start))
     rewound = records.join(broadcast_if_small(starts), "src_partition").where("src_offset >= start_offset")
 
-    topics = VersionedTable(output_folder(spark, output) / "topics", ["out_topic"])
-    topics.replace(DELIVERIES.outgoing(rewound, DELIVERY_RULES).distinct())
-
-    outcomes = DELIVERIES.outcomes(rewound).withColumn("earlier", earlier)
+    table = VersionedTable(output_folder(spark, output) / "topics", ["status", "out_topic"])
+    written = table.replace(_every_record_once(rewound))
     return (
-        starts.join(count_once(outcomes, "src_partition", "status", "earlier"), "src_partition", "left")
-        .groupBy("src_partition", "start_offset")
-        .agg(*by_status(ACCEPTED, FILTERED, DEAD), sum_if(F.col("earlier")).alias("earlier_records"))
+        written.unionByName(starts, allowMissingColumns=True)
+        .groupBy("src_partition")
+        .agg(
+            F.min("start_offset").alias("start_offset"),
+            *[F.count_if(has_status(status)).alias(status) for status in (ACCEPTED, FILTERED, DEAD)],
+            F.count_if(earlier).alias("earlier_records"),
+        )
     )
 
 
-def _count_endings(applications: list[Application], records: DataFrame) -> DataFrame:
+def _every_record_once(records: DataFrame) -> DataFrame:
+    """Outgoing rows with their `status`. Filtered records stay as stubs, so that all can be accounted for."""
+    rows = DELIVERIES.encode(routed_bookings(records), "status")
+    return rows.withColumn("headers", F.when(~has_status(FILTERED), F.col("headers"))).distinct()
+
+
+def _count_endings(applications: list[Application], outcomes: DataFrame) -> DataFrame:
     """Accepted and dead rows are counted in the outputs, the others in the log."""
 
-    def of_all(table_of) -> DataFrame:
+    def of_all(table_of: Callable[[Application], DataFrame]) -> DataFrame:
         tables = [table_of(each).withColumn("application_id", F.lit(each.application_id)) for each in applications]
         return reduce(DataFrame.unionByName, tables)
 
@@ -123,12 +132,11 @@ def _count_endings(applications: list[Application], records: DataFrame) -> DataF
         "application_id",
         F.when(F.isnull("error_type"), ACCEPTED).otherwise(DEAD).alias("status"),
         "out_topic",
-        F.coalesce("out_partition", F.lit(-1)).alias("out_partition"),
+        F.coalesce("out_partition", F.lit(UNPINNED)).alias("out_partition"),
     )
     unprocessed = F.col("src_offset") >= F.col("next_offset")
     unwritten = (
-        DELIVERIES.outcomes(records)
-        .join(lookup_table(of_all(lambda each: each.progress.positions())), "src_partition")
+        outcomes.join(lookup_table(of_all(lambda each: each.progress.positions())), "src_partition")
         .where(unprocessed | has_status(FILTERED))
         .select("application_id", F.when(unprocessed, "unprocessed").otherwise(FILTERED).alias("status"))
     )

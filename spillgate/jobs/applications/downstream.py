@@ -22,7 +22,7 @@ def assign_output_partitions(spark: SparkSession, data_dir: str, output: str | N
 
     Equal keys share a partition in every run. Records without a key are spread by source position.
     """
-    rows = DELIVERIES.outgoing(BOOKING_RECORDS.read(spark, data_dir), DELIVERY_RULES).distinct()
+    rows = DELIVERIES.apply(BOOKING_RECORDS.read(spark, data_dir), DELIVERY_RULES).distinct()
     counts = TOPIC_SETTINGS.read(spark, data_dir).select(F.col("topic").alias("out_topic"), "partition_count")
     spread = F.when(F.isnull("out_key"), F.xxhash64(*POSITION)).otherwise(F.xxhash64("out_key"))
     by_key = F.pmod(spread, F.greatest("partition_count", F.lit(1))).cast("int")
@@ -56,7 +56,7 @@ def daily_quality_gate(
 
     area = F.when(F.isnotnull("error"), "dead_letters").when(F.col("passed"), "published").otherwise("held")
     gated = (
-        DELIVERIES.outgoing(records, DELIVERY_RULES)
+        DELIVERIES.apply(records, DELIVERY_RULES)
         .distinct()
         .withColumn("event_date", utc_date("ts"))
         .join(broadcast_if_small(days.select("event_date", "passed")), "event_date")
@@ -116,9 +116,9 @@ def sink_refusal_capture(
     folder = output_folder(spark, output)
     outcomes = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir).distinct())
     connect = partial(inboxes, inbox_root or (folder / "inboxes").uri())
-    routed = DELIVERIES.route(deliver(outcomes, F.col("payload.destination"), connect), DELIVERY_RULES)
+    delivered = deliver(outcomes, F.col("payload.destination"), connect)
     receipts = VersionedTable(folder / "receipts", ["out_topic"])
-    written = receipts.replace(DELIVERIES.encode(routed.where(F.isnotnull("route"))))
+    written = receipts.replace(DELIVERIES.outgoing(delivered, DELIVERY_RULES))
     return legible(written).select(
         *POSITION,
         F.when(F.isnull("error"), "written").otherwise("dead_letter").alias("outcome"),

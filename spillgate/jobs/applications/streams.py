@@ -8,6 +8,7 @@ off. With `every`, such as "30 seconds", it keeps following the log.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillgate.functions import headers
 from spillgate.jobs.applications.wiring import (
     FIXED,
     PUBLISHER,
@@ -18,13 +19,16 @@ from spillgate.jobs.applications.wiring import (
     logging_stops,
     written_by,
 )
+from spillgate.operators.outgoing import as_dead_letters
+from spillgate.operators.positions import LETTER_POSITION
 from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED
-from spillgate.plans.deliveries import DEFAULT_DLQ, INPUT_TOPIC
+from spillgate.plans.deliveries import DEFAULT_DLQ, INPUT_TOPIC, OUTPUT_TOPIC
 from spillgate.plans.manifests import MANIFEST, MANIFESTS, total_tires
 from spillgate.sinks.folders import Folder, output_folder
 from spillgate.sinks.topics import KafkaTopics, TopicTables
 from spillgate.sources.logs import KafkaLog, StoredLog
-from spillgate.sources.tables import BOOKING_RECORDS, MANIFEST_RECORDS
+from spillgate.sources.parquet import BATCH_BYTES
+from spillgate.sources.tables import BOOKING_RECORDS, DEAD_LETTERS, MANIFEST_RECORDS, Table
 from spillgate.streaming.application import Application
 
 
@@ -37,7 +41,7 @@ def deliveries_routed_stream(
 ) -> DataFrame:
     """Publish large bookings, and send each failed record to the topic that the rules choose."""
     application = build_application(output_folder(spark, output), application_id, RULES)
-    application.run(_bookings(data_dir), every)
+    _run(application, data_dir, every)
     return written_by(application).select(
         "src_partition", "src_offset", "out_topic", "out_partition", "out_key", "value_hex"
     )
@@ -53,7 +57,7 @@ def deliveries_fixed_dlq_stream(
 ) -> DataFrame:
     """Publish large bookings, and send all failed records to one dead-letter topic."""
     application = build_application(output_folder(spark, output), application_id, FIXED, dlq_topic)
-    application.run(_bookings(data_dir), every)
+    _run(application, data_dir, every)
     return written_by(application).select(
         "src_partition", "src_offset", "out_topic", "out_key", "value_hex", "error_type"
     )
@@ -78,7 +82,7 @@ def deliveries_publisher_stream(
     letters = Folder(spark, publisher_output) if publisher_output else home_of(folder, application_id) / "published"
     publisher = TopicTables(letters, options={"compression": publisher_compression})
     application = build_application(folder, application_id, PUBLISHER, dlq_topic, publisher_sink=publisher)
-    application.run(_bookings(data_dir), every)
+    _run(application, data_dir, every)
     return written_by(application).select(
         "src_partition", "src_offset", "out_topic", "out_partition", "out_key", "value_hex", "error_type"
     )
@@ -99,7 +103,7 @@ def deliveries_fail_fast_stream(
     """
     application = build_application(output_folder(spark, output), application_id, STOP)
     with logging_stops(raise_on_stop):
-        application.run(_bookings(data_dir), every)
+        _run(application, data_dir, every)
     return _written_and_stopped(application).select(
         "src_partition",
         "src_offset",
@@ -126,7 +130,7 @@ def deliveries_policy_per_phase_stream(
     policies = (on_deserialization, on_processing, on_production)
     application = build_application(output_folder(spark, output), application_id, policies, dlq_topic)
     with logging_stops(raise_on_stop):
-        application.run(_bookings(data_dir), every)
+        _run(application, data_dir, every)
     return _written_and_stopped(application).select(
         "src_partition", "src_offset", "outcome", "out_topic", "out_key", "error.phase"
     )
@@ -145,14 +149,39 @@ def deliveries_restart_with_dlq(
     """
     folder = output_folder(spark, output)
     with logging_stops():
-        build_application(folder, application_id, STOP).run(_bookings(data_dir))
+        _run(build_application(folder, application_id, STOP), data_dir)
     restarted = build_application(folder, application_id, FIXED, dlq_topic)
-    restarted.run(_bookings(data_dir))
+    _run(restarted, data_dir)
     return written_by(restarted).select(
         "src_partition", "src_offset", F.col("run").alias("run_number"), "out_topic", "out_key"
     )
 
 
+def collect_dead_letters(
+    spark: SparkSession, data_dir: str, output: str | None = None, application_id: str = "dispatch-routed"
+) -> DataFrame:
+    """Bring the routed application up to date, and add its new letters to `<output>/dead_letters.parquet`.
+
+    That makes `output` a data folder for the jobs that read, replay and expire letters, with no
+    broker in between. A letter's position there is its source position, so it never changes.
+    """
+    folder = output_folder(spark, output)
+    application = build_application(folder, application_id, RULES)
+    _run(application, data_dir)
+    letters = as_dead_letters(application.sink.read().where(F.col("out_topic") != OUTPUT_TOPIC)).distinct()
+
+    table = Folder(spark, DEAD_LETTERS.path(folder.path))
+    if table.exists():
+        letters = letters.join(table.read(DEAD_LETTERS.schema), list(LETTER_POSITION), "left_anti")
+    letters.write.mode("append").parquet(table.path)
+    return table.read(DEAD_LETTERS.schema).select(
+        *LETTER_POSITION,
+        "msg_key",
+        F.hex("msg_value").alias("value_hex"),
+        headers.last(headers.EXCEPTION_TYPE).alias("error_type"),
+    )
+
+
 def deliveries_on_live_broker(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -183,7 +212,7 @@ def manifests_nested_stream(
     """Run the same kind of application on truck manifests, whose payload has objects, lists and maps."""
     folder = output_folder(spark, output)
     application = build_application(folder, application_id, FIXED, DEFAULT_DLQ, flow=MANIFESTS)
-    application.run(StoredLog(MANIFEST_RECORDS.path(data_dir)), every)
+    _run(application, data_dir, every, MANIFEST_RECORDS)
     sound, in_output = F.isnull("error"), F.col("out_topic") == MANIFESTS.output_topic
     manifest = F.when(sound, F.from_json(F.col("out_value").cast("string"), MANIFEST))
     return written_by(application).select(
@@ -196,8 +225,10 @@ def manifests_nested_stream(
     )
 
 
-def _bookings(data_dir: str) -> StoredLog:
-    return StoredLog(BOOKING_RECORDS.path(data_dir))
+def _run(application: Application, data_dir: str, every: str | None = None, log: Table = BOOKING_RECORDS) -> None:
+    """Only stops depend on the order of records, so without them a backlog can be cut anywhere."""
+    batch_bytes = None if application.policies.unbound_phases else BATCH_BYTES
+    application.run(StoredLog(log.path(data_dir), batch_bytes), every)
 
 
 def _written_and_stopped(application: Application) -> DataFrame:

@@ -56,8 +56,9 @@ def build_application(
     if dlq_topic is not None:
         known[FIXED] = Topic(dlq_topic)
         known[PUBLISHER] = Publisher(publisher_sink or TopicTables(home / "published"), Topic(dlq_topic, 0))
-    policies = Policies(*map(known.get, [policy] * 3 if isinstance(policy, str) else policy))
-    return Application(application_id, flow, policies, sink or TopicTables(home / "topics"), Progress(home / "progress"))
+    policies = Policies.everywhere(known.get(policy)) if isinstance(policy, str) else Policies(*map(known.get, policy))
+    topics = sink or TopicTables(home / "topics")
+    return Application(application_id, flow, policies, topics, Progress(home / "progress"))
 
 
 def written_by(application: Application) -> DataFrame:

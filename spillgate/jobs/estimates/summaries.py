@@ -15,8 +15,10 @@ from spillgate.sources.tables import BOOKING_RECORDS
 
 # 2**14 registers have a standard error of 0.8%.
 KEY_SKETCH_BITS = 14
-# A frequent-items sketch with this many counters is off by less than 0.05% of the rows.
-HOT_KEY_COUNTERS = 6_000
+# A frequent-items sketch with this many counters is off by less than 0.1% of the rows.
+HOT_KEY_COUNTERS = 3_000
+HOT_KEY_SHARE = 0.0075
+MERGING_TASKS = 512
 PERMILLES = (500, 900, 990, 999)
 
 
@@ -49,17 +51,22 @@ def affected_keys_between(sketches: DataFrame, first: date | None = None, last:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys with at least 1% of the dead rows, from a fixed number of counters.
 
-    The cut is at 0.75%, which leaves far more room than the sketch's error needs.
+    The cut is at `HOT_KEY_SHARE`, which leaves room for the sketch's error. The tasks' sketches are
+    merged in two steps, since a large log has too many of them for one task.
     """
     keyed = BOOKING_RECORDS.read(spark, data_dir).where(F.isnotnull("msg_key"))
-    share = 0.0075
-    top = F.call_function("approx_top_k", F.col("msg_key"), F.lit(int(1 / share) + 10), F.lit(HOT_KEY_COUNTERS))
+    sketch = F.expr(f"approx_top_k_accumulate(msg_key, {HOT_KEY_COUNTERS})").alias("sketch")
+    merged = f"approx_top_k_combine(sketch, {HOT_KEY_COUNTERS})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {int(2 / HOT_KEY_SHARE)})").alias("top")
     return (
         DELIVERIES.outcomes(keyed)
         .where(has_status(DEAD))
-        .agg(F.count("*").alias("total"), top.alias("top"))
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGING_TASKS)))
+        .agg(F.count("*").alias("rows"), sketch)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total"), top)
         .select("total", F.inline("top").alias("msg_key", "approx_rows"))
-        .where(F.col("approx_rows") >= share * F.col("total"))
+        .where(F.col("approx_rows") >= HOT_KEY_SHARE * F.col("total"))
         .drop("total")
     )
 

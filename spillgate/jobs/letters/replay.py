@@ -3,19 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillgate.functions import headers
+from spillgate.functions import codec, headers
 from spillgate.operators.decoding import decode
-from spillgate.operators.outgoing import OUTGOING_SCHEMA, forwarded, legible
+from spillgate.operators.outgoing import OUTGOING_SCHEMA, legible, outgoing
 from spillgate.operators.positions import LETTER_POSITION, POSITION
 from spillgate.operators.routing import Topic, destination_of
-from spillgate.operators.steps import no_error
-from spillgate.plans.deliveries import (
-    BOOKING,
-    BOOKING_COLUMNS,
-    DELIVERIES,
-    booking_columns,
-    routed_bookings,
-)
+from spillgate.plans.deliveries import BOOKING, BOOKING_COLUMNS, DELIVERIES, booking_columns, routed_bookings
 from spillgate.sinks.folders import no_rows, output_folder, publish
 from spillgate.sinks.versioned import VersionedTable
 from spillgate.sources.tables import DEAD_LETTERS, TRIAGE_DECISIONS
@@ -56,13 +49,18 @@ def replay_dead_letters(
 
 def replay(letters: DataFrame, max_attempts: int) -> DataFrame:
     """Letters as outgoing rows with their `attempts` and `status`; one that fails again gains a failure."""
-    records = _as_records(letters).withColumn("attempts", headers.attempts())
-    exhausted = F.col("attempts") >= max_attempts
-    parked = records.where(exhausted).withColumns(
-        {"status": F.lit("parked"), "error": no_error(), "route": destination_of(PARKING_TOPIC)}
+    routed = routed_bookings(_as_records(letters).withColumn("attempts", headers.attempts()))
+    parked = F.col("attempts") >= max_attempts
+    overruled = routed.withColumns(
+        {
+            "status": F.when(parked, "parked").otherwise(F.col("status")),
+            "route": F.when(parked, destination_of(PARKING_TOPIC)).otherwise(F.col("route")),
+            "error": F.when(~parked, F.col("error")),
+        }
     )
-    retried = DELIVERIES.encode(routed_bookings(records.where(~exhausted)), "attempts", "status")
-    return retried.unionByName(forwarded(parked, "attempts", "status"))
+    key = F.when(parked, F.col("msg_key")).otherwise(F.col("new_key"))
+    value = F.when(parked, F.col("msg_value").cast("string")).otherwise(codec.encode(F.col("payload")))
+    return outgoing(overruled, key, value, "attempts", "status")
 
 
 def repair_and_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

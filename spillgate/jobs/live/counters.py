@@ -13,7 +13,7 @@ from spillgate.operators.steps import DEAD
 from spillgate.plans.deliveries import DELIVERIES, routed_bookings
 from spillgate.sinks.folders import Folder, output_folder
 from spillgate.sources.tables import BOOKING_RECORDS
-from spillgate.streaming.runner import cached, run_batches
+from spillgate.streaming.runner import run_batches, stored
 from spillgate.streaming.tables import DayIndex, KeyedTable
 
 ALERT_WINDOW_MINUTES = 60
@@ -85,7 +85,7 @@ def stream_failure_rate_alerts(
             .agg(F.sum("records").alias("records"), *by_status(DEAD))
         )
         alarming = (F.col(DEAD) >= min_dead) & (F.col(DEAD) * one_in >= F.col("records"))
-        with cached(windows.plus(batch, increments)) as changed:
+        with stored(windows.plus(batch, increments)) as changed:
             windows.upsert(batch, changed)
             alerts.upsert(batch, changed.where(alarming), replacing=changed)
 

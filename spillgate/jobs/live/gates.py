@@ -17,11 +17,11 @@ from spillgate.operators.positions import POSITION
 from spillgate.operators.routing import destination_of
 from spillgate.operators.running import MAX, earlier, running_by_offset
 from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, has_status
-from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES
+from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES, routed_bookings
 from spillgate.sinks.folders import output_folder
 from spillgate.sinks.topics import Step, TopicTables
 from spillgate.sources.tables import BOOKING_RECORDS
-from spillgate.streaming.runner import cached, run_batches, stored
+from spillgate.streaming.runner import run_batches, stored
 from spillgate.streaming.tables import DayIndex, KeyedTable
 
 LATE_TOPIC = "late-record-dlq-topic"
@@ -47,15 +47,17 @@ def stream_drop_resends(
     folder = output_folder(spark, output)
     topics, messages = TopicTables(folder / "topics"), DayIndex(folder / "messages", _MESSAGES_SCHEMA, "ts")
 
-    def handle(records: DataFrame, batch: int) -> None:
-        first = F.min_by(F.struct(*records.columns), "src_offset").alias("first")
-        firsts = records.groupBy(_message_digest().alias("digest")).agg(first).select("digest", "first.*")
-        known = messages.read(messages.days_shared_with(records), before=batch)
-        with cached(firsts.join(known, "digest", "left_anti")) as new:
-            topics.write(DELIVERIES.outgoing(new, DELIVERY_RULES), Step(1, batch))
-            messages.add(batch, DELIVERIES.outcomes(new))
-
-    run_batches(BOOKING_RECORDS.stream(spark, data_dir), folder / "checkpoint", handle, every)
+    def handle(rows: DataFrame, batch: int) -> None:
+        first = F.min_by(F.struct(*rows.drop("digest").columns), "src_offset").alias("first")
+        with stored(rows.groupBy("digest").agg(first).select("digest", "first.*")) as firsts:
+            known = messages.read(messages.days_shared_with(firsts), before=batch)
+            new = firsts.join(known, "digest", "left_anti")
+            topics.write(new.where(~has_status(FILTERED)).drop("digest", "msg_key", "status"), Step(1, batch))
+            messages.add(batch, new)
+
+    routed = routed_bookings(BOOKING_RECORDS.stream(spark, data_dir, order_matters=True))
+    outgoing = DELIVERIES.encode(routed, _message_digest().alias("digest"), "msg_key", "status")
+    run_batches(outgoing, folder / "checkpoint", handle, every)
     return messages.read(messages.days()).select(*POSITION, "ts", "msg_key", "status")
 
 
@@ -91,7 +93,7 @@ def stream_late_record_quarantine(
         reached = F.max("src_offset").alias("last_offset"), F.max(F.greatest("clock", "ts")).alias("clock")
         clocks.upsert(batch, new.groupBy("src_partition").agg(*reached))
 
-    run_batches(BOOKING_RECORDS.stream(spark, data_dir), folder / "checkpoint", handle, every)
+    run_batches(BOOKING_RECORDS.stream(spark, data_dir, order_matters=True), folder / "checkpoint", handle, every)
     letters = topics.read().where(F.col("out_topic") == LATE_TOPIC)
     return letters.select(
         *POSITION,
@@ -122,15 +124,15 @@ def stream_circuit_breaker(
         before = breakers.read(batch)
         new = _beyond_last_offset(records, before).select(*records.columns)
         with (
-            cached(DELIVERIES.outcomes(new).select(*POSITION, "status").distinct()) as statuses,
+            stored(DELIVERIES.outcomes(new).select(*POSITION, "status").distinct()) as statuses,
             stored(_halts(statuses, before, max_in_a_row)) as halts,
         ):
             halts = broadcast_if_small(halts)
             handled = new.join(halts, "src_partition", "left").where(~_is_behind_halt())
-            topics.write(DELIVERIES.outgoing(handled, DELIVERY_RULES).distinct(), Step(1, batch))
+            topics.write(DELIVERIES.apply(handled, DELIVERY_RULES).distinct(), Step(1, batch))
             breakers.upsert(batch, _advance_breakers(before, statuses.join(halts, "src_partition", "left")))
 
-    run_batches(BOOKING_RECORDS.stream(spark, data_dir), folder / "checkpoint", handle, every)
+    run_batches(BOOKING_RECORDS.stream(spark, data_dir, order_matters=True), folder / "checkpoint", handle, every)
     return breakers.read().select("src_partition", "halt_offset", *_TALLIES)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from spillgate.functions import headers
 from spillgate.functions.times import DAY, shifted
 from spillgate.operators.positions import LETTER_POSITION
-from spillgate.sinks.folders import output_folder
+from spillgate.sinks.folders import output_folder, publish
 from spillgate.sources.tables import DEAD_LETTERS, TRIAGE_DECISIONS
-from spillgate.streaming.runner import cached, run_batches, started, state_on_disk
+from spillgate.streaming.runner import run_batches, state_on_disk, stored
 from spillgate.streaming.tables import DayIndex, KeyedTable
 
 _ORIGIN_HEADERS = {
@@ -29,41 +29,20 @@ def stream_letter_registry_upsert(
     """Keep one registry row for each original record, merging double publications and failed replays.
 
     A letter's origin is in its first failure headers. Letters without one go to a quarantine table.
+    An origin's letters may lie any time apart, so its row is looked up in Spark's own state store.
     """
     folder, origin = output_folder(spark, output), list(_ORIGIN_HEADERS)
-    registry = KeyedTable(folder / "registry", _REGISTRY_SCHEMA, origin)
-    origins = {column: headers.first(name) for column, name in _ORIGIN_HEADERS.items()}
-    letters = DEAD_LETTERS.stream(spark, data_dir).withColumns(origins)
-    traceable = F.concat(*origin).isNotNull()
+    registry, quarantine = KeyedTable(folder / "registry", _REGISTRY_SCHEMA, origin), folder / "quarantine"
 
-    failure = headers.last(headers.EXCEPTION_TYPE).alias("error_type"), headers.attempts().alias("attempts")
-    latest = F.max(F.struct("ts", *LETTER_POSITION, "error_type", "attempts"))
-    entries = (
-        letters.where(traceable)
-        .select(*origin, "ts", *LETTER_POSITION, *failure)
-        .dropDuplicates(LETTER_POSITION)
-        .groupBy(*origin)
-        .agg(
-            F.count("*").alias("letters"),
-            F.min("ts").alias("first_ts"),
-            latest["ts"].alias("last_ts"),
-            latest["dlq_topic"].alias("last_dlq_topic"),
-            latest["error_type"].alias("last_error_type"),
-            latest["attempts"].alias("attempts"),
-        )
-    )
+    def handle(updates: DataFrame, batch: int) -> None:
+        with stored(updates) as changed:
+            registry.upsert(batch, changed.where(F.isnull("stray")))
+            if batch not in quarantine.numbers("batch"):
+                publish(changed.where(F.isnotnull("stray")).select("stray.*"), quarantine, f"batch={batch}")
 
-    def handle(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            # Spark commits its state only for a batch that is read, even if the table has it already.
-            changed.count()
-            registry.upsert(batch, changed)
-
-    strays = letters.where(~traceable).drop(*origin).dropDuplicates(LETTER_POSITION)
-    to_quarantine = strays.writeStream.format("parquet").option("path", (folder / "quarantine").path)
-    with state_on_disk(spark), started(to_quarantine, folder / "quarantine_checkpoint", every) as quarantine:
-        run_batches(entries, folder / "checkpoint", handle, every, until=quarantine.exception, output_mode="update")
-        quarantine.awaitTermination()
+    with state_on_disk(spark):
+        entries = _registry_entries(DEAD_LETTERS.stream(spark, data_dir))
+        run_batches(entries, folder / "checkpoint", handle, every, output_mode="update")
     return registry.read()
 
 
@@ -83,7 +62,7 @@ def stream_triage_deadline(
     def handle(arrived: DataFrame, batch: int) -> None:
         days = events.add(batch, arrived.distinct())
         near = events.read(day + shift for day in days for shift in (-1, 0, 1))
-        with cached(_first_verdicts(near).where(F.col("batch") == batch)) as changed:
+        with stored(_first_verdicts(near).where(F.col("batch") == batch)) as changed:
             triage.upsert(batch, changed)
             escalations.upsert(batch, changed.where(F.isnull("first_decided_at")), replacing=changed)
 
@@ -94,6 +73,27 @@ def stream_triage_deadline(
     return triage.read().withColumn("overdue", F.isnull("first_decided_at"))
 
 
+def _registry_entries(letters: DataFrame) -> DataFrame:
+    """One row for each origin, and one for each `stray` letter that has none."""
+    origin = [headers.first(name).alias(column) for column, name in _ORIGIN_HEADERS.items()]
+    failure = headers.last(headers.EXCEPTION_TYPE).alias("error_type"), headers.attempts().alias("attempts")
+    stray = F.when(F.concat(*origin).isNull(), F.struct(*letters.columns)).alias("stray")
+    latest = F.max(F.struct("ts", *LETTER_POSITION, "error_type", "attempts"))
+    return (
+        letters.select(*LETTER_POSITION, "ts", *origin, *failure, stray)
+        .dropDuplicates(LETTER_POSITION)
+        .groupBy(*_ORIGIN_HEADERS, "stray")
+        .agg(
+            F.count("*").alias("letters"),
+            F.min("ts").alias("first_ts"),
+            latest["ts"].alias("last_ts"),
+            latest["dlq_topic"].alias("last_dlq_topic"),
+            latest["error_type"].alias("last_error_type"),
+            latest["attempts"].alias("attempts"),
+        )
+    )
+
+
 def _first_verdicts(events: DataFrame) -> DataFrame:
     """Each letter's `deadline`, its `first_decided_at` and the last `batch` that bears on them."""
     letters = events.where("is_letter").withColumn("deadline", shifted("at", DAY))

@@ -11,14 +11,13 @@ from spillgate.operators.positions import POSITION
 from spillgate.plans.deliveries import DELIVERIES
 from spillgate.sinks.folders import output_folder
 from spillgate.sources.tables import BOOKING_RECORDS, FAILURE_REPORTS
-from spillgate.streaming.runner import cached, run_batches, state_on_disk
+from spillgate.streaming.runner import run_batches, stored
 from spillgate.streaming.tables import DayIndex, KeyedTable
 
 _SOURCE_OF_ERRORS = ["application_id", "src_partition", "error_type"]
-_INCIDENTS_SCHEMA = (
-    "application_id string, src_partition int, error_type string, "
-    "started_at timestamp, ended_at timestamp, failures bigint"
-)
+_SOURCE_SCHEMA = "application_id string, src_partition int, error_type string"
+_REPORTS_SCHEMA = f"{_SOURCE_SCHEMA}, failure_id bigint, failed_at timestamp"
+_INCIDENTS_SCHEMA = f"{_SOURCE_SCHEMA}, started_at timestamp, ended_at timestamp, failures bigint"
 _OUTCOMES_SCHEMA = "msg_key string, ts timestamp, src_partition int, src_offset bigint, error_type string"
 _UNRESOLVED_SCHEMA = "msg_key string, open_failures bigint, open_since timestamp, last_error_type string"
 
@@ -31,22 +30,19 @@ def stream_failure_incidents(
     A quiet time of over `gap_minutes` ends an incident, and a late report can join two into one.
     """
     folder, gap = output_folder(spark, output), timedelta(minutes=gap_minutes)
+    seen = DayIndex(folder / "seen", _REPORTS_SCHEMA, "failed_at")
     incidents = KeyedTable(folder / "incidents", _INCIDENTS_SCHEMA, [*_SOURCE_OF_ERRORS, "started_at"])
 
     def handle(reports: DataFrame, batch: int) -> None:
-        # Reports within one slot of a gap's length belong together, however many they are.
-        slots = reports.groupBy(*_SOURCE_OF_ERRORS, periods("failed_at", gap).alias("slot")).agg(
-            F.min("failed_at").alias("started_at"), F.max("failed_at").alias("ended_at"), F.count("*").alias("failures")
-        )
-        with cached(slots.drop("slot")) as bursts:
-            # Spark commits its state only for a batch that is read, even if the table has it already.
-            bursts.count()
+        days = seen.add(batch, reports.distinct())
+        arrived = seen.read(days).where(F.col("batch") == batch)
+        new = arrived.join(seen.read(days, before=batch), "failure_id", "left_anti")
+        with stored(_bursts(new, gap)) as bursts:
             near = _within_reach(incidents.read(batch), bursts, gap)
             incidents.upsert(batch, _merge_bursts(bursts.unionByName(near), gap), replacing=near)
 
     reports = FAILURE_REPORTS.stream(spark, data_dir).select("failure_id", "failed_at", *_SOURCE_OF_ERRORS)
-    with state_on_disk(spark):
-        run_batches(reports.dropDuplicates(["failure_id"]), folder / "checkpoint", handle, every)
+    run_batches(reports, folder / "checkpoint", handle, every)
     return incidents.read()
 
 
@@ -76,7 +72,7 @@ def stream_unresolved_keys(
         sound = recent.where(~dead).select(F.col("msg_key").alias("sound_key"), F.struct(*order).alias("sound_at"))
         resolves = (F.col("msg_key") == F.col("sound_key")) & (F.col("sound_at") > F.struct(*order))
         failures = arrived.where(dead).unionByName(was_open).distinct()
-        with cached(failures.join(sound, resolves, "left_anti")) as still_open:
+        with stored(failures.join(sound, resolves, "left_anti")) as still_open:
             keys = still_open.groupBy("msg_key").agg(
                 F.count("*").alias("open_failures"),
                 F.min("ts").alias("open_since"),
@@ -91,6 +87,14 @@ def stream_unresolved_keys(
     return unresolved.read()
 
 
+def _bursts(reports: DataFrame, gap: timedelta) -> DataFrame:
+    """Reports within one slot of a gap's length belong together, however many they are."""
+    slots = reports.groupBy(*_SOURCE_OF_ERRORS, periods("failed_at", gap).alias("slot"))
+    return slots.agg(
+        F.min("failed_at").alias("started_at"), F.max("failed_at").alias("ended_at"), F.count("*").alias("failures")
+    ).drop("slot")
+
+
 def _within_reach(incidents: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFrame:
     """The stored incidents that new bursts might extend or join."""
     reach = bursts.groupBy(*_SOURCE_OF_ERRORS).agg(

@@ -1,7 +1,7 @@
 """Clusters failure reports into likely root causes."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,25 +16,36 @@ from spillgate.sources.tables import FAILURE_REPORTS
 # An hour is a burst if it has this many times the hourly mean of its kind of failure.
 BURST_FACTOR = 4
 
+# Clusters form about the commonest kinds. A kind that resembles none of them is in `UNCLUSTERED`.
+LEADER_CANDIDATES = 500
+UNCLUSTERED = 0
+
 _LABELS = ["phase", "stage", "error_type"]
 _KIND = [*_LABELS, "pattern", "shape"]
 
 
-def failure_cause_clusters(spark: SparkSession, data_dir: str, clusters: int = 12, seed: int = 0) -> DataFrame:
+def failure_cause_clusters(spark: SparkSession, data_dir: str, min_likeness: float = 0.65) -> DataFrame:
     """Cluster reports by message, stack trace, payload shape and timing, and suggest a rule for each cluster.
 
-    Reports are first reduced to their distinct kinds, which k-means then weighs by their counts. Each
-    cluster comes with an example of its commonest kind. That kind's phase, stage and error type are
-    the suggested routing rule: `rule_recall` is the share of the cluster that it would catch, and
+    Reports are reduced to their distinct kinds, each a set of terms. From the commonest down, a kind
+    leads a new cluster unless an earlier leader has `min_likeness` of its terms. Every kind then joins
+    the leader that has most of them, so the number of causes need not be known.
+
+    A cluster comes with an example of its commonest kind, whose phase, stage and error type are the
+    suggested routing rule. `rule_recall` is the share of the cluster that the rule would catch, and
     `rule_precision` the share of what it catches that is in the cluster.
     """
-    kinds = materialize(_kinds(FAILURE_REPORTS.read(spark, data_dir)))
-    if len(kinds.select("failures").take(2)) < 2:
-        return _describe(kinds.withColumn("cluster", F.lit(0)))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**12, binary=True)
-    vectors = hasher.transform(kinds.withColumn("terms", _terms()))
-    kmeans = KMeans(k=clusters, seed=seed, weightCol="failures", distanceMeasure="cosine", predictionCol="cluster")
-    return _describe(kmeans.fit(vectors).transform(vectors))
+    kinds = materialize(_kinds(FAILURE_REPORTS.read(spark, data_dir)).withColumn("terms", _terms()))
+    leaders = []
+    for (terms,) in kinds.orderBy(F.desc("failures"), "example").select("terms").take(LEADER_CANDIDATES):
+        if all(len(set(terms) & set(leader)) < min_likeness * len(terms) for leader in leaders):
+            leaders.append(terms)
+
+    leading_terms = F.from_json(F.lit(json.dumps(leaders)), "array<array<string>>")
+    shared = F.transform(leading_terms, lambda leader: F.array_size(F.array_intersect("terms", leader)))
+    alike = F.array_max(shared) >= min_likeness * F.array_size("terms")
+    cluster = F.when(alike, F.array_position(shared, F.array_max(shared))).otherwise(UNCLUSTERED)
+    return _describe(kinds.withColumn("cluster", cluster.cast("int")))
 
 
 def _kinds(reports: DataFrame) -> DataFrame:
@@ -77,9 +88,9 @@ def _kinds(reports: DataFrame) -> DataFrame:
 def _terms() -> Column:
     timing = F.when(2 * F.col("in_bursts") > F.col("failures"), "bursts").otherwise("steady")
     traits = {**{name: F.lower(F.trim(name)) for name in _LABELS}, "module": F.col("module"), "timing": timing}
-    words = F.regexp_extract_all(F.concat_ws(" ", "pattern", "shape"), F.lit(r"[\p{L}_]++"), 0)
+    words = F.regexp_extract_all(F.concat_ws(" ", "pattern", "shape"), F.lit(r"[\p{L}_]{2,}+(?!>)"), 0)
     tagged = [F.concat(F.lit(f"{name}="), value) for name, value in traits.items()]
-    return F.concat(words, F.array_compact(F.array(*tagged)))
+    return F.array_union(words, F.array_compact(F.array(*tagged)))
 
 
 def _totals() -> list[Column]:

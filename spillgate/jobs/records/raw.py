@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillgate.operators.decoding import decode, decode_leniently
-from spillgate.operators.positions import POSITION
-from spillgate.plans.deliveries import BOOKING, DELIVERIES, booking_columns
+from spillgate.operators.positions import POSITION, count_once, sum_if
+from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, SINK_STAGE, SOURCE_STAGE, has_status
+from spillgate.plans.deliveries import BOOKING, DELIVERIES, FILTER_STAGE, KEY_STAGE, booking_columns
 from spillgate.sources.tables import BOOKING_RECORDS
 
 
@@ -32,3 +33,23 @@ def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("error.type").alias("error_type"),
         F.col("error.message").alias("error_message"),
     )
+
+
+def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each step of the flow how many records reach it, and how many it fails, filters and passes."""
+    stages = [SOURCE_STAGE, KEY_STAGE, FILTER_STAGE, SINK_STAGE]
+    last_stage = F.when(has_status(FILTERED), FILTER_STAGE).when(has_status(ACCEPTED), SINK_STAGE)
+    last_step = F.array_position(F.lit(stages), last_stage.otherwise(F.col("error.stage")))
+    outcomes = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir)).withColumn("last_step", last_step)
+    ends_here = F.col("step") == F.col("last_step")
+    return (
+        count_once(outcomes, "status", "last_step")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("last_step").cast("int"))))
+        .groupBy("step", F.element_at(F.lit(stages), F.col("step")).alias("stage"))
+        .agg(
+            F.sum("records").alias("reached"),
+            sum_if(ends_here & has_status(DEAD)).alias("failed"),
+            sum_if(ends_here & has_status(FILTERED)).alias("filtered"),
+        )
+        .withColumn("passed", F.col("reached") - F.col("failed") - F.col("filtered"))
+    )

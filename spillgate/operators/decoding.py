@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from spillgate.functions import codec, json_text
 from spillgate.functions.columns import computed_once, last_value
+from spillgate.functions.json_text import END_MARK
 
 DECODED = "decoded"
 TOMBSTONE = "tombstone"
@@ -43,9 +44,11 @@ def decode_leniently(records: DataFrame, schema: T.StructType) -> DataFrame:
     relaxed = decode(again, as_text, "_again")
 
     text = F.when(F.col("state") == DECODED, F.col("msg_value").cast("string"))
-    sent = computed_once(
-        _outline=json_text.members(json_text.outline(text)),
-        _literals=json_text.members(json_text.quote_numbers(text)),
+    sent = relaxed.withColumns(
+        {
+            "_outline": json_text.members(json_text.outline(text)),
+            "_literals": json_text.members(json_text.quote_numbers(text)),
+        }
     )
     fields = {name: F.col("payload")[name] for name in schema.names}
     usable = [F.col("state") == DECODED]
@@ -53,33 +56,32 @@ def decode_leniently(records: DataFrame, schema: T.StructType) -> DataFrame:
         literal = last_value(F.col("_literals"), field.name)
         kind = json_text.json_type(last_value(F.col("_outline"), field.name))
         fields[field.name] = _integer_text(literal, kind).try_cast(field.dataType)
-        usable.append(literal.isNull() | (literal == "") | fields[field.name].isNotNull())
+        usable.append(literal.isNull() | (literal == "") | F.col("_repaired")[field.name].isNotNull())
 
-    coerced = F.col("coerced")
-    repaired = F.struct(*[column.alias(name) for name, column in fields.items()])
+    repaired = F.when(usable[0], F.struct(*[column.alias(name) for name, column in fields.items()]))
+    coerced = reduce(operator.and_, usable)
     result = computed_once(
         state=F.when(coerced, DECODED).otherwise(F.col("_strict")),
-        payload=F.when(coerced, repaired).otherwise(F.col("_typed")),
+        payload=F.when(coerced, F.col("_repaired")).otherwise(F.col("_typed")),
         coerced=coerced,
     )
-    judged = relaxed.select("*", sent).withColumn("coerced", reduce(operator.and_, usable))
-    return judged.select(*records.columns, result)
+    return sent.withColumn("_repaired", repaired).select(*records.columns, result)
 
 
 @cache
 def _decoder(schema: T.StructType, value: str) -> list[Column]:
     """Working columns, each built on those before it, and last the state and payload."""
-    text, plain, parsed, state = (F.col(name) for name in ("_text", "_plain", "_parsed", "_state"))
+    text, plain, parsed, state = F.col(value).cast("string"), F.col("_plain"), F.col("_parsed"), F.col("_state")
     columns = {
-        "_text": json_text.utf8_text(F.col(value)),
         "_plain": codec.is_plain(text, schema),
         "_parsed": F.when(~plain, _parse(text, schema)),
-        "_state": F.when(plain, DECODED).otherwise(_state(value, text, parsed, schema)),
+        "_state": F.when(plain, DECODED).otherwise(_state(text, parsed, schema)),
     }
-    fields = [codec.without_repeated_keys(parsed[field.name], field.dataType).alias(field.name) for field in schema]
+    read = F.get(parsed[END_MARK], 0)
+    fields = [codec.without_repeated_keys(read[field.name], field.dataType).alias(field.name) for field in schema]
     payload = F.when(state == DECODED, F.struct(*fields))
     if codec.is_flat(schema):
-        cuts = codec.plain_fields(F.when(plain, text), schema)
+        cuts = codec.plain_fields(F.when(plain, F.col(value)), schema)
         columns.update(cuts)
         fields = [F.col(cut).cast(field.dataType).alias(field.name) for cut, field in zip(cuts, schema)]
         payload = F.when(plain, F.struct(*fields)).otherwise(payload)
@@ -88,26 +90,27 @@ def _decoder(schema: T.StructType, value: str) -> list[Column]:
 
 
 def _parse(text: Column, schema: T.StructType) -> Column:
-    """The parser's reading, or null for text without outer braces, on which it would only throw."""
-    braced = (text.startswith("{") & text.endswith("}")) | text.rlike(r"(?s)\A\s*+\{.*\}[ \t\n\r]*+\z")
-    with_corrupt = T.StructType([*schema, T.StructField(_CORRUPT, T.StringType())])
+    """Parse `{mark: [text, {mark: 0}]}`. Text without outer braces would only make the parser throw."""
+    braced = (text.startswith("{") & text.endswith("}")) | text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+    marked = F.concat(F.lit(f'{{"{END_MARK}":['), text, F.lit(f',{{"{END_MARK}":0}}]}}'))
+    element = T.StructType([*schema, T.StructField(END_MARK, T.IntegerType())])
+    whole = T.StructType().add(END_MARK, T.ArrayType(element)).add(_CORRUPT, T.StringType())
     options = {**json_text.STRICT, "columnNameOfCorruptRecord": _CORRUPT}
-    return F.when(braced, F.from_json(text, with_corrupt, options))
+    return F.when(braced & F.is_valid_utf8(text), F.from_json(marked, whole, options))
 
 
-def _state(value: str, text: Column, parsed: Column, schema: T.StructType) -> Column:
-    # The parser ignores trailing text, but there can be none if the final brace is the only one.
-    complete = (F.substring_index(text, "}", 2) == text) | json_text.stands_alone(text)
-    # It also objects to a mistyped field that a later one of the same name replaces.
+def _state(text: Column, parsed: Column, schema: T.StructType) -> Column:
+    tombstone = text.isNull() | text.rlike(r"\A[ \t\n\r]*+null[ \t\n\r]*+\z")
+    complete = F.get(parsed[END_MARK], 1)[END_MARK].isNotNull()
+    # The parser also objects to a mistyped field that a later one of the same name replaces.
     overruled = (
         codec.may_repeat_a_field(text, schema)
         & codec.fits(json_text.trimmed(json_text.outline(text)), schema)
         & json_text.is_json(text)
     )
-    tombstone = F.isnull(value) | (json_text.trimmed(text) == "null")
     return (
         F.when(parsed.isNull(), F.when(tombstone, TOMBSTONE).otherwise(MALFORMED))
-        .when(F.when(parsed[_CORRUPT].isNull(), complete).otherwise(overruled), DECODED)
+        .when(complete & (parsed[_CORRUPT].isNull() | overruled), DECODED)
         .otherwise(MALFORMED)
     )
 

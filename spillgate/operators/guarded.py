@@ -19,7 +19,8 @@ from spillgate.operators import steps
 def guarded_call(function: Callable[[dict], Any], argument: Column, result_type: str) -> Column:
     """Call `function` on each non-null struct, giving `struct<result, error_type, error_message>`.
 
-    A result that does not fit `result_type` counts as an exception of that call.
+    An argument that Python cannot hold, or a result that does not fit `result_type`, counts as an
+    exception of that call. Batches are converted whole, and row by row only if that fails.
     """
     outcome_type = StructType.fromDDL(f"result {result_type}, error_type string, error_message string")
     arrow_type = to_arrow_type(outcome_type)
@@ -28,8 +29,9 @@ def guarded_call(function: Callable[[dict], Any], argument: Column, result_type:
         message = (str(exception) or repr(exception)).encode(errors="backslashreplace").decode()
         return {"error_type": type(exception).__name__, "error_message": message}
 
-    def attempt(value: dict | None) -> dict | None:
+    def attempt(value: dict | pa.Scalar | None) -> dict | None:
         try:
+            value = value.as_py() if isinstance(value, pa.Scalar) else value
             return None if value is None else {"result": function(value)}
         except Exception as exception:
             return raised(exception)
@@ -43,7 +45,11 @@ def guarded_call(function: Callable[[dict], Any], argument: Column, result_type:
 
     @F.arrow_udf(outcome_type)
     def call(values: pa.Array) -> pa.Array:
-        outcomes = [attempt(value) for value in values.to_pylist()]
+        try:
+            arguments = _to_python(values)
+        except (ValueError, OverflowError):
+            arguments = values
+        outcomes = [attempt(value) for value in arguments]
         try:
             return pa.array(outcomes, arrow_type)
         except (pa.ArrowException, ValueError, TypeError, OverflowError):
@@ -76,3 +82,12 @@ def _call_on_live(records: DataFrame, function: Callable, result_type: str, stag
     error_type, message = F.col("_call.error_type"), F.col("_call.error_message")
     failure = steps.failed(steps.PROCESSING, stage, error_type, message)
     return steps.settle(called, F.when(error_type.isNotNull(), failure))
+
+
+def _to_python(values: pa.Array) -> list:
+    """Like `to_pylist`, but converts structs column by column, which is several times faster."""
+    if not pa.types.is_struct(values.type):
+        return values.to_pylist()
+    names, rows = values.type.names, zip(*map(_to_python, values.flatten()))
+    present = values.is_valid().to_numpy(zero_copy_only=False)
+    return [dict(zip(names, row)) if valid else None for row, valid in zip(rows, present)]

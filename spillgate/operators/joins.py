@@ -39,4 +39,4 @@ def for_each(rows: DataFrame, values: DataFrame, name: str, lanes: int = 4) -> D
     """Repeat summary rows for each distinct value of a column, for reports that show empty cells too."""
     by_lane = values.select(name).distinct().withColumn("_lane", F.pmod(F.hash(name), F.lit(lanes)))
     repeated = rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return repeated.join(by_lane, "_lane").drop("_lane")
+    return repeated.join(lookup_table(by_lane), "_lane").drop("_lane")

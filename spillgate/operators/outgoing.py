@@ -17,12 +17,13 @@ def outgoing(routed: DataFrame, key: Column, value: Column, *also: Column | str)
     """Records with a `route` and an `error` in `OUTGOING_SCHEMA`, followed by the columns `also`.
 
     A sound record goes out with `key` and `value`. One with an error is a dead letter: it keeps its
-    source key and bytes, and gains headers that tell where it came from and why it failed.
+    source key and bytes, and gains headers that tell where it came from and why it failed. A record
+    without a route has no topic, key or value.
     """
     dead = F.isnotnull("error")
 
     def bytes_of(source: str, new: Column) -> Column:
-        return F.when(dead, F.col(source).cast("binary")).otherwise(new.cast("binary"))
+        return F.when(dead, F.col(source).cast("binary")).when(F.isnotnull("route"), new.cast("binary"))
 
     return routed.select(
         F.col("route.topic").alias("out_topic"),
@@ -44,6 +45,19 @@ def forwarded(routed: DataFrame, *also: Column | str) -> DataFrame:
     return outgoing(routed, F.col("msg_key"), F.col("msg_value"), *also)
 
 
+def as_dead_letters(written: DataFrame) -> DataFrame:
+    """The letters among one log's outgoing rows, laid out as a stored dead-letter topic."""
+    return written.where(F.isnotnull("error")).select(
+        F.col("out_topic").alias("dlq_topic"),
+        F.col("src_partition").alias("dlq_partition"),
+        F.col("src_offset").alias("dlq_offset"),
+        "ts",
+        F.col("out_key").cast("string").alias("msg_key"),
+        F.col("out_value").alias("msg_value"),
+        "headers",
+    )
+
+
 def legible(written: DataFrame) -> DataFrame:
     """Outgoing rows for people to read: the key as text, `value_hex` and `error_type`."""
     return written.withColumns(

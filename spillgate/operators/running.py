@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spillgate.functions.columns import hash_fraction
+from spillgate.functions.columns import computed_once, hash_fraction
 from spillgate.operators.joins import null_safe_join
 from spillgate.sinks.folders import materialize
 
@@ -63,29 +63,10 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     to its size, wherever its rows lie, and the many small groups need no summaries at all. The rows
     are stored once and shuffled once.
     """
-    stored = materialize(rows)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = stored.count()
-    blocks = min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS, count // MIN_BLOCK_ROWS + 1)
-    most_cuts, place = 2 * blocks - 1, F.struct(*order)
-    cuts = (
-        stored.where(hash_fraction(*keys, *order) * count < blocks)
-        .orderBy(*keys, *order)
-        .limit(most_cuts)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
-    )
-
-    # A row's block is the number of its group's cuts at or before it, found by binary search.
-    blocked = null_safe_join(stored, F.broadcast(cuts), keys, "left").withColumn("_block", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = F.col("_block") + 2**bit
-        reached = F.try_element_at("_cuts", probe) <= place
-        blocked = blocked.withColumn("_block", F.when(reached, probe).otherwise(F.col("_block")))
-
+    blocked = _cut_into_blocks(materialize(rows), keys, order)
     # Each cut accounts for at most two blocks, which bounds this broadcast.
-    carried = F.broadcast(_from_other_blocks(blocked.where(F.isnotnull("_cuts")), keys, measures))
-    joined = null_safe_join(blocked.drop("_cuts"), carried, [*keys, "_block"], "left")
+    carried = F.broadcast(_from_other_blocks(blocked.where("_is_cut"), keys, measures))
+    joined = null_safe_join(blocked, carried, [*keys, "_block"], "left")
     return joined.select(*rows.columns, *_results(keys, order, measures))
 
 
@@ -99,6 +80,31 @@ def running_by_offset(rows: DataFrame, keys: Sequence[str], offset: str, **measu
     return joined.select(*rows.columns, *_results(keys, [offset], measures))
 
 
+def _cut_into_blocks(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_block`, the number of the group's cuts at or before a row, and whether the group `_is_cut`."""
+    count, tasks = stored.count(), int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS, count // MIN_BLOCK_ROWS + 1)
+    most_cuts, place = 2 * blocks - 1, F.struct(*order)
+    cuts = (
+        stored.where(hash_fraction(*keys, *order) * count < blocks)
+        .orderBy(*keys, *order)
+        .limit(most_cuts)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    )
+
+    # A binary search, unrolled so that it stays in generated code and never copies the array.
+    is_cut = F.isnotnull("_cuts")
+    search = null_safe_join(stored, F.broadcast(cuts), keys, "left")
+    search = search.withColumns({"_place": F.when(is_cut, place), "_below": F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
+        probe = F.col("_below").bitwiseOR(2**bit)
+        reached = F.try_element_at("_cuts", probe) <= F.col("_place")
+        search = search.withColumn("_below", F.when(reached, probe).otherwise(F.col("_below")))
+    # The optimizer traces a join key back through projections, which here would take exponential time.
+    return search.select(*stored.columns, computed_once(_block=F.col("_below"), _is_cut=is_cut))
+
+
 def _from_other_blocks(blocked: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     totals = [measure.fold.aggregate(measure.value).alias(name) for name, measure in measures.items()]
     carried = [

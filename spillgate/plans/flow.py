@@ -54,16 +54,18 @@ class Flow:
         return outcomes.withColumn("route", route)
 
     def encode(self, routed: DataFrame, *also: Column | str) -> DataFrame:
-        """Routed records as outgoing rows. A filtered one without a route has no topic, key or value."""
-        sent = F.isnotnull("route")
-        key, value = F.when(sent, F.col("new_key")), F.when(sent, codec.encode(F.col("payload")))
-        return outgoing(routed, key, value, *also)
+        """Routed records as outgoing rows: the sound ones under their new key, with their payload as JSON."""
+        return outgoing(routed, F.col("new_key"), codec.encode(F.col("payload")), *also)
 
-    def outgoing(self, records: DataFrame, router: Router) -> DataFrame:
-        """All that is to be written for these raw records. A failure without a route fails the write."""
-        routed = self.route(self.outcomes(records), router)
-        lost = F.raise_error("a failed record has no route; give its phase a policy")
-        return self.encode(routed.where(F.when(F.isnotnull("route"), True).when(F.isnotnull("error"), lost)))
+    def outgoing(self, outcomes: DataFrame, router: Router) -> DataFrame:
+        """All that is to be written for these outcomes. A failure without a route fails the write."""
+        routed = self.route(outcomes, router).where(F.isnotnull("route") | F.isnotnull("error"))
+        lost = F.when(F.isnotnull("error"), F.raise_error("a failed record has no route; give its phase a policy"))
+        return self.encode(routed.withColumn("route", F.coalesce("route", lost)))
+
+    def apply(self, records: DataFrame, router: Router) -> DataFrame:
+        """The whole flow, from raw records to outgoing rows."""
+        return self.outgoing(self.outcomes(records), router)
 
     def _run(self, begun: DataFrame) -> DataFrame:
         processed = self.process(begun)

@@ -23,13 +23,13 @@ class Log(Protocol):
 
 @dataclass(frozen=True)
 class StoredLog:
-    """A topic that was copied to Parquet."""
+    """A topic that was copied to Parquet. For `batch_bytes`, see `read_stream`."""
 
     path: str
-    files_per_batch: int | None = None
+    batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession, starts: DataFrame) -> DataFrame:
-        return read_stream(spark, self.path, RECORD_SCHEMA, self.files_per_batch)
+        return read_stream(spark, self.path, RECORD_SCHEMA, self.batch_bytes)
 
 
 @dataclass(frozen=True)

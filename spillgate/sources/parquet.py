@@ -4,6 +4,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 256 * 2**30
+
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder that must have the columns of `schema`."""
@@ -11,16 +13,17 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """Read a Parquet file, or a folder that files keep arriving in, as a stream.
 
-    By default a batch takes all new files, so their order does not matter. With `files_per_batch`
-    they are taken from the oldest on.
+    With `batch_bytes`, a backlog is worked off in batches of about that size, oldest files first.
+    Without it a batch takes all new files, which is what a job needs that depends on offset order
+    and cannot count on the files' times to follow it.
     """
     _require_columns(spark, path, schema)
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source insists on a folder or a pattern, and `{name}` matches a lone file as well.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

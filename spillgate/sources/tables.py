@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from spillgate.sources.logs import MESSAGE_SCHEMA, RECORD_SCHEMA
-from spillgate.sources.parquet import read_stream, read_table
+from spillgate.sources.parquet import BATCH_BYTES, read_stream, read_table
 
 MAX_SETTINGS_ROWS = 10_000
 
@@ -23,8 +23,8 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, self.path(data_dir), self.schema)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return read_stream(spark, self.path(data_dir), self.schema)
+    def stream(self, spark: SparkSession, data_dir: str, *, order_matters: bool = False) -> DataFrame:
+        return read_stream(spark, self.path(data_dir), self.schema, None if order_matters else BATCH_BYTES)
 
 
 class Settings(Table):

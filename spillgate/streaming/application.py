@@ -1,5 +1,6 @@
 """An application: a flow with failure policies, a sink and saved progress."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from spillgate.plans.policies import Policies
 from spillgate.sinks.topics import Sink, Step
 from spillgate.sources.logs import Log
 from spillgate.streaming.progress import Progress
-from spillgate.streaming.runner import cached, run_batches
+from spillgate.streaming.runner import run_batches
 
 STOPS_IN_MESSAGE = 20
 
@@ -58,11 +59,15 @@ class Application:
         self._stream(log, run)
         self._raise_if_stopped()
 
-    def catch_up(self, records: DataFrame) -> None:
-        """Handle, in one batch, those of the records that lie at or above the saved positions."""
+    def catch_up(self, records: DataFrame, *, judged: bool = False) -> None:
+        """Handle, in one batch, those of the records that lie at or above the saved positions.
+
+        With `judged` they already have their outcomes in this flow, which applications can then share.
+        """
+        judge = (lambda outcomes: outcomes) if judged else self.flow.outcomes
         if unfinished := self._unfinished(streamed=False):
-            self._handle(records, unfinished)
-        self._handle(records, Step(self.progress.last_run() + 1, 0))
+            self._handle(records, unfinished, judge)
+        self._handle(records, Step(self.progress.last_run() + 1, 0), judge)
         self._raise_if_stopped()
 
     def start_at(self, offsets: DataFrame) -> None:
@@ -77,17 +82,24 @@ class Application:
         run_batches(
             records,
             self.progress.checkpoint(run),
-            lambda batch, number: self._handle(batch, Step(run, number)),
+            lambda batch, number: self._handle(batch, Step(run, number), self.flow.outcomes),
             every,
             until=lambda: bool(every) and self._has_stopped(),
         )
 
-    def _handle(self, records: DataFrame, step: Step) -> None:
+    def _handle(self, records: DataFrame, step: Step, judge: Callable[[DataFrame], DataFrame]) -> None:
         if self.progress.is_saved(step):
             return
-        plan = self.progress.plan(step, self._positions_after(records, self._positions_before(step)))
-        covered = _from_start(records, plan).where(F.col("src_offset") < F.col("next_offset"))
-        self._write(self.flow.outgoing(covered.select(*records.columns), self.policies), step)
+        before = self._positions_before(step)
+        pending = _from_start(records, before).where(F.isnull("failure")).select(*records.columns)
+        if unbound := self.policies.unbound_phases:
+            pending = judge(pending).withColumn("failure", F.when(F.col("error.phase").isin(unbound), F.col("error")))
+        else:
+            pending = pending.withColumn("failure", no_error())
+        plan = self.progress.plan(step, _advance(before, pending))
+
+        covered = _from_start(records, plan).where("src_offset < next_offset").select(*records.columns)
+        self._write(self.flow.outgoing(judge(covered), self.policies), step)
         self.progress.save(step)
 
     def _positions_before(self, step: Step) -> DataFrame:
@@ -97,42 +109,20 @@ class Application:
             return saved
         return saved.withColumns({"start_offset": F.col("next_offset"), "failure": no_error()})
 
-    def _positions_after(self, records: DataFrame, before: DataFrame) -> DataFrame:
-        pending = _from_start(records, before).where(F.isnull("failure")).select(*records.columns)
-        if self.policies.unbound_phases:
-            pending = self.flow.outcomes(pending)
-            failure = F.when(F.col("error.phase").isin(self.policies.unbound_phases), F.col("error"))
-        else:
-            failure = no_error()
-        next_offset = F.col("src_offset") + failure.isNull().cast("int")
-        reached = pending.select("src_partition", next_offset.alias("next_offset"), failure.alias("failure"))
-
-        stop_offset = F.when(F.isnotnull("failure"), F.col("next_offset"))
-        # Grouping by the failure first keeps the large input in a hash aggregate of numbers.
-        furthest = reached.groupBy("src_partition", "failure").agg(
-            F.coalesce(F.min(stop_offset), F.max("next_offset")).alias("next_offset")
-        )
-        return (
-            furthest.unionByName(before, allowMissingColumns=True)
-            .groupBy("src_partition")
-            .agg(
-                F.max("start_offset").alias("start_offset"),
-                F.coalesce(F.min(stop_offset), F.max("next_offset")).alias("next_offset"),
-                F.min_by("failure", stop_offset).alias("failure"),
-            )
-        )
-
     def _write(self, rows: DataFrame, step: Step) -> None:
         separate = self.policies.separate_sinks()
         if not separate:
             self.sink.write(rows, step)
             return
-        with cached(rows) as rest:
+        rest = rows.persist()
+        try:
             for sink, phases in separate.items():
                 published = F.col("error.phase").isin(phases).eqNullSafe(True)
                 sink.write(rest.where(published), step)
                 rest = rest.where(~published)
             self.sink.write(rest, step)
+        finally:
+            rows.unpersist()
 
     def _unfinished(self, streamed: bool) -> Step | None:
         step = self.progress.unfinished()
@@ -152,3 +142,21 @@ def _from_start(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records that no earlier run has handled, with their partition's position."""
     joined = records.join(broadcast_if_small(positions), "src_partition", "left")
     return joined.where(F.isnull("start_offset") | (F.col("src_offset") >= F.col("start_offset")))
+
+
+def _advance(positions: DataFrame, pending: DataFrame) -> DataFrame:
+    """Move each partition to its first pending record with a `failure`, or else past its last."""
+    failed = F.isnotnull("failure")
+    reach = F.when(failed, F.min("src_offset")).otherwise(F.max("src_offset") + 1).alias("next_offset")
+    stop = F.when(failed, F.col("next_offset"))
+    return (
+        pending.groupBy("src_partition", "failure")
+        .agg(reach)
+        .unionByName(positions, allowMissingColumns=True)
+        .groupBy("src_partition")
+        .agg(
+            F.max("start_offset").alias("start_offset"),
+            F.coalesce(F.min(stop), F.max("next_offset")).alias("next_offset"),
+            F.min_by("failure", stop).alias("failure"),
+        )
+    )

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spillgate.sinks.folders import Folder, write_scratch
 
@@ -26,7 +25,7 @@ def run_batches(
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
     *,
-    until: Callable[[], object] = lambda: False,
+    until: Callable[[], bool] = lambda: False,
     output_mode: str = "append",
 ) -> None:
     """Call `handle` with each batch and its number, going on from where the checkpoint left off.
@@ -35,19 +34,13 @@ def run_batches(
     "30 seconds" it keeps running until `until()` holds. After a crash the last batch comes again
     under the same number, so `handle` has to be safe to repeat.
     """
-    with started(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, every) as query:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
+    query = writer.start(checkpointLocation=checkpoint.path)
+    try:
         while not query.awaitTermination(POLL_SECONDS):
             if until():
                 break
-
-
-@contextmanager
-def started(writer: DataStreamWriter, checkpoint: Folder, every: str | None) -> Iterator[StreamingQuery]:
-    """Start a query that does not outlive the block."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
-    try:
-        yield query
     finally:
         query.stop()
 
@@ -65,19 +58,9 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several writes of one batch. What an executor loses is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def stored(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the shared folder for the length of the block, so that their size is known."""
+    """Compute rows once for their several uses in a batch, and remove them from the shared folder after."""
     folder = write_scratch(rows)
     try:
         yield folder.read(rows.schema)

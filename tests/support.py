@@ -87,14 +87,15 @@ def read_rows(data_dir, name):
 
 @contextmanager
 def session_settings(spark, settings):
-    """Change settings that the test session leaves at their defaults."""
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def tuples(frame, *columns):

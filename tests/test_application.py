@@ -1,8 +1,10 @@
 """Applications across batches, stops, crashes and restarts."""
 
 import json
+import re
 import threading
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -42,7 +44,7 @@ def arrive(tmp_path):
 
     def add(*records):
         rows = [record(offset, value, partition=partition) for partition, offset, value in records]
-        return StoredLog(BOOKING_RECORDS.path(write_tables(tmp_path, booking_records=rows)), files_per_batch=1)
+        return StoredLog(BOOKING_RECORDS.path(write_tables(tmp_path, booking_records=rows)), batch_bytes=1)
 
     return add
 
@@ -111,7 +113,7 @@ def test_a_batch_that_broke_off_covers_the_same_records_although_the_log_has_gro
     with pytest.raises(RuntimeError, match="start it the same way"):
         application.run(log)
     application.catch_up(spark.read.parquet(log.path))
-    application.run(replace(arrive((0, 3, SOUND)), files_per_batch=None))
+    application.run(replace(arrive((0, 3, SOUND)), batch_bytes=None))
     assert [row[:2] for row in written(application)] == [(0, 1), (0, 2), (0, 3), (5, 1)]
 
 
@@ -163,7 +165,7 @@ def test_broker_rows_keep_their_bytes_on_the_way_to_a_dead_letter_topic(spark):
         "timestampType int, headers array<struct<key: string, value: binary>>"
     )
     consumed = spark.createDataFrame([(b"\xff\x00", b"\xfe", "in", 3, 2**33, START, 0, [("h", b"\x80")])], schema)
-    [produced] = to_kafka(DELIVERIES.outgoing(from_kafka(consumed), DELIVERY_RULES)).collect()
+    [produced] = to_kafka(DELIVERIES.apply(from_kafka(consumed), DELIVERY_RULES)).collect()
     assert produced[:4] == ("default-dlq-topic", 0, b"\xff\x00", b"\xfe")
     assert [tuple(header) for header in produced.headers] == [
         ("h", b"\x80"),
@@ -182,3 +184,13 @@ def test_a_broker_log_seeks_to_the_saved_positions(spark):
     options = KafkaLog("broker.invalid:9092", "in", partition_count=2).reader_options(starts)
     assert json.loads(options["startingOffsets"]) == {"in": {"0": -2, "1": 40}}
     assert KafkaLog("broker.invalid:9092", "in").reader_options(starts)["startingOffsets"] == "earliest"
+
+
+def test_the_example_in_the_readme_runs(spark, folder, arrive):
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    example = {}
+    exec(re.search(r"## Writing your own flow.*?```python(.*?)```", readme, re.DOTALL)[1], example)
+    values = [b'{"parcelId":"a","grams":%d}' % grams for grams in (900, 1, -1)] + [b"{}", GARBLED]
+    log = arrive(*[(0, offset, value) for offset, value in enumerate(values)])
+    topics = tuples(example["run_parcels"](spark, log.path, folder.path), "src_offset", "out_topic")
+    assert topics == [(0, "heavy-parcels"), (2, "scales-dlq"), (3, "parcel-dlq"), (4, "unreadable-dlq")]

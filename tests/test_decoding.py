@@ -19,7 +19,8 @@ from tests.support import booking, log_of
 INTEGERS = ["0", "-0", "7", "12", "-3", "999999999", "2147483647", "-2147483648", "null"]
 NEAR_INTEGERS = ["2147483648", "1" + "0" * 30, "12.0", "1e1", "-0.5", "1.5E+3", '"12"', '"-007"', '""', '"1.5"', "true"]
 TEXTS = ['"a"', '"a"', '""', '" é "', r'"\"}"', r'"\\"', r'"é\n"', '"{\\"a\\":1}"', '"1,:"', "7", "null", "[1, {}]"]
-SPLINTERS = [bytes([byte]) for byte in b"{}[]\",:\\' 0-x\n\t\x00\x0c\xff"] + [b"NaN", b",0]", b"null", b"\xef\xbb\xbf"]
+SPLINTERS = [bytes([byte]) for byte in b"{}[]\",:\\' 0-x\n\t\x00\x0c\xff"]
+SPLINTERS += [b"NaN", b"null", b",0]", b",{}]}", b'],"x":[{}', b"\xef\xbb\xbf", b"\xed\xa0\x80", b"\xc0\xaf"]
 
 
 def random_json(random, kind):

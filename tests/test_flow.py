@@ -24,7 +24,7 @@ def in_order(frame, *columns):
 
 def test_large_bookings_go_out_under_their_new_key_and_invalid_ones_as_they_came(spark):
     values = [booking(18, "A", "1"), booking(-3, "B", "2"), booking(10, "C", "3"), booking(5, "D", "4")]
-    written = legible(DELIVERIES.outgoing(log_of(spark, values), DELIVERY_RULES))
+    written = legible(DELIVERIES.apply(log_of(spark, values), DELIVERY_RULES))
     assert in_order(written, "out_topic", "out_key", "out_value", "error.message") == [
         (OUTPUT_TOPIC, "A1", values[0], None),
         ("invalid-delivery-dlq-topic", "DV-1", values[1], "Number of tires cannot be negative"),
@@ -69,7 +69,7 @@ def test_a_settled_record_meets_no_later_step(spark):
 
 
 def test_a_lenient_flow_publishes_the_coerced_count(spark):
-    written = replace(DELIVERIES, lenient=True).outgoing(log_of(spark, [booking("12")]), DELIVERY_RULES)
+    written = replace(DELIVERIES, lenient=True).apply(log_of(spark, [booking("12")]), DELIVERY_RULES)
     assert tuples(written, "out_topic", "out_value") == [(OUTPUT_TOPIC, booking(12))]
 
 
@@ -89,7 +89,7 @@ def test_python_steps_fail_only_their_own_record_and_run_once_on_live_ones(spark
         return guarded_keep(guarded_key(records, mapper, stage="map"), predicate, stage="keep")
 
     records = log_of(spark, [*map(booking, range(1, 7)), b"cut off"])
-    written = legible(Flow(BOOKING, process, "out").outgoing(records, Topic("dlq")))
+    written = legible(Flow(BOOKING, process, "out").apply(records, Topic("dlq")))
     assert in_order(written, "out_key", "error.stage", "error_type") == [
         ("DV-1!", None, None),
         ("DV-1", "keep", "LookupError"),
@@ -101,6 +101,13 @@ def test_python_steps_fail_only_their_own_record_and_run_once_on_live_ones(spark
     assert calls.value == 6
 
 
+def test_a_key_that_python_cannot_read_fails_only_its_record(spark):
+    raw = log_of(spark, [booking()] * 2).coalesce(1)
+    records = raw.withColumn("msg_key", F.expr("string(if(src_offset = 0, X'FF', X'61'))"))
+    flow = Flow(BOOKING, lambda rows: guarded_key(rows, lambda key, payload: key.upper(), stage="map"), "out")
+    assert in_order(flow.outcomes(records), "new_key", "error.type") == [(None, "UnicodeDecodeError"), ("A", None)]
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_guarded_user_functions_match_a_plain_loop(spark, request, data):
     def expected(row):
@@ -140,4 +147,4 @@ def test_each_phase_has_its_own_router(spark):
 
 def test_a_failure_without_a_route_is_never_dropped_silently(spark):
     with pytest.raises(Exception, match="has no route"):
-        DELIVERIES.outgoing(log_of(spark, [booking(), b"?"]), Policies(processing=DELIVERY_RULES)).collect()
+        DELIVERIES.apply(log_of(spark, [booking(), b"?"]), Policies(processing=DELIVERY_RULES)).collect()

@@ -30,17 +30,17 @@ def attempts(count):
 
 @pytest.mark.parametrize("job, table", [("deliveries_routed_backfill", "topics"), ("split_default_dlq", "letters")])
 def test_a_rerun_replaces_the_earlier_output(spark, folder, awkward_data, job, table):
-    for _ in range(2):
-        result = getattr(jobs, job)(spark, awkward_data, folder.path)
-    assert_matches_sql(result, job, awkward_data)
-    assert stored(folder, table).count() == result.count()
+    getattr(jobs, job)(spark, awkward_data, folder.path)
+    after_first_run = tuples(stored(folder, table))
+    assert_matches_sql(getattr(jobs, job)(spark, awkward_data, folder.path), job, awkward_data)
+    assert tuples(stored(folder, table)) == after_first_run
 
 
 def test_a_backfill_that_loses_records_is_not_published(spark, folder, tmp_path, monkeypatch):
-    outgoing = Flow.outgoing
-    monkeypatch.setattr(Flow, "outgoing", lambda *arguments: outgoing(*arguments).where("src_offset > 1"))
+    encode = Flow.encode
+    monkeypatch.setattr(Flow, "encode", lambda *arguments: encode(*arguments).where("error is null"))
     data_dir = write_tables(tmp_path, booking_records=[record(n, booking(n * 9)) for n in (-1, 1, 2)])
-    with pytest.raises(RuntimeError, match="read 3 records, but filtered 1 and wrote 1"):
+    with pytest.raises(RuntimeError, match="read 3 records, but .* add up to 2"):
         jobs.deliveries_routed_backfill(spark, data_dir, folder.path)
     assert not VersionedTable(folder / "topics").exists()
 
@@ -73,6 +73,14 @@ def test_a_replay_takes_each_letter_once_and_appends_its_new_failure(spark, fold
     ]
 
 
+def test_collected_letters_are_input_for_the_replay(spark, folder, tmp_path):
+    for arriving in ([record(1, booking(-1)), record(2, booking())], [record(1, booking(-1)), record(3, b"?")]):
+        jobs.collect_dead_letters(spark, write_tables(tmp_path, booking_records=arriving), folder.path)
+    assert DEAD_LETTERS.read(spark, folder.path).count() == 2
+    replayed = jobs.replay_dead_letters(spark, folder.path)
+    assert tuples(replayed, "dlq_offset", "attempts", "status") == [(1, 1, "dead"), (3, 1, "dead")]
+
+
 def test_a_failed_repair_keeps_the_original_bytes(spark, folder, tmp_path):
     letters = [letter(0, booking(None)), letter(1, b"?")]
     repair = {"decided_at": START, "verdict": "repair", "fix_number_of_tires": 11}

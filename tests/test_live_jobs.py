@@ -92,6 +92,7 @@ def test_every_letter_is_in_the_registry_or_in_its_quarantine(spark, runs):
     data_dir, output, registry = runs["stream_letter_registry_upsert"].result()
     registered = sum(row.letters for row in registry.collect())
     assert registered + (output / "quarantine").read().count() == jobs.read_dead_letters(spark, data_dir).count()
+    assert any(Path(output.path, "checkpoint/state").rglob("*.changelog")), "the state is not kept on disk"
 
 
 def test_the_escalation_table_holds_the_overdue_letters(runs):

@@ -61,7 +61,7 @@ def test_clusters_recover_planted_causes(spark, tmp_path):
         for cause, (error_type, text, payload) in enumerate(causes)
         for n in range(50)
     ]
-    clusters = jobs.failure_cause_clusters(spark, write_tables(tmp_path, failure_reports=reports * 2), clusters=3)
+    clusters = jobs.failure_cause_clusters(spark, write_tables(tmp_path, failure_reports=reports * 2))
     found = tuples(clusters, "on_error_type", "failures", "rule_recall", "rule_precision")
     assert found == sorted((error_type, 50, 0.9, 1.0) for error_type, _, _ in causes)
 

@@ -1,5 +1,6 @@
 """The operators that split hot groups, against plain loops."""
 
+import time
 from collections import Counter, defaultdict
 from random import Random
 
@@ -43,6 +44,15 @@ def test_a_hot_group_is_spread_over_tasks_even_if_its_times_are_all_equal(spark)
     assert max(Counter(task for _, _, task in placed).values()) < len(placed) / 3
 
 
+def test_planning_stays_quick_with_the_task_count_of_a_large_cluster(spark):
+    rows = spark.range(600_000).select(F.lit(0).alias("key"), "id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        ranked = running(rows, ["key"], ["id"], rank=earlier(SUM, F.lit(1)))
+        started = time.monotonic()
+        ranked.explain()
+    assert time.monotonic() - started < 30
+
+
 def test_roots_of_long_chains_wide_fans_and_dangling_links(spark):
     random = Random(3)
     parents = {node: node - 1 for node in range(700)} | {node: 5 for node in range(700, 1_000)}

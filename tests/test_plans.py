@@ -22,14 +22,14 @@ def plan_of(capsys):
 
 
 def test_the_flow_parses_once_and_neither_shuffles_nor_calls_python(spark, small_data, plan_of):
-    written = DELIVERIES.outgoing(BOOKING_RECORDS.read(spark, small_data), DELIVERY_RULES)
+    written = DELIVERIES.apply(BOOKING_RECORDS.read(spark, small_data), DELIVERY_RULES)
     plan = plan_of(written.where("error.type = 'null_field' and out_topic like 'null%'"))
-    assert plan.count("from_json(StructField(deliveryId") == 1
+    assert plan.count("from_json(StructField(") == 1
     assert not re.search("Exchange|Python", plan)
 
 
 def test_the_flow_stays_small_enough_for_the_jit_compiler(spark, small_data, plan_of):
-    code = plan_of(DELIVERIES.outgoing(BOOKING_RECORDS.read(spark, small_data), DELIVERY_RULES), "codegen")
+    code = plan_of(DELIVERIES.apply(BOOKING_RECORDS.read(spark, small_data), DELIVERY_RULES), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
 
 
