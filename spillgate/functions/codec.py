@@ -20,6 +20,7 @@ _SAFE_DIGITS = {T.ByteType(): 2, T.ShortType(): 4, T.IntegerType(): 9, T.LongTyp
 _PLAIN_ASCII = "[" + re.escape("".join(c for c in map(chr, range(0x20, 0x7F)) if c not in '"\\')) + "]"
 _PLAIN_STRING = rf'"{_PLAIN_ASCII}*(?:[\x7f-\ufffc]{_PLAIN_ASCII}*)*+"'
 
+_MAX_FLAT_FIELDS = 16
 _LONGEST_ESCAPE = len(r"\u001F")
 _LONGEST_INTEGER = len(str(-(2**63)))
 
@@ -43,9 +44,10 @@ def encodes_over(payload: Column, schema: T.StructType, max_bytes: int) -> Colum
 
 
 def is_flat(schema: T.StructType) -> bool:
-    """Whether the schema has only text and integer fields, with names that need no escapes."""
+    """Whether the schema is a few text and integer fields, with names that need no escapes."""
     simple_types = {T.StringType(), *_SAFE_DIGITS}
-    return all(f.dataType in simple_types and re.fullmatch(r"\w+", f.name, re.ASCII) for f in schema)
+    simple = all(f.dataType in simple_types and re.fullmatch(r"\w+", f.name, re.ASCII) for f in schema)
+    return simple and len(schema) <= _MAX_FLAT_FIELDS
 
 
 def is_plain(text: Column, schema: T.StructType) -> Column:

@@ -84,7 +84,7 @@ class Application:
             self.progress.checkpoint(run),
             lambda batch, number: self._handle(batch, Step(run, number), self.flow.outcomes),
             every,
-            until=lambda: bool(every) and self._has_stopped(),
+            until=lambda: bool(every and self.policies.unbound_phases) and self._has_stopped(),
         )
 
     def _handle(self, records: DataFrame, step: Step, judge: Callable[[DataFrame], DataFrame]) -> None:
