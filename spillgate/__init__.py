@@ -9,5 +9,40 @@ import sys
 
 from pyspark import cloudpickle
 
+from spillgate.operators.guarded import guarded_keep, guarded_key
+from spillgate.operators.routing import Resolver, Rule, Rules, Topic
+from spillgate.operators.steps import keep, reject, require, select_key
+from spillgate.plans.flow import Flow
+from spillgate.plans.policies import Policies, Publisher
+from spillgate.sinks.folders import Folder
+from spillgate.sinks.topics import KafkaTopics, TopicTables
+from spillgate.sources.logs import KafkaLog, StoredLog
+from spillgate.streaming.application import Application, ApplicationStopped
+from spillgate.streaming.progress import Progress
+
+__all__ = [
+    "Application",
+    "ApplicationStopped",
+    "Flow",
+    "Folder",
+    "KafkaLog",
+    "KafkaTopics",
+    "Policies",
+    "Progress",
+    "Publisher",
+    "Resolver",
+    "Rule",
+    "Rules",
+    "StoredLog",
+    "Topic",
+    "TopicTables",
+    "guarded_keep",
+    "guarded_key",
+    "keep",
+    "reject",
+    "require",
+    "select_key",
+]
+
 # The few functions of this package that run in tasks travel with them, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

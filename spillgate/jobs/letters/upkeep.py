@@ -1,5 +1,6 @@
 """Reorganizing and expiring stored dead letters."""
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from spillgate.sources.tables import DEAD_LETTERS, TOPIC_SETTINGS
 
 PURGE_TIME = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
+log = logging.getLogger(__name__)
+
 
 def split_default_dlq(
     spark: SparkSession, data_dir: str, output: str | None = None, dlq_topic: str = DEFAULT_DLQ
@@ -62,5 +65,6 @@ def dead_letter_retention_purge(
 
     table.replace(judged.where(~expired).select(*letters.columns))
     stored_report = VersionedTable(folder / "report").replace(report)
-    table.drop_superseded()
+    for path in table.drop_superseded():
+        log.warning("%s is from an earlier run and may still hold expired letters; remove it when unused", path)
     return stored_report

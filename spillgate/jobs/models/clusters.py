@@ -16,20 +16,22 @@ from spillgate.sources.tables import FAILURE_REPORTS
 # An hour is a burst if it has this many times the hourly mean of its kind of failure.
 BURST_FACTOR = 4
 
-# Clusters form about the commonest kinds. A kind that resembles none of them is in `UNCLUSTERED`.
-LEADER_CANDIDATES = 500
 UNCLUSTERED = 0
 
+_KINDS_PER_LOOK = 500
 _LABELS = ["phase", "stage", "error_type"]
 _KIND = [*_LABELS, "pattern", "shape"]
 
 
-def failure_cause_clusters(spark: SparkSession, data_dir: str, min_likeness: float = 0.65) -> DataFrame:
+def failure_cause_clusters(
+    spark: SparkSession, data_dir: str, min_likeness: float = 0.65, max_clusters: int = 100
+) -> DataFrame:
     """Cluster reports by message, stack trace, payload shape and timing, and suggest a rule for each cluster.
 
     Reports are reduced to their distinct kinds, each a set of terms. From the commonest down, a kind
     leads a new cluster unless an earlier leader has `min_likeness` of its terms. Every kind then joins
-    the leader that has most of them, so the number of causes need not be known.
+    the leader that has most of them, so the number of causes need not be known. What resembles none of
+    the first `max_clusters` leaders is reported as cluster `UNCLUSTERED`.
 
     A cluster comes with an example of its commonest kind, whose phase, stage and error type are the
     suggested routing rule. `rule_recall` is the share of the cluster that the rule would catch, and
@@ -37,15 +39,23 @@ def failure_cause_clusters(spark: SparkSession, data_dir: str, min_likeness: flo
     """
     kinds = materialize(_kinds(FAILURE_REPORTS.read(spark, data_dir)).withColumn("terms", _terms()))
     leaders = []
-    for (terms,) in kinds.orderBy(F.desc("failures"), "example").select("terms").take(LEADER_CANDIDATES):
-        if all(len(set(terms) & set(leader)) < min_likeness * len(terms) for leader in leaders):
-            leaders.append(terms)
-
+    while len(leaders) < max_clusters:
+        left_over = kinds.where(_cluster(leaders, min_likeness) == UNCLUSTERED)
+        commonest = left_over.orderBy(F.desc("failures"), "example").select("terms").take(_KINDS_PER_LOOK)
+        for (terms,) in commonest:
+            if all(len(set(terms) & set(leader)) < min_likeness * len(terms) for leader in leaders):
+                leaders.append(terms)
+        if len(commonest) < _KINDS_PER_LOOK:
+            break
+    return _describe(kinds.withColumn("cluster", _cluster(leaders[:max_clusters], min_likeness)))
+
+
+def _cluster(leaders: list[list[str]], min_likeness: float) -> Column:
+    """The number, from 1, of the leader that has most of a kind's `terms`, if it has enough of them."""
     leading_terms = F.from_json(F.lit(json.dumps(leaders)), "array<array<string>>")
     shared = F.transform(leading_terms, lambda leader: F.array_size(F.array_intersect("terms", leader)))
     alike = F.array_max(shared) >= min_likeness * F.array_size("terms")
-    cluster = F.when(alike, F.array_position(shared, F.array_max(shared))).otherwise(UNCLUSTERED)
-    return _describe(kinds.withColumn("cluster", cluster.cast("int")))
+    return F.when(alike, F.array_position(shared, F.array_max(shared)).cast("int")).otherwise(UNCLUSTERED)
 
 
 def _kinds(reports: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ DEFAULTS = {
 def build_session(name: str = "spillgate", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with `DEFAULTS`, overridden by `settings`.
 
-    The defaults only tune: every job gives the same result on any other session. The master, the
-    resources and `spark.checkpoint.dir` are left to `spark-submit`.
+    The defaults only tune, and jobs do not depend on them. They win over `spark-submit`, to which the
+    master, the resources and `spark.checkpoint.dir` are left.
     """
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()

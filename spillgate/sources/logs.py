@@ -13,6 +13,8 @@ from spillgate.sources.parquet import read_stream
 MESSAGE_SCHEMA = f"ts timestamp, msg_key string, msg_value binary, headers {HEADERS_TYPE}"
 RECORD_SCHEMA = f"topic string, src_partition int, src_offset bigint, {MESSAGE_SCHEMA}"
 
+MAX_SCAN_FILTERS = 64
+
 
 class Log(Protocol):
     """One topic whose partitions each arrive in offset order."""
@@ -29,7 +31,7 @@ class StoredLog:
     batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession, starts: DataFrame) -> DataFrame:
-        return read_stream(spark, self.path, RECORD_SCHEMA, self.batch_bytes)
+        return skip_finished(read_stream(spark, self.path, RECORD_SCHEMA, self.batch_bytes), starts)
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,16 @@ class KafkaLog:
         return json.dumps({self.topic: {n: known.get(n, earliest) for n in range(self.partition_count)}})
 
 
+def skip_finished(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Let the scan pass over row groups that lie wholly below their partition's `start_offset`.
+
+    This only saves reading. It covers a bounded number of partitions, and the caller filters exactly.
+    """
+    known = starts.select("src_partition", "start_offset").dropna().take(MAX_SCAN_FILTERS)
+    pending = [f"(src_partition != {partition} or src_offset >= {start})" for partition, start in known]
+    return records.where(" and ".join(pending)) if pending else records
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as records. Casting to text keeps the bytes, valid UTF-8 or not."""
     return rows.select(

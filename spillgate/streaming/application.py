@@ -11,7 +11,7 @@ from spillgate.operators.steps import no_error
 from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies
 from spillgate.sinks.topics import Sink, Step
-from spillgate.sources.logs import Log
+from spillgate.sources.logs import Log, skip_finished
 from spillgate.streaming.progress import Progress
 from spillgate.streaming.runner import run_batches
 
@@ -67,7 +67,8 @@ class Application:
         judge = (lambda outcomes: outcomes) if judged else self.flow.outcomes
         if unfinished := self._unfinished(streamed=False):
             self._handle(records, unfinished, judge)
-        self._handle(records, Step(self.progress.last_run() + 1, 0), judge)
+        run = self.progress.last_run() + 1
+        self._handle(skip_finished(records, self.progress.positions_for(run)), Step(run, 0), judge)
         self._raise_if_stopped()
 
     def start_at(self, offsets: DataFrame) -> None:
@@ -78,7 +79,7 @@ class Application:
             self.progress.save(Step(0, 0))
 
     def _stream(self, log: Log, run: int, every: str | None = None) -> None:
-        records = log.stream(self.progress.folder.spark, self._positions_before(Step(run, 0)))
+        records = log.stream(self.progress.folder.spark, self.progress.positions_for(run))
         run_batches(
             records,
             self.progress.checkpoint(run),
@@ -90,7 +91,7 @@ class Application:
     def _handle(self, records: DataFrame, step: Step, judge: Callable[[DataFrame], DataFrame]) -> None:
         if self.progress.is_saved(step):
             return
-        before = self._positions_before(step)
+        before = self.progress.positions_for(step.run)
         pending = _from_start(records, before).where(F.isnull("failure")).select(*records.columns)
         if unbound := self.policies.unbound_phases:
             pending = judge(pending).withColumn("failure", F.when(F.col("error.phase").isin(unbound), F.col("error")))
@@ -102,13 +103,6 @@ class Application:
         self._write(self.flow.outgoing(judge(covered), self.policies), step)
         self.progress.save(step)
 
-    def _positions_before(self, step: Step) -> DataFrame:
-        """A run's first step starts every partition where it stands, and gives stopped ones a new try."""
-        saved = self.progress.positions()
-        if step.batch > 0:
-            return saved
-        return saved.withColumns({"start_offset": F.col("next_offset"), "failure": no_error()})
-
     def _write(self, rows: DataFrame, step: Step) -> None:
         separate = self.policies.separate_sinks()
         if not separate:

@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spillgate.operators.steps import ERROR_TYPE
+from spillgate.operators.steps import ERROR_TYPE, no_error
 from spillgate.sinks.folders import Folder, OwnFolder, no_rows, publish
 from spillgate.sinks.topics import Step
 
@@ -31,9 +32,16 @@ class Progress:
 
     def positions(self) -> DataFrame:
         """The positions saved last, in `POSITIONS_SCHEMA`."""
-        saved = next((step for step in self._steps_from_last() if self.is_saved(step)), None)
+        saved = self._last_saved()
         return self._read(saved) if saved else no_rows(self.folder.spark, POSITIONS_SCHEMA)
 
+    def positions_for(self, run: int) -> DataFrame:
+        """The positions that a run goes on from. A new one starts where they stand, and lifts all stops."""
+        saved = self._last_saved()
+        if saved and saved.run == run:
+            return self.positions()
+        return self.positions().withColumns({"start_offset": F.col("next_offset"), "failure": no_error()})
+
     def stops(self) -> DataFrame:
         """The `src_partition`, `src_offset` and `error` of each record at which a partition stands."""
         stopped = self.positions().where("failure is not null")
@@ -70,6 +78,9 @@ class Progress:
     def _read(self, step: Step) -> DataFrame:
         return (self.folder / str(step)).read(POSITIONS_SCHEMA)
 
+    def _last_saved(self) -> Step | None:
+        return next(filter(self.is_saved, self._steps_from_last()), None)
+
     def _steps_from_last(self) -> Iterator[Step]:
         for run in reversed(self.folder.numbers("run")):
             for batch in reversed((self.folder / f"run={run}").numbers("batch")):

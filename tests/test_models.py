@@ -49,7 +49,8 @@ def test_tires_are_suggested_for_unseen_trucks_unless_nothing_was_learned(spark,
     assert tuples(result) == [(0, 1, None, suggestion), (0, 3, 500, suggestion)]
 
 
-def test_clusters_recover_planted_causes(spark, tmp_path):
+def test_clusters_recover_planted_causes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spillgate.jobs.models.clusters._KINDS_PER_LOOK", 2)
     causes = [
         ("sink_timeout", "no answer from node-{} in time\n\tat made.up.Sender(line 3)", None),
         ("null_field", "field 'f{}' is unset", {"delivery_id": "D"}),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spillgate import jobs
 from spillgate.operators import joins
 from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES
+from spillgate.sources.logs import skip_finished
 from spillgate.sources.tables import BOOKING_RECORDS
 from tests.support import session_settings
 
@@ -40,6 +41,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data, plan_of):
     assert {row.dlq_topic for row in one_topic.collect()} == {"yard-dlq-topic"}
 
 
+def test_a_restart_tells_the_scan_what_is_finished(spark, small_data, plan_of):
+    starts = spark.sql("values (3, 40L), (4, null) as starts (src_partition, start_offset)")
+    plan = plan_of(skip_finished(BOOKING_RECORDS.read(spark, small_data), starts))
+    assert "PushedFilters: [Or(Not(EqualTo(src_partition,3)),GreaterThanOrEqual(src_offset,40))]" in plan
+
+
 @pytest.mark.parametrize("job", [jobs.dead_letter_examples, jobs.top_failing_trucks])
 def test_rankings_are_cut_before_their_shuffle(spark, small_data, plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, small_data)))
