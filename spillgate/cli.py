@@ -26,7 +26,8 @@ _ARGUMENT_KINDS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and show or save its result. Returns the exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    name, save = arguments.pop("job"), arguments.pop("save")
+    name = arguments.pop("job")
+    save = arguments.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spillgate").setLevel(logging.INFO)
     try:

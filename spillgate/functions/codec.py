@@ -66,7 +66,8 @@ def plain_fields(text: Column, schema: T.StructType) -> dict[str, Column]:
 
     Returns columns to add one after the other, in schema order: each starts where those before end.
     """
-    columns, position = {}, F.lit(1)
+    columns = {}
+    position = F.lit(1)
     for number, field in enumerate(schema):
         quote = '"' if field.dataType == T.StringType() else ""
         end = quote or ("}" if field is schema[-1] else ",")
@@ -128,7 +129,8 @@ def without_repeated_keys(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
         fields = [without_repeated_keys(value[f.name], f.dataType).alias(f.name) for f in data_type]
         return F.when(value.isNotNull(), F.struct(*fields))
-    keys, entries = F.array_distinct(F.map_keys(value)), F.map_entries(value)
+    keys = F.array_distinct(F.map_keys(value))
+    entries = F.map_entries(value)
     values = F.transform(keys, lambda key: without_repeated_keys(last_value(entries, key), data_type.valueType))
     return F.map_from_arrays(keys, values)
 

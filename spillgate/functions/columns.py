@@ -1,9 +1,24 @@
 """General column helpers."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reuse_constants(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember what a function builds from plain values, since each part of a column is a call to the JVM."""
+    remembered = lru_cache(maxsize=1024)(build)
+
+    @wraps(build)
+    def column(*values, **named) -> Column:
+        constant = not any(isinstance(value, Column) for value in (*values, *named.values()))
+        return (remembered if constant else build)(*values, **named)
+
+    return column
+
+
 def computed_once(**columns: Column) -> Column:
     """Columns behind a one-row generator, so that a later filter cannot copy their expressions."""
     return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spillgate.functions.columns import last_value
+from spillgate.functions.columns import last_value, reuse_constants
 from spillgate.functions.times import MILLISECOND, periods
 
 HEADERS_TYPE = "array<struct<key: string, value: string>>"
@@ -24,6 +24,7 @@ EXCEPTION_STAGE = "dlt-exception-stage"
 EXCEPTION_MESSAGE = "dlt-exception-message"
 
 
+@reuse_constants
 def last(name: str) -> Column:
     """The value of the last header of this name, even if that is null."""
     return last_value(F.col("headers"), name)
@@ -52,6 +53,7 @@ def attempts() -> Column:
     return F.coalesce(F.array_size(names) - F.array_size(F.array_remove(names, ORIGINAL_TOPIC)), F.lit(0))
 
 
+@reuse_constants
 def with_failure() -> Column:
     """A failed record's own headers, followed by its source position and its `error`."""
     failure = {

@@ -38,9 +38,13 @@ from spillgate.jobs.letters.reading import (
 from spillgate.jobs.letters.replay import repair_and_replay, replay_dead_letters
 from spillgate.jobs.letters.upkeep import dead_letter_retention_purge, split_default_dlq
 from spillgate.jobs.live.counters import stream_failure_rate_alerts, stream_hourly_outcomes
-from spillgate.jobs.live.gates import stream_circuit_breaker, stream_drop_resends, stream_late_record_quarantine
-from spillgate.jobs.live.letter_tracking import stream_letter_registry_upsert, stream_triage_deadline
-from spillgate.jobs.live.open_failures import stream_failure_incidents, stream_unresolved_keys
+from spillgate.jobs.live.breaker import stream_circuit_breaker
+from spillgate.jobs.live.incidents import stream_failure_incidents
+from spillgate.jobs.live.lateness import stream_late_record_quarantine
+from spillgate.jobs.live.registry import stream_letter_registry_upsert
+from spillgate.jobs.live.resends import stream_drop_resends
+from spillgate.jobs.live.triage import stream_triage_deadline
+from spillgate.jobs.live.unresolved import stream_unresolved_keys
 from spillgate.jobs.models.clusters import failure_cause_clusters
 from spillgate.jobs.models.tires import missing_tires_model
 from spillgate.jobs.models.verdicts import triage_verdict_model

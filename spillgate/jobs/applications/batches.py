@@ -19,7 +19,7 @@ from spillgate.operators.routing import UNPINNED
 from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, has_status
 from spillgate.plans.deliveries import DELIVERIES, routed_bookings
 from spillgate.sinks.folders import materialize, no_rows, output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import APP_SETTINGS, BOOKING_RECORDS, OFFSET_COMMITS
 from spillgate.streaming.application import Application
 
@@ -51,7 +51,8 @@ def deliveries_configured_apps(
     The log is decoded and judged once for all. Each application has its own output and progress, so
     one that stops or fails does not hold up the others.
     """
-    folder, applications = output_folder(spark, output), []
+    folder = output_folder(spark, output)
+    applications = []
     for row in APP_SETTINGS.rows(spark, data_dir):
         policies = row.on_deserialization, row.on_processing, row.on_production
         applications.append(build_application(folder, row.application_id, policies, row.dlq_topic))
@@ -79,7 +80,8 @@ def deliveries_routed_backfill(spark: SparkSession, data_dir: str, output: str |
     records = BOOKING_RECORDS.read(spark, data_dir)
 
     def check_balance(written: DataFrame) -> None:
-        read, stored = count_once(records).select("records").first()[0] or 0, written.count()
+        read = count_once(records).select("records").first()[0] or 0
+        stored = written.count()
         if read != stored:
             raise RuntimeError(f"read {read} records, but accepted, filtered and dead add up to {stored}")
 
@@ -97,7 +99,8 @@ def reprocess_from_timestamp(
 
     Late records behind that one are reprocessed too, and counted as `earlier_records`.
     """
-    records, earlier = BOOKING_RECORDS.read(spark, data_dir), F.col("ts") < instant(rewind_to)
+    records = BOOKING_RECORDS.read(spark, data_dir)
+    earlier = F.col("ts") < instant(rewind_to)
     start = F.min(F.when(~earlier, F.col("src_offset"))).alias("start_offset")
     starts = materialize(records.groupBy("src_partition").agg(start))
     rewound = records.join(broadcast_if_small(starts), "src_partition").where("src_offset >= start_offset")

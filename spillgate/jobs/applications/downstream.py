@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from spillgate.functions.times import utc_date
 from spillgate.operators.joins import broadcast_if_small
-from spillgate.operators.outgoing import legible
+from spillgate.operators.outgoing import SOURCE_POSITION, legible
 from spillgate.operators.positions import POSITION, by_status, count_once
 from spillgate.operators.steps import ACCEPTED, DEAD, has_status
 from spillgate.plans.deliveries import BOOKING_COLUMNS, DELIVERIES, DELIVERY_RULES, booking_columns, routed_bookings
 from spillgate.sinks.clients import deliver, inboxes
 from spillgate.sinks.folders import materialize, output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable, append_new
 from spillgate.sources.tables import BOOKING_RECORDS, DELIVERY_SNAPSHOT, TOPIC_SETTINGS
 
 
@@ -76,11 +76,12 @@ def daily_quality_gate(
 def upsert_delivery_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge accepted bookings into the job's copy of the current deliveries; late ones overwrite nothing.
 
-    `change` tells what the last merge did to a row.
+    `change` tells what the last merge did to a row. Failed records are added to a table of dead letters.
     """
-    folder, routed = output_folder(spark, output), routed_bookings(BOOKING_RECORDS.read(spark, data_dir))
-    letters = DELIVERIES.encode(routed.where(has_status(DEAD))).distinct()
-    VersionedTable(folder / "dead_letters", ["out_topic"]).replace(letters)
+    folder = output_folder(spark, output)
+    routed = routed_bookings(BOOKING_RECORDS.read(spark, data_dir))
+    letters = DELIVERIES.encode(routed.where(has_status(DEAD)))
+    append_new(letters, folder / "dead_letters", SOURCE_POSITION, ["out_topic"])
 
     table = VersionedTable(folder / "deliveries")
     merged = table.replace(merge_bookings(table.read_or_start(DELIVERY_SNAPSHOT.read(spark, data_dir)), routed))
@@ -95,7 +96,8 @@ def merge_bookings(snapshot: DataFrame, outcomes: DataFrame) -> DataFrame:
         .groupBy(F.col("new_key").alias("delivery_key"))
         .agg(F.max(F.struct(F.col("ts").alias("updated_at"), *POSITION, *booking_columns())).alias("booking"))
     )
-    inserted, updated = F.isnull("updated_at"), F.col("booking.updated_at") > F.col("updated_at")
+    inserted = F.isnull("updated_at")
+    updated = F.col("booking.updated_at") > F.col("updated_at")
     values = [
         F.when(inserted | updated, F.col("booking")[name]).otherwise(F.col(name)).alias(name)
         for name in (*BOOKING_COLUMNS, "updated_at")

@@ -25,6 +25,7 @@ from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED
 from spillgate.plans.deliveries import DEFAULT_DLQ, INPUT_TOPIC, OUTPUT_TOPIC
 from spillgate.plans.manifests import MANIFEST, MANIFESTS, total_tires
 from spillgate.sinks.folders import Folder, output_folder
+from spillgate.sinks.tables import append_new
 from spillgate.sinks.topics import KafkaTopics, TopicTables
 from spillgate.sources.logs import KafkaLog, StoredLog
 from spillgate.sources.parquet import BATCH_BYTES
@@ -168,13 +169,8 @@ def collect_dead_letters(
     folder = output_folder(spark, output)
     application = build_application(folder, application_id, RULES)
     _run(application, data_dir)
-    letters = as_dead_letters(application.sink.read().where(F.col("out_topic") != OUTPUT_TOPIC)).distinct()
-
-    table = Folder(spark, DEAD_LETTERS.path(folder.path))
-    if table.exists():
-        letters = letters.join(table.read(DEAD_LETTERS.schema), list(LETTER_POSITION), "left_anti")
-    letters.write.mode("append").parquet(table.path)
-    return table.read(DEAD_LETTERS.schema).select(
+    letters = as_dead_letters(application.sink.read().where(F.col("out_topic") != OUTPUT_TOPIC))
+    return append_new(letters, Folder(spark, DEAD_LETTERS.path(folder.path)), LETTER_POSITION).select(
         *LETTER_POSITION,
         "msg_key",
         F.hex("msg_value").alias("value_hex"),
@@ -213,7 +209,8 @@ def manifests_nested_stream(
     folder = output_folder(spark, output)
     application = build_application(folder, application_id, FIXED, DEFAULT_DLQ, flow=MANIFESTS)
     _run(application, data_dir, every, MANIFEST_RECORDS)
-    sound, in_output = F.isnull("error"), F.col("out_topic") == MANIFESTS.output_topic
+    sound = F.isnull("error")
+    in_output = F.col("out_topic") == MANIFESTS.output_topic
     manifest = F.when(sound, F.from_json(F.col("out_value").cast("string"), MANIFEST))
     return written_by(application).select(
         "src_partition",

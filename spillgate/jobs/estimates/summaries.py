@@ -10,7 +10,7 @@ from spillgate.functions.times import utc_date
 from spillgate.operators.steps import DEAD, has_status
 from spillgate.plans.deliveries import DELIVERIES, routed_bookings
 from spillgate.sinks.folders import output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import BOOKING_RECORDS
 
 # 2**14 registers have a standard error of 0.8%.
@@ -77,7 +77,8 @@ def approx_value_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     The summary is a histogram. It has at most as many rows as the largest message has bytes, however
     long the log, and unlike a sketch it has no error in the tail.
     """
-    producer, size = headers.last(headers.PRODUCER).alias("producer"), F.octet_length("msg_value").alias("size")
+    producer = headers.last(headers.PRODUCER).alias("producer")
+    size = F.octet_length("msg_value").alias("size")
     values = BOOKING_RECORDS.read(spark, data_dir).where(F.isnotnull("msg_value"))
     of_producer = Window.partitionBy("producer")
     return (

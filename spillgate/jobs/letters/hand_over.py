@@ -14,7 +14,7 @@ from spillgate.functions import json_text
 from spillgate.operators.decoding import decode
 from spillgate.operators.positions import LETTER_POSITION
 from spillgate.sinks.folders import Folder, output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import DEAD_LETTERS
 
 _BYTES = "struct<text: string, hex: string>"

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from spillgate.functions import codec, headers
 from spillgate.operators.decoding import decode
-from spillgate.operators.outgoing import OUTGOING_SCHEMA, legible, outgoing
+from spillgate.operators.outgoing import SOURCE_POSITION, legible, outgoing
 from spillgate.operators.positions import LETTER_POSITION, POSITION
 from spillgate.operators.routing import Topic, destination_of
 from spillgate.plans.deliveries import BOOKING, BOOKING_COLUMNS, DELIVERIES, booking_columns, routed_bookings
-from spillgate.sinks.folders import no_rows, output_folder, publish
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.folders import output_folder
+from spillgate.sinks.tables import VersionedTable, append_new
 from spillgate.sources.tables import DEAD_LETTERS, TRIAGE_DECISIONS
 
 MAX_ATTEMPTS = 3
@@ -18,7 +18,6 @@ PARKING_TOPIC = "parking-lot-topic"
 FAILED_REPAIRS_TOPIC = "repair-quarantine-topic"
 
 _BY_STATUS_AND_TOPIC = ["status", "out_topic"]
-_SOURCE_POSITION = ("src_topic", *POSITION)
 
 
 def final_decisions(decisions: DataFrame) -> DataFrame:
@@ -37,12 +36,9 @@ def replay_dead_letters(
     Each run adds its letters to one table, by status and topic, in a single step. That table is also
     the record of what has been replayed, so a rerun takes only the letters that are new.
     """
-    table, schema = output_folder(spark, output) / "replays", f"{OUTGOING_SCHEMA}, attempts int, status string"
-    runs = table.numbers("run")
-    done = _as_letters(table.read(schema) if runs else no_rows(spark, schema))
-    letters = DEAD_LETTERS.read(spark, data_dir).join(done, list(LETTER_POSITION), "left_anti")
-    publish(replay(letters, max_attempts).distinct(), table, f"run={max(runs, default=0) + 1}", _BY_STATUS_AND_TOPIC)
-    return _as_letters(legible(table.read(schema))).select(
+    replayed = replay(DEAD_LETTERS.read(spark, data_dir), max_attempts)
+    written = append_new(replayed, output_folder(spark, output) / "replays", SOURCE_POSITION, _BY_STATUS_AND_TOPIC)
+    return _as_letters(legible(written)).select(
         *LETTER_POSITION, "attempts", "status", "out_topic", "out_key", "value_hex"
     )
 
@@ -90,4 +86,4 @@ def _as_records(letters: DataFrame) -> DataFrame:
 
 
 def _as_letters(written: DataFrame) -> DataFrame:
-    return written.withColumnsRenamed(dict(zip(_SOURCE_POSITION, LETTER_POSITION)))
+    return written.withColumnsRenamed(dict(zip(SOURCE_POSITION, LETTER_POSITION)))

@@ -14,7 +14,7 @@ from spillgate.operators.joins import broadcast_if_small
 from spillgate.operators.positions import LETTER_POSITION, sum_if
 from spillgate.plans.deliveries import BOOKING, DEFAULT_DLQ, DELIVERY_RULES
 from spillgate.sinks.folders import output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import DEAD_LETTERS, TOPIC_SETTINGS
 
 PURGE_TIME = datetime(2025, 3, 3, tzinfo=timezone.utc)

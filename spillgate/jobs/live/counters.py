@@ -45,7 +45,8 @@ def stream_hourly_outcomes(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of accepted, filtered and dead records by UTC hour and topic."""
-    folder, groups = output_folder(spark, output), "hour_start timestamp, status string, out_topic string"
+    folder = output_folder(spark, output)
+    groups = "hour_start timestamp, status string, out_topic string"
     seen = SeenRecords(folder / "seen", groups)
     counts = KeyedTable(folder / "counts", f"{groups}, records bigint", seen.groups)
 
@@ -71,10 +72,12 @@ def stream_failure_rate_alerts(
 
     An alert is withdrawn if late sound records bring its hour back under the limit.
     """
-    folder, key = output_folder(spark, output), ["producer", "window_start"]
+    folder = output_folder(spark, output)
+    key = ["producer", "window_start"]
     schema = "producer string, window_start timestamp, records bigint, dead bigint"
     seen = SeenRecords(folder / "seen", "slot timestamp, producer string, status string")
-    windows, alerts = KeyedTable(folder / "windows", schema, key), KeyedTable(folder / "alerts", schema, key)
+    windows = KeyedTable(folder / "windows", schema, key)
+    alerts = KeyedTable(folder / "alerts", schema, key)
 
     def handle(records: DataFrame, batch: int) -> None:
         sliding = F.window("slot", f"{ALERT_WINDOW_MINUTES} minutes", f"{ALERT_SLIDE_MINUTES} minutes")

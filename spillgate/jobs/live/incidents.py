@@ -1,4 +1,4 @@
-"""Live views of what is going wrong: incidents, and keys whose latest booking failed."""
+"""Folds failure reports into incidents."""
 
 from datetime import timedelta
 
@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from spillgate.functions.times import periods, shifted
 from spillgate.operators.joins import null_safe_join
-from spillgate.operators.positions import POSITION
-from spillgate.plans.deliveries import DELIVERIES
 from spillgate.sinks.folders import output_folder
-from spillgate.sources.tables import BOOKING_RECORDS, FAILURE_REPORTS
+from spillgate.sources.tables import FAILURE_REPORTS
 from spillgate.streaming.runner import run_batches, stored
 from spillgate.streaming.tables import DayIndex, KeyedTable
 
@@ -18,8 +16,6 @@ _SOURCE_OF_ERRORS = ["application_id", "src_partition", "error_type"]
 _SOURCE_SCHEMA = "application_id string, src_partition int, error_type string"
 _REPORTS_SCHEMA = f"{_SOURCE_SCHEMA}, failure_id bigint, failed_at timestamp"
 _INCIDENTS_SCHEMA = f"{_SOURCE_SCHEMA}, started_at timestamp, ended_at timestamp, failures bigint"
-_OUTCOMES_SCHEMA = "msg_key string, ts timestamp, src_partition int, src_offset bigint, error_type string"
-_UNRESOLVED_SCHEMA = "msg_key string, open_failures bigint, open_since timestamp, last_error_type string"
 
 
 def stream_failure_incidents(
@@ -29,7 +25,8 @@ def stream_failure_incidents(
 
     A quiet time of over `gap_minutes` ends an incident, and a late report can join two into one.
     """
-    folder, gap = output_folder(spark, output), timedelta(minutes=gap_minutes)
+    folder = output_folder(spark, output)
+    gap = timedelta(minutes=gap_minutes)
     seen = DayIndex(folder / "seen", _REPORTS_SCHEMA, "failed_at")
     incidents = KeyedTable(folder / "incidents", _INCIDENTS_SCHEMA, [*_SOURCE_OF_ERRORS, "started_at"])
 
@@ -46,47 +43,6 @@ def stream_failure_incidents(
     return incidents.read()
 
 
-def stream_unresolved_keys(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Keep a table of the keys whose latest booking failed, and clear each once a sound one follows.
-
-    Open failures are rows of a table, not a list under their key, since a late sound record may
-    close any part of them and one key may have millions.
-    """
-    folder, order = output_folder(spark, output), ["ts", *POSITION]
-    history = DayIndex(folder / "history", _OUTCOMES_SCHEMA, "ts")
-    open_failures = KeyedTable(folder / "open_failures", _OUTCOMES_SCHEMA, POSITION)
-    unresolved = KeyedTable(folder / "unresolved", _UNRESOLVED_SCHEMA, ["msg_key"])
-
-    def handle(outcomes: DataFrame, batch: int) -> None:
-        # Every failure matters, but of a key's sound records only the last.
-        dead = F.isnotnull("error_type")
-        last = F.max(F.struct(*order, "error_type")).alias("last")
-        relevant = outcomes.groupBy("msg_key", F.when(dead, F.struct(*POSITION))).agg(last)
-        days = history.add(batch, relevant.select("msg_key", "last.*"))
-        recent = history.read(day for day in history.days() if days and day >= days[0])
-        arrived = recent.where(F.col("batch") == batch).drop("batch")
-
-        was_open = open_failures.read(batch).join(arrived.select("msg_key").distinct(), "msg_key", "left_semi")
-        sound = recent.where(~dead).select(F.col("msg_key").alias("sound_key"), F.struct(*order).alias("sound_at"))
-        resolves = (F.col("msg_key") == F.col("sound_key")) & (F.col("sound_at") > F.struct(*order))
-        failures = arrived.where(dead).unionByName(was_open).distinct()
-        with stored(failures.join(sound, resolves, "left_anti")) as still_open:
-            keys = still_open.groupBy("msg_key").agg(
-                F.count("*").alias("open_failures"),
-                F.min("ts").alias("open_since"),
-                F.max_by("error_type", F.struct(*order)).alias("last_error_type"),
-            )
-            open_failures.upsert(batch, still_open, replacing=was_open)
-            unresolved.upsert(batch, keys, replacing=was_open)
-
-    keyed = BOOKING_RECORDS.stream(spark, data_dir).where(F.col("msg_key") != "")
-    outcomes = DELIVERIES.outcomes(keyed).select("msg_key", *order, F.col("error.type").alias("error_type"))
-    run_batches(outcomes, folder / "checkpoint", handle, every)
-    return unresolved.read()
-
-
 def _bursts(reports: DataFrame, gap: timedelta) -> DataFrame:
     """Reports within one slot of a gap's length belong together, however many they are."""
     slots = reports.groupBy(*_SOURCE_OF_ERRORS, periods("failed_at", gap).alias("slot"))

@@ -14,7 +14,7 @@ from spillgate.operators.joins import lookup_table
 from spillgate.operators.positions import POSITION
 from spillgate.plans.deliveries import BOOKING
 from spillgate.sinks.folders import materialize, output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import BOOKING_RECORDS
 
 TRAINING_END = datetime(2025, 3, 14, tzinfo=timezone.utc)
@@ -33,7 +33,8 @@ def missing_tires_model(
     A load is the overall median times a factor of its truck and one of its destination. The
     suggestions are stored, and so is their error on the new bookings beside that of the bare median.
     """
-    folder, tires = output_folder(spark, output), F.col("actual_tires")
+    folder = output_folder(spark, output)
+    tires = F.col("actual_tires")
     bookings = materialize(
         decode(BOOKING_RECORDS.read(spark, data_dir), BOOKING)
         .where(F.isnotnull("payload"))

@@ -16,7 +16,7 @@ from spillgate.operators.decoding import DECODED, TOMBSTONE, decode
 from spillgate.operators.positions import LETTER_POSITION
 from spillgate.plans.deliveries import BOOKING
 from spillgate.sinks.folders import materialize, output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import DEAD_LETTERS, TRIAGE_DECISIONS
 
 TRAINING_END = datetime(2025, 2, 24, tzinfo=timezone.utc)

@@ -25,7 +25,8 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each application is behind in each partition, and where its next poison record waits."""
-    records, commits = BOOKING_RECORDS.read(spark, data_dir), OFFSET_COMMITS.read(spark, data_dir)
+    records = BOOKING_RECORDS.read(spark, data_dir)
+    commits = OFFSET_COMMITS.read(spark, data_dir)
     partitions = records.groupBy("src_partition").agg(F.min("src_offset").alias("first_offset"))
     readers = materialize(
         for_each(partitions, commits, "application_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spillgate.operators.positions import POSITION, count_once, mark
 from spillgate.operators.running import OFFSET_BLOCK_BITS
 from spillgate.sinks.folders import output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import BOOKING_RECORDS
 
 
@@ -49,7 +49,8 @@ def compact_booking_log(spark: SparkSession, data_dir: str, output: str | None =
 
     Survivors are stored unchanged. Records without a key cannot be compacted and go to a quarantine.
     """
-    folder, records = output_folder(spark, output), BOOKING_RECORDS.read(spark, data_dir)
+    folder = output_folder(spark, output)
+    records = BOOKING_RECORDS.read(spark, data_dir)
     VersionedTable(folder / "quarantine").replace(records.where(F.isnull("msg_key")).distinct())
     written = VersionedTable(folder / "compacted").replace(compact(records.where(F.isnotnull("msg_key"))))
     return written.select(*POSITION, "msg_key", "ts", F.hex("msg_value").alias("value_hex"), "versions")

@@ -61,7 +61,8 @@ def failure_rate_anomalies(
     )
     past = Window.partitionBy("producer").orderBy(periods("hour_start", HOUR)).rangeBetween(-baseline_hours, -1)
     past_dead, past_records = (F.coalesce(F.sum(name).over(past), F.lit(0)) for name in (DEAD, "records"))
-    share, expected = F.col("baseline_share"), F.col("records") * F.col("baseline_share")
+    share = F.col("baseline_share")
+    expected = F.col("records") * F.col("baseline_share")
     return (
         _records_and_dead(outcomes, "producer", "hour_start")
         .withColumn("baseline_share", (past_dead + 1) / (past_records + 2))

@@ -10,7 +10,7 @@ from spillgate.operators import steps
 from spillgate.operators.guarded import guarded_keep, guarded_key
 from spillgate.plans.deliveries import booking_payload, delivery_flow
 from spillgate.sinks.folders import output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import BOOKING_OUTBOX
 
 RACK_SLOTS = 120

@@ -9,7 +9,7 @@ from spillgate.operators import steps
 from spillgate.operators.routing import UNPINNED, Resolver, Rules, destination_of
 from spillgate.plans.deliveries import BOOKING, DELIVERY_RULES
 from spillgate.sinks.folders import output_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import FAILURE_REPORTS, TOPIC_SETTINGS
 
 PHASE_TOPIC_PARTITIONS = 4
@@ -79,7 +79,9 @@ def _ending(topic: str | None, settings: dict[str, Row]) -> Column:
     def ends_in(final_topic: str | None) -> Column:
         return F.struct(F.lit(final_topic), F.lit(len(tried))).cast("struct<final_topic: string, refusals: int>")
 
-    size, tried, offers = F.coalesce("value_bytes", F.lit(0)), set(), []
+    size = F.coalesce("value_bytes", F.lit(0))
+    tried = set()
+    offers = []
     while topic in settings and topic not in tried:
         limit = settings[topic].max_value_bytes
         offers.append(ends_in(topic) if limit is None else F.when(size <= limit, ends_in(topic)))

@@ -33,7 +33,8 @@ def route_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each rule matches and wins, to find the unused and the shadowed ones."""
-    failures, rule_sets = _routable(read_failures(spark, data_dir)), read_rule_sets(spark, data_dir)
+    failures = _routable(read_failures(spark, data_dir))
+    rule_sets = read_rule_sets(spark, data_dir)
     winners = {f"winner_{number}": rules.winner(failures) for number, rules in enumerate(rule_sets.values())}
     usage = [
         F.struct(
@@ -54,7 +55,8 @@ def rule_change_impact(
     spark: SparkSession, data_dir: str, old_set: str = "current", new_set: str = "proposed"
 ) -> DataFrame:
     """Show how past failures would move between topics if one rule set replaced another."""
-    failures, rule_sets = read_failures(spark, data_dir), read_rule_sets(spark, data_dir)
+    failures = read_failures(spark, data_dir)
+    rule_sets = read_rule_sets(spark, data_dir)
     old, new = (rule_sets.get(name, NO_RULES).destination(failures)["topic"] for name in (old_set, new_set))
     return (
         failures.select("failure_id", "msg_key", "value_bytes", old.alias("old_topic"), new.alias("new_topic"))

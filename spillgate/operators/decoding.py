@@ -71,7 +71,10 @@ def decode_leniently(records: DataFrame, schema: T.StructType) -> DataFrame:
 @cache
 def _decoder(schema: T.StructType, value: str) -> list[Column]:
     """Working columns, each built on those before it, and last the state and payload."""
-    text, plain, parsed, state = F.col(value).cast("string"), F.col("_plain"), F.col("_parsed"), F.col("_state")
+    text = F.col(value).cast("string")
+    plain = F.col("_plain")
+    parsed = F.col("_parsed")
+    state = F.col("_state")
     columns = {
         "_plain": codec.is_plain(text, schema),
         "_parsed": F.when(~plain, _parse(text, schema)),

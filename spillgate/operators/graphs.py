@@ -28,7 +28,8 @@ def roots(links: DataFrame) -> DataFrame:
     chains the jumps that the last one found, so the distance covered grows geometrically.
     """
     start = links.select("node", F.col("node").alias("root"), F.lit(0).alias("depth"), "parent")
-    table, arrived = materialize(start), []
+    table = materialize(start)
+    arrived = []
     while not (climbing := table.where(F.isnotnull("parent"))).isEmpty():
         known = reduce(DataFrame.union, arrived, table).toDF("_node", "_root", "_depth", "_parent")
         arrived.append(table.where(F.isnull("parent")))
@@ -45,7 +46,9 @@ def components(edges: DataFrame) -> DataFrame:
     node of least hash that any task connected it to, and edges that have become loops are dropped.
     Ranking by hash makes even a chain of consecutive ids shrink geometrically.
     """
-    a, b, merges = F.col("a"), F.col("b"), []
+    a = F.col("a")
+    b = F.col("b")
+    merges = []
     labels = edges.select(a.alias("node"), b.alias("component"), F.xxhash64(b).alias("rank")).schema
     while not merges or not edges.isEmpty():
         ranked = edges.select(a, b, F.xxhash64(a).alias("a_rank"), F.xxhash64(b).alias("b_rank"))
@@ -59,7 +62,8 @@ def components(edges: DataFrame) -> DataFrame:
 def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, ARROW_BATCHES_AT_ONCE)):
         ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
-        codes, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        codes = ends.indices.to_numpy()
+        ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[codes] = np.concatenate([batch[f"{end}_rank"].to_numpy() for end in "ab" for batch in chunk])
         by_rank = np.argsort(ranks)
         least = by_rank[_least_connected(*np.split(np.argsort(by_rank)[codes], 2), len(ranks))]

@@ -88,6 +88,7 @@ def _to_python(values: pa.Array) -> list:
     """Like `to_pylist`, but converts structs column by column, which is several times faster."""
     if not pa.types.is_struct(values.type):
         return values.to_pylist()
-    names, rows = values.type.names, zip(*map(_to_python, values.flatten()))
+    names = values.type.names
+    rows = zip(*map(_to_python, values.flatten()))
     present = values.is_valid().to_numpy(zero_copy_only=False)
     return [dict(zip(names, row)) if valid else None for row, valid in zip(rows, present)]

@@ -11,6 +11,7 @@ OUTGOING_SCHEMA = (
     f"headers {headers.HEADERS_TYPE}, ts timestamp, "
     f"src_topic string, src_partition int, src_offset bigint, error {ERROR_TYPE}"
 )
+SOURCE_POSITION = ("src_topic", "src_partition", "src_offset")
 
 
 def outgoing(routed: DataFrame, key: Column, value: Column, *also: Column | str) -> DataFrame:

@@ -17,14 +17,34 @@ from spillgate.sinks.folders import materialize
 POSITION = ("src_partition", "src_offset")
 LETTER_POSITION = ("dlq_topic", "dlq_partition", "dlq_offset")
 
+WORD_BITS = 6
 SEGMENT_BITS = 10
 
 
 def mark(records: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row for each group of `by`, partition and `word`, with the `marks` of its records."""
-    groups, word = dict.fromkeys([*by, "src_partition"]), F.shiftright("src_offset", 6).alias("word")
-    marks = F.expr("bit_or(shiftleft(1L, int(src_offset & 63)))").alias("marks")
-    return records.groupBy(*groups, word).agg(marks, *aggregates)
+    groups = dict.fromkeys([*by, "src_partition"])
+    word = F.shiftright("src_offset", WORD_BITS).alias("word")
+    return records.groupBy(*groups, word).agg(marks_of(F.lit(True)).alias("marks"), *aggregates)
+
+
+def marks_of(condition: Column) -> Column:
+    """An aggregate for `mark`: the bits of the records that meet the condition."""
+    return F.bit_or(F.when(condition, F.expr("shiftleft(1L, int(src_offset & 63))")).otherwise(0))
+
+
+def marked_offsets(words: DataFrame, marks: str) -> DataFrame:
+    """Each word once for every bit that is set in `marks`, with that bit's `src_offset`."""
+    bits = words.where(F.col(marks) != 0).withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    offset = F.shiftleft("word", WORD_BITS) + F.col("_bit")
+    return bits.where(F.getbit(marks, "_bit") == 1).select(*words.columns, offset.alias("src_offset"))
+
+
+def count_below(marks: Column, offset: Column) -> Column:
+    """How many of a word's marks lie below the offset; all of them if that is null."""
+    bit = offset - F.shiftleft("word", WORD_BITS)
+    lower = F.call_function("shiftleft", marks, (64 - bit).try_cast("int"))
+    return F.when(bit <= 0, 0).when(bit < 64, F.bit_count(lower)).otherwise(F.bit_count(marks))
 
 
 def count_once(records: DataFrame, *by: str) -> DataFrame:
@@ -63,7 +83,8 @@ def totals_from(outcomes: DataFrame, starts: DataFrame) -> DataFrame:
         .withColumnRenamed("src_partition", "_partition")
     )
 
-    offset, block = F.col("src_offset"), F.shiftright("src_offset", SEGMENT_BITS)
+    offset = F.col("src_offset")
+    block = F.shiftright("src_offset", SEGMENT_BITS)
     inside = (offset >= F.col("start")) & (F.isnull("_end") | (offset < F.col("_end")))
     same_block = (F.col("src_partition") == F.col("_partition")) & (block == F.col("_block"))
     placed = (

@@ -12,6 +12,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spillgate.functions.columns import reuse_constants
 from spillgate.operators.guarded import guarded_call
 
 UNPINNED = -1
@@ -22,6 +23,7 @@ class Router(Protocol):
         """The `struct<topic, partition>` for each row that has an `error`."""
 
 
+@reuse_constants
 def destination_of(topic: Column | str, partition: Column | int = UNPINNED) -> Column:
     """A destination from columns or literals."""
     return F.struct(F.lit(topic).alias("topic"), F.lit(partition).cast("int").alias("partition"))
@@ -106,7 +108,8 @@ class Resolver:
         resolve = self.resolve
 
         def ask(row: dict) -> dict:
-            payload, error = row.pop("payload"), row.pop("error")
+            payload = row.pop("payload")
+            error = row.pop("error")
             topic, partition = resolve(row, payload, error)
             if not topic:
                 raise ValueError("the resolver named no topic")

@@ -82,9 +82,11 @@ def running_by_offset(rows: DataFrame, keys: Sequence[str], offset: str, **measu
 
 def _cut_into_blocks(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_block`, the number of the group's cuts at or before a row, and whether the group `_is_cut`."""
-    count, tasks = stored.count(), int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = stored.count()
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS, count // MIN_BLOCK_ROWS + 1)
-    most_cuts, place = 2 * blocks - 1, F.struct(*order)
+    most_cuts = 2 * blocks - 1
+    place = F.struct(*order)
     cuts = (
         stored.where(hash_fraction(*keys, *order) * count < blocks)
         .orderBy(*keys, *order)

@@ -8,7 +8,7 @@ evaluating anything. All steps are projections, so they serve tables and streams
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spillgate.functions.columns import computed_once
+from spillgate.functions.columns import computed_once, reuse_constants
 
 ACCEPTED = "accepted"
 FILTERED = "filtered"
@@ -41,6 +41,7 @@ def no_error() -> Column:
     return F.lit(None).cast(ERROR_TYPE)
 
 
+@reuse_constants
 def failed(phase: str, stage: str, error_type: Text, message: Text) -> Column:
     """The verdict on a record that has to go to the failure policy."""
     return _verdict(DEAD, error(phase, stage, error_type, message))

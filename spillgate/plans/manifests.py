@@ -25,7 +25,8 @@ def total_tires(manifest: Column) -> Column:
 def check_manifests(records: DataFrame) -> DataFrame:
     """Re-key manifests, fail those with a missing or negative count, and filter out small loads."""
     tires = F.col("payload.stops.numberOfTires")
-    uncounted, negative = F.exists(tires, lambda count: count.isNull()), F.array_min(tires) < 0
+    uncounted = F.exists(tires, lambda count: count.isNull())
+    negative = F.array_min(tires) < 0
     return (
         records.transform(require, "manifestId", "truck.truckId", stage=KEY_STAGE)
         .transform(select_key, F.concat("payload.manifestId", "payload.truck.truckId"), stage=KEY_STAGE)

@@ -42,6 +42,9 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._storage.isFile(self._location)
+
     def create(self) -> None:
         self._storage.mkdirs(self._location)
 

@@ -1,11 +1,19 @@
-"""Tables that a batch job replaces as a whole."""
+"""Parquet tables that a batch job replaces or adds to, in one atomic step."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from spillgate.sinks.folders import Folder, OwnFolder, stage
+from spillgate.sinks.folders import Folder, OwnFolder, publish, stage
+
+
+def append_new(rows: DataFrame, table: Folder, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add, as a folder `run=N`, the distinct rows whose key the table lacks. Returns the whole table."""
+    runs = table.numbers("run")
+    new = rows.join(table.read(rows.schema), list(key), "left_anti") if runs else rows
+    publish(new.distinct(), table, f"run={max(runs, default=0) + 1}", partition_by)
+    return table.read(rows.schema).select(*rows.columns)
 
 
 class VersionedTable:

@@ -4,13 +4,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spillgate.sinks.folders import Folder
+
 BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder that must have the columns of `schema`."""
-    _require_columns(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    """Read the columns of `schema` from a Parquet file or folder that must have them."""
+    columns = _checked_columns(spark, path, schema)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
@@ -20,23 +22,26 @@ def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int |
     Without it a batch takes all new files, which is what a job needs that depends on offset order
     and cannot count on the files' times to follow it.
     """
-    _require_columns(spark, path, schema)
+    columns = _checked_columns(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # The file source insists on a folder or a pattern, and `{name}` matches a lone file as well.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Folder(spark, path).is_file():
+        # The file source insists on a folder or a pattern, and `{name}` is a pattern for one file.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path).select(*columns)
 
 
-def _require_columns(spark: SparkSession, path: str, schema: str) -> None:
+def _checked_columns(spark: SparkSession, path: str, schema: str) -> list[str]:
     """Spark reads a missing column as null, which would turn a whole log into tombstones."""
+    wanted = StructType.fromDDL(schema).names
     try:
         found = spark.read.parquet(path).columns
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
+            return wanted
         raise
-    missing = [name for name in StructType.fromDDL(schema).names if name not in found]
-    if missing:
+    if missing := [name for name in wanted if name not in found]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return wanted

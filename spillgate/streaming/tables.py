@@ -1,4 +1,4 @@
-"""Parquet tables that a live job updates batch by batch. Repeating a batch changes neither kind."""
+"""Parquet tables that a live job updates batch by batch. Repeating a batch changes none of them."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spillgate.functions.times import DAY, periods
-from spillgate.operators.joins import null_safe_join
+from spillgate.operators.joins import broadcast_if_small, null_safe_join
 from spillgate.sinks.folders import Folder, OwnFolder, no_rows, publish, stage
 
 
@@ -74,6 +74,18 @@ class KeyedTable:
         return untouched.unionByName(changed.where("present").drop("present"))
 
 
+class PartitionState(KeyedTable):
+    """The `last_offset` and further columns for each partition of a log that arrives in offset order."""
+
+    def __init__(self, folder: Folder, columns: str):
+        super().__init__(folder, f"src_partition int, last_offset bigint, {columns}", ["src_partition"], max_changes=0)
+
+    def unseen(self, batch: int, records: DataFrame) -> DataFrame:
+        """A batch's records with their partition's state, without the copies of those that came earlier."""
+        joined = records.join(broadcast_if_small(self.read(batch)), "src_partition", "left")
+        return joined.where(F.isnull("last_offset") | (F.col("src_offset") > F.col("last_offset")))
+
+
 class DayIndex:
     """What a live job remembers of earlier batches, in a folder for each UTC day of event time.
 
@@ -111,7 +123,8 @@ class DayIndex:
 
     def read(self, days: Iterable[int], before: int | None = None) -> DataFrame:
         """The rows of these days with the `batch` that added them: all, or those before a batch."""
-        spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
+        spark = self.folder.spark
+        schema = f"{self.schema}, batch bigint"
         paths = [f"{self.folder.path}/day={number}" for number in sorted(set(days) & set(self.days()))]
         if not paths or before == 0:
             return no_rows(spark, schema)

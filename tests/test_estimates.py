@@ -9,7 +9,7 @@ from spillgate import jobs
 from spillgate.functions.times import utc_date
 from spillgate.jobs.estimates.summaries import affected_keys_between
 from spillgate.plans.deliveries import routed_bookings
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import BOOKING_RECORDS
 from tests.support import booking, letter, record, tuples, write_tables
 

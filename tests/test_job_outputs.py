@@ -15,7 +15,7 @@ from spillgate.operators.positions import LETTER_POSITION
 from spillgate.plans.deliveries import DELIVERIES, OUTPUT_TOPIC
 from spillgate.plans.flow import Flow
 from spillgate.sinks.clients import deliver
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import BOOKING_OUTBOX, BOOKING_RECORDS, DEAD_LETTERS
 from tests.support import START, assert_matches_sql, booking, letter, log_of, record, tuples, write_tables
 
@@ -49,7 +49,17 @@ def test_merging_the_same_bookings_again_changes_no_row(spark, folder, awkward_d
     first = jobs.upsert_delivery_snapshot(spark, awkward_data, folder.path)
     second = jobs.upsert_delivery_snapshot(spark, awkward_data, folder.path)
     assert tuples(second) == tuples(first.withColumn("change", F.lit("unchanged")))
-    assert stored(folder, "dead_letters").count() == jobs.dead_letter_routes(spark, awkward_data).distinct().count()
+    dead = jobs.dead_letter_routes(spark, awkward_data).distinct()
+    assert (folder / "dead_letters").read().count() == dead.count()
+
+
+def test_merging_another_log_keeps_the_earlier_rows_and_letters(spark, folder, tmp_path):
+    for day in (1, 2):
+        log = [record(10 * day, booking(delivery=f"DV-{day}")), record(10 * day + 1, b"?")]
+        data_dir = write_tables(tmp_path / f"day{day}", booking_records=log, delivery_snapshot=[])
+        merged = jobs.upsert_delivery_snapshot(spark, data_dir, folder.path)
+    assert tuples(merged, "delivery_id", "change") == [("DV-1", "unchanged"), ("DV-2", "inserted")]
+    assert tuples((folder / "dead_letters").read(), "src_offset") == [(11,), (21,)]
 
 
 def test_a_purge_leaves_exactly_the_kept_letters_and_a_second_one_nothing_to_do(spark, folder, awkward_data):
@@ -73,12 +83,13 @@ def test_a_replay_takes_each_letter_once_and_appends_its_new_failure(spark, fold
     ]
 
 
-def test_collected_letters_are_input_for_the_replay(spark, folder, tmp_path):
+def test_collected_letters_are_input_for_the_letter_jobs(spark, folder, tmp_path):
     for arriving in ([record(1, booking(-1)), record(2, booking())], [record(1, booking(-1)), record(3, b"?")]):
         jobs.collect_dead_letters(spark, write_tables(tmp_path, booking_records=arriving), folder.path)
     assert DEAD_LETTERS.read(spark, folder.path).count() == 2
     replayed = jobs.replay_dead_letters(spark, folder.path)
     assert tuples(replayed, "dlq_offset", "attempts", "status") == [(1, 1, "dead"), (3, 1, "dead")]
+    assert tuples(jobs.stream_letter_registry_upsert(spark, folder.path), "origin_offset") == [("1",), ("3",)]
 
 
 def test_a_failed_repair_keeps_the_original_bytes(spark, folder, tmp_path):

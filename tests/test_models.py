@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from spillgate import jobs
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from tests.support import START, booking, letter, read_rows, record, tuples, write_tables
 
 DAY = 24 * 60

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spillgate import jobs
 from spillgate.sinks.folders import shared_folder
-from spillgate.sinks.versioned import VersionedTable
+from spillgate.sinks.tables import VersionedTable
 from spillgate.sources import tables
 from spillgate.streaming.tables import DayIndex, KeyedTable
 from tests.support import START, booking, log_of, tuples
@@ -21,6 +21,13 @@ def test_input_that_lacks_a_column_is_refused(spark, tmp_path, job):
         job(spark, str(tmp_path))
 
 
+def test_a_log_may_have_a_folder_for_each_partition(spark, tmp_path):
+    log = log_of(spark, [booking()]).withColumns({"src_partition": F.lit(3), "copied_on": F.lit("monday")})
+    log.write.partitionBy("copied_on", "src_partition").parquet(tables.BOOKING_RECORDS.path(tmp_path))
+    for job in (jobs.decode_records, jobs.deliveries_routed_stream):
+        assert tuples(job(spark, str(tmp_path)), "src_partition", "src_offset") == [(3, 0)]
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "booking_records.parquet").mkdir()
     assert jobs.deliveries_fail_fast_stream(spark, str(tmp_path)).isEmpty()
