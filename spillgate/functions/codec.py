@@ -143,7 +143,7 @@ def whole_part(number: Column) -> Column:
     sign, whole, fraction, exponent = (
         F.regexp_extract(number, r"\A(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)\z", group) for group in (1, 2, 3, 4)
     )
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
     places = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     cut = F.concat(sign, F.rpad(digits, places.try_cast("int"), "0"))
     return F.when((digits == "") | (places <= 0), "0").when(places < _LONGEST_INTEGER, cut)
