@@ -24,6 +24,11 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it, even inside the functions of its array operations."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def hash_fraction(*columns: Column | str) -> Column:
     """A number from 0 to 1 that looks random but depends on the values alone, so retries agree."""
     return F.xxhash64(*columns) / 2.0**64 + 0.5

@@ -12,11 +12,15 @@ from spillgate.sinks.folders import Folder, materialize
 MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are small enough to broadcast it."""
+    sizes = (Folder(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
+    return all(total <= MAX_BROADCAST_FILE_BYTES for total in accumulate(sizes))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small. A larger one is left to be shuffled."""
-    sizes = (Folder(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
-    small = all(total <= MAX_BROADCAST_FILE_BYTES for total in accumulate(sizes))
-    return F.broadcast(stored) if small else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -133,10 +133,10 @@ def publish(
     return stage(rows, table, partition_by, **options).move_to(table / part)
 
 
-def write_scratch(rows: DataFrame) -> OwnFolder:
+def write_scratch(rows: DataFrame, **options: str) -> OwnFolder:
     """Write an intermediate result to the shared folder, where it stays until the process ends."""
     folder = shared_folder(rows.sparkSession).fresh("scratch")
-    rows.write.parquet(folder.path)
+    rows.write.options(**options).parquet(folder.path)
     folder.remove_on_exit()
     return folder
 
