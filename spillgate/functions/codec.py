@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spillgate.functions import json_text
-from spillgate.functions.columns import last_value
+from spillgate.functions.columns import bind, last_value
 
 # How many digits always fit each integer type.
 _SAFE_DIGITS = {T.ByteType(): 2, T.ShortType(): 4, T.IntegerType(): 9, T.LongType(): 18}
@@ -100,8 +100,7 @@ def fits(part: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return F.lit(True)
     if isinstance(data_type, T.StructType):
-        entries = json_text.members(part)
-        fields = [fits(last_value(entries, f.name), f.dataType) for f in data_type]
+        fields = [fits(json_text.fields(part, [f.name])[f.name], f.dataType) for f in data_type]
         shaped = reduce(operator.and_, fields, part.startswith("{"))
     elif isinstance(data_type, T.MapType):
         entries = json_text.members(part)
@@ -129,10 +128,44 @@ def without_repeated_keys(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
         fields = [without_repeated_keys(value[f.name], f.dataType).alias(f.name) for f in data_type]
         return F.when(value.isNotNull(), F.struct(*fields))
-    keys = F.array_distinct(F.map_keys(value))
-    entries = F.map_entries(value)
-    values = F.transform(keys, lambda key: without_repeated_keys(last_value(entries, key), data_type.valueType))
-    return F.map_from_arrays(keys, values)
+
+    def last_of_each(entries: Column) -> Column:
+        keys = F.array_distinct(entries["key"])
+        values = F.transform(keys, lambda key: without_repeated_keys(last_value(entries, key), data_type.valueType))
+        return F.map_from_arrays(keys, values)
+
+    return bind(json_text.rejoined(F.map_entries(value)), last_of_each)
+
+
+def as_text(data_type: T.DataType) -> T.DataType:
+    """The same shape with text in place of every other single value."""
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(field.name, as_text(field.dataType)) for field in data_type])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(as_text(data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, as_text(data_type.valueType))
+    return T.StringType()
+
+
+def with_literals(value: Column, marked: Column, data_type: T.DataType) -> Column:
+    """A parsed value whose texts are taken from a second, `marked` reading, where there is one.
+
+    The parser passes a number in a text field through a double, so that `1.10` would become `1.1`.
+    """
+    if isinstance(data_type, T.StringType):
+        exact = json_text.unmarked(marked)
+    elif isinstance(data_type, T.StructType):
+        fields = [with_literals(value[f.name], marked[f.name], f.dataType).alias(f.name) for f in data_type]
+        exact = F.when(marked.isNotNull(), F.struct(*fields))
+    elif isinstance(data_type, T.ArrayType):
+        exact = F.zip_with(value, marked, lambda item, other: with_literals(item, other, data_type.elementType))
+    elif isinstance(data_type, T.MapType):
+        values = with_literals(F.map_values(value), F.map_values(marked), T.ArrayType(data_type.valueType))
+        exact = F.map_from_arrays(F.map_keys(value), values)
+    else:
+        return value
+    return F.coalesce(exact, value)
 
 
 def whole_part(number: Column) -> Column:

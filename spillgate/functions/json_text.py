@@ -5,14 +5,16 @@ only a forgiving reader understands has to become a dead letter, so these helper
 """
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
 # The parser stops reading at the end of the first value. So text is parsed as the first element of
@@ -24,6 +26,11 @@ _WHITE_SPACE = " \t\n\r"
 
 # Possessive quantifiers keep Java's matcher from recursing, so a string may be of any length.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)(-?[0-9][0-9.eE+-]*+)'
+
+# The parser refuses names of over 50,000 bytes, and has no option for that.
+_NAME_PIECE = 10_000
+_CHARACTER = r'(?:[^"\\]|\\u[dD][89abAB]\w\w\\u\w{4}|\\u\w{4}|\\[^u])'
 
 
 def utf8_text(value: Column) -> Column:
@@ -43,12 +50,77 @@ def elements(text: Column) -> Column:
 
 def members(text: Column) -> Column:
     """The `key` and `value` of each member of a JSON object, in order and with repeats."""
-    return F.map_entries(F.from_json(text, "map<string, string>", STRICT))
+    return rejoined(F.map_entries(F.from_json(split_long_names(text), "map<string, string>", STRICT)))
+
+
+def fields(text: Column, names: Sequence[str]) -> Column:
+    """A struct with the last member of each of these names in a JSON object, read as in `elements`."""
+    return read_as(text, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+
+
+def read_as(text: Column, data_type: T.DataType) -> Column:
+    """The first JSON value of the text, as a value of any type."""
+    listed = F.concat(F.lit("["), split_long_names(text), F.lit("]"))
+    return F.get(F.from_json(listed, T.ArrayType(data_type), STRICT), 0)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value. Never null."""
-    return F.get(_with_end_mark(text), 1).eqNullSafe(END_MARK)
+
+    # The parser skips an unknown member at any depth, and only one value fits both an object and an array.
+    def reaches_mark(before: str, after: str) -> Column:
+        marked = F.concat(F.lit(f'{{"":{before}'), text, F.lit(f'{after},"{END_MARK}":0}}'))
+        return fields(marked, [END_MARK])[END_MARK].isNotNull()
+
+    return reaches_mark("", "") & reaches_mark("[", "]")
+
+
+def split_long_names(text: Column) -> Column:
+    """Turn each over-long name into several members, of which all but the last are marked and null.
+
+    The text stays as valid or invalid as it was. `rejoined` and `unmarked` undo the split.
+    """
+    piece = f"{_CHARACTER}{{{_NAME_PIECE}}}+"
+    skipped = rf'(?:[^"]++|"{_STRING_BODY}"(?!\s*+:)|"{_CHARACTER}{{0,{_NAME_PIECE}}}+")*+'
+    pattern = rf'\G(?:(?!\A){piece}|(?:\A|(?!\A){_STRING_BODY}"){skipped}"{piece})'
+    split = F.regexp_replace(text, pattern, f'$0{END_MARK}":null,"')
+    return F.when(F.octet_length(text) > _NAME_PIECE, split).otherwise(text)
+
+
+def rejoined(entries: Column) -> Column:
+    """The `key` and `value` entries of an object whose long names were split, with those whole again."""
+    between = f"<{END_MARK}>"
+    keys = F.split(F.replace(F.array_join(entries["key"], between), F.lit(END_MARK + between)), between)
+    values = F.filter(entries, lambda entry: ~entry["key"].endswith(END_MARK))["value"]
+    was_split = F.array_size(values) < F.array_size(entries)
+    return F.when(was_split, F.arrays_zip(keys.alias("key"), values.alias("value"))).otherwise(entries)
+
+
+def may_be_altered(text: Column) -> Column:
+    """A cheap test that is false only if the parser writes every part of the text back as it was sent."""
+    return (F.octet_length(text) > _NAME_PIECE) | text.rlike("[0-9][.eE]|-0[^0-9]")
+
+
+def mark_numbers(text: Column) -> Column:
+    """Valid JSON text with every number as a marked string, which `unmarked` turns back into the literal."""
+    return F.regexp_replace(text, _NUMBER, f'$1"{END_MARK}$2{END_MARK}"')
+
+
+def unmarked(part: Column) -> Column:
+    """A part of a text with marked numbers or split names, as it was sent but for white space."""
+    return F.regexp_replace(part, f'"?{END_MARK}([0-9.eE+-]+?){END_MARK}"?|{END_MARK}":null,"', "$1")
+
+
+def top_level(text: Column) -> Column:
+    """Valid JSON text with every object and array inside the outermost one emptied."""
+
+    def add(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")
+        kept = F.when(F.least(depth, state["depth"]) <= 1, F.concat(state["kept"], piece)).otherwise(state["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    pieces = F.regexp_extract_all(text, F.lit(rf'(?:[^"\[\]{{}}]++|"{_STRING_BODY}")++|.'), 0)
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), add)["kept"]
 
 
 def outline(text: Column) -> Column:
@@ -80,7 +152,7 @@ def json_type(part: Column) -> Column:
 
 def quote_numbers(text: Column) -> Column:
     """Valid JSON text with every number in quotes, so that reading it loses no digit."""
-    return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+    return F.regexp_replace(text, _NUMBER, '$1"$2"')
 
 
 def opens_a_string(text: Column) -> Column:

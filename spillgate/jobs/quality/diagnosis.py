@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from spillgate.functions import codec, headers, json_text
-from spillgate.functions.columns import computed_once, last_value
+from spillgate.functions.columns import computed_once
 from spillgate.operators.decoding import DECODED, MALFORMED, decode
 from spillgate.operators.positions import POSITION, count_once
 from spillgate.plans.deliveries import BOOKING, MAX_VALUE_BYTES
@@ -37,7 +37,7 @@ def all_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_value_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each unreadable value why it could not be decoded."""
     text = F.col("text")
-    tires = last_value(json_text.members(json_text.outline(text)), "numberOfTires")
+    tires = json_text.fields(json_text.outline(text), ["numberOfTires"])["numberOfTires"]
     reason = (
         F.when(text == "", "empty")
         .when(text.isNull(), "bad_encoding")
@@ -72,9 +72,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     totals = ["producer", "records", "first_ts", "last_ts"]
-    members = F.posexplode(json_text.members(F.col("outline"))).alias("index", "member")
+    members = F.posexplode(json_text.members(F.col("flat"))).alias("index", "member")
     fields = (
-        outlines.withColumn("digest", F.sha2("outline", 256))
+        outlines.withColumns({"digest": F.sha2("outline", 256), "flat": json_text.top_level(F.col("outline"))})
         .select(*totals, "digest", members)
         .groupBy(*totals, "digest", F.col("member.key").alias("field_name"))
         .agg(F.max_by(json_text.json_type(F.col("member.value")), "index").alias("json_type"))

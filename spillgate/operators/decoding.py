@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spillgate.functions import codec, json_text
-from spillgate.functions.columns import computed_once, last_value
+from spillgate.functions.columns import computed_once
 from spillgate.functions.json_text import END_MARK
 
 DECODED = "decoded"
@@ -23,8 +23,8 @@ def decode(records: DataFrame, schema: T.StructType, value: str = "msg_value") -
 
     A null value or JSON `null` is a tombstone. A value decodes if it is UTF-8 text with exactly one
     standard JSON object that fits the schema: unknown fields are ignored, absent ones are null, the
-    last of a repeated field counts, and a text field takes anything as its JSON text. All else is
-    malformed.
+    last of a repeated field counts, and a text field takes anything as its compact JSON text, with
+    numbers as they were written. All else is malformed.
     """
     *working, result = _decoder(schema, value)
     decoded = reduce(lambda rows, column: rows.select("*", column), working, records)
@@ -44,17 +44,18 @@ def decode_leniently(records: DataFrame, schema: T.StructType) -> DataFrame:
     relaxed = decode(again, as_text, "_again")
 
     text = F.when(F.col("state") == DECODED, F.col("msg_value").cast("string"))
+    names = [field.name for field in integers]
     sent = relaxed.withColumns(
         {
-            "_outline": json_text.members(json_text.outline(text)),
-            "_literals": json_text.members(json_text.quote_numbers(text)),
+            "_outline": json_text.fields(json_text.outline(text), names),
+            "_literals": json_text.fields(json_text.quote_numbers(text), names),
         }
     )
     fields = {name: F.col("payload")[name] for name in schema.names}
     usable = [F.col("state") == DECODED]
     for field in integers:
-        literal = last_value(F.col("_literals"), field.name)
-        kind = json_text.json_type(last_value(F.col("_outline"), field.name))
+        literal = F.col("_literals")[field.name]
+        kind = json_text.json_type(F.col("_outline")[field.name])
         fields[field.name] = _integer_text(literal, kind).try_cast(field.dataType)
         usable.append(literal.isNull() | (literal == "") | F.col("_repaired")[field.name].isNotNull())
 
@@ -80,9 +81,15 @@ def _decoder(schema: T.StructType, value: str) -> list[Column]:
         "_parsed": F.when(~plain, _parse(text, schema)),
         "_state": F.when(plain, DECODED).otherwise(_state(text, parsed, schema)),
     }
-    read = F.get(parsed[END_MARK], 0)
-    fields = [codec.without_repeated_keys(read[field.name], field.dataType).alias(field.name) for field in schema]
-    payload = F.when(state == DECODED, F.struct(*fields))
+    as_sent = json_text.read_as(json_text.mark_numbers(text), codec.as_text(schema))
+    columns["_marked"] = F.when(~plain & (state == DECODED) & json_text.may_be_altered(text), as_sent)
+
+    def read(field: T.StructField) -> Column:
+        typed = codec.without_repeated_keys(F.get(parsed[END_MARK], 0)[field.name], field.dataType)
+        marked = codec.without_repeated_keys(F.col("_marked")[field.name], field.dataType)
+        return codec.with_literals(typed, marked, field.dataType).alias(field.name)
+
+    payload = F.when(state == DECODED, F.struct(*map(read, schema)))
     if codec.is_flat(schema):
         cuts = codec.plain_fields(F.when(plain, F.col(value)), schema)
         columns.update(cuts)
@@ -95,7 +102,7 @@ def _decoder(schema: T.StructType, value: str) -> list[Column]:
 def _parse(text: Column, schema: T.StructType) -> Column:
     """Parse `{mark: [text, {mark: 0}]}`. Text without outer braces would only make the parser throw."""
     braced = (text.startswith("{") & text.endswith("}")) | text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
-    marked = F.concat(F.lit(f'{{"{END_MARK}":['), text, F.lit(f',{{"{END_MARK}":0}}]}}'))
+    marked = F.concat(F.lit(f'{{"{END_MARK}":['), json_text.split_long_names(text), F.lit(f',{{"{END_MARK}":0}}]}}'))
     element = T.StructType([*schema, T.StructField(END_MARK, T.IntegerType())])
     whole = T.StructType().add(END_MARK, T.ArrayType(element)).add(_CORRUPT, T.StringType())
     options = {**json_text.STRICT, "columnNameOfCorruptRecord": _CORRUPT}

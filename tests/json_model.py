@@ -7,10 +7,18 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 
+class Number(Decimal):
+    """A number that remembers how it was written."""
+
+    def __init__(self, literal):
+        self.literal = literal
+
+
 def decoded(value, schema, lenient=False):
     """The state and payload of one value."""
     try:
-        parsed = None if value is None else json.loads(value.decode(), parse_constant=_refuse, parse_float=Decimal)
+        text = "null" if value is None else value.decode()
+        parsed = json.loads(text, parse_constant=_refuse, parse_float=Number, parse_int=Number)
         if lenient and isinstance(parsed, dict):
             parsed |= {f.name: _coerced(parsed.get(f.name)) for f in schema if f.dataType == T.IntegerType()}
         return "tombstone" if parsed is None else "decoded", _bound(parsed, schema)
@@ -24,12 +32,23 @@ def _refuse(what):
 
 def _coerced(value):
     if isinstance(value, Decimal):
-        return int(value) if value.copy_abs() < 2**64 else value
+        return Number(str(int(value))) if value.copy_abs() < 2**64 else value
     if isinstance(value, str) and re.fullmatch("-?[0-9]+", value):
-        return int(value)
+        return Number(value)
     return None if value == "" else value
 
 
+def _compact(value):
+    match value:
+        case Number():
+            return value.literal
+        case list():
+            return f"[{','.join(map(_compact, value))}]"
+        case dict():
+            return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def _bound(value, kind):
     match value, kind:
         case None, _:
@@ -37,9 +56,9 @@ def _bound(value, kind):
         case str(), T.StringType():
             return value
         case _, T.StringType():
-            return json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=float)
-        case int(), T.IntegerType() if not isinstance(value, bool) and -(2**31) <= value < 2**31:
-            return value
+            return _compact(value)
+        case Number(), T.IntegerType() if re.fullmatch("-?[0-9]+", value.literal) and -(2**31) <= value < 2**31:
+            return int(value)
         case dict(), T.StructType():
             return {field.name: _bound(value.get(field.name), field.dataType) for field in kind}
         case dict(), T.MapType():

@@ -9,16 +9,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spillgate import jobs
 from spillgate.functions import codec, json_text
 from spillgate.operators.decoding import decode, decode_leniently
 from spillgate.plans.deliveries import BOOKING
 from spillgate.plans.manifests import MANIFEST
 from tests import awkward, json_model
-from tests.support import booking, log_of
+from tests.support import booking, log_of, record, tuples, write_tables
 
 INTEGERS = ["0", "-0", "7", "12", "-3", "999999999", "2147483647", "-2147483648", "null"]
 NEAR_INTEGERS = ["2147483648", "1" + "0" * 30, "12.0", "1e1", "-0.5", "1.5E+3", '"12"', '"-007"', '""', '"1.5"', "true"]
 TEXTS = ['"a"', '"a"', '""', '" é "', r'"\"}"', r'"\\"', r'"é\n"', '"{\\"a\\":1}"', '"1,:"', "7", "null", "[1, {}]"]
+TEXTS += ["1.10", "-0", '{"a": [1E2, "3.0"]}']
 SPLINTERS = [bytes([byte]) for byte in b"{}[]\",:\\' 0-x\n\t\x00\x0c\xff"]
 SPLINTERS += [b"NaN", b"null", b",0]", b",{}]}", b'],"x":[{}', b"\xef\xbb\xbf", b"\xed\xa0\x80", b"\xc0\xaf"]
 
@@ -85,6 +87,43 @@ def test_coercion_cuts_numbers_by_their_digits(spark):
     assert [payload and payload["numberOfTires"] for _, payload in actual] == list(expected.values())
 
 
+def test_numbers_in_text_fields_stay_as_written(spark):
+    literals = ["10000000.5", "1.10", "1e400", "-0", "0.12345678901234567891", "9" * 1001, '[1.50,{"a":2E1},"1.0"]']
+    values = [f'{{"deliveryId": {literal}, "numberOfTires": -0}}'.encode() for literal in literals]
+    actual = results(decode(log_of(spark, values), BOOKING))
+    assert [(payload["deliveryId"], payload["numberOfTires"]) for _, payload in actual] == [(x, 0) for x in literals]
+
+
+def test_no_length_or_depth_of_an_unknown_field_makes_a_value_malformed(spark, tmp_path):
+    name = "n\\u00e9\\ud83d\\ude00" * 20_000
+    extras = [f'"big":{"7" * 1001}', f'"deep":{"[" * 5000}{"]" * 5000}', f'"{name}":true']
+    tires = ["12", "12." + "0" * 1001, "1" * 1001, '"x","numberOfTires":12']
+    texts = [f'{{{extra},"numberOfTires":{count}}}' for count in tires for extra in extras]
+    texts.append(f'{{"{name}\\x":1}}')
+    data_dir = write_tables(tmp_path, booking_records=[record(n, text.encode()) for n, text in enumerate(texts)])
+
+    expected = [result for result in [(12, False), (12, True), (None, False), (12, False)] for _ in extras]
+    assert [row[3:] for row in tuples(jobs.decode_with_coercion(spark, data_dir))] == [*expected, (None, False)]
+    reasons = tuples(jobs.malformed_value_reasons(spark, data_dir), "src_offset", "reason")
+    assert reasons == list(
+        zip([3, 4, 5, 6, 7, 8, 12], ["tires_wrong_type"] * 3 + ["tires_out_of_range"] * 3 + ["bad_syntax"])
+    )
+    assert tuples(jobs.payload_schema_drift(spark, data_dir), "field_name", "json_type", "records") == [
+        ("big", "integer", 4),
+        ("deep", "array", 4),
+        ("numberOfTires", "integer", 9),
+        ("numberOfTires", "number", 3),
+        ("né😀" * 20_000, "boolean", 4),
+    ]
+
+
+def test_over_long_names_inside_a_payload_are_kept_whole(spark):
+    name = "k" * 60_000
+    value = json.dumps({"manifestId": {name: 1}, "tags": {"a": "b", name: "c"}}).encode()
+    [(_, payload)] = results(decode(log_of(spark, [value]), MANIFEST))
+    assert (payload["manifestId"], payload["tags"]) == (f'{{"{name}":1}}', {"a": "b", name: "c"})
+
+
 def test_megabyte_values_are_read_whole(spark):
     plain, escaped = "x" * 2**20, '"}\\' * 2**18
     repeated = b'{"numberOfTires":"x",' + booking(destination=escaped)[1:]
