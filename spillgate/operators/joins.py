@@ -4,13 +4,18 @@ from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillgate.sinks.folders import Folder, materialize
 
 MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 
+# Only this many keys are split, which leaves each other key at most a thousandth of the rows.
+HOT_KEYS = 1000
+LANE_ROWS = 256
+MAX_LANES = 4096
+
 
 def is_small(stored: DataFrame) -> bool:
     """Whether the files of a stored table are small enough to broadcast it."""
@@ -39,8 +44,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), equal, how).drop(*others.values())
 
 
-def for_each(rows: DataFrame, values: DataFrame, name: str, lanes: int = 4) -> DataFrame:
-    """Repeat summary rows for each distinct value of a column, for reports that show empty cells too."""
-    by_lane = values.select(name).distinct().withColumn("_lane", F.pmod(F.hash(name), F.lit(lanes)))
-    repeated = rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return repeated.join(lookup_table(by_lane), "_lane").drop("_lane")
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str | Column], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which the rows of a hot key are dealt over many tasks by `spread_by`.
+
+    The `lookup` rows of such a key are repeated for each of its lanes. Null is a key like any other.
+    `rows` is read twice, so it should be a stored table or cheap to derive from one.
+    """
+    key = F.xxhash64(*keys)
+    counts = rows.groupBy(key.alias("_hot")).count().where(F.col("count") > LANE_ROWS)
+    hottest = counts.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS)
+    hot = hottest.select("_hot", F.least(F.ceil(F.col("count") / LANE_ROWS), F.lit(MAX_LANES)).alias("_lanes"))
+    lanes = F.coalesce("_lanes", F.lit(1))
+
+    def in_lane(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key == F.col("_hot"), "left").select(*side.columns, lane.alias("_lane"))
+
+    dealt = in_lane(rows, F.pmod(F.xxhash64(*spread_by), lanes))
+    repeated = in_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return null_safe_join(dealt, repeated, [*keys, "_lane"], how).drop("_lane")
+
+
+def for_each(rows: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Repeat summary rows for each of a column's few distinct values, for reports that show empty cells too."""
+    every = rows.withColumn(name, values.select(F.collect_set(name)).scalar())
+    return every.withColumn(name, F.explode(name))

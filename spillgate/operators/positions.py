@@ -20,6 +20,22 @@ LETTER_POSITION = ("dlq_topic", "dlq_partition", "dlq_offset")
 WORD_BITS = 6
 SEGMENT_BITS = 10
 
+# A stretch of the log has up to 2**18 offsets of each of 16 partitions.
+STRETCH_OFFSET_BITS = 18
+STRETCH_PARTITION_BITS = 4
+
+
+def laid_out_once(records: DataFrame, *layout: str) -> DataFrame:
+    """Drop copies and group the rest by the columns of `layout`, in one shuffle.
+
+    For jobs that write the records themselves. Each group is dealt out by stretch of the log, so however
+    large it is, a task gets at most a few million of its records in one piece.
+    """
+    stretch = F.shiftright("src_partition", STRETCH_PARTITION_BITS), F.shiftright("src_offset", STRETCH_OFFSET_BITS)
+    in_order = Window.partitionBy(*layout, *stretch).orderBy(*POSITION)
+    same_partition, same_offset = (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in POSITION)
+    return records.withColumn("_is_copy", same_partition & same_offset).where("not _is_copy").drop("_is_copy")
+
 
 def mark(records: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row for each group of `by`, partition and `word`, with the `marks` of its records."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillgate.functions.columns import computed_once, hash_fraction
-from spillgate.operators.joins import null_safe_join
+from spillgate.operators.joins import lookup_table, null_safe_join
 from spillgate.sinks.folders import materialize
 
 OFFSET_BLOCK_BITS = 16
@@ -64,20 +64,21 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     are stored once and shuffled once.
     """
     blocked = _cut_into_blocks(materialize(rows), keys, order)
-    # Each cut accounts for at most two blocks, which bounds this broadcast.
-    carried = F.broadcast(_from_other_blocks(blocked.where("_is_cut"), keys, measures))
+    carried = lookup_table(_from_other_blocks(blocked.where("_is_cut"), keys, measures))
     joined = null_safe_join(blocked, carried, [*keys, "_block"], "left")
     return joined.select(*rows.columns, *_results(keys, order, measures))
 
 
-def running_by_offset(rows: DataFrame, keys: Sequence[str], offset: str, **measures: Measure) -> DataFrame:
-    """Like `running`, for non-null keys and an offset that is unique in its group.
+def running_by_offset(
+    rows: DataFrame, keys: Sequence[str], offset: str, ties: Sequence[str] = (), **measures: Measure
+) -> DataFrame:
+    """Like `running`, for non-null keys and an offset that few rows of a group share; `ties` orders those.
 
     A fixed range of offsets is a block of bounded size, so nothing has to be picked or stored.
     """
     blocked = rows.withColumn("_block", F.shiftright(offset, OFFSET_BLOCK_BITS))
     joined = blocked.join(_from_other_blocks(blocked, keys, measures), [*keys, "_block"], "left")
-    return joined.select(*rows.columns, *_results(keys, [offset], measures))
+    return joined.select(*rows.columns, *_results(keys, [offset, *ties], measures))
 
 
 def _cut_into_blocks(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -97,7 +98,7 @@ def _cut_into_blocks(stored: DataFrame, keys: Sequence[str], order: Sequence[str
 
     # A binary search, unrolled so that it stays in generated code and never copies the array.
     is_cut = F.isnotnull("_cuts")
-    search = null_safe_join(stored, F.broadcast(cuts), keys, "left")
+    search = null_safe_join(stored, lookup_table(cuts), keys, "left")
     search = search.withColumns({"_place": F.when(is_cut, place), "_below": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         probe = F.col("_below").bitwiseOR(2**bit)

@@ -1,8 +1,8 @@
 """Folders on shared storage, and the two ways in which jobs write to them.
 
-`publish` makes a finished write visible in one rename, so the storage must rename folders
-atomically, as Spark's streaming checkpoints need too. `materialize` cuts a lineage with a written
-table, which outlives the loss of any executor.
+`publish` makes a finished write visible in one rename. Where the storage copies a folder instead, a
+crash can leave half of it, so each write is sealed with its size and `is_published` checks that.
+`materialize` cuts a lineage with a written table, which outlives the loss of any executor.
 """
 
 from __future__ import annotations
@@ -63,6 +63,12 @@ class Folder:
         """The bytes of all files below the folder."""
         return self._storage.getContentSummary(self._location).getLength()
 
+    def is_published(self) -> bool:
+        """Whether `publish` has put a write here. A folder with only a part of one is an error."""
+        if self.exists() and not self._seal().exists():
+            raise OSError(f"{self.path} holds only part of a write; remove it and run again")
+        return self.exists()
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet table in the folder. Only with a schema can it be read when it has no rows."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -72,6 +78,9 @@ class Folder:
         """A subfolder under a name that nothing else has."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
+    def _seal(self) -> Folder:
+        return self / f"_bytes-{self.size()}"
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -130,7 +139,9 @@ def publish(
     rows: DataFrame, table: Folder, part: str, partition_by: Sequence[str] = (), **options: str
 ) -> OwnFolder:
     """Write the rows as a new part of a table. Readers see all of the part or nothing."""
-    return stage(rows, table, partition_by, **options).move_to(table / part)
+    staged = stage(rows, table, partition_by, **options)
+    staged._seal().create()
+    return staged.move_to(table / part)
 
 
 def write_scratch(rows: DataFrame, **options: str) -> OwnFolder:

@@ -3,9 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spillgate.sinks.folders import Folder, OwnFolder, publish, stage
+from spillgate.operators.joins import lookup_table
+from spillgate.operators.running import SUM, earlier, running
+from spillgate.sinks.folders import Folder, OwnFolder, no_rows, publish, stage
 
 
 def append_new(rows: DataFrame, table: Folder, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
@@ -16,6 +19,23 @@ def append_new(rows: DataFrame, table: Folder, key: Sequence[str], partition_by:
     return table.read(rows.schema).select(*rows.columns)
 
 
+def append_to_log(rows: DataFrame, log: Folder, key: Sequence[str], partition: Sequence[str], offset: str) -> DataFrame:
+    """Like `append_new` for rows with distinct keys, and number them on in each partition, in key order, from 0.
+
+    A run appears as a whole, so no row is ever given a second offset and no offset is left out.
+    """
+    schema = rows.withColumn(offset, F.lit(0).cast("bigint")).schema
+    runs = log.numbers("run")
+    held = log.read(schema) if runs else no_rows(log.spark, schema)
+    ends = lookup_table(held.groupBy(*partition).agg((F.max(offset) + 1).alias("_end")))
+    numbered = running(rows.join(held, list(key), "left_anti"), partition, key, _ahead=earlier(SUM, F.lit(1)))
+    placed = numbered.join(ends, list(partition), "left").withColumn(
+        offset, F.coalesce("_end", F.lit(0)) + F.col("_ahead")
+    )
+    publish(placed.select(*schema.names), log, f"run={max(runs, default=0) + 1}")
+    return log.read(schema).select(*schema.names)
+
+
 class VersionedTable:
     """A Parquet table whose content is its highest `version=N` folder.
 

@@ -1,5 +1,6 @@
 """Sinks for outgoing records: Parquet tables with a folder per topic, or Kafka."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
@@ -20,6 +21,13 @@ class Step(NamedTuple):
         return f"run={self.run}/batch={self.batch}"
 
 
+def steps_from_last(folder: Folder) -> Iterator[Step]:
+    """The steps that have a part in the folder, the latest first."""
+    for run in reversed(folder.numbers("run")):
+        for batch in reversed((folder / f"run={run}").numbers("batch")):
+            yield Step(run, batch)
+
+
 class Sink(Protocol):
     """Takes rows in `OUTGOING_SCHEMA`. After a crash it is given the same step again."""
 
@@ -39,7 +47,7 @@ class TopicTables:
     options: dict[str, str] = field(default_factory=dict, compare=False)
 
     def write(self, rows: DataFrame, step: Step) -> None:
-        if not (self.folder / str(step)).exists():
+        if not (self.folder / str(step)).is_published():
             publish(rows, self.folder, str(step), ["out_topic"], **self.options)
 
     def read(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Runs a stream through a function that handles one batch."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +66,10 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
         yield folder.read(rows.schema)
     finally:
         folder.remove()
+
+
+@contextmanager
+def storing() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """`stored` for any number of tables, which all go at the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(stored(rows))
