@@ -1,106 +1,107 @@
 """Clusters failure reports into likely root causes."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spillgate.functions.columns import non_empty
 from spillgate.functions.times import HOUR, periods
 from spillgate.jobs.failures.causes import message_pattern
-from spillgate.operators.joins import null_safe_join
+from spillgate.operators.joins import lookup_table, null_safe_join, salted_join
 from spillgate.operators.positions import sum_if
-from spillgate.plans.deliveries import BOOKING_COLUMNS
 from spillgate.sinks.folders import materialize
 from spillgate.sources.tables import FAILURE_REPORTS
 
-# An hour is a burst if it has this many times the hourly mean of its kind of failure.
+# An hour is a burst if it has this many times the hourly mean of its symptom.
 BURST_FACTOR = 4
 
-UNCLUSTERED = 0
-
-_KINDS_PER_LOOK = 500
 _LABELS = ["phase", "stage", "error_type"]
 _KIND = [*_LABELS, "pattern", "shape"]
+_NEEDED_FIELDS = ("delivery_id", "truck_id", "number_of_tires")
 
 
-def failure_cause_clusters(
-    spark: SparkSession, data_dir: str, min_likeness: float = 0.65, max_clusters: int = 100
-) -> DataFrame:
+def failure_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster reports by message, stack trace, payload shape and timing, and suggest a rule for each cluster.
 
-    Reports are reduced to their distinct kinds, each a set of terms. From the commonest down, a kind
-    leads a new cluster unless an earlier leader has `min_likeness` of its terms. Every kind then joins
-    the leader that has most of them, so the number of causes need not be known. What resembles none of
-    the first `max_clusters` leaders is reported as cluster `UNCLUSTERED`.
+    A report's symptom is the wording of its message, its whole trace and what is wrong with its payload.
+    Numbers and quoted text are left out, and so are a word or a trace that no other report has, since they
+    describe the record and not the cause. A report without a message gets the commonest symptom of its step,
+    error type and payload. Each symptom is a cluster, except that those of one step, error type and trace
+    that come in bursts and peak in the same hour are one outage. Nothing bounds the number of clusters.
 
-    A cluster comes with an example of its commonest kind, whose phase, stage and error type are the
-    suggested routing rule. `rule_recall` is the share of the cluster that the rule would catch, and
-    `rule_precision` the share of what it catches that is in the cluster.
+    A cluster is named after its first report. It comes with an example of its commonest kind, whose phase,
+    stage and error type are the suggested routing rule. `rule_recall` is the share of the cluster that the
+    rule would catch, and `rule_precision` the share of what it catches that is in the cluster.
     """
-    kinds = materialize(_kinds(FAILURE_REPORTS.read(spark, data_dir)).withColumn("terms", _terms()))
-    leaders = []
-    while len(leaders) < max_clusters:
-        left_over = kinds.where(_cluster(leaders, min_likeness) == UNCLUSTERED)
-        commonest = left_over.orderBy(F.desc("failures"), "example").select("terms").take(_KINDS_PER_LOOK)
-        for (terms,) in commonest:
-            if all(len(set(terms) & set(leader)) < min_likeness * len(terms) for leader in leaders):
-                leaders.append(terms)
-        if len(commonest) < _KINDS_PER_LOOK:
-            break
-    return _describe(kinds.withColumn("cluster", _cluster(leaders[:max_clusters], min_likeness)))
-
-
-def _cluster(leaders: list[list[str]], min_likeness: float) -> Column:
-    """The number, from 1, of the leader that has most of a kind's `terms`, if it has enough of them."""
-    leading_terms = F.from_json(F.lit(json.dumps(leaders)), "array<array<string>>")
-    shared = F.transform(leading_terms, lambda leader: F.array_size(F.array_intersect("terms", leader)))
-    alike = F.array_max(shared) >= min_likeness * F.array_size("terms")
-    return F.when(alike, F.array_position(shared, F.array_max(shared)).cast("int")).otherwise(UNCLUSTERED)
-
-
-def _kinds(reports: DataFrame) -> DataFrame:
-    """One row for each kind of failure, with its counts, an example and the module where it is raised."""
-    missing = [F.when(F.isnull(f"payload.{name}"), f"no_{name}") for name in BOOKING_COLUMNS]
+    hours = materialize(_hours_of_each_kind(FAILURE_REPORTS.read(spark, data_dir)))
+    kinds = materialize(hours.groupBy("kind", *_KIND, "trace").agg(*_totals(), F.min("example").alias("example")))
+    kinds = materialize(_with_symptom(kinds))
+    timed = salted_join(kinds, _timing(hours, kinds), ["symptom"], ["kind"])
+    share = F.col("failures") / F.col("symptom_failures")
+    return _describe(materialize(timed.withColumn("in_bursts", F.col("in_bursts") * share)))
+
+
+def _hours_of_each_kind(reports: DataFrame) -> DataFrame:
+    missing = [F.when(F.isnull(f"payload.{name}"), f"no_{name}") for name in _NEEDED_FIELDS]
     negative = F.when(F.col("payload.number_of_tires") < 0, "negative_tires")
-    shape = F.when(F.isnull("payload"), "no_payload").otherwise(F.concat_ws(" ", F.lit("booking"), *missing, negative))
-    module = F.nullif(F.regexp_extract("error_message", r"\n\s*+at (\w++\.\w++)", 1), F.lit(""))
+    frames = F.regexp_replace(F.lower("error_message"), r"\A[^\n]*+|'[^'\n]*+'|\b[0-9]++|\s++", "")
     described = reports.select(
         *_LABELS,
         F.lower(F.trim(message_pattern("error_message"))).alias("pattern"),
-        shape.alias("shape"),
-        module.alias("module"),
+        F.coalesce(F.when(F.isnull("payload"), "no_payload"), *missing, negative, F.lit("booking")).alias("shape"),
+        F.md5(non_empty(frames)).alias("trace"),
         "failed_at",
         F.struct("failure_id", F.substring_index("error_message", "\n", 1).alias("message")).alias("example"),
     ).distinct()
-
-    hours = described.groupBy(*_KIND, periods("failed_at", HOUR).alias("hour")).agg(
+    kind = F.md5(F.to_json(F.struct(*_KIND, "trace"))).alias("kind")
+    return described.groupBy(kind, *_KIND, "trace", periods("failed_at", HOUR).alias("hour")).agg(
         F.count("*").alias("failures"),
         F.min("failed_at").alias("first_at"),
         F.max("failed_at").alias("last_at"),
         F.min("example").alias("example"),
-        F.mode("module", True).alias("module"),
     )
-    of_kind = Window.partitionBy(*_KIND)
-    span = F.max("hour").over(of_kind) - F.min("hour").over(of_kind) + 1
-    burst = F.col("failures") >= BURST_FACTOR * F.greatest(F.sum("failures").over(of_kind) / span, F.lit(1))
-    return (
-        hours.withColumn("burst", burst)
-        .groupBy(*_KIND)
-        .agg(
-            *_totals(),
-            sum_if(F.col("burst"), "failures").alias("in_bursts"),
-            F.min("example").alias("example"),
-            F.mode("module", True).alias("module"),
-        )
+
+
+def _with_symptom(kinds: DataFrame) -> DataFrame:
+    """Add the `symptom`, and leave `trace` only where it recurs."""
+    words = F.regexp_extract_all("pattern", F.lit(r"[\p{L}_]++(?!>)"), 0)
+    traits = F.array_compact(F.array_union(F.coalesce(words, F.array()), F.array("trace")))
+    shown = kinds.select("kind", "trace", "failures", F.explode(traits).alias("trait"))
+    recurring = shown.groupBy("trait").agg(F.sum("failures").alias("reports")).where("reports > 1")
+    evidence = salted_join(shown, recurring, ["trait"], ["kind"]).groupBy("kind").agg(
+        F.array_join(F.sort_array(F.collect_list("trait")), " ").alias("traits"),
+        F.max(F.when(F.col("trait") == F.col("trace"), F.col("trace"))).alias("trace"),
+    )
+    setting = F.to_json(F.array(*(F.lower(F.trim(name)) for name in ("stage", "error_type", "shape"))))
+    known = kinds.drop("trace").join(evidence, "kind", "left")
+    known = materialize(
+        known.withColumns({"setting": setting, "symptom": F.md5(F.concat("shape", F.lit(" "), "traits"))})
     )
 
+    counts = known.where(F.isnotnull("symptom")).groupBy("setting", "symptom").agg(F.sum("failures").alias("failures"))
+    usual = counts.groupBy("setting").agg(F.max(F.struct("failures", "symptom"))["symptom"].alias("usual"))
+    filled = salted_join(known, usual, ["setting"], ["kind"], "left")
+    return filled.select(*kinds.columns, F.coalesce("symptom", "usual", "setting").alias("symptom"))
+
+
+def _timing(hours: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each symptom's failures, those of them `in_bursts`, and its `cluster`. A window holds one row for each hour."""
+    placed = hours.join(kinds.select("kind", "symptom"), "kind")
+    hourly = placed.groupBy("symptom", "hour").agg(F.sum("failures").alias("failures"))
+    of_symptom = Window.partitionBy("symptom")
+    span = F.max("hour").over(of_symptom) - F.min("hour").over(of_symptom) + 1
+    burst = F.col("failures") >= BURST_FACTOR * F.greatest(F.sum("failures").over(of_symptom) / span, F.lit(1))
+    timing = hourly.withColumn("burst", burst).groupBy("symptom").agg(
+        F.sum("failures").alias("symptom_failures"),
+        sum_if(F.col("burst"), "failures").alias("in_bursts"),
+        F.max(F.struct("failures", "hour"))["hour"].alias("peak"),
+    )
+    typical = kinds.groupBy("symptom").agg(_of_commonest("stage", "error_type", "trace").alias("typical"))
+    outage = F.when(2 * F.col("in_bursts") > F.col("symptom_failures"), F.to_json(F.struct("typical", "peak")))
+    return timing.join(typical, "symptom").withColumn("cluster", F.coalesce(outage, "symptom")).drop("typical", "peak")
 
-def _terms() -> Column:
-    timing = F.when(2 * F.col("in_bursts") > F.col("failures"), "bursts").otherwise("steady")
-    traits = {**{name: F.lower(F.trim(name)) for name in _LABELS}, "module": F.col("module"), "timing": timing}
-    words = F.regexp_extract_all(F.concat_ws(" ", "pattern", "shape"), F.lit(r"[\p{L}_]{2,}+(?!>)"), 0)
-    tagged = [F.concat(F.lit(f"{name}="), value) for name, value in traits.items()]
-    return F.array_union(words, F.array_compact(F.array(*tagged)))
+
+def _of_commonest(*columns: str) -> Column:
+    return F.max_by(F.struct(*columns), F.struct("failures", F.bitwise_not("example.failure_id")))
 
 
 def _totals() -> list[Column]:
@@ -108,19 +109,18 @@ def _totals() -> list[Column]:
 
 
 def _describe(kinds: DataFrame) -> DataFrame:
-    typical = F.max_by(F.struct(*_KIND, "example"), F.struct("failures", -F.col("example.failure_id")))
+    typical = _of_commonest(*_KIND, "example").alias("typical")
+    first = F.min("example.failure_id").alias("cluster_id")
     clusters = (
         kinds.groupBy("cluster")
-        .agg(*_totals(), F.sum("in_bursts").alias("in_bursts"), typical.alias("typical"))
+        .agg(*_totals(), F.sum("in_bursts").alias("in_bursts"), typical, first)
         .select("*", "typical.*")
     )
-    caught = (
-        kinds.groupBy("cluster", *_LABELS)
-        .agg(F.sum("failures").alias("caught_here"))
-        .withColumn("caught", F.sum("caught_here").over(Window.partitionBy(*_LABELS)))
-    )
+    in_all = lookup_table(kinds.groupBy(*_LABELS).agg(F.sum("failures").alias("caught")))
+    here = kinds.groupBy("cluster", *_LABELS).agg(F.sum("failures").alias("caught_here"))
+    caught = null_safe_join(here, in_all, _LABELS, "inner")
     return null_safe_join(clusters, caught, ["cluster", *_LABELS], "inner").select(
-        F.col("cluster").alias("cluster_id"),
+        "cluster_id",
         "failures",
         "first_at",
         "last_at",

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -49,8 +50,7 @@ def test_tires_are_suggested_for_unseen_trucks_unless_nothing_was_learned(spark,
     assert tuples(result) == [(0, 1, None, suggestion), (0, 3, 500, suggestion)]
 
 
-def test_clusters_recover_planted_causes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("spillgate.jobs.models.clusters._KINDS_PER_LOOK", 2)
+def test_clusters_recover_planted_causes(spark, tmp_path):
     causes = [
         ("sink_timeout", "no answer from node-{} in time\n\tat made.up.Sender(line 3)", None),
         ("null_field", "field 'f{}' is unset", {"delivery_id": "D"}),
@@ -67,6 +67,43 @@ def test_clusters_recover_planted_causes(spark, tmp_path, monkeypatch):
     assert found == sorted((error_type, 50, 0.9, 1.0) for error_type, _, _ in causes)
 
 
+def test_any_number_of_causes_stay_apart_even_if_only_a_deep_frame_differs(spark, tmp_path):
+    names = ["".join(letters) for letters in product("abcde", "fghij", "klmnop")]
+    trace = "\n\tat made.up.Top(line {n})" * 9
+    messages = [f"the {name} store failed on item {{n}}" for name in names]
+    messages += [
+        f"it broke{trace}\n\tat made.up.{caller}(line {{n}})" for caller in ("Reader", "Writer", "Step1", "Step2")
+    ]
+    reports = [
+        {
+            "failure_id": 5 * cause + n,
+            "failed_at": START,
+            "error_type": "internal_error",
+            "error_message": text.format(n=n),
+        }
+        for cause, text in enumerate(messages)
+        for n in range(5)
+    ]
+    clusters = jobs.failure_cause_clusters(spark, write_tables(tmp_path, failure_reports=reports))
+    assert tuples(clusters, "cluster_id", "failures") == [(5 * cause, 5) for cause in range(154)]
+
+
+def test_symptoms_that_burst_together_are_one_outage(spark, tmp_path):
+    peaks = {"no answer": 5, "batch expired": 5, "disk full": 30}
+    events = [(text, hour) for text, peak in peaks.items() for hour in [0, 50, *[peak] * 20]] + [(None, 5)]
+    reports = [
+        {
+            "failure_id": n,
+            "failed_at": START + timedelta(hours=hour),
+            "error_type": "sink_timeout",
+            "error_message": text,
+        }
+        for n, (text, hour) in enumerate([*events, ("no answer", 5)])
+    ]
+    clusters = jobs.failure_cause_clusters(spark, write_tables(tmp_path, failure_reports=reports))
+    assert tuples(clusters, "typical_pattern", "failures") == [("disk full", 22), ("no answer", 46)]
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_every_report_is_in_one_cluster(spark, request, data):
     data_dir = request.getfixturevalue(data)
