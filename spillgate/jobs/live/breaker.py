@@ -1,14 +1,15 @@
 """A circuit breaker for each partition.
 
 It relies on each partition arriving in offset order from batch to batch. Within a batch any order
-will do, and a partition is spread over many tasks.
+will do, and a partition is spread over many tasks. A record that comes after higher offsets of its
+partition is set aside in the table `out_of_order`.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spillgate.operators.joins import broadcast_if_small
-from spillgate.operators.positions import count_below, mark, marked_offsets, marks_of
+from spillgate.operators.positions import count_below, laid_out_once, mark, marked_offsets, marks_of
 from spillgate.operators.running import SUM, earlier, overall, running_by_offset
 from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, has_status
 from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES
@@ -39,7 +40,7 @@ def stream_circuit_breaker(
     """
     folder = output_folder(spark, output)
     topics = TopicTables(folder / "topics")
-    breakers = PartitionState(folder / "breakers", _STATE_COLUMNS)
+    breakers = PartitionState(folder, "breakers", _STATE_COLUMNS)
 
     def handle(records: DataFrame, batch: int) -> None:
         before = breakers.read(batch)
@@ -47,7 +48,7 @@ def stream_circuit_breaker(
         with stored(_words(new)) as words, stored(_halts(words, before, max_in_a_row)) as halts:
             ends = broadcast_if_small(halts)
             handled = new.join(ends, "src_partition", "left").where("halt_offset is null or src_offset <= halt_offset")
-            topics.write(DELIVERIES.apply(handled, DELIVERY_RULES).distinct(), Step(1, batch))
+            topics.write(laid_out_once(DELIVERIES.apply(handled, DELIVERY_RULES), "out_topic"), Step(1, batch))
             breakers.upsert(batch, _advance(before, words.join(ends, "src_partition", "left")))
 
     run_batches(BOOKING_RECORDS.stream(spark, data_dir, order_matters=True), folder / "checkpoint", handle, every)

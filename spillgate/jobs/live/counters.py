@@ -51,7 +51,8 @@ def stream_hourly_outcomes(
     counts = KeyedTable(folder / "counts", f"{groups}, records bigint", seen.groups)
 
     def handle(records: DataFrame, batch: int) -> None:
-        counts.upsert(batch, counts.plus(batch, seen.count_new(records, batch)))
+        with stored(seen.count_new(records, batch)) as increments:
+            counts.upsert(batch, counts.plus(batch, increments))
 
     outcomes = routed_bookings(BOOKING_RECORDS.stream(spark, data_dir)).select(
         *POSITION, period_start("ts", HOUR).alias("hour_start"), "status", F.col("route.topic").alias("out_topic")
@@ -88,7 +89,7 @@ def stream_failure_rate_alerts(
             .agg(F.sum("records").alias("records"), *by_status(DEAD))
         )
         alarming = (F.col(DEAD) >= min_dead) & (F.col(DEAD) * one_in >= F.col("records"))
-        with stored(windows.plus(batch, increments)) as changed:
+        with stored(increments) as added, stored(windows.plus(batch, added)) as changed:
             windows.upsert(batch, changed)
             alerts.upsert(batch, changed.where(alarming), replacing=changed)
 

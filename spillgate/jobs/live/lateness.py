@@ -1,7 +1,8 @@
 """Sets aside records that lag far behind their partition.
 
 It relies on each partition arriving in offset order from batch to batch. Within a batch any order
-will do, and a partition is spread over many tasks.
+will do, and a partition is spread over many tasks. A record that comes after higher offsets of its
+partition is set aside in the table `out_of_order`.
 """
 
 from datetime import timedelta
@@ -39,15 +40,16 @@ def stream_late_record_quarantine(
     """
     folder = output_folder(spark, output)
     topics = TopicTables(folder / "topics", f"{OUTGOING_SCHEMA}, partition_time timestamp")
-    clocks = PartitionState(folder / "clocks", "clock timestamp")
+    clocks = PartitionState(folder, "clocks", "clock timestamp")
 
     def handle(records: DataFrame, batch: int) -> None:
         new = clocks.unseen(batch, records)
-        timed = running_by_offset(new.distinct(), ["src_partition"], "src_offset", latest=earlier(MAX, F.col("ts")))
+        before = {"latest": earlier(MAX, F.col("ts")), "previous_offset": earlier(MAX, F.col("src_offset"))}
+        timed = running_by_offset(new, ["src_partition"], "src_offset", **before)
         partition_time = F.greatest("clock", "latest")
         late = micros_between("ts", partition_time) > micros(timedelta(minutes=grace_minutes))
         message = f"The record is over {grace_minutes} minutes behind its partition"
-        routed = timed.withColumns(
+        routed = timed.where("not previous_offset <=> src_offset").withColumns(
             {
                 "error": F.when(late, steps.error(steps.PROCESSING, "lateness-check", "late_record", message)),
                 "route": destination_of(F.when(late, LATE_TOPIC).otherwise(ON_TIME_TOPIC)),

@@ -37,7 +37,7 @@ def stream_letter_registry_upsert(
     def handle(updates: DataFrame, batch: int) -> None:
         with stored(updates) as changed:
             registry.upsert(batch, changed.where(F.isnull("stray")))
-            if batch not in quarantine.numbers("batch"):
+            if not (quarantine / f"batch={batch}").is_published():
                 publish(changed.where(F.isnotnull("stray")).select("stray.*"), quarantine, f"batch={batch}")
 
     with state_on_disk(spark):
@@ -50,12 +50,13 @@ def _registry_entries(letters: DataFrame) -> DataFrame:
     """One row for each origin, and one for each `stray` letter that has none."""
     origin = [headers.first(name).alias(column) for column, name in _ORIGIN_HEADERS.items()]
     failure = headers.last(headers.EXCEPTION_TYPE).alias("error_type"), headers.attempts().alias("attempts")
-    stray = F.when(F.concat(*origin).isNull(), F.struct(*letters.columns)).alias("stray")
+    is_stray = F.concat(*origin).isNull()
     latest = F.max(F.struct("ts", *LETTER_POSITION, "error_type", "attempts"))
-    return (
-        letters.select(*LETTER_POSITION, "ts", *origin, *failure, stray)
+    entries = (
+        letters.where(~is_stray)
+        .select(*LETTER_POSITION, "ts", *origin, *failure)
         .dropDuplicates(LETTER_POSITION)
-        .groupBy(*_ORIGIN_HEADERS, "stray")
+        .groupBy(*_ORIGIN_HEADERS)
         .agg(
             F.count("*").alias("letters"),
             F.min("ts").alias("first_ts"),
@@ -65,3 +66,6 @@ def _registry_entries(letters: DataFrame) -> DataFrame:
             latest["attempts"].alias("attempts"),
         )
     )
+    # Strays pass straight through, and the state keeps only their positions.
+    strays = letters.where(is_stray).dropDuplicates(LETTER_POSITION).select(F.struct(*letters.columns).alias("stray"))
+    return entries.unionByName(strays, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from spillgate.sinks.folders import output_folder
 from spillgate.sinks.topics import Step, TopicTables
 from spillgate.sources.tables import BOOKING_RECORDS
 from spillgate.streaming.runner import run_batches, stored
-from spillgate.streaming.tables import DayIndex
+from spillgate.streaming.tables import DayIndex, matching
 
 _MESSAGES_SCHEMA = "src_partition int, src_offset bigint, ts timestamp, msg_key string, status string, digest binary"
 
@@ -25,23 +25,25 @@ def stream_drop_resends(
     """Run the delivery flow on each message only once, even if its sender delivered it several times.
 
     Records with the same partition, time, key and bytes are one message, and the lowest offset is
-    kept. Copies share their time, so a batch looks them up only among the digests of its own days.
+    kept. That is decided on digests and offsets alone. Copies share their time, so a batch looks up only its
+    own digests, and only in its own days.
     """
     folder = output_folder(spark, output)
     topics = TopicTables(folder / "topics")
     messages = DayIndex(folder / "messages", _MESSAGES_SCHEMA, "ts")
 
-    def handle(rows: DataFrame, batch: int) -> None:
-        first = F.min_by(F.struct(*rows.drop("digest").columns), "src_offset").alias("first")
-        with stored(rows.groupBy("digest").agg(first).select("digest", "first.*")) as firsts:
-            known = messages.read(messages.days_shared_with(firsts), before=batch)
-            new = firsts.join(known, "digest", "left_anti")
-            topics.write(new.where(~has_status(FILTERED)).drop("digest", "msg_key", "status"), Step(1, batch))
-            messages.add(batch, new)
-
-    routed = routed_bookings(BOOKING_RECORDS.stream(spark, data_dir, order_matters=True))
-    outgoing = DELIVERIES.encode(routed, _message_digest().alias("digest"), "msg_key", "status")
-    run_batches(outgoing, folder / "checkpoint", handle, every)
+    def handle(records: DataFrame, batch: int) -> None:
+        digests = records.select(*POSITION, "ts", _message_digest().alias("digest"))
+        lowest = digests.groupBy("digest", "src_partition", "ts").agg(F.min("src_offset").alias("src_offset"))
+        with stored(lowest) as firsts:
+            known = matching(messages.read(messages.days_shared_with(firsts), before=batch), firsts, ["digest"])
+            new = firsts.join(known, "digest", "left_anti").select(*POSITION, "digest")
+            kept = records.join(new, list(POSITION)).dropDuplicates(POSITION)
+            with stored(DELIVERIES.encode(routed_bookings(kept), "digest", "msg_key", "status")) as rows:
+                topics.write(rows.where(~has_status(FILTERED)).drop("digest", "msg_key", "status"), Step(1, batch))
+                messages.add(batch, rows)
+
+    run_batches(BOOKING_RECORDS.stream(spark, data_dir, order_matters=True), folder / "checkpoint", handle, every)
     return messages.read(messages.days()).select(*POSITION, "ts", "msg_key", "status")
 
 

@@ -1,37 +1,52 @@
 """Tracks whether operators decide on dead letters in time."""
 
+from collections.abc import Callable
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillgate.functions.times import DAY, shifted
+from spillgate.functions.times import DAY, instant, shifted
 from spillgate.operators.positions import LETTER_POSITION
 from spillgate.sinks.folders import output_folder
 from spillgate.sources.tables import DEAD_LETTERS, TRIAGE_DECISIONS
 from spillgate.streaming.runner import run_batches, stored
-from spillgate.streaming.tables import DayIndex, KeyedTable
+from spillgate.streaming.tables import DayIndex, KeyedTable, matching
 
 _POSITION_SCHEMA = "dlq_topic string, dlq_partition int, dlq_offset bigint"
 
 
 def stream_triage_deadline(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc),
 ) -> DataFrame:
     """Match letters with the operators' decisions, and flag those without a verdict within 24 hours.
 
-    The escalation table lists every letter that lacks such a verdict so far, with its `deadline`. A
-    letter leaves it when the verdict turns up, however late either stream delivers.
+    A letter without such a verdict is in the table `waiting` until its `deadline`, and the first batch after
+    that moves it to `escalations`. It leaves either when the verdict turns up, however late the streams deliver.
     """
     folder = output_folder(spark, output)
     events = DayIndex(folder / "events", f"{_POSITION_SCHEMA}, at timestamp, is_letter boolean", "at")
     triage = KeyedTable(folder / "triage", f"{_POSITION_SCHEMA}, first_decided_at timestamp", LETTER_POSITION)
-    escalations = KeyedTable(folder / "escalations", f"{_POSITION_SCHEMA}, deadline timestamp", LETTER_POSITION)
+    waiting, escalations = (
+        KeyedTable(folder / name, f"{_POSITION_SCHEMA}, deadline timestamp", LETTER_POSITION)
+        for name in ("waiting", "escalations")
+    )
 
-    def handle(arrived: DataFrame, batch: int) -> None:
-        days = events.add(batch, arrived.distinct())
-        near = events.read(day + shift for day in days for shift in (-1, 0, 1))
-        with stored(_first_verdicts(near).where(F.col("batch") == batch)) as changed:
-            triage.upsert(batch, changed)
-            escalations.upsert(batch, changed.where(F.isnull("first_decided_at")), replacing=changed)
+    def handle(rows: DataFrame, batch: int) -> None:
+        with stored(rows.distinct()) as arrived:
+            near = events.read(day + shift for day in events.add(batch, arrived) for shift in (-1, 0, 1))
+            with stored(_changes(matching(near, arrived, LETTER_POSITION), batch)) as changed:
+                undecided = changed.where(F.isnull("first_decided_at")).drop("first_decided_at")
+                is_due = F.col("deadline") < instant(clock())
+                ripe = waiting.read(batch).where(is_due).join(changed, list(LETTER_POSITION), "left_anti")
+                triage.upsert(batch, changed)
+                # In this order, a batch that is repeated at a later time loses no letter between the two.
+                waiting.upsert(batch, undecided.where(~is_due), replacing=ripe.unionByName(changed, True))
+                escalations.upsert(batch, undecided.where(is_due).unionByName(ripe), replacing=changed)
 
     letters = DEAD_LETTERS.stream(spark, data_dir).selectExpr(*LETTER_POSITION, "ts as at", "true as is_letter")
     verdicts = TRIAGE_DECISIONS.stream(spark, data_dir).where(F.isnotnull("verdict"))
@@ -40,8 +55,8 @@ def stream_triage_deadline(
     return triage.read().withColumn("overdue", F.isnull("first_decided_at"))
 
 
-def _first_verdicts(events: DataFrame) -> DataFrame:
-    """Each letter's `deadline`, its `first_decided_at` and the last `batch` that bears on them."""
+def _changes(events: DataFrame, batch: int) -> DataFrame:
+    """The `deadline` and `first_decided_at` of each letter on which the batch bears."""
     letters = events.where("is_letter").withColumn("deadline", shifted("at", DAY))
     verdicts = events.where("not is_letter").selectExpr(*LETTER_POSITION, "at as decided_at", "batch as decided_in")
     in_time = letters.join(verdicts, list(LETTER_POSITION)).where("decided_at between at and deadline")
@@ -49,4 +64,6 @@ def _first_verdicts(events: DataFrame) -> DataFrame:
         letters.unionByName(in_time, allowMissingColumns=True)
         .groupBy(*LETTER_POSITION, "deadline")
         .agg(F.min("decided_at").alias("first_decided_at"), F.max(F.greatest("batch", "decided_in")).alias("batch"))
+        .where(F.col("batch") == batch)
+        .drop("batch")
     )

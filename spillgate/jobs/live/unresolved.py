@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillgate.operators.joins import salted_join
 from spillgate.operators.positions import POSITION
 from spillgate.plans.deliveries import DELIVERIES
 from spillgate.sinks.folders import output_folder
 from spillgate.sources.tables import BOOKING_RECORDS
-from spillgate.streaming.runner import run_batches, stored
-from spillgate.streaming.tables import DayIndex, KeyedTable
+from spillgate.streaming.runner import run_batches, storing
+from spillgate.streaming.tables import KeyedTable
 
-_OUTCOMES_SCHEMA = "msg_key string, ts timestamp, src_partition int, src_offset bigint, error_type string"
-_UNRESOLVED_SCHEMA = "msg_key string, open_failures bigint, open_since timestamp, last_error_type string"
+# A record's place among those of its key.
+_PLACE = "struct<ts: timestamp, src_partition: int, src_offset: bigint>"
+_UNRESOLVED_SCHEMA = (
+    f"msg_key string, open_failures bigint, open_since timestamp, last_error_type string, last_place {_PLACE}"
+)
 
 
 def stream_unresolved_keys(
@@ -19,38 +23,65 @@ def stream_unresolved_keys(
 ) -> DataFrame:
     """Keep a table of the keys whose latest booking failed, and clear each once a sound one follows.
 
-    Open failures are rows of a table, not a list under their key, since a late sound record may
-    close any part of them and one key may have millions.
+    The job remembers the last sound record of each key and the failures after it. Those are rows of a table,
+    since a late sound record may close any part of them and one key may have millions. A batch looks up only
+    its own keys, and writes only the failures that it opens or closes.
     """
     folder = output_folder(spark, output)
-    order = ["ts", *POSITION]
-    history = DayIndex(folder / "history", _OUTCOMES_SCHEMA, "ts")
-    open_failures = KeyedTable(folder / "open_failures", _OUTCOMES_SCHEMA, POSITION)
+    last_sound = KeyedTable(folder / "last_sound", f"msg_key string, sound_place {_PLACE}", ["msg_key"])
+    open_failures = KeyedTable(
+        folder / "open_failures", f"msg_key string, place {_PLACE}, error_type string", ["msg_key", "place"]
+    )
     unresolved = KeyedTable(folder / "unresolved", _UNRESOLVED_SCHEMA, ["msg_key"])
+    dead = F.isnotnull("error_type")
+    is_open = F.isnull("sound_place") | (F.col("place") > F.col("sound_place"))
 
     def handle(outcomes: DataFrame, batch: int) -> None:
-        # Every failure matters, but of a key's sound records only the last.
-        dead = F.isnotnull("error_type")
-        last = F.max(F.struct(*order, "error_type")).alias("last")
-        relevant = outcomes.groupBy("msg_key", F.when(dead, F.struct(*POSITION))).agg(last)
-        days = history.add(batch, relevant.select("msg_key", "last.*"))
-        recent = history.read(day for day in history.days() if days and day >= days[0])
-        arrived = recent.where(F.col("batch") == batch).drop("batch")
-
-        was_open = open_failures.read(batch).join(arrived.select("msg_key").distinct(), "msg_key", "left_semi")
-        sound = recent.where(~dead).select(F.col("msg_key").alias("sound_key"), F.struct(*order).alias("sound_at"))
-        resolves = (F.col("msg_key") == F.col("sound_key")) & (F.col("sound_at") > F.struct(*order))
-        failures = arrived.where(dead).unionByName(was_open).distinct()
-        with stored(failures.join(sound, resolves, "left_anti")) as still_open:
-            keys = still_open.groupBy("msg_key").agg(
-                F.count("*").alias("open_failures"),
-                F.min("ts").alias("open_since"),
-                F.max_by("error_type", F.struct(*order)).alias("last_error_type"),
+        with storing() as store:
+            # Every failure matters, but of a key's sound records only the last.
+            relevant = outcomes.groupBy("msg_key", "error_type", F.when(dead, F.col("place")))
+            arrived = store(relevant.agg(F.max("place").alias("place")).select(*outcomes.columns))
+            sound = arrived.where(~dead).select("msg_key", F.col("place").alias("sound_place"))
+            known = sound.union(last_sound.lookup(arrived, batch))
+            latest = store(known.groupBy("msg_key").agg(F.max("sound_place").alias("sound_place")))
+
+            failures = arrived.where(dead).join(open_failures.lookup(arrived, batch), ["msg_key", "place"], "left_anti")
+            before = unresolved.lookup(arrived, batch).join(latest, "msg_key", "left")
+            before = store(before.withColumn("may_close", F.expr("(sound_place.ts >= open_since) <=> true")))
+            in_doubt = open_failures.lookup(before.where("may_close"), batch, by=["msg_key"])
+            judged = store(failures.withColumn("is_new", F.lit(True)).unionByName(in_doubt, allowMissingColumns=True))
+            judged = store(salted_join(judged, latest, ["msg_key"], ["place"], "left"))
+
+            keys = _totals(judged.where(is_open), before.where("not may_close"))
+            last_sound.upsert(batch, latest.join(sound, ["msg_key", "sound_place"], "left_semi"))
+            open_failures.upsert(
+                batch, judged.where(is_open & F.col("is_new")), judged.where(~is_open & F.isnull("is_new"))
             )
-            open_failures.upsert(batch, still_open, replacing=was_open)
-            unresolved.upsert(batch, keys, replacing=was_open)
+            unresolved.upsert(batch, keys, replacing=before.where("may_close"))
 
     keyed = BOOKING_RECORDS.stream(spark, data_dir).where(F.col("msg_key") != "")
-    outcomes = DELIVERIES.outcomes(keyed).select("msg_key", *order, F.col("error.type").alias("error_type"))
+    place = F.struct("ts", *POSITION).alias("place")
+    outcomes = DELIVERIES.outcomes(keyed).select("msg_key", place, F.col("error.type").alias("error_type"))
     run_batches(outcomes, folder / "checkpoint", handle, every)
-    return unresolved.read()
+    return unresolved.read().drop("last_place")
+
+
+def _totals(failures: DataFrame, standing: DataFrame) -> DataFrame:
+    """One row for each key, from single open failures and from rows that still stand."""
+    single = failures.selectExpr(
+        "msg_key",
+        "1 as open_failures",
+        "place.ts as open_since",
+        "error_type as last_error_type",
+        "place as last_place",
+    )
+    return (
+        single.union(standing.select(*single.columns))
+        .groupBy("msg_key")
+        .agg(
+            F.sum("open_failures").alias("open_failures"),
+            F.min("open_since").alias("open_since"),
+            F.max_by("last_error_type", "last_place").alias("last_error_type"),
+            F.max("last_place").alias("last_place"),
+        )
+    )

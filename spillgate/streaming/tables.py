@@ -1,21 +1,34 @@
 """Parquet tables that a live job updates batch by batch. Repeating a batch changes none of them."""
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spillgate.functions.times import DAY, periods
-from spillgate.operators.joins import broadcast_if_small, null_safe_join
+from spillgate.operators.joins import broadcast_if_small, is_small, null_safe_join
+from spillgate.operators.positions import POSITION, WORD_BITS, mark
 from spillgate.sinks.folders import Folder, OwnFolder, no_rows, publish, stage
+from spillgate.streaming.runner import stored
+
+log = logging.getLogger(__name__)
+
+
+def matching(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that agree with a row of a stored table in these columns. If that is small, they are not shuffled."""
+    wanted = keys.select(*columns)
+    return null_safe_join(rows, F.broadcast(wanted.distinct()) if is_small(keys) else wanted, columns, "left_semi")
 
 
 class KeyedTable:
     """A table with one row for each key, in which batches insert, update and remove rows.
 
-    A batch writes only its changes, as `changes=N`. Every so often one writes the whole table
-    instead, as `whole=N`, so that a reader has few changes to lay over it.
+    A batch writes only its changes, as `changes=N`. Once there are many such parts, a batch takes in the
+    latest ones, as `merged=N/since=M`, for as long as they are not much larger than what it has gathered.
+    Only if that takes in all of them and matches the table's size is it written anew, as `whole=N`. So a
+    reader opens few parts, and a row is rewritten a logarithmic number of times.
     """
 
     def __init__(self, folder: Folder, schema: str, key: Sequence[str], max_changes: int = 16):
@@ -24,66 +37,127 @@ class KeyedTable:
         self.key = key
         self.max_changes = max_changes
         self._columns = StructType.fromDDL(schema).names
-        self._written: dict[int, OwnFolder] = {}
+        self._written: list[OwnFolder] = []
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        whole, changes = self._parts(before)
-        if whole is None:
-            return no_rows(self.folder.spark, self.schema)
-        rows = (self.folder / f"whole={whole}").read(self.schema)
-        if not changes:
-            return rows
-        reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint, present boolean")
-        return self._overlay(rows, reader.parquet(*[f"{self.folder.path}/changes={n}" for n in changes]))
+        return self._read(before, lambda rows: rows)
+
+    def lookup(self, keys: DataFrame, before: float, by: Sequence[str] | None = None) -> DataFrame:
+        """Like `read`, but only the rows that agree with a stored table in the key, or in a part of it."""
+        return self._read(before, lambda rows: matching(rows, keys, by or self.key))
 
     def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store `rows` under their keys, and remove the other keys that occur in `replacing`."""
-        if batch in self.folder.numbers("whole") + self.folder.numbers("changes"):
+        if any(batch in self.folder.numbers(kind) for kind in ("whole", "merged", "changes")):
             return
-        whole, earlier_changes = self._parts(batch)
+        whole, earlier = self._parts(batch)
         if whole is None:
-            self._written[batch] = publish(rows.select(*self._columns), self.folder, f"whole={batch}")
+            self._written.append(publish(rows.select(*self._columns), self.folder, f"whole={batch}"))
             return
         changes = rows.select(*self._columns, F.lit(True).alias("present"))
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(False).alias("present")).distinct()
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("batch", F.lit(batch).cast("bigint"))
-        if len(earlier_changes) < self.max_changes:
-            self._written[batch] = publish(changes, self.folder, f"changes={batch}")
+        if len(earlier) < self.max_changes:
+            self._written.append(publish(changes, self.folder, f"changes={batch}"))
         else:
-            self._written[batch] = publish(self._overlay(self.read(), changes), self.folder, f"whole={batch}")
-            for outdated in [number for number in self._written if number < whole]:
-                self._written.pop(outdated).remove()
+            self._compact(batch, changes, whole, earlier)
 
     def plus(self, batch: int, increments: DataFrame) -> DataFrame:
-        """The rows of `increments`, added to the numbers that the table held for them before a batch."""
-        held = null_safe_join(self.read(batch), increments, self.key, "left_semi")
+        """The stored rows of `increments`, added to the numbers that the table held for them before a batch."""
         sums = [F.sum(name).alias(name) for name in self._columns if name not in self.key]
-        return increments.unionByName(held).groupBy(*self.key).agg(*sums)
+        return increments.unionByName(self.lookup(increments, batch)).groupBy(*self.key).agg(*sums)
+
+    def _read(self, before: float, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        whole, changes = self._parts(before)
+        if whole is None:
+            return no_rows(self.folder.spark, self.schema)
+        rows = narrowed(whole.read(self.schema))
+        return self._overlay(rows, narrowed(self._changes(changes.values()))) if changes else rows
 
-    def _parts(self, before: float) -> tuple[int | None, list[int]]:
+    def _parts(self, before: float) -> tuple[Folder | None, dict[int, Folder]]:
+        """The last whole table, and the parts that change it by the first batch they cover, latest first."""
         whole = max((n for n in self.folder.numbers("whole") if n < before), default=None)
-        return whole, [] if whole is None else [n for n in self.folder.numbers("changes") if whole < n < before]
+        if whole is None:
+            return None, {}
+        merged, parts = self.folder.numbers("merged"), {}
+        for number in sorted(merged + self.folder.numbers("changes"), reverse=True):
+            if whole < number < before and number in merged:
+                [before] = (self.folder / f"merged={number}").numbers("since")
+                parts[before] = self.folder / f"merged={number}/since={before}"
+            elif whole < number < before:
+                parts[number] = self.folder / f"changes={number}"
+        return self.folder / f"whole={whole}", parts
+
+    def _compact(self, batch: int, changes: DataFrame, whole: Folder, earlier: dict[int, Folder]) -> None:
+        taken, size = {}, 0
+        for since, part in earlier.items():
+            if len(taken) >= 2 and part.size() > 2 * size:
+                break
+            taken[since], size = part, size + part.size()
+        if taken:
+            changes = changes.unionByName(self._changes(taken.values()))
+
+        if taken == earlier and (not taken or whole.size() <= 2 * size):
+            written = publish(self._overlay(whole.read(self.schema), changes), self.folder, f"whole={batch}")
+        else:
+            staged = (self.folder / "_staging").fresh("merge")
+            self._newest(changes).write.parquet(f"{staged.path}/since={min(taken)}")
+            written = staged.move_to(self.folder / f"merged={batch}")
+        # What this batch has read stays, since it is read again if the batch is repeated.
+        needed = [f"{part.path}/" for part in (whole, *earlier.values())]
+        for outdated in [own for own in self._written if not any(path.startswith(f"{own.path}/") for path in needed)]:
+            self._written.remove(outdated)
+            outdated.remove()
+        self._written.append(written)
+
+    def _changes(self, parts: Iterable[Folder]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint, present boolean")
+        return reader.parquet(*[part.path for part in parts])
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*changes.columns), F.struct("batch", "present"))
+        return changes.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self._columns, "present"), F.struct("batch", "present"))
-        changed = changes.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
         untouched = null_safe_join(rows, changes, self.key, "left_anti")
-        return untouched.unionByName(changed.where("present").drop("present"))
+        return untouched.unionByName(self._newest(changes).where("present").select(*self._columns))
 
 
 class PartitionState(KeyedTable):
-    """The `last_offset` and further columns for each partition of a log that arrives in offset order."""
+    """The `last_offset` and further columns for each partition of a log that arrives in offset order.
+
+    It also keeps one bit for each record, to tell a copy from a record that breaks that order. Such a record
+    comes too late to be judged, and is kept whole in the table `out_of_order` beside this one.
+    """
 
-    def __init__(self, folder: Folder, columns: str):
-        super().__init__(folder, f"src_partition int, last_offset bigint, {columns}", ["src_partition"], max_changes=0)
+    def __init__(self, home: Folder, name: str, columns: str):
+        super().__init__(home / name, f"src_partition int, last_offset bigint, {columns}", ["src_partition"], 0)
+        self.out_of_order = home / "out_of_order"
+        self._seen = home / "seen"
 
     def unseen(self, batch: int, records: DataFrame) -> DataFrame:
-        """A batch's records with their partition's state, without the copies of those that came earlier."""
+        """A batch's records beyond their partition's last offset, with its state."""
         joined = records.join(broadcast_if_small(self.read(batch)), "src_partition", "left")
-        return joined.where(F.isnull("last_offset") | (F.col("src_offset") > F.col("last_offset")))
+        is_ahead = F.isnull("last_offset") | (F.col("src_offset") > F.col("last_offset"))
+        if not (self._seen / f"batch={batch}").is_published():
+            if self._seen.numbers("batch"):
+                self._set_aside(batch, joined.where(~is_ahead).select(*records.columns))
+            publish(mark(records, []), self._seen, f"batch={batch}")
+        return joined.where(is_ahead)
+
+    def _set_aside(self, batch: int, behind: DataFrame) -> None:
+        word = ["src_partition", "word"]
+        with stored(behind.withColumn("word", F.shiftright("src_offset", WORD_BITS))) as doubtful:
+            seen = matching(self._seen.read("src_partition int, word bigint, marks bigint"), doubtful, word)
+            marked = doubtful.join(seen.groupBy(*word).agg(F.bit_or("marks").alias("marks")), word, "left")
+            is_copy = F.getbit("marks", F.pmod("src_offset", 2**WORD_BITS).cast("int")).eqNullSafe(1)
+            strays = marked.where(~is_copy).dropDuplicates(POSITION).select(*behind.columns)
+            if not (self.out_of_order / f"batch={batch}").is_published() and not strays.isEmpty():
+                kept = publish(strays, self.out_of_order, f"batch={batch}")
+                log.warning("records came after higher offsets of their partition; they are in %s", kept.path)
 
 
 class DayIndex:

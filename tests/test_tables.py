@@ -85,6 +85,18 @@ def test_a_keyed_table_follows_inserts_updates_and_removals(spark, folder):
     assert folder.names() == ["changes=3", "whole=2", "whole=4"]
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, folder):
+    table = KeyedTable(folder, "id bigint, n bigint", ["id"], max_changes=2)
+    table.upsert(0, spark.range(50_000).withColumn("n", F.xxhash64("id")))
+    for batch in range(1, 7):
+        table.upsert(
+            batch, spark.sql(f"select {batch % 3}L as id, {batch}L as n"), spark.sql(f"select {batch + 2}L as id")
+        )
+    assert folder.numbers("whole") == [0] and folder.numbers("merged") == [3, 5]
+    assert tuples(table.read().where("id < 9")) == [(0, 6), (1, 4), (2, 5)]
+    assert tuples(table.read(before=5).where("id < 7")) == [(0, 3), (1, 4), (2, 2)]
+
+
 def test_a_day_index_opens_only_the_days_asked_for(spark, folder):
     def on(*days):
         return spark.createDataFrame([(START + timedelta(days=day),) for day in days], "ts timestamp")
