@@ -45,12 +45,14 @@ def retry_backoff_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def superseded_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find letters that must not be replayed, because a newer booking with their key was accepted.
 
-    Letters and bookings are sorted into one timeline for each key, so no letter is paired with a booking.
+    Each key that has letters gets one timeline of them and its bookings, so no letter is paired with a booking.
     """
     keyed = F.col("msg_key") != ""
     letters = DEAD_LETTERS.read(spark, data_dir).where(keyed).select("msg_key", *_LETTER_ORDER)
     accepted = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir).where(keyed)).where(has_status(ACCEPTED))
-    timeline = letters.unionByName(accepted.select("msg_key", "ts", *POSITION), allowMissingColumns=True).distinct()
+    lettered_keys = lookup_table(letters.select("msg_key").distinct())
+    bookings = accepted.select("msg_key", "ts", *POSITION).join(lettered_keys, "msg_key", "left_semi")
+    timeline = letters.unionByName(bookings, allowMissingColumns=True).distinct()
 
     # A booking has a null letter position, which sorts it before the letters of the same instant.
     is_booking = F.isnull("dlq_topic")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spillgate.functions.times import micros_between, utc_date
 from spillgate.operators.joins import for_each
-from spillgate.operators.positions import POSITION, totals_from
+from spillgate.operators.positions import sum_if, totals_from
 from spillgate.operators.running import MAX, MIN, earlier, later, running, running_by_offset
 from spillgate.plans.deliveries import DELIVERIES
 from spillgate.sinks.folders import materialize
@@ -15,6 +15,7 @@ from spillgate.sources.tables import BOOKING_RECORDS, OFFSET_COMMITS
 STRETCH_BITS = 8
 
 _READER = ["application_id", "src_partition"]
+_SEGMENT = ["src_partition", "last_offset", "event_date"]
 _COMMIT_ORDER = ["committed_at", "commit_id"]
 
 
@@ -68,52 +69,58 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, by application and UTC day, how long records waited for the commit that covered them."""
-    stretch = F.shiftright("src_offset", STRETCH_BITS).alias("stretch")
-    records = BOOKING_RECORDS.read(spark, data_dir).select(*POSITION, "ts", stretch)
-    ranges = _completion_times(records, OFFSET_COMMITS.read(spark, data_dir))
-    done = F.isnotnull("done_at")
-    delay = F.when(done, F.greatest(micros_between("ts", "done_at"), F.lit(0)))
+    """Measure, by application and UTC day, how long records waited for the commit that covered them.
+
+    The commits cut the log into segments whose records are done together, so applications meet only each
+    segment's totals. Single times are needed only where a sender's clock ran ahead of the commit.
+    """
+    commits = OFFSET_COMMITS.read(spark, data_dir).withColumn("last_offset", F.col("next_offset") - 1)
+    segments = materialize(_segments(BOOKING_RECORDS.read(spark, data_dir), commits))
+
+    # A commit has a time, which sorts it behind the segments that end where it does.
+    ends = for_each(segments.drop("times"), commits, "application_id").unionByName(
+        commits.select(*_READER, "last_offset", "committed_at"), allowMissingColumns=True
+    )
+    timed = running_by_offset(ends, _READER, "last_offset", ["committed_at"], done_at=later(MIN, F.col("committed_at")))
+    timed = materialize(timed.where(F.isnull("committed_at")))
+
+    done, longest = F.isnotnull("done_at"), micros_between("first_ts", "done_at")
+    straddles = ((longest > 0) & (F.col("done_at") < F.col("last_ts"))).eqNullSafe(True)
+    by_totals = F.greatest(F.col("records") * longest.cast("double") - F.col("since_first"), F.lit(0))
+    by_times = F.aggregate(
+        "times", F.lit(0.0), lambda total, ts: total + F.greatest(micros_between(ts, "done_at"), F.lit(0))
+    )
+    with_times = timed.where(straddles).join(segments.select(*_SEGMENT, "times"), _SEGMENT)
     return (
-        records.distinct()
-        .join(ranges, ["src_partition", "stretch"])
-        .where(F.col("src_offset").between(F.col("first_offset"), F.col("last_offset")))
-        .groupBy("application_id", utc_date("ts").alias("event_date"))
+        timed.where(~straddles)
+        .withColumn("waited", by_totals)
+        .unionByName(with_times.withColumn("waited", by_times).drop("times"))
+        .groupBy("application_id", "event_date")
         .agg(
-            F.count_if(done).alias("done_records"),
-            F.count_if(~done).alias("pending_records"),
-            (F.avg(delay) / 1e6).alias("mean_delay_seconds"),
-            (F.max(delay) / 1e6).alias("max_delay_seconds"),
+            sum_if(done).alias("done_records"),
+            sum_if(~done).alias("pending_records"),
+            (F.try_divide(F.sum("waited"), sum_if(done)) / 1e6).alias("mean_delay_seconds"),
+            (F.max(F.when(done, F.greatest(longest, F.lit(0)))) / 1e6).alias("max_delay_seconds"),
         )
     )
 
 
-def _completion_times(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """For each application, offset ranges that tile every stretch with records, and when each was done.
-
-    A range ends where a commit or its stretch ends. It is done at the earliest commit that reaches
-    at least that far, and `done_at` is null if none does.
-    """
-    stretch_start = F.shiftleft("stretch", STRETCH_BITS)
-    stretch_ends = records.select("src_partition", (stretch_start + (2**STRETCH_BITS - 1)).alias("last_offset"))
-    commit_ends = commits.select(*_READER, (F.col("next_offset") - 1).alias("last_offset"), "committed_at")
-    ends = (
-        commit_ends.unionByName(for_each(stretch_ends.distinct(), commits, "application_id"), allowMissingColumns=True)
-        .groupBy(*_READER, "last_offset")
-        .agg(F.min("committed_at").alias("committed_at"))
-        .withColumn("stretch", F.shiftright("last_offset", STRETCH_BITS))
-    )
-    scanned = running_by_offset(
-        ends,
-        _READER,
-        "last_offset",
-        further_at=later(MIN, F.col("committed_at")),
-        previous_end=earlier(MAX, F.col("last_offset")),
+def _segments(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """The records of each day from one commit of any application to the next, or to the end of a stretch."""
+    cuts = commits.groupBy("src_partition", F.shiftright("last_offset", STRETCH_BITS).alias("stretch"))
+    placed = records.withColumn("stretch", F.shiftright("src_offset", STRETCH_BITS)).join(
+        cuts.agg(F.collect_set("last_offset").alias("cuts")), ["src_partition", "stretch"], "left"
     )
-    return scanned.select(
-        *_READER,
-        "stretch",
-        F.greatest(F.col("previous_end") + 1, stretch_start).alias("first_offset"),
-        "last_offset",
-        F.least("committed_at", "further_at").alias("done_at"),
+    next_cut = F.array_min(F.filter("cuts", lambda cut: cut >= F.col("src_offset")))
+    end = F.coalesce(next_cut, F.col("src_offset").bitwiseOR(2**STRETCH_BITS - 1))
+    since_first = F.aggregate("times", F.lit(0.0), lambda total, ts: total + micros_between("first_ts", ts))
+    return (
+        placed.groupBy("src_partition", "stretch", end.alias("last_offset"), utc_date("ts").alias("event_date"))
+        .agg(
+            F.collect_set(F.struct("src_offset", "ts"))["ts"].alias("times"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+        .withColumns({"records": F.size("times"), "since_first": since_first})
+        .drop("stretch")
     )

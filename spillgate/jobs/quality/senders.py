@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from spillgate.functions import headers
 from spillgate.functions.columns import non_empty
 from spillgate.functions.times import HOUR, millis_between, period_start, periods, utc_date
+from spillgate.operators.joins import lookup_table
 from spillgate.operators.positions import POSITION, by_status, count_once
 from spillgate.operators.running import MIN, later, running
 from spillgate.operators.steps import DEAD, has_status
 from spillgate.plans.deliveries import DELIVERIES
+from spillgate.sinks.folders import materialize
 from spillgate.sources.tables import BOOKING_RECORDS
 
 
@@ -72,14 +74,15 @@ def failure_rate_anomalies(
 
 
 def time_to_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each failed record, find when the next sound record with the same key came."""
-    dead = has_status(DEAD)
-    timeline = (
-        DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir))
-        .where(dead | non_empty("msg_key").isNotNull())
-        .select("msg_key", "ts", *POSITION, "status")
-        .distinct()
-    )
+    """For each failed record, find when the next sound record with the same key came.
+
+    Most keys never fail, and only the records of the others are sorted.
+    """
+    dead, columns = has_status(DEAD), ["msg_key", "ts", *POSITION, "status"]
+    outcomes = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir)).select(*columns)
+    failed = materialize(outcomes.where(dead))
+    failed_keys = lookup_table(failed.select(non_empty("msg_key").alias("msg_key")).distinct())
+    timeline = outcomes.where(~dead).join(failed_keys, "msg_key", "left_semi").union(failed).distinct()
     next_sound = later(MIN, F.when(~dead, F.struct("ts", *POSITION, "status")))
     failures = running(timeline, ["msg_key"], ["ts", *POSITION], recovery=next_sound).where(dead)
     return failures.select(
