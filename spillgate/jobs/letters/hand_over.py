@@ -4,6 +4,7 @@ A key, value or header is written as `{"text": ...}` if it is valid UTF-8 and as
 not, so that lines are easy to read and still keep every byte.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +24,19 @@ LINE_SCHEMA = (
     f"key {_BYTES}, value {_BYTES}, headers array<struct<key: string, value: {_BYTES}>>"
 )
 
+log = logging.getLogger(__name__)
+
 
 def dead_letter_export_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export all letters as JSON lines and load them back, to prove that the hand-over loses nothing."""
+    """Export all letters as JSON lines and load them back, to prove that the hand-over loses nothing.
+
+    The files to hand over are in `<output>/export=N`, where the highest number is the latest export.
+    """
     folder = output_folder(spark, output)
-    files = folder.fresh("export")
-    export_letters(DEAD_LETTERS.read(spark, data_dir).distinct(), files)
+    staged = (folder / "_staging").fresh("export")
+    export_letters(DEAD_LETTERS.read(spark, data_dir).distinct(), staged)
+    files = staged.move_to(folder / f"export={max(folder.numbers('export'), default=0) + 1}")
+    log.info("exported to %s", files.path)
     loaded = import_letters(files, folder / "imported")
 
     entries = F.transform("headers", lambda h: F.concat_ws("=", F.coalesce(h["key"], F.lit("")), h["value"]))

@@ -46,7 +46,8 @@ def dead_letter_retention_purge(
 ) -> DataFrame:
     """Take the letters that have outlived their topic's retention out of the job's own stored copy.
 
-    The kept letters become a new version of that table, so a stop midway loses none. Returns what
+    If any have, the kept letters become a new version of that table, so a stop midway loses none. Versions
+    that earlier runs wrote are listed in the table `superseded`, for their owner to erase. Returns what
     this purge kept and removed in each topic.
     """
     folder = output_folder(spark, output)
@@ -63,8 +64,12 @@ def dead_letter_retention_purge(
         F.min(F.when(~expired, F.col("ts"))).alias("oldest_kept_ts"),
     )
 
-    table.replace(judged.where(~expired).select(*letters.columns))
     stored_report = VersionedTable(folder / "report").replace(report)
-    for path in table.drop_superseded():
+    if not stored_report.where("purged > 0").isEmpty():
+        table.replace(judged.where(~expired).select(*letters.columns))
+    superseded = table.drop_superseded()
+    paths = spark.tvf.explode(F.lit(superseded).cast("array<string>")).toDF("path")
+    VersionedTable(folder / "superseded").replace(paths)
+    for path in superseded:
         log.warning("%s is from an earlier run and may still hold expired letters; remove it when unused", path)
     return stored_report

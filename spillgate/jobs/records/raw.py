@@ -41,9 +41,11 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     last_stage = F.when(has_status(FILTERED), FILTER_STAGE).when(has_status(ACCEPTED), SINK_STAGE)
     last_step = F.array_position(F.lit(stages), last_stage.otherwise(F.col("error.stage")))
     outcomes = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir)).withColumn("last_step", last_step)
+    no_record_at_any_step = spark.sql(f"select {len(stages)} as last_step, 0 as records")
     ends_here = F.col("step") == F.col("last_step")
     return (
         count_once(outcomes, "status", "last_step")
+        .unionByName(no_record_at_any_step, allowMissingColumns=True)
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("last_step").cast("int"))))
         .groupBy("step", F.element_at(F.lit(stages), F.col("step")).alias("stage"))
         .agg(
