@@ -14,7 +14,9 @@ from spillgate.operators.routing import Resolver, Rule, Rules, Topic
 from spillgate.operators.steps import keep, reject, require, select_key
 from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies, Publisher
+from spillgate.sinks.clients import Client
 from spillgate.sinks.folders import Folder
+from spillgate.sinks.restrictions import RestrictedTopics
 from spillgate.sinks.topics import KafkaTopics, TopicTables
 from spillgate.sources.logs import KafkaLog, StoredLog
 from spillgate.streaming.application import Application, ApplicationStopped
@@ -23,6 +25,7 @@ from spillgate.streaming.progress import Progress
 __all__ = [
     "Application",
     "ApplicationStopped",
+    "Client",
     "Flow",
     "Folder",
     "KafkaLog",
@@ -31,6 +34,7 @@ __all__ = [
     "Progress",
     "Publisher",
     "Resolver",
+    "RestrictedTopics",
     "Rule",
     "Rules",
     "StoredLog",

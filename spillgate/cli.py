@@ -17,11 +17,14 @@ _ARGUMENT_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str] | None: {"nargs": "+"},
 }
 
+# A process tells its scheduler of a stop by failing, where a caller in Python is given the result.
+_DEFAULTS = {"raise_on_stop": True}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and show or save its result. Returns the exit status."""
@@ -63,5 +66,6 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(parameter.name, **kind)
         else:
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **kind)
+            default = _DEFAULTS.get(parameter.name, parameter.default)
+            command.add_argument(option, default=default, help="default: %(default)s", **kind)
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")

@@ -1,20 +1,16 @@
 """The delivery application as a batch over the stored log: catching up, backfilling and rewinding."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillgate.functions.times import instant, utc_date
-from spillgate.jobs.applications.wiring import RULES, build_application, logging_stops, written_by
+from spillgate.jobs.applications.wiring import RULES, build_application, logging_stops, of_all, side_by_side, written_by
 from spillgate.jobs.offsets.commits import latest_commits
 from spillgate.operators.joins import broadcast_if_small, lookup_table
 from spillgate.operators.outgoing import legible
-from spillgate.operators.positions import POSITION, count_once
+from spillgate.operators.positions import POSITION, count_once, laid_out_once
 from spillgate.operators.routing import UNPINNED
 from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, has_status
 from spillgate.plans.deliveries import DELIVERIES, routed_bookings
@@ -48,8 +44,8 @@ def deliveries_configured_apps(
 ) -> DataFrame:
     """Run every application of the settings over the log, and count where each one's records end.
 
-    The log is decoded and judged once for all. Each application has its own output and progress, so
-    one that stops or fails does not hold up the others.
+    The log is decoded and judged once for all, and one summary of it gives every application's stops. Each
+    has its own output and progress, so one that stops or fails does not hold up the others.
     """
     folder = output_folder(spark, output)
     applications = []
@@ -60,15 +56,14 @@ def deliveries_configured_apps(
         return no_rows(spark, _COUNTS_SCHEMA)
     judged = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir))
     outcomes = materialize(judged.withColumn("msg_value", F.when(has_status(DEAD), F.col("msg_value"))))
+    ends = F.explode(F.array("first_offset", "last_offset")).alias("src_offset")
+    outline = materialize(_segments(outcomes, _positions(applications)).select("src_partition", ends, "error"))
 
     def catch_up(application: Application) -> None:
         with logging_stops():
-            application.catch_up(outcomes, judged=True)
+            application.catch_up(outcomes, outline)
 
-    with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(catch_up), each) for each in applications]
-    for run in runs:
-        run.result()
+    side_by_side(applications, catch_up, at_once)
     return _count_endings(applications, outcomes)
 
 
@@ -85,10 +80,10 @@ def deliveries_routed_backfill(spark: SparkSession, data_dir: str, output: str |
         if read != stored:
             raise RuntimeError(f"read {read} records, but accepted, filtered and dead add up to {stored}")
 
-    rows = _every_record_once(records).withColumn("event_date", utc_date("ts"))
+    rows = _every_record(records).withColumn("event_date", utc_date("ts"))
     layout = ["status", "out_topic", "event_date"]
     table = VersionedTable(output_folder(spark, output) / "topics", layout)
-    written = table.replace(rows.hint("rebalance", *layout), check_balance).where(~has_status(FILTERED))
+    written = table.replace(laid_out_once(rows, *layout), check_balance).where(~has_status(FILTERED))
     return legible(written).select(*POSITION, "out_topic", "event_date", "out_key", "value_hex", "error_type")
 
 
@@ -106,7 +101,7 @@ def reprocess_from_timestamp(
     rewound = records.join(broadcast_if_small(starts), "src_partition").where("src_offset >= start_offset")
 
     table = VersionedTable(output_folder(spark, output) / "topics", ["status", "out_topic"])
-    written = table.replace(_every_record_once(rewound))
+    written = table.replace(laid_out_once(_every_record(rewound), *table.partition_by))
     return (
         written.unionByName(starts, allowMissingColumns=True)
         .groupBy("src_partition")
@@ -118,30 +113,46 @@ def reprocess_from_timestamp(
     )
 
 
-def _every_record_once(records: DataFrame) -> DataFrame:
+def _every_record(records: DataFrame) -> DataFrame:
     """Outgoing rows with their `status`. Filtered records stay as stubs, so that all can be accounted for."""
     rows = DELIVERIES.encode(routed_bookings(records), "status")
-    return rows.withColumn("headers", F.when(~has_status(FILTERED), F.col("headers"))).distinct()
+    return rows.withColumn("headers", F.when(~has_status(FILTERED), F.col("headers")))
 
 
-def _count_endings(applications: list[Application], outcomes: DataFrame) -> DataFrame:
-    """Accepted and dead rows are counted in the outputs, the others in the log."""
+def _positions(applications: list[Application]) -> DataFrame:
+    return of_all(applications, lambda each: each.progress.positions().select("src_partition", "next_offset"))
+
+
+def _segments(outcomes: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows and offsets of each outcome, apart for each stretch between two applications' positions."""
+    cuts = lookup_table(positions.groupBy("src_partition").agg(F.collect_set("next_offset").alias("cuts")))
+    segment = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("src_offset"))).alias("segment")
+    return (
+        outcomes.join(cuts, "src_partition", "left")
+        .groupBy("src_partition", segment, "status", "error")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("src_offset").alias("first_offset"),
+            F.max("src_offset").alias("last_offset"),
+        )
+    )
 
-    def of_all(table_of: Callable[[Application], DataFrame]) -> DataFrame:
-        tables = [table_of(each).withColumn("application_id", F.lit(each.application_id)) for each in applications]
-        return reduce(DataFrame.unionByName, tables)
 
-    written = of_all(written_by).select(
+def _count_endings(applications: list[Application], outcomes: DataFrame) -> DataFrame:
+    """Accepted and dead rows are counted in the outputs, the others in the log's segments."""
+    written = of_all(applications, written_by).select(
         "application_id",
         F.when(F.isnull("error_type"), ACCEPTED).otherwise(DEAD).alias("status"),
         "out_topic",
         F.coalesce("out_partition", F.lit(UNPINNED)).alias("out_partition"),
     )
-    unprocessed = F.col("src_offset") >= F.col("next_offset")
+    positions = _positions(applications)
+    unprocessed = F.col("first_offset") >= F.col("next_offset")
     unwritten = (
-        outcomes.join(lookup_table(of_all(lambda each: each.progress.positions())), "src_partition")
+        _segments(outcomes, positions)
+        .join(positions, "src_partition")
         .where(unprocessed | has_status(FILTERED))
-        .select("application_id", F.when(unprocessed, "unprocessed").otherwise(FILTERED).alias("status"))
+        .select("application_id", F.when(unprocessed, "unprocessed").otherwise(FILTERED).alias("status"), "rows")
     )
-    endings = written.unionByName(unwritten, allowMissingColumns=True)
-    return endings.groupBy(*written.columns).agg(F.count("*").alias("row_count"))
+    endings = written.withColumn("rows", F.lit(1)).unionByName(unwritten, allowMissingColumns=True)
+    return endings.groupBy(*written.columns).agg(F.sum("rows").alias("row_count"))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from spillgate.functions.times import utc_date
 from spillgate.operators.joins import broadcast_if_small
 from spillgate.operators.outgoing import SOURCE_POSITION, legible
-from spillgate.operators.positions import POSITION, by_status, count_once
-from spillgate.operators.steps import ACCEPTED, DEAD, has_status
+from spillgate.operators.positions import POSITION, by_status, count_once, laid_out_once
+from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, has_status
 from spillgate.plans.deliveries import BOOKING_COLUMNS, DELIVERIES, DELIVERY_RULES, booking_columns, routed_bookings
 from spillgate.sinks.clients import deliver, inboxes
 from spillgate.sinks.folders import materialize, output_folder
 from spillgate.sinks.tables import VersionedTable, append_new
+from spillgate.sinks.topics import Step, TopicTables
 from spillgate.sources.tables import BOOKING_RECORDS, DELIVERY_SNAPSHOT, TOPIC_SETTINGS
 
 
@@ -22,7 +23,7 @@ def assign_output_partitions(spark: SparkSession, data_dir: str, output: str | N
 
     Equal keys share a partition in every run. Records without a key are spread by source position.
     """
-    rows = DELIVERIES.apply(BOOKING_RECORDS.read(spark, data_dir), DELIVERY_RULES).distinct()
+    rows = DELIVERIES.apply(BOOKING_RECORDS.read(spark, data_dir), DELIVERY_RULES)
     counts = TOPIC_SETTINGS.read(spark, data_dir).select(F.col("topic").alias("out_topic"), "partition_count")
     spread = F.when(F.isnull("out_key"), F.xxhash64(*POSITION)).otherwise(F.xxhash64("out_key"))
     by_key = F.pmod(spread, F.greatest("partition_count", F.lit(1))).cast("int")
@@ -33,7 +34,7 @@ def assign_output_partitions(spark: SparkSession, data_dir: str, output: str | N
     )
     layout = ["out_topic", "out_partition"]
     table = VersionedTable(output_folder(spark, output) / "topics", layout)
-    written = table.replace(placed.hint("rebalance", *layout))
+    written = table.replace(laid_out_once(placed, *layout))
     return legible(written).select(*POSITION, "out_topic", "out_key", "out_partition")
 
 
@@ -57,7 +58,6 @@ def daily_quality_gate(
     area = F.when(F.isnotnull("error"), "dead_letters").when(F.col("passed"), "published").otherwise("held")
     gated = (
         DELIVERIES.apply(records, DELIVERY_RULES)
-        .distinct()
         .withColumn("event_date", utc_date("ts"))
         .join(broadcast_if_small(days.select("event_date", "passed")), "event_date")
         .withColumn("area", area)
@@ -65,7 +65,7 @@ def daily_quality_gate(
     )
     layout = ["area", "event_date"]
     table = VersionedTable(output_folder(spark, output) / "bookings", layout)
-    written = table.replace(gated.hint("rebalance", *layout))
+    written = table.replace(laid_out_once(gated, *layout))
 
     stored = written.groupBy("event_date").agg(
         *[F.count_if(F.col("area") == name).alias(name) for name in ("published", "held")]
@@ -113,15 +113,18 @@ def sink_refusal_capture(
 
     The storage may refuse for permissions, a timeout, a quota or a name that it cannot hold. Such a
     booking is routed like any other production failure while the rest are delivered. The result is
-    the stored receipt of every accepted or dead record.
+    the stored receipt of every accepted or dead record, and a rerun skips the records that have one.
     """
     folder = output_folder(spark, output)
-    outcomes = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir).distinct())
+    receipts = TopicTables(folder / "receipts")
+    answered = receipts.read().select(*POSITION)
+    unanswered = BOOKING_RECORDS.read(spark, data_dir).join(broadcast_if_small(answered), list(POSITION), "left_anti")
+    outcomes = DELIVERIES.outcomes(unanswered).where(~has_status(FILTERED))
     connect = partial(inboxes, inbox_root or (folder / "inboxes").uri())
     delivered = deliver(outcomes, F.col("payload.destination"), connect)
-    receipts = VersionedTable(folder / "receipts", ["out_topic"])
-    written = receipts.replace(DELIVERIES.outgoing(delivered, DELIVERY_RULES))
-    return legible(written).select(
+    run = max(receipts.folder.numbers("run"), default=0) + 1
+    receipts.write(DELIVERIES.outgoing(delivered, DELIVERY_RULES), Step(run, 0))
+    return legible(receipts.read()).select(
         *POSITION,
         F.when(F.isnull("error"), "written").otherwise("dead_letter").alias("outcome"),
         "out_topic",

@@ -17,20 +17,20 @@ from spillgate.jobs.applications.wiring import (
     build_application,
     home_of,
     logging_stops,
+    run_on_log,
+    written_and_stopped,
     written_by,
 )
-from spillgate.operators.outgoing import as_dead_letters
-from spillgate.operators.positions import LETTER_POSITION
+from spillgate.operators.outgoing import SOURCE_POSITION, as_dead_letters
+from spillgate.operators.positions import LETTER_POSITION, laid_out_once
 from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED
 from spillgate.plans.deliveries import DEFAULT_DLQ, INPUT_TOPIC, OUTPUT_TOPIC
 from spillgate.plans.manifests import MANIFEST, MANIFESTS, total_tires
 from spillgate.sinks.folders import Folder, output_folder
-from spillgate.sinks.tables import append_new
+from spillgate.sinks.tables import append_to_log
 from spillgate.sinks.topics import KafkaTopics, TopicTables
-from spillgate.sources.logs import KafkaLog, StoredLog
-from spillgate.sources.parquet import BATCH_BYTES
-from spillgate.sources.tables import BOOKING_RECORDS, DEAD_LETTERS, MANIFEST_RECORDS, Table
-from spillgate.streaming.application import Application
+from spillgate.sources.logs import KafkaLog
+from spillgate.sources.tables import DEAD_LETTERS, MANIFEST_RECORDS
 
 
 def deliveries_routed_stream(
@@ -42,7 +42,7 @@ def deliveries_routed_stream(
 ) -> DataFrame:
     """Publish large bookings, and send each failed record to the topic that the rules choose."""
     application = build_application(output_folder(spark, output), application_id, RULES)
-    _run(application, data_dir, every)
+    run_on_log(application, data_dir, every)
     return written_by(application).select(
         "src_partition", "src_offset", "out_topic", "out_partition", "out_key", "value_hex"
     )
@@ -58,7 +58,7 @@ def deliveries_fixed_dlq_stream(
 ) -> DataFrame:
     """Publish large bookings, and send all failed records to one dead-letter topic."""
     application = build_application(output_folder(spark, output), application_id, FIXED, dlq_topic)
-    _run(application, data_dir, every)
+    run_on_log(application, data_dir, every)
     return written_by(application).select(
         "src_partition", "src_offset", "out_topic", "out_key", "value_hex", "error_type"
     )
@@ -83,7 +83,7 @@ def deliveries_publisher_stream(
     letters = Folder(spark, publisher_output) if publisher_output else home_of(folder, application_id) / "published"
     publisher = TopicTables(letters, options={"compression": publisher_compression})
     application = build_application(folder, application_id, PUBLISHER, dlq_topic, publisher_sink=publisher)
-    _run(application, data_dir, every)
+    run_on_log(application, data_dir, every)
     return written_by(application).select(
         "src_partition", "src_offset", "out_topic", "out_partition", "out_key", "value_hex", "error_type"
     )
@@ -99,13 +99,13 @@ def deliveries_fail_fast_stream(
 ) -> DataFrame:
     """Publish each partition up to its first failure, then stop and name the failing records.
 
-    The run's error is raised if `raise_on_stop` is set. Otherwise it is logged, and each stop is a
-    row of the result.
+    The run's error is raised if `raise_on_stop` is set, as it is on the command line. Otherwise it is
+    logged, and each stop is a row of the result.
     """
     application = build_application(output_folder(spark, output), application_id, STOP)
     with logging_stops(raise_on_stop):
-        _run(application, data_dir, every)
-    return _written_and_stopped(application).select(
+        run_on_log(application, data_dir, every)
+    return written_and_stopped(application).select(
         "src_partition",
         "src_offset",
         "outcome",
@@ -131,8 +131,8 @@ def deliveries_policy_per_phase_stream(
     policies = (on_deserialization, on_processing, on_production)
     application = build_application(output_folder(spark, output), application_id, policies, dlq_topic)
     with logging_stops(raise_on_stop):
-        _run(application, data_dir, every)
-    return _written_and_stopped(application).select(
+        run_on_log(application, data_dir, every)
+    return written_and_stopped(application).select(
         "src_partition", "src_offset", "outcome", "out_topic", "out_key", "error.phase"
     )
 
@@ -150,9 +150,9 @@ def deliveries_restart_with_dlq(
     """
     folder = output_folder(spark, output)
     with logging_stops():
-        _run(build_application(folder, application_id, STOP), data_dir)
+        run_on_log(build_application(folder, application_id, STOP), data_dir)
     restarted = build_application(folder, application_id, FIXED, dlq_topic)
-    _run(restarted, data_dir)
+    run_on_log(restarted, data_dir)
     return written_by(restarted).select(
         "src_partition", "src_offset", F.col("run").alias("run_number"), "out_topic", "out_key"
     )
@@ -164,13 +164,16 @@ def collect_dead_letters(
     """Bring the routed application up to date, and add its new letters to `<output>/dead_letters.parquet`.
 
     That makes `output` a data folder for the jobs that read, replay and expire letters, with no
-    broker in between. A letter's position there is its source position, so it never changes.
+    broker in between. A letter gets the next offset of its partition and the time of its collection.
     """
     folder = output_folder(spark, output)
     application = build_application(folder, application_id, RULES)
-    _run(application, data_dir)
-    letters = as_dead_letters(application.sink.read().where(F.col("out_topic") != OUTPUT_TOPIC))
-    return append_new(letters, Folder(spark, DEAD_LETTERS.path(folder.path)), LETTER_POSITION).select(
+    run_on_log(application, data_dir)
+    letters = as_dead_letters(
+        laid_out_once(application.sink.read().where(F.col("out_topic") != OUTPUT_TOPIC)), application_id
+    )
+    table, key = Folder(spark, DEAD_LETTERS.path(folder.path)), ["application_id", *SOURCE_POSITION]
+    return append_to_log(letters, table, key, ["dlq_topic", "dlq_partition"], "dlq_offset").select(
         *LETTER_POSITION,
         "msg_key",
         F.hex("msg_value").alias("value_hex"),
@@ -208,7 +211,7 @@ def manifests_nested_stream(
     """Run the same kind of application on truck manifests, whose payload has objects, lists and maps."""
     folder = output_folder(spark, output)
     application = build_application(folder, application_id, FIXED, DEFAULT_DLQ, flow=MANIFESTS)
-    _run(application, data_dir, every, MANIFEST_RECORDS)
+    run_on_log(application, data_dir, every, MANIFEST_RECORDS)
     sound = F.isnull("error")
     in_output = F.col("out_topic") == MANIFESTS.output_topic
     manifest = F.when(sound, F.from_json(F.col("out_value").cast("string"), MANIFEST))
@@ -220,15 +223,3 @@ def manifests_nested_stream(
         total_tires(manifest).alias("total_tires"),
         "error_type",
     )
-
-
-def _run(application: Application, data_dir: str, every: str | None = None, log: Table = BOOKING_RECORDS) -> None:
-    """Only stops depend on the order of records, so without them a backlog can be cut anywhere."""
-    batch_bytes = None if application.policies.unbound_phases else BATCH_BYTES
-    application.run(StoredLog(log.path(data_dir), batch_bytes), every)
-
-
-def _written_and_stopped(application: Application) -> DataFrame:
-    outcome = F.when(F.isnull("error"), "written").otherwise("dead_letter")
-    stops = application.progress.stops().withColumn("outcome", F.lit("stopped"))
-    return written_by(application).withColumn("outcome", outcome).unionByName(stops, allowMissingColumns=True)

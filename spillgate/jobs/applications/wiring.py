@@ -5,12 +5,15 @@ its separate publisher in `published`, and its positions in `progress`.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import quote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spillgate.operators.outgoing import legible
 from spillgate.operators.routing import Topic
@@ -19,6 +22,9 @@ from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies, Publisher
 from spillgate.sinks.folders import Folder
 from spillgate.sinks.topics import Sink, TopicTables
+from spillgate.sources.logs import StoredLog
+from spillgate.sources.parquet import BATCH_BYTES
+from spillgate.sources.tables import BOOKING_RECORDS, Table
 from spillgate.streaming.application import Application, ApplicationStopped
 from spillgate.streaming.progress import Progress
 
@@ -61,6 +67,34 @@ def build_application(
     return Application(application_id, flow, policies, topics, Progress(home / "progress"))
 
 
+def run_on_log(
+    application: Application, data_dir: str, every: str | None = None, table: Table = BOOKING_RECORDS
+) -> None:
+    """Run on a data folder's log. Only stops depend on order, so without them a backlog can be cut anywhere."""
+    application.run(StoredLog(table.path(data_dir), None if application.may_stop else BATCH_BYTES), every)
+
+
+def side_by_side(applications: Sequence[Application], run: Callable[[Application], None], at_once: int = 4) -> None:
+    """Run all applications to their end, and only then raise the first error that one of them had."""
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(each.progress.folder.spark)(run), each) for each in applications]
+    for finished in runs:
+        finished.result()
+
+
+def of_all(applications: Sequence[Application], table_of: Callable[[Application], DataFrame]) -> DataFrame:
+    """One table of each application, together and with their `application_id`."""
+    tables = [table_of(each).withColumn("application_id", F.lit(each.application_id)) for each in applications]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def written_and_stopped(application: Application) -> DataFrame:
+    """`written_by` with an `outcome`, and one more row for each record at which a partition stands."""
+    outcome = F.when(F.isnull("error"), "written").otherwise("dead_letter")
+    stops = application.progress.stops().withColumn("outcome", F.lit("stopped"))
+    return written_by(application).withColumn("outcome", outcome).unionByName(stops, allowMissingColumns=True)
+
+
 def written_by(application: Application) -> DataFrame:
     """What the application's topic tables hold, its publisher's included."""
     tables = [application.sink, *application.policies.separate_sinks()]
@@ -73,6 +107,6 @@ def logging_stops(reraise: bool = False) -> Iterator[None]:
     try:
         yield
     except ApplicationStopped as stop:
+        log.error("%s", stop)
         if reraise:
             raise
-        log.error("%s", stop)

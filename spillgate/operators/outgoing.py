@@ -46,16 +46,22 @@ def forwarded(routed: DataFrame, *also: Column | str) -> DataFrame:
     return outgoing(routed, F.col("msg_key"), F.col("msg_value"), *also)
 
 
-def as_dead_letters(written: DataFrame) -> DataFrame:
-    """The letters among one log's outgoing rows, laid out as a stored dead-letter topic."""
+def as_dead_letters(written: DataFrame, application_id: str) -> DataFrame:
+    """The letters among an application's outgoing rows, as a stored dead-letter topic takes them now.
+
+    A pinned letter keeps its partition, and any other that of its source. They have their source position
+    and no offset yet.
+    """
+    sender = F.struct(F.lit(headers.APPLICATION).alias("key"), F.lit(application_id).alias("value"))
     return written.where(F.isnotnull("error")).select(
         F.col("out_topic").alias("dlq_topic"),
-        F.col("src_partition").alias("dlq_partition"),
-        F.col("src_offset").alias("dlq_offset"),
-        "ts",
+        F.coalesce("out_partition", "src_partition").alias("dlq_partition"),
+        F.current_timestamp().alias("ts"),
         F.col("out_key").cast("string").alias("msg_key"),
         F.col("out_value").alias("msg_value"),
-        "headers",
+        F.concat("headers", F.array(sender)).alias("headers"),
+        F.lit(application_id).alias("application_id"),
+        *SOURCE_POSITION,
     )
 
 

@@ -5,10 +5,13 @@ what it refuses becomes a production failure for the failure policy.
 """
 
 import errno
+import hashlib
+import json
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from itertools import groupby
-from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -20,9 +23,22 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from spillgate.functions import codec
 from spillgate.operators import steps
+from spillgate.operators.positions import POSITION, laid_out_once
+from spillgate.sinks.topics import Step
 
-# `send(address, parcel)` delivers all of the (key, value) pairs, or raises an `OSError` and none.
-Send = Callable[[str | None, list[tuple[bytes, bytes]]], None]
+
+class Message(NamedTuple):
+    """A record on its way out. By its source position a receiver can tell one that is sent again."""
+
+    key: bytes | None
+    value: bytes
+    src_partition: int
+    src_offset: int
+
+
+# `send(address, parcel)` delivers all of the messages, or raises an `OSError` and none.
+Send = Callable[[str | None, list[Message]], None]
+Connect = Callable[[], AbstractContextManager[Send]]
 
 REFUSALS = {
     errno.EACCES: "access_denied",
@@ -33,59 +49,89 @@ REFUSALS = {
 }
 
 
-def deliver(outcomes: DataFrame, address: Column, connect: Callable[[], AbstractContextManager[Send]]) -> DataFrame:
-    """Send accepted records to their address, and return the outcomes with the refused ones dead.
+@dataclass(frozen=True)
+class Client:
+    """A gate for an application: accepted records are sent to their `address`, and dead letters always pass.
 
-    Each task connects once and sends parcels of up to one Arrow batch; a busy address is shared
-    among tasks. Sending happens when the result is computed, so store that once. A retried task
-    sends again: delivery is at least once.
+    A batch is sent as a whole, so records behind a stop may have gone out, and go out again after it.
     """
 
-    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with connect() as send:
-            for batch in batches:
-                answers = []
-                messages = zip(*(batch[name].to_pylist() for name in ("_address", "_key", "_value")))
-                for to, group in groupby(messages, key=itemgetter(0)):
-                    parcel = [message[1:] for message in group]
-                    answers += [_answer(send, to, parcel)] * len(parcel)
-                refusals, reasons = (pa.array([answer[i] for answer in answers], pa.string()) for i in (0, 1))
-                yield batch.append_column("_refusal", refusals).append_column("_reason", reasons)
+    address: Column
+    connect: Connect
 
+    def refusals(self, offers: DataFrame, step: Step) -> DataFrame:
+        wire = {"_address": self.address, "_key": F.col("out_key"), "_value": F.col("out_value")}
+        sound = offers.where(F.isnull("error")).withColumns(wire).select(*POSITION, *wire)
+        return _sent(sound, self.connect).where(F.isnotnull("refusal")).select(*POSITION, "refusal")
+
+    def settle(self, handled: DataFrame, step: Step) -> None:
+        """The destination keeps its own accounts."""
+
+
+def deliver(outcomes: DataFrame, address: Column, connect: Connect) -> DataFrame:
+    """Send accepted records to their address, and return each position's outcome once, the refused ones dead.
+
+    Sending happens when the result is computed, so store that once. A retried task sends again:
+    delivery is at least once.
+    """
     wire = {
         "_address": address,
         "_key": F.col("new_key").cast("binary"),
         "_value": codec.encode(F.col("payload")).cast("binary"),
     }
-    accepted = steps.has_status(steps.ACCEPTED)
-    parcels = outcomes.where(accepted).withColumns(wire).hint("rebalance", "_address")
-    schema = StructType([*parcels.schema, *(StructField(name, StringType()) for name in ("_refusal", "_reason"))])
-    answered = parcels.sortWithinPartitions("_address").mapInArrow(send_batches, schema)
-
-    refused = F.isnotnull("_refusal")
-    error = steps.error(steps.PRODUCTION, steps.SINK_STAGE, F.col("_refusal"), F.col("_reason"))
-    status = F.when(refused, steps.DEAD).otherwise(steps.ACCEPTED)
-    settled = answered.withColumns({"status": status, "error": F.when(refused, error)})
-    return settled.select(*outcomes.columns).unionByName(outcomes.where(~accepted))
+    accepted, refused = steps.has_status(steps.ACCEPTED), F.isnotnull("refusal")
+    answered = _sent(outcomes.withColumns({name: F.when(accepted, part) for name, part in wire.items()}), connect)
+    status = F.when(refused, steps.DEAD).otherwise(F.col("status"))
+    return answered.withColumns({"status": status, "error": F.coalesce("refusal", "error")}).select(*outcomes.columns)
 
 
 @contextmanager
 def inboxes(root: str) -> Iterator[Send]:
-    """A destination with a folder of JSON lines files for each address, at any URI that Arrow opens."""
+    """A destination with a folder of JSON lines files for each address, at any URI that Arrow opens.
+
+    A line has the `key`, `src_partition`, `src_offset` and `value` of a message. A file is named after its
+    content, so a parcel that is sent again replaces itself.
+    """
     storage, base = FileSystem.from_uri(root)
 
-    def send(address: str | None, parcel: list[tuple[bytes, bytes]]) -> None:
+    def line(message: Message) -> bytes:
+        key = json.dumps(None if message.key is None else message.key.decode(errors="replace")).encode()
+        return b'{"key":%b,"src_partition":%d,"src_offset":%d,"value":%b}\n' % (key, *message[2:], message.value)
+
+    def send(address: str | None, parcel: list[Message]) -> None:
         folder = f"{base}/unaddressed" if address is None else f"{base}/to-{quote(address, safe='')}"
-        content = b"".join(value + b"\n" for _, value in parcel)
-        name = uuid4().hex
+        content, unfinished = b"".join(map(line, parcel)), f"{folder}/.{uuid4().hex}"
         storage.create_dir(folder)
-        with storage.open_output_stream(f"{folder}/.{name}") as file:
+        with storage.open_output_stream(unfinished) as file:
             file.write(content)
-        storage.move(f"{folder}/.{name}", f"{folder}/{name}.jsonl")
+        storage.move(unfinished, f"{folder}/{hashlib.sha256(content).hexdigest()}.jsonl")
 
     yield send
 
 
+def _sent(rows: DataFrame, connect: Connect) -> DataFrame:
+    """Send the rows that have a `_value`, and add their `refusal`.
+
+    Each task connects once and sends parcels of up to one Arrow batch; a busy address is shared among tasks.
+    """
+
+    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with connect() as send:
+            for batch in batches:
+                answers = []
+                fields = zip(*(batch[name].to_pylist() for name in ("_address", "_key", "_value", *POSITION)))
+                for (to, is_sent), group in groupby(fields, key=lambda row: (row[0], row[2] is not None)):
+                    parcel = [Message(*row[1:]) for row in group]
+                    answers += [_answer(send, to, parcel) if is_sent else (None, None)] * len(parcel)
+                refusals, reasons = (pa.array(column, pa.string()) for column in zip(*answers))
+                yield batch.append_column("_refusal", refusals).append_column("_reason", reasons)
+
+    parcels = laid_out_once(rows.withColumn("_is_sent", F.isnotnull("_value")), "_is_sent", "_address")
+    schema = StructType([*parcels.schema, *(StructField(name, StringType()) for name in ("_refusal", "_reason"))])
+    error = steps.error(steps.PRODUCTION, steps.SINK_STAGE, F.col("_refusal"), F.col("_reason"))
+    return parcels.mapInArrow(send_batches, schema).withColumn("refusal", F.when(F.isnotnull("_refusal"), error))
+
+
 def _answer(send: Send, address: str | None, parcel: list) -> tuple[str | None, str | None]:
     try:
         send(address, parcel)

@@ -3,24 +3,27 @@
 import json
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillgate.functions.headers import HEADERS_TYPE
+from spillgate.sinks.folders import Folder
 from spillgate.sources.parquet import read_stream
 
 MESSAGE_SCHEMA = f"ts timestamp, msg_key string, msg_value binary, headers {HEADERS_TYPE}"
 RECORD_SCHEMA = f"topic string, src_partition int, src_offset bigint, {MESSAGE_SCHEMA}"
 
-MAX_SCAN_FILTERS = 64
-
 
 class Log(Protocol):
     """One topic whose partitions each arrive in offset order."""
 
     def stream(self, spark: SparkSession, starts: DataFrame) -> DataFrame:
-        """The records in `RECORD_SCHEMA`. Those below their partition's `start_offset` may be left out."""
+        """The records in `RECORD_SCHEMA`, and the Parquet `file` of each if they come from files.
+
+        Those below their partition's `start_offset` may be left out.
+        """
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,14 @@ class StoredLog:
     batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession, starts: DataFrame) -> DataFrame:
-        return skip_finished(read_stream(spark, self.path, RECORD_SCHEMA, self.batch_bytes), starts)
+        return skip_finished(read_stream(spark, self.path, RECORD_SCHEMA, self.batch_bytes, _file()), starts)
+
+    def reread(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        """The records of some files that a stream has already delivered."""
+        reader = spark.read.schema(RECORD_SCHEMA)
+        if not Folder(spark, self.path).is_file():
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(unquote, files)).withColumn("file", _file())
 
 
 @dataclass(frozen=True)
@@ -70,11 +80,19 @@ class KafkaLog:
 def skip_finished(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Let the scan pass over row groups that lie wholly below their partition's `start_offset`.
 
-    This only saves reading. It covers a bounded number of partitions, and the caller filters exactly.
+    This only saves reading; the caller filters exactly. The filter is a search tree over all partitions,
+    so a row takes a logarithmic number of comparisons.
     """
-    known = starts.select("src_partition", "start_offset").dropna().take(MAX_SCAN_FILTERS)
-    pending = [f"(src_partition != {partition} or src_offset >= {start})" for partition, start in known]
-    return records.where(" and ".join(pending)) if pending else records
+
+    def pending(known: list[tuple[int, int]]) -> str:
+        if len(known) == 1:
+            return "(src_partition != {} or src_offset >= {})".format(*known[0])
+        lower, upper = known[: len(known) // 2], known[len(known) // 2 :]
+        middle, _ = upper[0]
+        return f"(src_partition < {middle} and {pending(lower)} or src_partition >= {middle} and {pending(upper)})"
+
+    known = sorted(starts.select("src_partition", "start_offset").dropna().collect())
+    return records.where(pending(known)) if known else records
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -88,3 +106,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
         F.col("value").alias("msg_value"),
         F.col("headers").cast(HEADERS_TYPE),
     )
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")

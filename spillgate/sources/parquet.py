@@ -1,7 +1,7 @@
 """Parquet input with a declared schema, as a table or as a stream."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spillgate.sinks.folders import Folder
@@ -15,8 +15,10 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Read a Parquet file, or a folder that files keep arriving in, as a stream.
+def read_stream(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None, *also: Column
+) -> DataFrame:
+    """Read a Parquet file, or a folder that files keep arriving in, as a stream of `schema` and `also`.
 
     With `batch_bytes`, a backlog is worked off in batches of about that size, oldest files first.
     Without it a batch takes all new files, which is what a job needs that depends on offset order
@@ -30,7 +32,7 @@ def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int |
         # The file source insists on a folder or a pattern, and `{name}` is a pattern for one file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path).select(*columns)
+    return reader.parquet(path).select(*columns, *also)
 
 
 def _checked_columns(spark: SparkSession, path: str, schema: str) -> list[str]:

@@ -60,6 +60,11 @@ OFFSET_COMMITS = Table(
     "offset_commits",
     "commit_id bigint, committed_at timestamp, application_id string, src_partition int, next_offset bigint",
 )
+WRITE_RESTRICTIONS = Table(
+    "write_restrictions",
+    "restriction_id bigint, topic string, application_id string, reason string, max_records bigint, "
+    "starts_at timestamp, ends_at timestamp",
+)
 
 ROUTING_RULES = Settings(
     "routing_rules",

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillgate.operators.joins import broadcast_if_small
+from spillgate.operators.positions import laid_out_once
 from spillgate.operators.steps import no_error
 from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies
+from spillgate.plans.refusals import Gate, answered_by
 from spillgate.sinks.topics import Sink, Step
-from spillgate.sources.logs import Log, skip_finished
-from spillgate.streaming.progress import Progress
-from spillgate.streaming.runner import run_batches
+from spillgate.sources.logs import Log, StoredLog, skip_finished
+from spillgate.streaming.progress import TAKE_UP, Progress
+from spillgate.streaming.runner import run_batches, storing
 
 STOPS_IN_MESSAGE = 20
 
@@ -38,6 +40,9 @@ class Application:
     A failure without a policy stops its own partition just before that record, while the others go
     on to the end of the available input. The run then raises `ApplicationStopped`. The next run
     begins at the failing records: it stops again, or gets past them if it was given a policy.
+
+    With a `gate`, everything is first offered to a destination that may refuse it. A refused record is a
+    production failure, and a refused dead letter stops its partition. Each position is offered only once.
     """
 
     application_id: str
@@ -45,30 +50,32 @@ class Application:
     policies: Policies
     sink: Sink
     progress: Progress
+    gate: Gate | None = None
+
+    @property
+    def may_stop(self) -> bool:
+        return bool(self.policies.unbound_phases or self.gate)
 
     def run(self, log: Log, every: str | None = None) -> None:
         """Read the log as a stream: what is there now or, with an interval, until a partition stops."""
-        if unfinished := self._unfinished(streamed=True):
-            self._stream(log, unfinished.run)
-        run = self.progress.last_run()
-        # A stream's checkpoint lies beyond the records behind a stop, so they need a new stream.
-        if not self.progress.checkpoint(run).exists() or self._has_stopped():
-            run += 1
-        if every:
+        run = self._resume(log)
+        if every and not self._has_stopped():
             self._stream(log, run, every)
         self._stream(log, run)
         self._raise_if_stopped()
 
-    def catch_up(self, records: DataFrame, *, judged: bool = False) -> None:
+    def catch_up(self, records: DataFrame, outline: DataFrame | None = None) -> None:
         """Handle, in one batch, those of the records that lie at or above the saved positions.
 
-        With `judged` they already have their outcomes in this flow, which applications can then share.
+        Applications can share the judging. With an `outline`, the records already have their outcomes in
+        this flow, and the stops are found in the outline alone. It needs, for each partition and error,
+        the first and the last such record from the saved position on.
         """
-        judge = (lambda outcomes: outcomes) if judged else self.flow.outcomes
+        judge = self.flow.outcomes if outline is None else lambda outcomes: outcomes
         if unfinished := self._unfinished(streamed=False):
-            self._handle(records, unfinished, judge)
+            self._handle(records, unfinished, judge, outline)
         run = self.progress.last_run() + 1
-        self._handle(skip_finished(records, self.progress.positions_for(run)), Step(run, 0), judge)
+        self._handle(skip_finished(records, self.progress.positions_for(run)), Step(run, 0), judge, outline)
         self._raise_if_stopped()
 
     def start_at(self, offsets: DataFrame) -> None:
@@ -78,6 +85,27 @@ class Application:
             self.progress.plan(Step(0, 0), adopted)
             self.progress.save(Step(0, 0))
 
+    def _resume(self, log: Log) -> int:
+        """Finish what earlier runs left open, and return the run under which the stream goes on.
+
+        A stream's checkpoint lies beyond the records behind a stop. A stream of files keeps its checkpoint and
+        reads only those records' files again, so new files are handled as if it had never stopped. A broker
+        repeats no offset, so there a new stream starts at the saved positions.
+        """
+        unfinished, run = self._unfinished(streamed=True), self.progress.last_run()
+        if not self.progress.checkpoint(run).exists():
+            return run + 1
+        if not self.progress.must_take_up(run) and (unfinished or self._has_stopped()):
+            self._stream(log, run)
+            if self._has_stopped():
+                run = self.progress.continue_stream() if isinstance(log, StoredLog) else run + 1
+        if self.progress.must_take_up(run):
+            stops = self.progress.stops().select("src_partition", F.col("src_offset").alias("start_offset"))
+            records = skip_finished(log.reread(stops.sparkSession, self.progress.files_behind_stops()), stops)
+            held_back = records.join(broadcast_if_small(stops), "src_partition", "left_semi")
+            self._handle(held_back, Step(run, TAKE_UP), self.flow.outcomes)
+        return run
+
     def _stream(self, log: Log, run: int, every: str | None = None) -> None:
         records = log.stream(self.progress.folder.spark, self.progress.positions_for(run))
         run_batches(
@@ -85,24 +113,47 @@ class Application:
             self.progress.checkpoint(run),
             lambda batch, number: self._handle(batch, Step(run, number), self.flow.outcomes),
             every,
-            until=lambda: bool(every and self.policies.unbound_phases) and self._has_stopped(),
+            until=lambda: bool(every) and self.may_stop and self._has_stopped(),
         )
 
-    def _handle(self, records: DataFrame, step: Step, judge: Callable[[DataFrame], DataFrame]) -> None:
+    def _handle(
+        self, records: DataFrame, step: Step, judge: Callable[[DataFrame], DataFrame], outline: DataFrame | None = None
+    ) -> None:
         if self.progress.is_saved(step):
             return
         before = self.progress.positions_for(step.run)
-        pending = _from_start(records, before).where(F.isnull("failure")).select(*records.columns)
-        if unbound := self.policies.unbound_phases:
-            pending = judge(pending).withColumn("failure", F.when(F.col("error.phase").isin(unbound), F.col("error")))
+        arrived = _from_start(records if outline is None else outline, before).withColumnRenamed("failure", "standing")
+        if self.policies.unbound_phases and not self.gate:
+            stopping = F.col("error.phase").isin(self.policies.unbound_phases)
+            reaches = _reaches(judge(arrived).withColumn("failure", F.when(stopping, F.col("error"))))
         else:
-            pending = pending.withColumn("failure", no_error())
-        plan = self.progress.plan(step, _advance(before, pending))
-
-        covered = _from_start(records, plan).where("src_offset < next_offset").select(*records.columns)
-        self._write(self.flow.outgoing(judge(covered), self.policies), step)
+            reaches = _reaches(arrived.withColumn("failure", no_error()))
+        if "file" in records.columns and (self.may_stop or self._has_stopped()):
+            reaches = self.progress.note_files(step, reaches)
+        reaches = reaches.where(F.isnull("standing"))
+
+        if self.gate:
+            offers = self._offer(_from_start(records, before), records.columns, step, judge)
+            plan = self.progress.plan(step, _advance(before, reaches.unionByName(_reaches(offers), True)))
+            rows = _covered(offers.drop("failure"), plan)
+            self.gate.settle(rows, step)
+            rows = rows.drop("offered_to")
+        else:
+            plan = self.progress.plan(step, _advance(before, reaches))
+            rows = self.flow.outgoing(judge(_covered(records, plan)), self.policies)
+        self._write(rows, step)
         self.progress.save(step)
 
+    def _offer(
+        self, placed: DataFrame, columns: list[str], step: Step, judge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        pending = placed.where("failure is null and (next_offset is null or src_offset >= next_offset)")
+        outcomes = judge(laid_out_once(pending.select(*columns)))
+        with storing() as store:
+            return self.progress.answers(
+                step, lambda: answered_by(self.gate, store(outcomes), self.flow, self.policies, step, store)
+            )
+
     def _write(self, rows: DataFrame, step: Step) -> None:
         separate = self.policies.separate_sinks()
         if not separate:
@@ -128,24 +179,35 @@ class Application:
         return not self.progress.stops().isEmpty()
 
     def _raise_if_stopped(self) -> None:
-        if self.policies.unbound_phases and self._has_stopped():
+        if self.may_stop and self._has_stopped():
             raise ApplicationStopped(self.application_id, self.progress.stops())
 
 
 def _from_start(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records that no earlier run has handled, with their partition's position."""
+    """The records that no earlier stream or batch has handled, with their partition's position."""
     joined = records.join(broadcast_if_small(positions), "src_partition", "left")
     return joined.where(F.isnull("start_offset") | (F.col("src_offset") >= F.col("start_offset")))
 
 
-def _advance(positions: DataFrame, pending: DataFrame) -> DataFrame:
+def _covered(records: DataFrame, plan: DataFrame) -> DataFrame:
+    return _from_start(records, plan).where("src_offset < next_offset").select(*records.columns)
+
+
+def _reaches(records: DataFrame) -> DataFrame:
+    """The range of offsets of each partition and `failure`, apart for each file and for stopped partitions."""
+    groups = [name for name in ("src_partition", "failure", "file", "standing") if name in records.columns]
+    return records.groupBy(*groups).agg(
+        F.min("src_offset").alias("first_offset"), F.max("src_offset").alias("last_offset")
+    )
+
+
+def _advance(positions: DataFrame, reaches: DataFrame) -> DataFrame:
     """Move each partition to its first pending record with a `failure`, or else past its last."""
     failed = F.isnotnull("failure")
-    reach = F.when(failed, F.min("src_offset")).otherwise(F.max("src_offset") + 1).alias("next_offset")
+    reach = F.when(failed, F.col("first_offset")).otherwise(F.col("last_offset") + 1)
     stop = F.when(failed, F.col("next_offset"))
     return (
-        pending.groupBy("src_partition", "failure")
-        .agg(reach)
+        reaches.select("src_partition", "failure", reach.alias("next_offset"))
         .unionByName(positions, allowMissingColumns=True)
         .groupBy("src_partition")
         .agg(

@@ -1,21 +1,25 @@
 """An application's saved position in each partition of its input."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillgate.operators.steps import ERROR_TYPE, no_error
 from spillgate.sinks.folders import Folder, OwnFolder, no_rows, publish
-from spillgate.sinks.topics import Step
+from spillgate.sinks.topics import Step, steps_from_last
 
-# `start_offset` is where the current run began, or null if it began with the log. `next_offset` is
-# the first offset not yet handled, and `failure` is set if the record there stopped the partition.
+# `start_offset` is where the current stream or batch began, or null if it began with the log.
+# `next_offset` is the first offset not yet handled, and `failure` is set if the record there stopped the partition.
 POSITIONS_SCHEMA = f"src_partition int, start_offset bigint, next_offset bigint, failure {ERROR_TYPE}"
 
 STEPS_KEPT = 8
 
+# The batch with which a run takes up the records that stops have held back, before its stream goes on.
+TAKE_UP = -1
+
 _SAVED = "_saved"
+_CONTINUES = "_continues"
 
 
 class Progress:
@@ -29,6 +33,7 @@ class Progress:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._planned: list[OwnFolder] = []
+        self._answers: list[OwnFolder] = []
 
     def positions(self) -> DataFrame:
         """The positions saved last, in `POSITIONS_SCHEMA`."""
@@ -36,11 +41,12 @@ class Progress:
         return self._read(saved) if saved else no_rows(self.folder.spark, POSITIONS_SCHEMA)
 
     def positions_for(self, run: int) -> DataFrame:
-        """The positions that a run goes on from. A new one starts where they stand, and lifts all stops."""
+        """Where a run goes on from. A new one lifts all stops, and a new stream starts at the saved offsets."""
         saved = self._last_saved()
         if saved and saved.run == run:
             return self.positions()
-        return self.positions().withColumns({"start_offset": F.col("next_offset"), "failure": no_error()})
+        lifted = self.positions().withColumn("failure", no_error())
+        return lifted if self._continues(run) else lifted.withColumn("start_offset", F.col("next_offset"))
 
     def stops(self) -> DataFrame:
         """The `src_partition`, `src_offset` and `error` of each record at which a partition stands."""
@@ -53,11 +59,45 @@ class Progress:
 
     def checkpoint(self, run: int) -> Folder:
         """Where Spark keeps track of the input, if that run is a stream."""
+        while self._continues(run):
+            run -= 1
         return self.folder / f"run={run}/checkpoint"
 
+    def continue_stream(self) -> int:
+        """Begin a run that goes on with the last run's stream, and return its number."""
+        run = self.last_run() + 1
+        (self.folder / f"run={run}/{_CONTINUES}").create()
+        return run
+
+    def must_take_up(self, run: int) -> bool:
+        """Whether the run continues a stream and has yet to handle the records behind the stops."""
+        return self._continues(run) and self._last_saved().run < run
+
+    def note_files(self, step: Step, reaches: DataFrame) -> DataFrame:
+        """Store the `last_offset` of each `file` and `src_partition` of a step, and return the stored rows."""
+        files = self.folder / "files"
+        if not (files / str(step)).is_published():
+            publish(reaches, files, str(step))
+        return (files / str(step)).read(reaches.schema)
+
+    def files_behind_stops(self) -> list[str]:
+        """The files that hold records at or behind a stop."""
+        if not (self.folder / "files").names():
+            return []
+        noted = (self.folder / "files").read("file string, src_partition int, last_offset bigint")
+        behind = noted.join(self.stops(), "src_partition").where("last_offset >= src_offset")
+        return sorted(row.file for row in behind.select("file").distinct().collect())
+
+    def answers(self, step: Step, ask: Callable[[], DataFrame]) -> DataFrame:
+        """What a destination answered in a step. It is kept until the step is saved, so that a repeat asks nothing."""
+        answers = self.folder / "answers"
+        if not (answers / str(step)).is_published():
+            self._answers.append(publish(ask(), answers, str(step)))
+        return (answers / str(step)).read()
+
     def unfinished(self) -> Step | None:
         """The step that was planned but not saved, if a crash left one."""
-        last = next(self._steps_from_last(), None)
+        last = next(steps_from_last(self.folder), None)
         return last if last and not self.is_saved(last) else None
 
     def is_saved(self, step: Step) -> bool:
@@ -65,7 +105,7 @@ class Progress:
 
     def plan(self, step: Step, positions: DataFrame) -> DataFrame:
         """Store the positions that a step is to reach, unless it has a plan, and return the plan."""
-        if not (self.folder / str(step)).exists():
+        if not (self.folder / str(step)).is_published():
             self._planned.append(publish(positions, self.folder, str(step)))
         return self._read(step)
 
@@ -74,14 +114,14 @@ class Progress:
         (self.folder / f"{step}/{_SAVED}").create()
         while len(self._planned) > STEPS_KEPT:
             self._planned.pop(0).remove()
+        while self._answers:
+            self._answers.pop().remove()
+
+    def _continues(self, run: int) -> bool:
+        return (self.folder / f"run={run}/{_CONTINUES}").exists()
 
     def _read(self, step: Step) -> DataFrame:
         return (self.folder / str(step)).read(POSITIONS_SCHEMA)
 
     def _last_saved(self) -> Step | None:
-        return next(filter(self.is_saved, self._steps_from_last()), None)
-
-    def _steps_from_last(self) -> Iterator[Step]:
-        for run in reversed(self.folder.numbers("run")):
-            for batch in reversed((self.folder / f"run={run}").numbers("batch")):
-                yield Step(run, batch)
+        return next(filter(self.is_saved, steps_from_last(self.folder)), None)

@@ -3,7 +3,6 @@
 import json
 import math
 import uuid
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -45,6 +44,8 @@ COLUMNS = {
     "topic_settings": {"topic": _TEXT, "partition_count": _INT, "max_value_bytes": _INT}
     | {"retention_hours": _INT, "fallback_topic": _TEXT},
     "app_settings": _texts("application_id", "on_deserialization", "on_processing", "on_production", "dlq_topic"),
+    "write_restrictions": {"restriction_id": _LONG, **_texts("topic", "application_id", "reason")}
+    | {"max_records": _LONG, "starts_at": _TIME, "ends_at": _TIME},
 }
 
 
@@ -85,19 +86,6 @@ def read_rows(data_dir, name):
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def tuples(frame, *columns):
     """The rows of a DataFrame as sorted tuples, with nulls first."""
     return _sorted_rows(frame.select(*columns or "*").toArrow())

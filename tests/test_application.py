@@ -16,7 +16,7 @@ from spillgate.operators.routing import Topic, destination_of
 from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES, OUTPUT_TOPIC
 from spillgate.plans.manifests import MANIFEST
 from spillgate.plans.policies import Policies, Publisher
-from spillgate.sinks.topics import TopicTables, to_kafka
+from spillgate.sinks.topics import Step, TopicTables, to_kafka
 from spillgate.sources.logs import KafkaLog, StoredLog, from_kafka
 from spillgate.sources.tables import BOOKING_RECORDS
 from spillgate.streaming.application import ApplicationStopped
@@ -76,6 +76,29 @@ def test_a_stop_holds_its_partition_until_a_policy_is_given(folder, arrive):
     assert written(tolerant) == sorted([*before, (0, 2, "dlq"), (0, 3, OUTPUT_TOPIC), (0, 4, "dlq"), (2, 9, "dlq")])
 
 
+def test_a_repeated_row_repeats_across_a_stop_and_a_restart(folder, arrive):
+    strict = build_application(folder, "app", "stop")
+    for arriving in ([(0, 1, SOUND), (0, 2, SOUND), (1, 1, GARBLED)], [(0, 2, SOUND), (0, 3, SOUND), (1, 1, GARBLED)]):
+        with pytest.raises(ApplicationStopped):
+            strict.run(log := arrive(*arriving))
+    assert [row[:2] for row in written(strict)] == [(0, 1), (0, 2), (0, 2), (0, 3)]
+
+    tolerant = build_application(folder, "app", "fixed", "dlq")
+    with pytest.raises(ConnectionError):
+        replace(tolerant, sink=Crashing(tolerant.sink)).run(log)
+    tolerant.run(arrive((0, 3, SOUND), (1, 2, SOUND)))
+    assert [row[:2] for row in written(tolerant)] == [(0, 1), (0, 2), (0, 2), (0, 3), (0, 3), (1, 1), (1, 1), (1, 2)]
+
+
+def test_half_of_a_batch_is_not_taken_for_the_whole(spark, folder, arrive):
+    rows = DELIVERIES.apply(spark.read.parquet(arrive((0, 1, SOUND), (0, 2, GARBLED)).path), DELIVERY_RULES)
+    for _ in range(2):
+        TopicTables(folder).write(rows, Step(1, 0))
+    next(Path(folder.path).rglob("*.parquet")).unlink()
+    with pytest.raises(OSError, match="only part of a write"):
+        TopicTables(folder).write(rows, Step(1, 0))
+
+
 def test_a_continuous_run_follows_the_log_until_a_stop(folder, arrive):
     application, first_write = build_application(folder, "app", "stop"), threading.Event()
 

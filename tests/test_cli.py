@@ -32,5 +32,5 @@ def test_a_result_can_be_saved(spark, folder, small_data):
 
 def test_a_stopped_application_ends_with_an_error(tmp_path, capsys):
     data_dir = write_tables(tmp_path, booking_records=[record(7, None)])
-    assert cli.main(["deliveries_fail_fast_stream", data_dir, "--raise-on-stop"]) == 1
+    assert cli.main(["deliveries_fail_fast_stream", data_dir]) == 1
     assert "partition 0, offset 7: null_field" in capsys.readouterr().err

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from spillgate import jobs
 from spillgate.operators import graphs, joins
 from spillgate.operators.running import MAX, MIN, SUM, earlier, later, overall, running, running_by_offset
+from spillgate.session import session_settings
 from spillgate.sinks.folders import materialize
-from tests.support import read_rows, session_settings, tuples
+from tests.support import read_rows, tuples
 
 
 @pytest.mark.parametrize("by_offset", [False, True])

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spillgate import jobs
 from spillgate.operators import joins
 from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES
+from spillgate.session import session_settings
 from spillgate.sources.logs import skip_finished
 from spillgate.sources.tables import BOOKING_RECORDS
-from tests.support import session_settings
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -64,3 +66,47 @@ def test_a_hot_key_is_split_when_a_lookup_table_is_too_large_to_broadcast(spark,
         joined = rows.join(joins.lookup_table(rows.groupBy("key").count()), "key")
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_hot_key_is_dealt_over_all_tasks_and_loses_no_row(spark):
+    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")))
+    lookup = spark.createDataFrame([(None, "hot"), (2, "cold")], "key long, value string")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.salted_join(rows, lookup, ["key"], ["id"], "left")
+        assert tuples(joined.groupBy("value").count()) == [(None, 29_999), ("cold", 1), ("hot", 30_000)]
+        assert max(count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())) < 12_000
+
+
+def test_every_one_of_many_partitions_gets_a_scan_filter(spark, tmp_path, plan_of):
+    starts = spark.range(200).selectExpr("int(2 * id) as src_partition", "id % 5 as start_offset")
+    spark.range(2000).selectExpr(
+        "int(id div 5) as src_partition", "id % 5 as src_offset"
+    ).write.parquet(str(tmp_path / "log"))
+    pending = skip_finished(spark.read.parquet(str(tmp_path / "log")), starts)
+    assert re.search("PushedFilters: .*", plan_of(pending))[0].count("Not(EqualTo(src_partition") == 200
+    assert tuples(pending) == [(p, offset) for p in range(400) for offset in range(0 if p % 2 else p // 2 % 5, 5)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.deliveries_routed_backfill,
+        jobs.assign_output_partitions,
+        jobs.daily_quality_gate,
+        jobs.sink_refusal_capture,
+        jobs.stream_late_record_quarantine,
+        jobs.stream_drop_resends,
+    ],
+)
+def test_values_are_shuffled_once(spark, small_data, plan_of, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job(spark, small_data)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert sum(bool(re.search("(msg|out)_value", columns)) for columns in shuffled) == 1
