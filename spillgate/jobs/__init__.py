@@ -12,6 +12,8 @@ from spillgate.jobs.applications.downstream import (
     sink_refusal_capture,
     upsert_delivery_snapshot,
 )
+from spillgate.jobs.applications.relay import outbox_relay_end_to_end
+from spillgate.jobs.applications.restricted import deliveries_refusal_policy_stream
 from spillgate.jobs.applications.streams import (
     collect_dead_letters,
     deliveries_fail_fast_stream,
@@ -37,10 +39,11 @@ from spillgate.jobs.letters.reading import (
 )
 from spillgate.jobs.letters.replay import repair_and_replay, replay_dead_letters
 from spillgate.jobs.letters.upkeep import dead_letter_retention_purge, split_default_dlq
-from spillgate.jobs.live.counters import stream_failure_rate_alerts, stream_hourly_outcomes
 from spillgate.jobs.live.breaker import stream_circuit_breaker
+from spillgate.jobs.live.counters import stream_failure_rate_alerts, stream_hourly_outcomes
 from spillgate.jobs.live.incidents import stream_failure_incidents
 from spillgate.jobs.live.lateness import stream_late_record_quarantine
+from spillgate.jobs.live.manifests import manifests_await_bookings_stream
 from spillgate.jobs.live.registry import stream_letter_registry_upsert
 from spillgate.jobs.live.resends import stream_drop_resends
 from spillgate.jobs.live.triage import stream_triage_deadline
@@ -81,7 +84,10 @@ __all__ = [
     "deliveries_restart_with_dlq",
     "collect_dead_letters",
     "deliveries_on_live_broker",
+    "deliveries_refusal_policy_stream",
+    "outbox_relay_end_to_end",
     "manifests_nested_stream",
+    "manifests_await_bookings_stream",
     "sampled_dry_run",
     "approx_affected_keys",
     "approx_hot_keys",

@@ -4,12 +4,14 @@ import errno
 import json
 from collections import Counter
 from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from spillgate import jobs
+from spillgate.functions import headers
 from spillgate.jobs.letters.hand_over import export_letters, import_letters
 from spillgate.operators.positions import LETTER_POSITION
 from spillgate.plans.deliveries import DELIVERIES, OUTPUT_TOPIC
@@ -68,6 +70,10 @@ def test_a_purge_leaves_exactly_the_kept_letters_and_a_second_one_nothing_to_do(
     assert on_disk.count() == on_disk.intersect(DEAD_LETTERS.read(spark, awkward_data)).count() == kept
     again = jobs.dead_letter_retention_purge(spark, awkward_data, folder.path).collect()
     assert (sum(row.kept for row in again), sum(row.purged for row in again)) == (kept, 0)
+    assert (folder / "letters").read().count() == kept and stored(folder, "superseded").isEmpty()
+
+    jobs.dead_letter_retention_purge(spark, awkward_data, folder.path, as_of=START + timedelta(days=99))
+    assert tuples(stored(folder, "superseded")) == [(f"{folder.path}/letters/version=2",)]
 
 
 def test_a_replay_takes_each_letter_once_and_appends_its_new_failure(spark, folder, tmp_path):
@@ -84,12 +90,20 @@ def test_a_replay_takes_each_letter_once_and_appends_its_new_failure(spark, fold
 
 
 def test_collected_letters_are_input_for_the_letter_jobs(spark, folder, tmp_path):
-    for arriving in ([record(1, booking(-1)), record(2, booking())], [record(1, booking(-1)), record(3, b"?")]):
+    for arriving in (
+        [record(1, booking(-1)), record(2, booking()), record(7, b"?", partition=5)],
+        [record(1, booking(-1)), record(3, b"?")],
+    ):
         jobs.collect_dead_letters(spark, write_tables(tmp_path, booking_records=arriving), folder.path)
-    assert DEAD_LETTERS.read(spark, folder.path).count() == 2
+    collected = DEAD_LETTERS.read(spark, folder.path)
+    assert tuples(collected, *LETTER_POSITION, headers.last(headers.APPLICATION), F.year("ts") > START.year) == [
+        ("default-dlq-topic", 0, 0, "dispatch-routed", True),
+        ("default-dlq-topic", 0, 1, "dispatch-routed", True),
+        ("invalid-delivery-dlq-topic", 0, 0, "dispatch-routed", True),
+    ]
     replayed = jobs.replay_dead_letters(spark, folder.path)
-    assert tuples(replayed, "dlq_offset", "attempts", "status") == [(1, 1, "dead"), (3, 1, "dead")]
-    assert tuples(jobs.stream_letter_registry_upsert(spark, folder.path), "origin_offset") == [("1",), ("3",)]
+    assert tuples(replayed, "dlq_offset", "attempts", "status") == [(0, 1, "dead"), (0, 1, "dead"), (1, 1, "dead")]
+    assert tuples(jobs.stream_letter_registry_upsert(spark, folder.path), "origin_offset") == [("1",), ("3",), ("7",)]
 
 
 def test_a_failed_repair_keeps_the_original_bytes(spark, folder, tmp_path):
@@ -177,12 +191,49 @@ def test_bookings_that_the_storage_refuses_become_dead_letters(spark, tmp_path):
     (inboxes / "to-Blocked").write_text("a file where a folder should be")
     places = ["a/b", None, "Blocked", "x" * 300]
     data_dir = write_tables(tmp_path, booking_records=[record(n, booking(destination=p)) for n, p in enumerate(places)])
-    receipts = jobs.sink_refusal_capture(spark, data_dir, inbox_root=inboxes.as_uri())
+    jobs.sink_refusal_capture(spark, data_dir, str(tmp_path / "out"), inboxes.as_uri())
+    write_tables(tmp_path, booking_records=[record(4, booking(destination="a/b"))] * 2)
+    receipts = jobs.sink_refusal_capture(spark, data_dir, str(tmp_path / "out"), inboxes.as_uri())
     assert tuples(receipts, "src_offset", "outcome", "out_topic", "phase") == [
         (0, "written", OUTPUT_TOPIC, None),
         (1, "written", OUTPUT_TOPIC, None),
         (2, "dead_letter", "default-dlq-topic", "production"),
         (3, "dead_letter", "default-dlq-topic", "production"),
+        (4, "written", OUTPUT_TOPIC, None),
+    ]
+    files = inboxes.glob("*/*.jsonl")
+    lines = [(file.parent.name, json.loads(line)) for file in files for line in file.read_text().splitlines()]
+    assert sorted((line["src_offset"], inbox, line["key"], line["value"]["destination"]) for inbox, line in lines) == [
+        (0, "to-a%2Fb", "DV-1TK-1", "a/b"),
+        (1, "unaddressed", "DV-1TK-1", None),
+        (4, "to-a%2Fb", "DV-1TK-1", "a/b"),
     ]
-    delivered = {file.parent.name: json.loads(file.read_text())["destination"] for file in inboxes.glob("*/*.jsonl")}
-    assert delivered == {"to-a%2Fb": "a/b", "unaddressed": None}
+
+
+def test_the_relay_appends_only_new_bookings_and_traces_each(spark, folder, tmp_path):
+    def waiting(booking_id, tires, delivery="DV-1"):
+        fields = {"delivery_id": delivery, "truck_id": "TK-1", "number_of_tires": tires, "destination": "Norhaven"}
+        return {"booking_id": booking_id, "booked_at": START, **fields}
+
+    for arriving in ([waiting(9, 18), waiting(5, 18), waiting(7, 2)], [waiting(1, -1), waiting(2, 18, None)]):
+        ends = jobs.outbox_relay_end_to_end(
+            spark, write_tables(tmp_path, booking_outbox=arriving), folder.path, partition_count=1
+        )
+    assert tuples(ends, "booking_id", "src_offset", "status", "out_topic", "out_key") == [
+        (1, 3, "dead", "invalid-delivery-dlq-topic", "DV-1"),
+        (2, 4, "dead", "select-key-processor-dlq-topic", None),
+        (5, 0, "accepted", OUTPUT_TOPIC, "DV-1TK-1"),
+        (7, 1, "filtered", None, None),
+        (9, 2, "accepted", OUTPUT_TOPIC, "DV-1TK-1"),
+    ]
+    assert tuples(ends.where("booking_id = 5"), "value_hex") == [(booking().hex().upper(),)]
+
+
+def test_the_relay_keeps_keys_together_and_leaves_no_gap(spark, medium_data, empty_data):
+    ends = tuples(
+        jobs.outbox_relay_end_to_end(spark, medium_data), "src_partition", "booking_id", "src_offset", "msg_key"
+    )
+    assert [row[2] for row in ends] == [n for p in range(12) for n in range(sum(row[0] == p for row in ends) or 1)]
+    homes = {(key, partition) for partition, _, _, key in ends if key is not None}
+    assert len(homes) == len(dict(homes))
+    assert jobs.outbox_relay_end_to_end(spark, empty_data).isEmpty()

@@ -1,5 +1,6 @@
 """Live jobs give the same tables whatever the batch boundaries, restarts and repeated batches."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from operator import itemgetter
@@ -14,7 +15,7 @@ from spillgate.sinks.topics import TopicTables
 from spillgate.sources.tables import BOOKING_RECORDS
 from spillgate.streaming.tables import KeyedTable
 from tests import awkward
-from tests.support import START, assert_matches_sql, booking, record, tuples, write_tables
+from tests.support import START, assert_matches_sql, booking, letter, record, tuples, write_tables
 
 IN_OFFSET_ORDER = ["stream_drop_resends", "stream_late_record_quarantine", "stream_circuit_breaker"]
 LIVE_JOBS = [name for name in jobs.__all__ if name.startswith("stream_")]
@@ -118,3 +119,66 @@ def test_a_late_report_joins_two_incidents(spark, folder, tmp_path):
 
     assert incidents_after(0, 20, 21) == [(1,), (2,)]
     assert incidents_after(10) == [(4,)]
+
+
+def test_a_record_below_the_last_offset_is_set_aside_unless_it_is_a_copy(spark, folder, tmp_path):
+    for offsets in ([5, 6], [1, 2, 2, 5, 7]):
+        data_dir = write_tables(tmp_path, booking_records=[record(offset, booking()) for offset in offsets])
+        jobs.stream_late_record_quarantine(spark, data_dir, folder.path)
+    assert tuples(TopicTables(folder / "topics").read(), "src_offset") == [(5,), (6,), (7,)]
+    assert tuples((folder / "out_of_order").read(), "src_offset", "msg_value") == [(1, booking()), (2, booking())]
+
+
+def test_a_letter_is_escalated_only_after_its_deadline(spark, folder, tmp_path):
+    def escalated_after(hours, offset):
+        data_dir = write_tables(tmp_path, dead_letters=[letter(offset, None, minute=60 * hours)], triage_decisions=[])
+        jobs.stream_triage_deadline(spark, data_dir, folder.path, clock=lambda: START + timedelta(hours=hours))
+        return tuples(KeyedTable(folder / "escalations", "dlq_offset bigint", ["dlq_offset"]).read())
+
+    assert escalated_after(0, offset=1) == []
+    assert escalated_after(25, offset=2) == [(1,)]
+
+
+def test_a_batch_writes_only_the_failures_that_it_opens_or_closes(spark, folder, tmp_path):
+    month = [record(offset, None, key="hot", minute=60 * offset) for offset in range(720)]
+    late = [record(1000, booking(), key="hot", minute=90), record(1001, b"?", key="hot", minute=99_999), month[400]]
+    for arriving in (month, late):
+        keys = jobs.stream_unresolved_keys(spark, write_tables(tmp_path, booking_records=arriving), folder.path)
+    assert tuples(keys) == [("hot", 719, START + timedelta(hours=2), "malformed_payload")]
+    changes = (folder / "open_failures/changes=1").read()
+    assert tuples(changes, "place.src_offset", "present") == [(0, False), (1, False), (1001, True)]
+
+
+def test_a_manifest_is_published_once_as_soon_as_its_stops_are_booked(spark, folder, tmp_path):
+    def manifest(offset, *deliveries):
+        stops = [{"deliveryId": delivery, "numberOfTires": 10} for delivery in deliveries]
+        value = json.dumps({"manifestId": f"M{offset}", "truck": {"truckId": "T"}, "stops": stops}).encode()
+        return record(offset, value) | {"topic": "manifests"}
+
+    def states_after(bookings, manifests):
+        data_dir = write_tables(tmp_path, booking_records=bookings, manifest_records=manifests)
+        return [row[2:] for row in tuples(jobs.manifests_await_bookings_stream(spark, data_dir, folder.path))]
+
+    bookings = [record(1, booking(2, delivery="a")), record(2, b"?", key="b"), record(3, booking(delivery=""))]
+    manifests = [manifest(1, "a", "a"), manifest(2, "a", "b", "c"), manifest(3, "", None, "c"), manifest(4)]
+    manifests.append(manifest(5) | {"msg_value": None})
+    assert states_after(bookings, manifests) == [
+        ("M1T", "released", 2, 0, 0), ("M2T", "held", 1, 1, 1), ("M3T", "held", 0, 0, 3)
+    ]
+
+    forget_commit(folder.path, 0)
+    later = [record(4, booking(-1, delivery="a")), record(5, booking(delivery="b")), record(6, booking(delivery="c"))]
+    assert states_after(bookings + later, manifests) == [
+        ("M1T", "released", 2, 0, 0),
+        ("M2T", "released", 3, 0, 0),
+        ("M3T", "held", 1, 0, 2),
+    ]
+    assert tuples(TopicTables(folder / "topics").read(), "batch", "out_topic", "src_topic", "src_offset") == [
+        (0, "accepted-manifest-topic", "manifests", 1),
+        (0, "default-dlq-topic", "delivery-booked-topic", 2),
+        (0, "default-dlq-topic", "manifests", 5),
+        (1, "accepted-manifest-topic", "manifests", 2),
+        (1, "invalid-delivery-dlq-topic", "delivery-booked-topic", 4),
+    ]
+    awaited = KeyedTable(folder / "awaited", "src_offset bigint, delivery_id string", ["src_offset", "delivery_id"])
+    assert tuples(awaited.read()) == [(3, None), (3, "")]
