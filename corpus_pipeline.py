@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     home = output_folder(spark, output)
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not (home / name / "_SUCCESS").exists():
+        if not (home / name).is_published():
             publish(stage(spark, docs, sf_dir), home, name)
         docs = (home / name).read()
     return docs
