@@ -1,17 +1,8 @@
-"""Joins for hot keys and for wide rows. They use only DataFrame functions, and their broadcasts have a fixed size."""
+"""Carries whole documents through an operator while moving as few of them as possible."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillgate.operators.joins import null_safe_join
-
-# Only this many keys are split, which leaves each other key at most a thousandth of the rows.
-HOT_KEYS = 1000
-LANE_ROWS = 256
-MAX_LANES = 4096
-
 # The filter of `attach` has 2**26 bits, which are broadcast as at most 2**20 numbers.
 FILTER_BITS = 26
 
@@ -21,28 +12,6 @@ def packed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*keys, F.struct("*").alias("row"))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str | Column], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which the rows of a hot key are dealt over many tasks by `spread_by`.
-
-    The `lookup` rows of such a key are repeated for each of its lanes. Null is a key like any other.
-    `rows` is read twice, so it should be a stored table or cheap to derive from one.
-    """
-    key = F.xxhash64(*keys)
-    counts = rows.groupBy(key.alias("_hot")).count().where(F.col("count") > LANE_ROWS)
-    hottest = counts.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS)
-    hot = hottest.select("_hot", F.least(F.ceil(F.col("count") / LANE_ROWS), F.lit(MAX_LANES)).alias("_lanes"))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def in_lane(side: DataFrame, lane: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), key == F.col("_hot"), "left").select(*side.columns, lane.alias("_lane"))
-
-    dealt = in_lane(rows, F.pmod(F.xxhash64(*spread_by), lanes))
-    repeated = in_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return null_safe_join(dealt, repeated, [*keys, "_lane"], how).drop("_lane")
-
-
 def attach(rows: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join wide rows to a stored table that has notes on only some of them, as an inner or left join.
 

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillgate.llm.batches import WORD
-from spillgate.llm.joins import packed, salted_join
+from spillgate.llm.joins import packed
 from spillgate.llm.scratch import Workspace, store
 from spillgate.operators import running
-from spillgate.operators.joins import is_small, null_safe_join
+from spillgate.operators.joins import is_small, null_safe_join, salted_join
 
 HASH_BITS = 60
 BUCKET_BITS = 10

@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillgate.functions.columns import hash_fraction
-from spillgate.llm.joins import salted_join
 from spillgate.llm.scratch import Workspace
-from spillgate.operators.joins import broadcast_if_small
+from spillgate.operators.joins import broadcast_if_small, salted_join
 
 ITEM = ["doc_id", "part"]
 OTHER_ITEM = ["other_doc_id", "other_part"]

@@ -16,9 +16,10 @@ from xxhash import xxh64_intdigest
 from spillgate.llm import batches
 from spillgate.llm.batches import Columns
 from spillgate.llm.hamming_trie import BITS, hamming_links
-from spillgate.llm.joins import packed, salted_join
+from spillgate.llm.joins import packed
 from spillgate.llm.scratch import Workspace, store
 from spillgate.operators.graphs import components
+from spillgate.operators.joins import salted_join
 
 SEED = 42
 

@@ -3,21 +3,9 @@ from pyspark.sql import functions as F
 
 from spillgate.llm import batches, joins
 from spillgate.llm.scratch import Workspace
-from spillgate.session import session_settings
 from spillgate.sinks.folders import Folder
 from tests.support import tuples
 
-PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def test_a_hot_key_is_dealt_over_all_tasks_and_loses_no_row(spark):
-    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")))
-    lookup = spark.createDataFrame([(None, "hot"), (2, "cold")], "key long, value string")
-    with session_settings(spark, PLAIN_SHUFFLES):
-        joined = joins.salted_join(rows, lookup, ["key"], ["id"], "left")
-        assert tuples(joined.groupBy("value").count()) == [(None, 29_999), ("cold", 1), ("hot", 30_000)]
-        assert max(count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())) < 12_000
-
 
 def test_attach_is_a_plain_join_even_when_its_filter_is_full(spark, monkeypatch):
     rows = spark.range(2000).select(F.nullif("id", F.lit(7)).alias("key"))
