@@ -132,7 +132,8 @@ class CollisionIndex:
         # Unlike a matrix product, einsum gives equal rows exactly equal scores.
         scores = np.concatenate([best[1], np.einsum("ij,j->i", self._vectors[rows], query)])
         rows = np.concatenate([best[0], rows])
-        top = np.lexsort((rows, -scores))[:k]
+        top = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -math.inf))
+        top = top[np.lexsort((rows[top], -scores[top]))[:k]]
         return rows[top], scores[top]
 
 
