@@ -81,7 +81,8 @@ class ByteNetwork:
         for step in range(1, steps + 1):
             chosen = np.concatenate([random.choice(own, BATCH_TEXTS // 2) for own in by_label])
             # A random stretch of each text, often one chunk, teaches the network to judge short texts too.
-            stretches = [examples[text][random.integers(len(examples[text])) :][: random.integers(1, 5)] for text in chosen]
+            tails = (examples[text][random.integers(len(examples[text])) :] for text in chosen)
+            stretches = [tail[: random.integers(1, 5)] for tail in tails]
             counts = np.array([len(stretch) for stretch in stretches])
             owners, _ = batches.spread(counts)
             gradients = network.gradients(Chunks(np.concatenate(stretches), owners, 1 / counts[owners]), labels[chosen])

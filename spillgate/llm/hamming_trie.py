@@ -52,7 +52,8 @@ def hamming_links(fingerprints: DataFrame, distance: int, task_rows: int = 20_00
             if pairs.isEmpty():
                 break
         a, b = (_rotated_left(F.col(end), (BITS - F.col("turn")) % BITS) for end in "ab")
-        return store(reduce(DataFrame.union, found).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        links = reduce(DataFrame.union, found).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        return store(links.distinct())
 
 
 def error_budget(distance: int) -> list[int]:
@@ -92,7 +93,8 @@ def _part_starts(distance: int) -> list[int]:
 
 
 def _rotated_left(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits).bitwiseOR(F.call_function("shiftrightunsigned", value, BITS - bits))
+    wrapped = F.call_function("shiftrightunsigned", value, BITS - bits)
+    return F.call_function("shiftleft", value, bits).bitwiseOR(wrapped)
 
 
 def _descend(pairs: DataFrame, nodes: DataFrame, budget: int) -> DataFrame:
@@ -107,7 +109,8 @@ def _descend(pairs: DataFrame, nodes: DataFrame, budget: int) -> DataFrame:
     parent = F.shiftrightunsigned("node", LEVELS_PER_JOIN)
     firsts = pairs.join(nodes.withColumn("a", parent), ["turn", "a"]).withColumn("flip", F.explode(flips))
     new_bits = F.col("node").bitwiseAND(2**LEVELS_PER_JOIN - 1).bitwiseXOR(F.col("flip"))
-    wanted = firsts.where((F.col("a") != F.col("b")) | (F.col("node") <= F.col("node").bitwiseXOR(F.col("flip")))).select(
+    is_mirror_image = (F.col("a") == F.col("b")) & (F.col("node") > F.col("node").bitwiseXOR(F.col("flip")))
+    wanted = firsts.where(~is_mirror_image).select(
         "turn",
         F.col("node").alias("a"),
         F.shiftleft("b", LEVELS_PER_JOIN).bitwiseOR(new_bits).alias("b"),

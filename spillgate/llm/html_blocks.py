@@ -15,7 +15,9 @@ BLOCK = frozenset(
     td tfoot th thead tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 # The open elements that a start tag ends, beside a paragraph, which every block ends.
@@ -122,7 +124,8 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
         # The end tag of a text style such as <b> cannot close a block that was opened inside it.
-        while self._open_tags[tag] > still_open >= 0 and (tag in BLOCK or tag in UNSEEN or self._open[-1].tag not in BLOCK):
+        closes_blocks = tag in BLOCK or tag in UNSEEN
+        while self._open_tags[tag] > still_open >= 0 and (closes_blocks or self._open[-1].tag not in BLOCK):
             self._close_element()
 
     def handle_data(self, data: str) -> None:

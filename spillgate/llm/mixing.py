@@ -110,7 +110,9 @@ def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataF
         ranked = running.running(ordered, ["all"], ["is_null", "source"], rank=running.earlier(running.SUM, F.lit(1)))
         turn = (F.col("rank") % len(weights)).cast("int")
         weighted = ranked.withColumn("weight", F.lit([float(weight) for weight in weights])[turn])
-    return weighted.select("source", "source_size", F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"))
+    return weighted.select(
+        "source", "source_size", F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")
+    )
 
 
 def _target(sources: DataFrame, total_share: float, max_passes: float) -> Column:
@@ -120,7 +122,10 @@ def _target(sources: DataFrame, total_share: float, max_passes: float) -> Column
     while True:
         is_capped = weight * level > cap
         words, capped, capped_words, free_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_capped), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))
+            F.sum("source_size"),
+            F.count_if(is_capped),
+            F.sum(F.when(is_capped, cap)),
+            F.sum(F.when(~is_capped, weight)),
         ).first()
         if capped <= capped_before or not free_weight:
             return F.least(weight * level, cap)
@@ -142,7 +147,8 @@ def _refine(sizes: DataFrame, budgets: DataFrame, work: Workspace) -> DataFrame:
         boundary = work.store(left.where("0 < budget AND budget <= words"))
 
         is_worth_taking = (2 * F.col("budget") >= F.col("words")).cast("long")
-        found.append(boundary.where("least = greatest").select("source", (F.col("least") + is_worth_taking).alias("threshold")))
+        threshold = (F.col("least") + is_worth_taking).alias("threshold")
+        found.append(boundary.where("least = greatest").select("source", threshold))
         budgets = boundary.where("least < greatest").select("source", "budget", "bucket")
         if budgets.isEmpty():
             break

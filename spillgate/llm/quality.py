@@ -38,7 +38,7 @@ def fit_quality(
     present = agreed.where("label = highest").join(docs.select("doc_id"), "doc_id", "left_semi")
     # Spark keeps only the leading rows of each task before it shuffles for a window with such a limit.
     drawn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
-    sample = present.withColumn("drawn", drawn).where(F.col("drawn") <= docs_per_label).select("doc_id", "label", "drawn")
+    sample = present.withColumn("drawn", drawn).where(F.col("drawn") <= docs_per_label).drop("highest")
 
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     inputs = texts.select(F.col("label").cast("int"), "drawn", "text")

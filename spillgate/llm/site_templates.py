@@ -46,8 +46,9 @@ def extract_main_text(
         sited = parsed.where(F.isnotnull("host") & (F.size("subtrees") > 0))
         distinct = work.store(sited.select("host", "page", "is_marked", "subtrees").dropDuplicates(["host", "page"]))
         subtrees = distinct.select("host", "page", "is_marked", F.inline("subtrees"))
-        counts = distinct.select("host", F.explode(F.array_distinct("subtrees.hash")).alias("hash")).groupBy("host", "hash")
-        recurring = work.store(counts.agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
+        held = distinct.select("host", F.explode(F.array_distinct("subtrees.hash")).alias("hash"))
+        counts = held.groupBy("host", "hash").agg(F.count("*").alias("pages"))
+        recurring = work.store(counts.where(F.col("pages") >= min_pages))
         sites = distinct.groupBy("host").agg(F.count("*").alias("site_pages"))
 
         share = (F.col("pages") / F.col("site_pages")).alias("share")

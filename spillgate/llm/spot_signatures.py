@@ -125,7 +125,7 @@ def _shared_prefixes(docs: DataFrame, firsts: DataFrame, threshold: Fraction, wo
     distinct = entries.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").distinct()
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "signature")
     ranked = distinct.withColumn("remaining", F.row_number().over(commonest_first))
-    in_prefix = F.col("remaining").cast("long") * threshold.denominator >= F.col("size").cast("long") * threshold.numerator
+    in_prefix = set_join.reaches(F.col("remaining"), F.col("size") + F.col("remaining"), threshold)
     return ranked.where(in_prefix).drop("count")
 
 

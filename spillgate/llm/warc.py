@@ -39,7 +39,9 @@ PAGE_ID = "Page-ID"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_CHUNK = "record_id string, chunk_no int, is_last boolean, headers map<string, string>, http_headers binary, data binary"
+_CHUNK = (
+    "record_id string, chunk_no int, is_last boolean, headers map<string, string>, http_headers binary, data binary"
+)
 _CHUNK_COLUMNS = ["record_id", "chunk_no", "is_last", "headers", "http_headers", "data"]
 
 
@@ -161,7 +163,7 @@ def _record_id(page_id: Column) -> Column:
 
 def _page_headers(fetched_at: datetime, block_bytes: Column) -> Column:
     is_revisit = F.isnotnull("original")
-    url = F.replace(F.regexp_replace("url", r"[\p{Cc}  ]", ""), F.lit(" "), F.lit("%20"))
+    url = F.replace(F.regexp_replace("url", r"[\p{Cc}\u2028\u2029]", ""), F.lit(" "), F.lit("%20"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("page_id")),

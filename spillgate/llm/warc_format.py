@@ -27,7 +27,8 @@ class Chunk(NamedTuple):
 
 def write_record(out: BinaryIO, first: dict, following: Iterator[dict], level: int) -> None:
     """Write one record as a gzip member of its own, taking its further chunks from `following`."""
-    fields = "".join(f"{name}: {' '.join(value.splitlines())}\r\n" for name, value in first["headers"] if value is not None)
+    given = ((name, " ".join(value.splitlines())) for name, value in first["headers"] if value is not None)
+    fields = "".join(f"{name}: {value}\r\n" for name, value in given)
     packer = zlib.compressobj(level, wbits=_GZIP)
     out.write(packer.compress(f"{VERSION_LINE}\r\n{fields}\r\n".encode() + first["http_headers"]))
 

@@ -11,7 +11,7 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for columns of their own.
 CLASHING = ["row", "size", "hash", "count", "kept", "key", "score", "copies", "fingerprint", "_lane", "_word", "a.b"]
 
-ODD_TEXTS = [None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "one", "naïve 😀 字 字 İß", "x" * 70_000]
+ODD_TEXTS = [None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "one", "naïve 😀 字\u00a0字 İß", "x" * 70_000]
 
 
 def words_of(text):

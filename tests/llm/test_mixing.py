@@ -17,7 +17,7 @@ def corpus(spark, counts):
 
 
 def test_weights_go_by_code_point_and_capped_sources_pass_on_their_excess(spark):
-    sizes = {"Z": 10, "a": 60, "￿": 100, "😀": 0, None: 130}
+    sizes = {"Z": 10, "a": 60, "\uffff": 100, "😀": 0, None: 130}
     docs = documents(spark, [(n, "w\n" * size or None, source) for n, (source, size) in enumerate(sizes.items())])
     plan = plan_mix(docs, (5, 2, 1), total_share=1.5, max_passes=2)
     assert [row[1:] for row in tuples(plan, "doc_id", "source_size", "target")] == [
@@ -42,7 +42,9 @@ def test_histograms_choose_what_sorting_by_hash_would_and_larger_targets_add_to_
     monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
     smaller = dict(plan_mix(docs, (5, 2, 1), 1.2, 2).select("doc_id", "copies").collect())
     assert all(smaller[row.doc_id] <= row.copies for row in larger)
-    assert sum(smaller[row.doc_id] * row.size for row in larger) == pytest.approx(1.2 * sum(row.size for row in larger), abs=60)
+    assert sum(
+        smaller[row.doc_id] * row.size for row in larger
+    ) == pytest.approx(1.2 * sum(row.size for row in larger), abs=60)
 
 
 def test_mix_repeats_whole_rows_and_leaves_out_sources_without_weight(spark):

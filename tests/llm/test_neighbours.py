@@ -8,7 +8,9 @@ from tests.support import tuples
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(*row, 0, 0) for row in rows], "vec_id long, embedding array<float>, block int, score int")
+    return spark.createDataFrame(
+        [(*row, 0, 0) for row in rows], "vec_id long, embedding array<float>, block int, score int"
+    )
 
 
 def samples(kind, count, dimensions=32):
@@ -44,7 +46,9 @@ def test_blocks_and_query_groups_merge_into_exactly_scored_ranks(spark):
 
 def test_ties_unusable_vectors_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1.0, 0.0]), (4, [1.0, 1.0, 1.0])]
+    usable = [
+        (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1.0, 0.0]), (4, [1.0, 1.0, 1.0])
+    ]
     rows = table(spark, [*usable, (None, [9.0, 0.0]), *enumerate(unusable, 10)])
     found = nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2, 3)"))
     assert tuples(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]

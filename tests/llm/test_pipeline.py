@@ -49,7 +49,9 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
-    good, unrepeated, distinct, mixed = (tuples(stage.where("doc_id < 70"), "doc_id", "text", "n_chars") for stage in stages)
+    good, unrepeated, distinct, mixed = (
+        tuples(stage.where("doc_id < 70"), "doc_id", "text", "n_chars") for stage in stages
+    )
     assert {row[0] for row in good} == {*clean, *planted}
     assert {(60, own := planted[60].split("\n")[1], len(own)), (62, "", 0)} <= set(unrepeated)
     assert [row[0] for row in distinct] == [*clean, 60, 62]

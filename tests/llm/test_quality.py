@@ -37,7 +37,9 @@ def test_held_out_accuracy_is_high_for_both_labels(spark, medium_data):
 
 def test_gradients_match_finite_differences():
     random_numbers = np.random.default_rng(11)
-    model = ByteNetwork(random_numbers.normal(0, 0.1, (FILTER_WIDTH, PADDING + 1, 3)), np.array([0.5, -1, 1]), np.zeros(1))
+    model = ByteNetwork(
+        random_numbers.normal(0, 0.1, (FILTER_WIDTH, PADDING + 1, 3)), np.array([0.5, -1, 1]), np.zeros(1)
+    )
     chunks, labels = cut_into_chunks(pa.array([prose(random.Random(11), 150), "short"])), np.array([1, 0])
     for values, gradient in zip([model.filters, model.weights, model.bias], model.gradients(chunks, labels)):
         before = -np.log(np.abs(1 - labels - model.probabilities(chunks))).mean()

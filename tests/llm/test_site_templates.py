@@ -19,12 +19,21 @@ def texts(spark, rows):
         ("plain &amp; simple", ["plain & simple"]),
         ("<p> a\n\tb<br>c <i>d</i>e &#233;&lt;p&gt;", ["a b c de é<p>"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c --><p>kept", ["kept"]),
-        ("<p><b>open<br><p>next</b> on<ul><li>one<li>two</ul><table><tr><td>3<td>4", ["open", "next on", "one", "two", "3", "4"]),
+        (
+            "<p><b>open<br><p>next</b> on<ul><li>one<li>two</ul><table><tr><td>3<td>4",
+            ["open", "next on", "one", "two", "3", "4"],
+        ),
         ("<header>site</header><nav>menu</nav><p>story</p><aside>more</aside><form>f</form><footer>c", ["story"]),
-        ("<div>outside</div><article><header><h1>Head</h1></header><p>body<footer>tags</footer></article>", ["Head", "body"]),
+        (
+            "<div>outside</div><article><header><h1>Head</h1></header><p>body<footer>tags</footer></article>",
+            ["Head", "body"],
+        ),
         ("<article>a <span class='ad'>buy</span>b<div class='cookieNotice'>ok</div><p hidden>h</article>", ["a b"]),
         ("<article>story</article><section id='comments'><article>first!</article></section>", ["story"]),
-        ("<form><div class='sidebar-layout'><main><h1>Head</h1><p>teaser<article>story</article></main></div></form>", ["Head", "story"]),
+        (
+            "<form><div class='sidebar-layout'><main><h1>Head</h1><p>teaser<article>story</article></main>",
+            ["Head", "story"],
+        ),
         ("<div class='has-sidebar'><div><a>Home</a> | <a>News</a></div><p>See <a>this</a>.</div>", ["See this."]),
         ("<div>" * 20_000 + "deep</span></b>", ["deep"]),
     ],
@@ -36,7 +45,8 @@ def test_blocks_of_one_page(html, blocks):
 
 def test_unmarked_template_goes_on_the_host_where_it_recurs(spark):
     def page(number):
-        return f"<div class='x{number}'><p>Welcome<p>Open daily</div><div><p>Story {number}</p>All rights reserved</div>"
+        top = f"<div class='x{number}'><p>Welcome<p>Open daily</div>"
+        return f"{top}<div><p>Story {number}</p>All rights reserved</div>"
 
     site = [(number, f"https://user@Shop.example:80/{number}", page(number)) for number in range(3)]
     others = [(3, "http://small.example/", page(3)), (4, "http://small.example/", page(4))]

@@ -73,7 +73,9 @@ def test_a_huge_record_is_read_in_constant_memory():
 
 
 def test_folded_fields_and_records_without_http_are_read():
-    [chunk] = read_chunks(io.BytesIO(b"WARC/1.0\r\nNote: a\r\n\tb\r\nNote: c\r\nContent-Length: 4\r\n\r\nx\n\ny\r\n\r\n"), 10)
+    [chunk] = read_chunks(
+        io.BytesIO(b"WARC/1.0\r\nNote: a\r\n\tb\r\nNote: c\r\nContent-Length: 4\r\n\r\nx\n\ny\r\n\r\n"), 10
+    )
     assert (chunk.headers["Note"], chunk.http_headers, chunk.data) == ("a b, c", b"", b"x\n\ny")
 
 
