@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 from xxhash import xxh3_64_digest
@@ -42,6 +42,20 @@ ELSEWHERE, MAIN, ARTICLE = range(3)
 _ZONES = {"main": MAIN, "article": ARTICLE}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Markup that is never closed runs to the end of the page, so no text is scanned twice. The standard library's
+# parser takes quadratic time on such pages, and raises on some others.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--.*?(?:-->|\Z)
+        | (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+        | [!?/][^>]*+>?
+    )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+_ENDLESS_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 class Subtree(NamedTuple):
     """An element's hash, and the blocks from `start` up to `end` that lie in it."""
@@ -63,8 +77,7 @@ def read_page(html: str) -> Page:
     If the page marks its article, or else its main part, only the blocks in there and the headline are left.
     """
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader.read(html)
     zone = max((block.zone for block in reader.blocks), default=ELSEWHERE)
     blocks, kept_before = [], [0]
     for block in reader.blocks:
@@ -87,17 +100,17 @@ class _Element:
     zone: int
     is_unseen: bool = False
     is_furniture: bool = False
+    is_link: bool = False
     first_block: int = 0
     first_subtree: int = 0
     holds_story: bool = False
     content: list[bytes] = field(default_factory=list)
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Keeps a stack of open elements and never recurses, so neither depth nor unclosed tags can harm it."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[_Block] = []
         self.subtrees: list[Subtree] = []
         self._open = [_Element("", ELSEWHERE)]
@@ -106,50 +119,63 @@ class _Reader(HTMLParser):
         self._text: list[str] = []
         self._has_link = self._has_prose = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            is_end, tag, attributes = markup.groups("")
+            tag, place = tag.lower(), markup.end()
+            if tag and not is_end:
+                self._start(tag, attributes)
+            if is_end or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+                self._end(tag)
+            elif tag in _RAW_TEXT_END:
+                place = _RAW_TEXT_END[tag].search(html, place).start()
+        self._add_text(html[place:])
+        while len(self._open) > 1:
+            self._close_element()
+        self._end_block()
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK:
             while (innermost := self._open_blocks[-1].tag) == "p" or innermost in ENDED_BY.get(tag, ()):
-                self.handle_endtag(innermost)
+                self._end(innermost)
             self._end_block()
         if tag == "br":
             self._text.append(" ")
         if tag in VOID:
             return
-        element = self._describe(tag, dict(attrs))
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        element = self._describe(tag, values)
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in BLOCK:
             self._open_blocks.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
         # The end tag of a text style such as <b> cannot close a block that was opened inside it.
         closes_blocks = tag in BLOCK or tag in UNSEEN
         while self._open_tags[tag] > still_open >= 0 and (closes_blocks or self._open[-1].tag not in BLOCK):
             self._close_element()
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].is_unseen:
+    def _add_text(self, raw: str) -> None:
+        if not raw or self._open[-1].is_unseen:
             return
-        self._text.append(data)
-        if self._open_tags["a"]:
+        text = unescape(_ENDLESS_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+        self._text.append(text)
+        if self._open[-1].is_link:
             self._has_link = True
         elif not self._has_prose:
-            self._has_prose = any(map(str.isalnum, data))
-
-    def close(self) -> None:
-        super().close()
-        while len(self._open) > 1:
-            self._close_element()
-        self._end_block()
+            self._has_prose = any(map(str.isalnum, text))
 
-    def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+    def _describe(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._open[-1]
         zone = max(parent.zone, _ZONES.get(tag, ELSEWHERE), _ZONES.get(attributes.get("role"), ELSEWHERE))
         names = FURNITURE & {tag}
-        hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         if attributes and tag not in ("html", "body"):
-            labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             for label in labels.split():
                 parts = [part.lower() for part in _NAME_PART.findall(label)]
                 if MODIFIERS.isdisjoint(parts[:1]):
@@ -157,7 +183,8 @@ class _Reader(HTMLParser):
         # Inside the article a header holds its headline, not the site's.
         is_furniture = bool(names - {"header"} if zone else names)
         is_unseen = parent.is_unseen or hidden or tag in UNSEEN or is_furniture and tag not in BLOCK
-        return _Element(tag, zone, is_unseen, is_furniture, len(self.blocks), len(self.subtrees))
+        is_link = parent.is_link or tag == "a" and "href" in attributes
+        return _Element(tag, zone, is_unseen, is_furniture, is_link, len(self.blocks), len(self.subtrees))
 
     def _close_element(self) -> None:
         element = self._open[-1]

@@ -34,8 +34,14 @@ def texts(spark, rows):
             "<form><div class='sidebar-layout'><main><h1>Head</h1><p>teaser<article>story</article></main>",
             ["Head", "story"],
         ),
-        ("<div class='has-sidebar'><div><a>Home</a> | <a>News</a></div><p>See <a>this</a>.</div>", ["See this."]),
+        (
+            "<div class='has-sidebar'><div><a href=/>Home</a> | <a href=/n>News</a></div><p>See <a href=x>this</a>.",
+            ["See this."],
+        ),
         ("<div>" * 20_000 + "deep</span></b>", ["deep"]),
+        ("<P title='a > b'>1 < 2<svg/> <![;>and&#x20;&#" + "0" * 5000 + "65;&#" + "1" * 5000, ["1 < 2 and A\ufffd"]),
+        ("cut" + "<a " * 100_000, ["cut"]),
+        ("cut" + "<!--" * 100_000, ["cut"]),
     ],
     ids=lambda value: str(value)[:30],
 )
