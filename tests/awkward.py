@@ -95,6 +95,14 @@ def tables(seed=0):
             ("null-number-of-tires-dlq-topic", 2, 99, 2**31 - 1, "missing"),
             ("roomy", 1, None, None, "default-dlq-topic"),
         ),
+        "write_restrictions": _rows(
+            "write_restrictions",
+            (3, "filtered-delivery-booked-topic", None, "quota_exceeded", 5, START, None),
+            (2, "filtered-delivery-booked-topic", "dispatch-fixed", "sink_timeout", None, START, START + timedelta(1)),
+            (1, "filtered-delivery-booked-topic", None, "access_denied", None, START + timedelta(1), START),
+            (4, "default-dlq-topic", "dispatch-routed", "quota_exceeded", 30, START, None),
+            (5, "default-dlq-topic", None, "quota_exceeded", 2**32, START, None),
+        ),
         "app_settings": _rows(
             "app_settings",
             ("night/shift 100%", "publisher", "rules", "publisher", "review"),
