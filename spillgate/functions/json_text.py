@@ -83,8 +83,12 @@ def split_long_names(text: Column) -> Column:
     piece = f"{_CHARACTER}{{{_NAME_PIECE}}}+"
     skipped = rf'(?:[^"]++|"{_STRING_BODY}"(?!\s*+:)|"{_CHARACTER}{{0,{_NAME_PIECE}}}+")*+'
     pattern = rf'\G(?:(?!\A){piece}|(?:\A|(?!\A){_STRING_BODY}"){skipped}"{piece})'
-    split = F.regexp_replace(text, pattern, f'$0{END_MARK}":null,"')
-    return F.when(F.octet_length(text) > _NAME_PIECE, split).otherwise(text)
+    return F.regexp_replace(text, pattern, f'$0{END_MARK}":null,"')
+
+
+def may_have_long_names(text: Column) -> Column:
+    """A cheap test that is false only if `split_long_names` has nothing to do."""
+    return F.octet_length(text) > _NAME_PIECE
 
 
 def rejoined(entries: Column) -> Column:
@@ -98,7 +102,7 @@ def rejoined(entries: Column) -> Column:
 
 def may_be_altered(text: Column) -> Column:
     """A cheap test that is false only if the parser writes every part of the text back as it was sent."""
-    return (F.octet_length(text) > _NAME_PIECE) | text.rlike("[0-9][.eE]|-0[^0-9]")
+    return may_have_long_names(text) | text.rlike("[0-9][.eE]|-0[^0-9]")
 
 
 def mark_numbers(text: Column) -> Column:

@@ -102,7 +102,8 @@ def _decoder(schema: T.StructType, value: str) -> list[Column]:
 def _parse(text: Column, schema: T.StructType) -> Column:
     """Parse `{mark: [text, {mark: 0}]}`. Text without outer braces would only make the parser throw."""
     braced = (text.startswith("{") & text.endswith("}")) | text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
-    marked = F.concat(F.lit(f'{{"{END_MARK}":['), json_text.split_long_names(text), F.lit(f',{{"{END_MARK}":0}}]}}'))
+    readable = F.when(json_text.may_have_long_names(text), json_text.split_long_names(text)).otherwise(text)
+    marked = F.concat(F.lit(f'{{"{END_MARK}":['), readable, F.lit(f',{{"{END_MARK}":0}}]}}'))
     element = T.StructType([*schema, T.StructField(END_MARK, T.IntegerType())])
     whole = T.StructType().add(END_MARK, T.ArrayType(element)).add(_CORRUPT, T.StringType())
     options = {**json_text.STRICT, "columnNameOfCorruptRecord": _CORRUPT}

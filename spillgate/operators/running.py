@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillgate.functions.columns import computed_once, hash_fraction
-from spillgate.operators.joins import lookup_table, null_safe_join
+from spillgate.operators.joins import is_small, lookup_table, null_safe_join
 from spillgate.sinks.folders import materialize
 
 OFFSET_BLOCK_BITS = 16
@@ -63,8 +63,11 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     to its size, wherever its rows lie, and the many small groups need no summaries at all. The rows
     are stored once and shuffled once.
     """
-    blocked = _cut_into_blocks(materialize(rows), keys, order)
-    carried = lookup_table(_from_other_blocks(blocked.where("_is_cut"), keys, measures))
+    stored = materialize(rows)
+    # Summaries of a small table are small too. Those of a large one are measured, since keys may be long.
+    joinable = F.broadcast if is_small(stored) else lookup_table
+    blocked = _cut_into_blocks(stored, keys, order, joinable)
+    carried = joinable(_from_other_blocks(blocked.where("_is_cut"), keys, measures))
     joined = null_safe_join(blocked, carried, [*keys, "_block"], "left")
     return joined.select(*rows.columns, *_results(keys, order, measures))
 
@@ -81,7 +84,9 @@ def running_by_offset(
     return joined.select(*rows.columns, *_results(keys, [offset, *ties], measures))
 
 
-def _cut_into_blocks(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _cut_into_blocks(
+    stored: DataFrame, keys: Sequence[str], order: Sequence[str], joinable: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Add `_block`, the number of the group's cuts at or before a row, and whether the group `_is_cut`."""
     count = stored.count()
     tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -98,7 +103,7 @@ def _cut_into_blocks(stored: DataFrame, keys: Sequence[str], order: Sequence[str
 
     # A binary search, unrolled so that it stays in generated code and never copies the array.
     is_cut = F.isnotnull("_cuts")
-    search = null_safe_join(stored, lookup_table(cuts), keys, "left")
+    search = null_safe_join(stored, joinable(cuts), keys, "left")
     search = search.withColumns({"_place": F.when(is_cut, place), "_below": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         probe = F.col("_below").bitwiseOR(2**bit)
