@@ -116,3 +116,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def lists_of(values: pa.Array | np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
     """One list for each of `count` owners, from values that are sorted by owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
+
+
+def packed_runs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of each run of values as one binary value, without a copy."""
+    buffers = [np.append(starts, len(values)) * values.itemsize, values.view(np.uint8)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)])

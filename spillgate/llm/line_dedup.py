@@ -5,11 +5,10 @@ The work is an exact set-similarity join in which the texts hardly move:
 1. All words are counted, to order each line's words by rarity.
 2. Each line is reduced to a digest, a bitmap and its prefix of rarest words. Of lines with the same set
    of words only the first goes on, so a line with a billion copies costs one row for each task.
-3. The prefix, length and positional filters of `set_join` leave a few suspect lines.
-4. Only these are fetched, and their Jaccard similarity is verified on the words themselves.
+3. The prefix, length and positional filters leave a few suspect lines (`prefix_screen`).
+4. Only these are fetched, and their Jaccard similarity is verified on the words themselves (`set_join`).
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillgate.functions.columns import bind
-from spillgate.llm import batches, set_join
+from spillgate.llm import batches, counters, prefix_screen, set_join
 from spillgate.llm.batches import WORD, Columns
 from spillgate.llm.joins import attach, packed
 from spillgate.llm.scratch import Workspace, store
@@ -29,11 +28,10 @@ from spillgate.llm.set_join import BITMAPS, ITEM
 
 # Up to this many words, one 64-bit bitmap tells unrelated lines apart; longer lines carry four.
 SHORT_LINE_WORDS = 80
-COUNTER_SHARDS = 64
 
 _LINE = (
     "doc_id long, part int, digest_high long, digest_low long, size int,"
-    " bits0 long, bits1 long, bits2 long, bits3 long, prefix array<int>"
+    " bits0 long, bits1 long, bits2 long, bits3 long, prefix binary"
 )
 
 
@@ -59,11 +57,11 @@ def judge_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22)
     """
     ratio = set_join.as_fraction(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    rarity = docs.sparkSession.sparkContext.broadcast(_word_levels(texts, counter_bits))
+    rarity = counters.count_levels(texts.select("text"), _hashed_words, counter_bits)
     with Workspace() as work:
         lines = batches.map_pieces(texts, partial(_describe_lines, rarity, ratio), _LINE)
         firsts = work.store(_first_of_each_set(lines))
-        postings = work.store(set_join.suspects(_postings(firsts), ratio, work))
+        postings = work.store(prefix_screen.suspects(firsts, ratio, counter_bits))
         contents = work.store(_fetch_lines(texts, postings, work))
         matches = set_join.earlier_matches(postings, contents, ratio, work, _distinct_words)
         survivors = firsts.join(matches, ITEM, "left_anti")
@@ -72,38 +70,8 @@ def judge_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22)
     return _rewrite(packed(docs, "doc_id").join(kept.hint("merge"), "doc_id", "left"))
 
 
-def _word_levels(texts: DataFrame, counter_bits: int) -> np.ndarray:
-    """The count of each hashed counter over all texts, on a logarithmic scale that fits one byte."""
-    shard_size = 2**counter_bits // COUNTER_SHARDS
-
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(2**counter_bits, np.int64)
-        for piece in batches.pieces(rows):
-            words, _ = batches.split_words(piece["text"])
-            np.add.at(counts, _counter(batches.hash_strings(words), len(counts)), 1)
-        for shard, own in enumerate(counts.reshape(COUNTER_SHARDS, shard_size)):
-            used = np.flatnonzero(own)
-            yield [shard], [used.astype(np.int32).tobytes()], [own[used].tobytes()]
-
-    def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals: dict[int, np.ndarray] = {}
-        for row in (row for batch in rows for row in batch.to_pylist()):
-            own = totals.setdefault(row["shard"], np.zeros(shard_size, np.int64))
-            own[np.frombuffer(row["counters"], np.int32)] += np.frombuffer(row["counts"], np.int64)
-        for shard, own in totals.items():
-            yield [shard], [np.minimum(6 * np.log2(own + 1), 255).astype(np.uint8).tobytes()]
-
-    partial_counts = batches.map_batches(texts.select("text"), count, "shard int, counters binary, counts binary")
-    levels = np.zeros((COUNTER_SHARDS, shard_size), np.uint8)
-    shards = batches.map_batches(partial_counts.repartition("shard"), add_up, "shard int, levels binary")
-    with Workspace() as work:
-        for shard, own in work.store(shards).collect():
-            levels[shard] = np.frombuffer(own, np.uint8)
-    return levels.ravel()
-
-
-def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
-    return (hashes >> 32).view(np.int64) & (counters - 1)
+def _hashed_words(texts: pa.Array) -> np.ndarray:
+    return batches.hash_strings(batches.split_words(texts)[0])
 
 
 def _describe_lines(rarity: Broadcast, threshold: Fraction, piece: pa.RecordBatch) -> Columns:
@@ -125,7 +93,7 @@ def _describe_lines(rarity: Broadcast, threshold: Fraction, piece: pa.RecordBatc
 
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
     owner, place = batches.spread(sizes - least_overlap + 1)
-    prefixes = batches.lists_of(members[starts[owner] + place].astype(np.int32), owner, len(starts))
+    prefixes = batches.packed_runs(members[starts[owner] + place].astype("<i4"), batches.run_starts(owner))
     return piece["doc_id"].take(doc[line[starts]]), part[line[starts]], *digests, sizes, *bitmaps, prefixes
 
 
@@ -134,7 +102,7 @@ def _members_by_rarity(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray,
     words, bounds = batches.split_words(lines)
     coded = words.dictionary_encode()
     hashes = batches.hash_strings(coded.dictionary)
-    order = np.argsort(levels[_counter(hashes, len(levels))].astype(np.uint64) << 56 | hashes & (2**56 - 1))
+    order = np.argsort(counters.look_up(levels, hashes).astype(np.uint64) << 56 | hashes & (2**56 - 1))
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
 
@@ -149,11 +117,6 @@ def _first_of_each_set(lines: DataFrame) -> DataFrame:
     return lines.groupBy("digest_high", "digest_low").agg(first).select("first.*")
 
 
-def _postings(lines: DataFrame) -> DataFrame:
-    members = lines.select(*ITEM, "size", *BITMAPS, F.posexplode("prefix").alias("place", "key"))
-    return members.select("key", *ITEM, "size", (F.col("size") - F.col("place")).alias("remaining"), *BITMAPS)
-
-
 def _fetch_lines(texts: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame:
     def chosen(lines: Column) -> Column:
         return F.transform("parts", lambda part: F.struct(part.alias("part"), F.get(lines, part).alias("content")))

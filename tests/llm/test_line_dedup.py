@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import pytest
 
-from spillgate.llm import set_join
+from spillgate.llm import prefix_screen
 from spillgate.llm.line_dedup import dedup_lines, judge_lines
 from spillgate.operators import joins
 from tests.llm.corpus import by_id, documents, edited, numbered, prose, with_copies, words_of
@@ -29,7 +29,8 @@ def test_matches_a_comparison_of_all_pairs(spark):
 
 
 def test_stays_exact_when_long_lists_are_split_and_counters_collide(spark, monkeypatch):
-    monkeypatch.setattr(set_join, "MAX_LIST_ROWS", 30)
+    monkeypatch.setattr(prefix_screen, "MAX_LIST_ROWS", 30)
+    monkeypatch.setattr(prefix_screen, "BUCKET_ROWS", 500)
     monkeypatch.setattr(joins, "LANE_ROWS", 8)
     rng = random.Random(2)
     base = prose(rng, 110)
