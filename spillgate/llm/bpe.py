@@ -11,7 +11,7 @@
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from spillgate.llm.scratch import Workspace, store
 from spillgate.llm.tokenizer import ID_BYTES, Tokenizer
 from spillgate.operators.joins import salted_join
 
+# The more text is encoded at once, the fewer of its words are distinct.
+ENCODED_BYTES = 3 * 2**20
+
 _GEAR = batches.scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _WORD_END = re.compile(rb"\S(?=\s)")
@@ -43,6 +46,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, chunk_bits: int = 9, with_deco
     if not 1 <= chunk_bits <= 16:
         raise ValueError("chunk_bits must lie between 1 and 16")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    tokenizer = tokenizer.for_tasks(docs.sparkSession.sparkContext)
     with Workspace() as work:
         digests = partial(_chunk_digests, chunk_bits)
         chunks = work.store(batches.map_pieces(texts.dropna(), digests, "doc_id long, digest binary"))
@@ -58,7 +62,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, chunk_bits: int = 9, with_deco
 
     schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if with_decoded else "")
     assemble = partial(_assemble, tokenizer, chunk_bits, with_decoded)
-    return batches.map_pieces(attach(texts, known, "doc_id"), assemble, schema)
+    return batches.map_pieces(attach(texts, known, "doc_id"), assemble, schema, piece_bytes=ENCODED_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -89,24 +93,28 @@ def cut_into_chunks(texts: pa.Array, chunk_bits: int) -> list[list[bytes]]:
     cuts = cuts[batches.run_starts(word_ends.searchsorted(cuts) + bounds.searchsorted(cuts))]
 
     whole, firsts = data.tobytes(), cuts.searchsorted(bounds).tolist()
-    edges = ([start, *cuts[a:b].tolist(), end] for (start, end), (a, b) in zip(pairwise(bounds), pairwise(firsts)))
+    edges = (
+        [start, *cuts[a:b].tolist(), end] for (start, end), (a, b) in zip(pairwise(bounds.tolist()), pairwise(firsts))
+    )
     return [[whole[start:end] for start, end in pairwise(own)] for own in edges]
 
 
-def join_chunks(tokenizer: Tokenizer, chunks: list[bytes], encoded: list[bytes]) -> bytes:
-    """The ids of a whole text, from the ids of each of its chunks."""
-    text = b"".join(chunks)
-    ends = np.cumsum([len(chunk) for chunk in chunks]).tolist()
-    windows = [_widening_windows(text, join, end) for join, end in pairwise(ends)]
-    first_tries = tokenizer.encode([part for own in windows for part in next(own)])
+def join_chunks(tokenizer: Tokenizer, texts: list[list[bytes]], encoded: dict[bytes, bytes]) -> Iterator[bytes]:
+    """The ids of each whole text, from its chunks and the ids of every chunk."""
+    windows = []
+    for chunks in texts:
+        text = b"".join(chunks)
+        windows += [_widening_windows(text, join, end) for join, end in pairwise(accumulate(map(len, chunks)))]
+    tries = tokenizer.encode([part for wider in windows for part in next(wider)])
+    joins = zip(windows, tries[0::3], tries[1::3], tries[2::3])
 
-    ids = bytearray(encoded[0])
-    for number, (following, wider) in enumerate(zip(encoded[1:], windows)):
-        left, right, across = first_tries[3 * number : 3 * number + 3]
-        while not _agrees(ids, following, left, right, across):
-            left, right, across = tokenizer.encode(next(wider))
-        ids[len(ids) - len(left) :] = across + following[len(right) :]
-    return bytes(ids)
+    for first, *others in texts:
+        ids = bytearray(encoded[first])
+        for chunk, (wider, left, right, across) in zip(others, joins):
+            while not _agrees(ids, encoded[chunk], left, right, across):
+                left, right, across = tokenizer.encode(next(wider))
+            ids[len(ids) - len(left) :] = across + encoded[chunk][len(right) :]
+        yield bytes(ids)
 
 
 def _widening_windows(text: bytes, join: int, limit: int) -> Iterator[tuple[bytes, bytes, bytes]]:
@@ -161,6 +169,6 @@ def _assemble(tokenizer: Tokenizer, chunk_bits: int, with_decoded: bool, piece:
     private = [chunk for chunk, ids in encoded.items() if ids is None]
     encoded.update(zip(private, tokenizer.encode(private)))
 
-    ids = [join_chunks(tokenizer, own, [encoded[chunk] for chunk in own]) for own in chunks]
+    ids = list(join_chunks(tokenizer, chunks, encoded))
     columns = [piece["doc_id"], [len(own) // ID_BYTES for own in ids], ids]
     return [*columns, tokenizer.decode(ids)] if with_decoded else columns

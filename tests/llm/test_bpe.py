@@ -16,7 +16,16 @@ from tests.llm.corpus import documents, numbered, prose, with_copies
 from tests.support import tuples
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = [*" \t\n'sa1.Σİ😀字 ́ \x1c\x85\x00", "  ", "'ll", "tion", "THE", "<|endoftext|>", "é", "가"]
+FRAGMENTS = [
+    *" \t\n'sa1.!&Σİ😀字\u00a0\u0301\u2003\x1c\x85\x00",
+    "  ",
+    "'ll",
+    "tion",
+    "THE",
+    "<|endoftext|>",
+    "e\u0301",
+    "\u1100\u1161",
+]
 
 
 @cache
@@ -31,12 +40,15 @@ def library_ids(library, text):
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(parts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8), bits=st.integers(1, 4))
+@given(
+    parts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8), bits=st.integers(1, 4)
+)
 def test_repaired_joins_give_the_ids_of_the_whole_text(name, parts, bits):
     tokenizer, library = load(name)
     text = "".join(parts)
     [chunks] = bpe.cut_into_chunks(pa.array([text]), bits)
-    assert array("I", bpe.join_chunks(tokenizer, chunks, tokenizer.encode(chunks))).tolist() == library_ids(library, text)
+    [ids] = bpe.join_chunks(tokenizer, [chunks], dict(zip(chunks, tokenizer.encode(chunks))))
+    assert array("I", ids).tolist() == library_ids(library, text)
 
 
 def test_a_shared_passage_is_cut_alike_wherever_it_stands():
@@ -56,7 +68,9 @@ def test_corpus_is_encoded_and_decoded_as_the_library_does(spark):
     expected = [(doc_id, library_ids(library, text)) for doc_id, text in rows]
     wanted = [(key, len(ids), array("I", ids).tobytes(), library.decode(ids, False)) for key, ids in expected]
     assert sorted(tuples(encoded), key=repr) == sorted(wanted, key=repr)
-    assert sorted(tuples(bpe.decode(encoded, tokenizer)), key=repr) == sorted(((row[0], row[3]) for row in wanted), key=repr)
+    assert sorted(
+        tuples(bpe.decode(encoded, tokenizer)), key=repr
+    ) == sorted(((row[0], row[3]) for row in wanted), key=repr)
 
 
 def test_text_that_many_documents_share_is_encoded_once(spark):
