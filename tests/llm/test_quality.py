@@ -13,6 +13,7 @@ from tests.support import tuples
 
 
 def junk(rng, count):
+    """Text that is corrupted on purpose, made up for the tests."""
     return prose(rng, count).replace(" ", "#%! ")
 
 
