@@ -45,17 +45,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str | Column], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str | Column],
+    how: str = "inner",
+    lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
     """An inner or left join in which the rows of a hot key are dealt over many tasks by `spread_by`.
 
-    The `lookup` rows of such a key are repeated for each of its lanes. Null is a key like any other.
-    `rows` is read twice, so it should be a stored table or cheap to derive from one.
+    The `lookup` rows of such a key are repeated for each of its lanes of `lane_rows`. Null is a key like
+    any other. `rows` is read twice, so it should be a stored table or cheap to derive from one.
     """
     key = F.xxhash64(*keys)
-    counts = rows.groupBy(key.alias("_hot")).count().where(F.col("count") > LANE_ROWS)
+    counts = rows.groupBy(key.alias("_hot")).count().where(F.col("count") > lane_rows)
     hottest = counts.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS)
-    hot = hottest.select("_hot", F.least(F.ceil(F.col("count") / LANE_ROWS), F.lit(MAX_LANES)).alias("_lanes"))
+    hot = hottest.select("_hot", F.least(F.ceil(F.col("count") / lane_rows), F.lit(MAX_LANES)).alias("_lanes"))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lane(side: DataFrame, lane: Column) -> DataFrame:
