@@ -3,12 +3,13 @@
 The work is an exact set-similarity join in which the texts hardly move:
 
 1. All words are counted, to order each line's words by rarity.
-2. Each line is reduced to a digest, a bitmap and its prefix of rarest words. Of lines with the same set
-   of words only the first goes on, so a line with a billion copies costs one row for each task.
+2. Each line is reduced to a digest, a bitmap and its prefix of rarest words. Of lines with the same
+   words only the first goes on, so a line with a billion copies costs one row for each task.
 3. The prefix, length and positional filters leave a few suspect lines (`prefix_screen`).
 4. Only these are fetched, and their Jaccard similarity is verified on the words themselves (`set_join`).
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -28,6 +29,7 @@ from spillgate.llm.set_join import BITMAPS, ITEM
 
 # Up to this many words, one 64-bit bitmap tells unrelated lines apart; longer lines carry four.
 SHORT_LINE_WORDS = 80
+LINES_AT_ONCE = 2**12
 
 _LINE = (
     "doc_id long, part int, digest_high long, digest_low long, size int,"
@@ -59,11 +61,11 @@ def judge_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     rarity = counters.count_levels(texts.select("text"), _hashed_words, counter_bits)
     with Workspace() as work:
-        lines = batches.map_pieces(texts, partial(_describe_lines, rarity, ratio), _LINE)
-        firsts = work.store(_first_of_each_set(lines))
+        lines = batches.map_batches(texts, partial(_describe_texts, rarity, ratio), _LINE)
+        firsts = work.store(_first_copies(lines))
         postings = work.store(prefix_screen.suspects(firsts, ratio, counter_bits))
         contents = work.store(_fetch_lines(texts, postings, work))
-        matches = set_join.earlier_matches(postings, contents, ratio, work, _distinct_words)
+        matches = set_join.screened_matches(postings, contents, ratio, work, _distinct_words)
         survivors = firsts.join(matches, ITEM, "left_anti")
         kept = store(survivors.groupBy("doc_id").agg(F.collect_list("part").alias("kept")))
     rarity.unpersist()
@@ -74,45 +76,50 @@ def _hashed_words(texts: pa.Array) -> np.ndarray:
     return batches.hash_strings(batches.split_words(texts)[0])
 
 
-def _describe_lines(rarity: Broadcast, threshold: Fraction, piece: pa.RecordBatch) -> Columns:
-    lines = pc.split_pattern(piece["text"], "\n")
-    doc, part = batches.spread(np.diff(lines.offsets.to_numpy()))
-    line, members = _members_by_rarity(lines.flatten(), rarity.value)
-    if not len(members):
-        return []
+def _describe_texts(rarity: Broadcast, threshold: Fraction, rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for piece in batches.pieces(rows):
+        lines = pc.split_pattern(piece["text"], "\n")
+        doc, part = batches.spread(np.diff(lines.offsets.to_numpy()))
+        for first in range(0, len(doc), LINES_AT_ONCE):
+            words, bounds = batches.split_words(lines.values.slice(first, LINES_AT_ONCE))
+            if len(words):
+                counts = np.diff(bounds)
+                worded = first + np.flatnonzero(counts)
+                described = _describe_lines(batches.hash_strings(words), counts[counts > 0], rarity.value, threshold)
+                yield piece["doc_id"].take(doc[worded]), part[worded], *described
+
+
+def _describe_lines(hashes: np.ndarray, counts: np.ndarray, levels: np.ndarray, threshold: Fraction) -> Columns:
+    """The digests, size, bitmaps and prefix of lines that have these counts of the hashed words."""
+    firsts = batches.bounds_of(counts)[:-1]
+    digests = [np.add.reduceat(values, firsts).view(np.int64) for values in (hashes, batches.scramble(hashes))]
+    line, members = _members_by_rarity(hashes, counts, levels)
     starts = batches.run_starts(line)
     sizes = np.diff(starts, append=len(members))
-    digests = [np.add.reduceat(values, starts).view(np.int64) for values in (members, batches.scramble(members))]
 
-    flips = np.uint64(1) << (members >> 58)
-    quarter = (members >> 56) & 3
-    bitmaps = [np.bitwise_xor.reduceat(flips, starts).view(np.int64)]
-    for number in range(1, len(BITMAPS)):
-        bitmap = np.bitwise_xor.reduceat(flips * (quarter == number), starts).view(np.int64)
-        bitmaps.append(pa.array(bitmap, mask=sizes <= SHORT_LINE_WORDS))
+    quarters = np.zeros((len(counts), len(BITMAPS)), np.int64)
+    np.bitwise_xor.at(quarters.reshape(-1), line << 2 | members >> 30, 1 << (members >> 24 & 63))
+    wide = [pa.array(quarter.copy(), mask=sizes <= SHORT_LINE_WORDS) for quarter in quarters.T[1:]]
 
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
     owner, place = batches.spread(sizes - least_overlap + 1)
     prefixes = batches.packed_runs(members[starts[owner] + place].astype("<i4"), batches.run_starts(owner))
-    return piece["doc_id"].take(doc[line[starts]]), part[line[starts]], *digests, sizes, *bitmaps, prefixes
+    return *digests, sizes, np.bitwise_xor.reduce(quarters, axis=1), *wide, prefixes
 
 
-def _members_by_rarity(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The line and the hash of each distinct word of each line, sorted by line and then rarest first."""
-    words, bounds = batches.split_words(lines)
-    coded = words.dictionary_encode()
-    hashes = batches.hash_strings(coded.dictionary)
-    order = np.argsort(counters.look_up(levels, hashes).astype(np.uint64) << 56 | hashes & (2**56 - 1))
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
+def _members_by_rarity(hashes: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line and a 32-bit key for each distinct word of each line, sorted by line and then rarest first.
 
-    line = np.repeat(np.arange(len(lines)), np.diff(bounds))
-    entries = np.sort(line << 32 | rank[coded.indices.to_numpy()])
+    One number holds the line, the word's level, and as much of its hash as there is room for.
+    """
+    hash_bits = 55 - len(counts).bit_length()
+    entries = np.repeat(np.arange(len(counts)) << 8, counts) | counters.look_up(levels, hashes)
+    entries = np.sort(entries << hash_bits | (hashes >> (64 - hash_bits)).view(np.int64))
     entries = entries[batches.run_starts(entries)]
-    return entries >> 32, hashes[order][entries & (2**32 - 1)]
+    return entries >> (hash_bits + 8), entries >> (hash_bits - 32) & (2**32 - 1)
 
 
-def _first_of_each_set(lines: DataFrame) -> DataFrame:
+def _first_copies(lines: DataFrame) -> DataFrame:
     first = F.min(F.struct(*ITEM, "size", *BITMAPS, "prefix")).alias("first")
     return lines.groupBy("digest_high", "digest_low").agg(first).select("first.*")
 
@@ -131,19 +138,20 @@ def _distinct_words(line: Column) -> Column:
 
 
 def _rewrite(rows: DataFrame) -> DataFrame:
-    def with_removed_as_null(lines: Column) -> Column:
+    def staying(lines: Column) -> Column:
         exempt = F.transform(lines, lambda line, part: F.when(F.isnull("doc_id") | ~line.rlike(WORD), part))
-        staying = F.sort_array(F.array_union(F.array_compact(exempt), F.coalesce("kept", F.array())))
-        removed = F.array_repeat(F.lit(None).cast("string"), F.size(lines))
-        return F.slice(F.concat(F.transform(staying, lambda part: F.get(lines, part)), removed), 1, F.size(lines))
+        parts = F.filter(F.array_union(exempt, F.coalesce("kept", F.array())), lambda part: part < F.size(lines))
+        return F.transform(F.sort_array(parts), lambda part: F.get(lines, part))
 
     text = F.col("row.text")
-    judged = rows.withColumn("lines", F.when(text != "", bind(F.split(text, "\n"), with_removed_as_null)))
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    counted = rows.withColumn("n_lines", F.when(text != "", line_feeds + 1).otherwise(0).cast("long"))
+    may_lose_lines = F.col("n_lines") > F.coalesce(F.array_size("kept"), F.lit(0))
+    judged = counted.withColumn("lines", F.when(may_lose_lines, bind(F.split(text, "\n"), staying)))
     return judged.select(
         "doc_id",
         F.coalesce(F.array_join("lines", "\n"), text).alias("text"),
-        n_lines.alias("n_lines"),
-        F.coalesce(n_lines - F.array_size(F.array_compact("lines")), F.lit(0)).alias("n_removed"),
+        "n_lines",
+        F.coalesce(F.col("n_lines") - F.array_size("lines"), F.lit(0)).alias("n_removed"),
         "row",
     )

@@ -24,6 +24,7 @@ MAX_LIST_ROWS = 10_000
 
 _FIELDS = {"key": "int", "doc_id": "long", "part": "int", "size": "int", "remaining": "int"}
 _FIELDS |= dict.fromkeys(BITMAPS, "long")
+_NO_PARTNER = 2**62
 _PACKED_AS = {"int": "<i4", "long": "<i8"}
 _POSTING = np.dtype([*((name, _PACKED_AS[kind]) for name, kind in _FIELDS.items()), ("is_wide", "?")])
 
@@ -31,14 +32,17 @@ _POSTING = np.dtype([*((name, _PACKED_AS[kind]) for name, kind in _FIELDS.items(
 def suspects(items: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
     """The postings that may have a match, from stored items with `size`, bitmaps and a `prefix` of packed 32-bit keys.
 
-    Keys with over `MAX_LIST_ROWS` postings, which would swell a bucket, are scattered and passed on whole.
+    Keys with over `MAX_LIST_ROWS` postings, which would swell a bucket, are scattered and passed on whole, with
+    `is_screened` false. Of the others, one that passes with earlier postings names the item of the closest as
+    `other_doc_id` and `other_part`, with the `distance` of their bitmaps.
     """
     lengths = counters.count_levels(items.select("prefix"), lambda prefixes: _keys(prefixes)[0], counter_bits)
     postings = items.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0] or 1
     pack = partial(_pack, lengths, counters.level_of(MAX_LIST_ROWS), ceil(postings / BUCKET_ROWS))
     buckets = batches.map_batches(items, pack, "bucket long, postings binary").groupBy("bucket")
     schema = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
-    return buckets.applyInArrow(lambda bucket: _screen(bucket, threshold), schema)
+    added = "is_screened boolean, distance long, other_doc_id long, other_part int"
+    return buckets.applyInArrow(lambda bucket: _screen(bucket, threshold), f"{schema}, {added}")
 
 
 def _keys(prefixes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,22 +72,34 @@ def _pack(lengths: Broadcast, max_level: int, buckets: int, items: Iterator[pa.R
 
 def _screen(bucket: pa.Table, threshold: Fraction) -> pa.Table:
     postings = np.concatenate([batches.raw_bytes(chunk)[0] for chunk in bucket["postings"].chunks]).view(_POSTING)
-    if bucket["bucket"][0].as_py() >= 0:
-        postings = _with_a_partner(postings, threshold)
-    narrow = dict.fromkeys(BITMAPS[1:], ~postings["is_wide"])
-    return pa.table({name: pa.array(postings[name].copy(), mask=narrow.get(name)) for name in _FIELDS})
-
-
-def _with_a_partner(postings: np.ndarray, threshold: Fraction) -> np.ndarray:
+    postings = postings.take(np.argsort(postings["key"].astype(np.int64) << 32 | postings["size"]))
+    doc_id, part = (postings[name].copy() for name in ITEM)
+    is_screened = bucket["bucket"][0].as_py() >= 0
+
+    # The distance to a posting's closest earlier partner is in the high half, and that one's place in the low.
+    closest = np.full(len(postings), _NO_PARTNER)
+    stays = np.full(len(postings), not is_screened)
+    for a, b, distance in _passing_pairs(postings, threshold) if is_screened else ():
+        stays[a] = stays[b] = True
+        earlier = np.where((doc_id[a] < doc_id[b]) | (doc_id[a] == doc_id[b]) & (part[a] < part[b]), a, b)
+        np.minimum.at(closest, a + b - earlier, distance << 32 | earlier)
+
+    postings, closest = postings[stays], closest[stays]
+    partner = closest & (2**32 - 1)
+    guess = {"distance": closest >> 32, "other_doc_id": doc_id[partner], "other_part": part[partner]}
+    columns = {name: postings[name].copy() for name in _FIELDS} | {"is_screened": np.full(len(postings), is_screened)}
+    nulls = dict.fromkeys(BITMAPS[1:], ~postings["is_wide"]) | dict.fromkeys(guess, closest == _NO_PARTNER)
+    return pa.table({name: pa.array(values, mask=nulls.get(name)) for name, values in (columns | guess).items()})
+
+
+def _passing_pairs(postings: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Sorted by key and size, each posting meets those after it for as long as its length and position allow."""
     least, whole = threshold.as_integer_ratio()
-    postings = postings.take(np.argsort(postings["key"].astype(np.int64) << 32 | postings["size"]))
     key, size, remaining = (postings[name].astype(np.int64) for name in ("key", "size", "remaining"))
     bitmaps = np.array([postings[name] for name in BITMAPS]).view(np.uint64)
     longest_partner = np.minimum(remaining * (least + whole) // least - size, 2**31)
     ends = (key << 32 | size).searchsorted((key << 32) + longest_partner, "right")
 
-    has_partner = np.zeros(len(postings), bool)
     meeting, step = np.arange(len(postings)), 1
     while len(meeting := meeting[meeting + step < ends[meeting]]):
         allowed = (size[meeting] + size[meeting + step]) * (whole - least) // (whole + least)
@@ -92,8 +108,7 @@ def _with_a_partner(postings: np.ndarray, threshold: Fraction) -> np.ndarray:
             b = a + step
             flips = (bitmaps[:, a] ^ bitmaps[:, b]) * (postings["is_wide"][a] & postings["is_wide"][b])
             flips[0] = np.bitwise_xor.reduce(flips)
-            passing = np.bitwise_count(flips).sum(axis=0, dtype=np.int64) <= allowed[close]
-            passing &= remaining[b] * (least + whole) >= (size[a] + size[b]) * least
-            has_partner[a[passing]] = has_partner[b[passing]] = True
+            distance = np.bitwise_count(flips).sum(axis=0, dtype=np.int64)
+            passing = (distance <= allowed[close]) & (remaining[b] * (least + whole) >= (size[a] + size[b]) * least)
+            yield a[passing], b[passing], distance[passing]
         step += 1
-    return postings[has_partner]

@@ -12,6 +12,8 @@ from spillgate.session import session_settings
 from spillgate.sinks.folders import OwnFolder, write_scratch
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Most columns are hashes, for which the writer would build a dictionary only to give it up.
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -39,4 +41,4 @@ class Workspace:
 
 def _write(rows: DataFrame) -> OwnFolder:
     with session_settings(rows.sparkSession, _FREE_SHUFFLES):
-        return write_scratch(rows, compression="zstd")
+        return write_scratch(rows, **_WRITE_OPTIONS)

@@ -29,9 +29,11 @@ from spillgate.operators.joins import salted_join
 ITEM = ["doc_id", "part"]
 OTHER_ITEM = ["other_doc_id", "other_part"]
 BITMAPS = ["bits0", "bits1", "bits2", "bits3"]
+POSTING = ["key", *ITEM, "size", "remaining", *BITMAPS]
 
 FIRST_TURN_ROWS = 8
 TURN_GROWTH = 24
+PARTNERS_PER_TASK = 10_000
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -68,20 +70,47 @@ def earlier_matches(
     turn = F.ceil(F.log(float(TURN_GROWTH), F.greatest(place, F.lit(1.0))))
     entries = work.store(salted_join(postings, lists, ["key"], ITEM).withColumn("turn", turn).drop("count"))
 
-    is_earlier = F.struct(*OTHER_ITEM) < F.struct(*ITEM)
     searching, found = entries.drop("turn"), []
     for number in range((entries.agg(F.max("turn")).first()[0] or 0) + 1):
-        partners = _as_other(entries.where(F.col("turn") == number).drop("turn")).withColumnRenamed("other_key", "key")
+        partners = _as_partners(entries.where(F.col("turn") == number))
         if found:
             searching = work.store(searching.join(found[-1], ITEM, "left_anti"))
-            meetings = salted_join(partners, searching, ["key"], OTHER_ITEM)
+            meetings = salted_join(partners, searching, ["key"], OTHER_ITEM, lane_rows=PARTNERS_PER_TASK)
         else:
             meetings = salted_join(searching, partners, ["key"], ITEM)
-        pairs = meetings.where(_passes_filters(threshold) & is_earlier).select(*ITEM, *OTHER_ITEM).distinct()
-        found.append(work.store(_verified(work.store(pairs), sets, threshold, members)))
+        found.append(work.store(_verified(work.store(_candidates(meetings, threshold)), sets, threshold, members)))
     return reduce(DataFrame.union, found)
 
 
+def screened_matches(
+    suspects: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace, members: Callable[[Column], Column]
+) -> DataFrame:
+    """`earlier_matches` for the stored result of `prefix_screen`.
+
+    Each item first tries its closest partner, which settles nearly all near copies with one pair. Only the
+    rest meet their other partners, and only the lists that were too long to screen take turns.
+    """
+    screened, long_lists = suspects.where("is_screened"), suspects.where("not is_screened").select(*POSTING)
+    searching = screened.where(F.isnotnull("distance"))
+    closest = searching.groupBy(*ITEM).agg(F.min(F.struct("distance", *OTHER_ITEM)).alias("closest"))
+    guesses = work.store(closest.select(*ITEM, "closest.*").where(_other_is_earlier()))
+    found = [work.store(_verified(guesses, sets, threshold, members))]
+
+    meetings = searching.select(*POSTING).join(found[0], ITEM, "left_anti").join(_as_partners(screened), "key")
+    found.append(_verified(work.store(_candidates(meetings, threshold)), sets, threshold, members))
+    if not long_lists.isEmpty():
+        found.append(earlier_matches(long_lists, sets, threshold, work, members))
+    return reduce(DataFrame.union, found)
+
+
+def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    return meetings.where(_passes_filters(threshold) & _other_is_earlier()).select(*ITEM, *OTHER_ITEM).distinct()
+
+
+def _other_is_earlier() -> Column:
+    return F.struct(*OTHER_ITEM) < F.struct(*ITEM)
+
+
 def _passes_filters(threshold: Fraction) -> Column:
     size, other_size = F.col("size"), F.col("other_size")
     total = size + other_size
@@ -106,3 +135,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, members: C
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
+def _as_partners(postings: DataFrame) -> DataFrame:
+    return _as_other(postings.select(*POSTING)).withColumnRenamed("other_key", "key")

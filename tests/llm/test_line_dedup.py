@@ -3,9 +3,8 @@ from fractions import Fraction
 
 import pytest
 
-from spillgate.llm import prefix_screen
+from spillgate.llm import line_dedup, prefix_screen, set_join
 from spillgate.llm.line_dedup import dedup_lines, judge_lines
-from spillgate.operators import joins
 from tests.llm.corpus import by_id, documents, edited, numbered, prose, with_copies, words_of
 from tests.support import tuples
 
@@ -31,7 +30,8 @@ def test_matches_a_comparison_of_all_pairs(spark):
 def test_stays_exact_when_long_lists_are_split_and_counters_collide(spark, monkeypatch):
     monkeypatch.setattr(prefix_screen, "MAX_LIST_ROWS", 30)
     monkeypatch.setattr(prefix_screen, "BUCKET_ROWS", 500)
-    monkeypatch.setattr(joins, "LANE_ROWS", 8)
+    monkeypatch.setattr(set_join, "PARTNERS_PER_TASK", 8)
+    monkeypatch.setattr(line_dedup, "LINES_AT_ONCE", 100)
     rng = random.Random(2)
     base = prose(rng, 110)
     lines = [prose(rng, rng.randrange(3, 12), vocabulary=12) for _ in range(300)]
