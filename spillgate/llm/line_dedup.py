@@ -6,7 +6,8 @@ The work is an exact set-similarity join in which the texts hardly move:
 2. Each line is reduced to a digest, a bitmap and its prefix of rarest words. Of lines with the same
    words only the first goes on, so a line with a billion copies costs one row for each task.
 3. The prefix, length and positional filters leave a few suspect lines (`prefix_screen`).
-4. Only these are fetched, and their Jaccard similarity is verified on the words themselves (`set_join`).
+4. Only these are fetched, and their Jaccard similarity is verified on all their words, each as a
+   64-bit hash (`set_join`).
 """
 
 from collections.abc import Iterator
@@ -64,10 +65,10 @@ def judge_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22)
         lines = batches.map_batches(texts, partial(_describe_texts, rarity, ratio), _LINE)
         firsts = work.store(_first_copies(lines))
         postings = work.store(prefix_screen.suspects(firsts, ratio, counter_bits))
-        contents = work.store(_fetch_lines(texts, postings, work))
-        matches = set_join.screened_matches(postings, contents, ratio, work, _distinct_words)
-        survivors = firsts.join(matches, ITEM, "left_anti")
-        kept = store(survivors.groupBy("doc_id").agg(F.collect_list("part").alias("kept")))
+        matches = set_join.screened_matches(postings, work.store(_fetch_sets(texts, postings, work)), ratio, work)
+        parts = firsts.select(*ITEM).unionByName(matches.select("doc_id", F.col("part").alias("matched")), True)
+        surviving = F.array_except(F.collect_list("part"), F.collect_list("matched")).alias("kept")
+        kept = store(parts.repartition("doc_id").groupBy("doc_id").agg(surviving))
     rarity.unpersist()
     return _rewrite(packed(docs, "doc_id").join(kept.hint("merge"), "doc_id", "left"))
 
@@ -124,17 +125,25 @@ def _first_copies(lines: DataFrame) -> DataFrame:
     return lines.groupBy("digest_high", "digest_low").agg(first).select("first.*")
 
 
-def _fetch_lines(texts: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame:
-    def chosen(lines: Column) -> Column:
-        return F.transform("parts", lambda part: F.struct(part.alias("part"), F.get(lines, part).alias("content")))
-
+def _fetch_sets(texts: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame:
     wanted = work.store(postings.groupBy("doc_id").agg(F.collect_set("part").alias("parts")))
-    holders = attach(texts, wanted, "doc_id", "inner")
-    return holders.select("doc_id", F.inline(bind(F.split("text", "\n"), chosen))).distinct()
+    holders = attach(texts, wanted, "doc_id", "inner").dropDuplicates(["doc_id"])
+    return batches.map_pieces(holders, _sets_of_lines, "doc_id long, part int, members array<long>")
+
 
+def _sets_of_lines(piece: pa.RecordBatch) -> Columns:
+    lines = pc.split_pattern(piece["text"], "\n")
+    firsts = lines.offsets.to_numpy()
+    doc, part = pc.list_parent_indices(piece["parts"]).to_numpy(), piece["parts"].flatten().to_numpy()
+    exists = firsts[doc] + part < firsts[doc + 1]
+    doc, part = doc[exists], part[exists]
 
-def _distinct_words(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(WORD), 0))
+    words, bounds = batches.split_words(lines.values.take(firsts[doc] + part))
+    coded = words.dictionary_encode()
+    entries = np.sort(batches.spread(np.diff(bounds))[0] << 32 | coded.indices.to_numpy())
+    entries = entries[batches.run_starts(entries)]
+    members = batches.hash_strings(coded.dictionary).view(np.int64)[entries & (2**32 - 1)]
+    return piece["doc_id"].take(doc), part, batches.lists_of(members, entries >> 32, len(doc))
 
 
 def _rewrite(rows: DataFrame) -> DataFrame:

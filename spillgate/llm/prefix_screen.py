@@ -22,11 +22,15 @@ from spillgate.llm.set_join import BITMAPS, ITEM
 BUCKET_ROWS = 100_000
 MAX_LIST_ROWS = 10_000
 
-_FIELDS = {"key": "int", "doc_id": "long", "part": "int", "size": "int", "remaining": "int"}
-_FIELDS |= dict.fromkeys(BITMAPS, "long")
+_SUSPECT = (
+    "key int, doc_id long, part int, size int, remaining int, bits0 long, bits1 long, bits2 long, bits3 long,"
+    " is_screened boolean, distance long, other_doc_id long, other_part int"
+)
+# A packed posting. The further bitmaps of the wide ones are packed apart, in the same order.
+_FIELDS = {"key": "<i4", "doc_id": "<i8", "part": "<i4", "size": "<i4", "remaining": "<i4", "bits0": "<i8"}
+_POSTING = np.dtype([*_FIELDS.items(), ("is_wide", "?")])
+_FURTHER = BITMAPS[1:]
 _NO_PARTNER = 2**62
-_PACKED_AS = {"int": "<i4", "long": "<i8"}
-_POSTING = np.dtype([*((name, _PACKED_AS[kind]) for name, kind in _FIELDS.items()), ("is_wide", "?")])
 
 
 def suspects(items: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
@@ -39,10 +43,8 @@ def suspects(items: DataFrame, threshold: Fraction, counter_bits: int) -> DataFr
     lengths = counters.count_levels(items.select("prefix"), lambda prefixes: _keys(prefixes)[0], counter_bits)
     postings = items.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0] or 1
     pack = partial(_pack, lengths, counters.level_of(MAX_LIST_ROWS), ceil(postings / BUCKET_ROWS))
-    buckets = batches.map_batches(items, pack, "bucket long, postings binary").groupBy("bucket")
-    schema = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
-    added = "is_screened boolean, distance long, other_doc_id long, other_part int"
-    return buckets.applyInArrow(lambda bucket: _screen(bucket, threshold), f"{schema}, {added}")
+    buckets = batches.map_batches(items, pack, "bucket long, postings binary, further binary").groupBy("bucket")
+    return buckets.applyInArrow(lambda bucket: _screen(bucket, threshold), _SUSPECT)
 
 
 def _keys(prefixes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,9 +56,10 @@ def _pack(lengths: Broadcast, max_level: int, buckets: int, items: Iterator[pa.R
     """The postings of long lists go to negative buckets, by document."""
     for batch in items:
         described = np.zeros(len(batch), _POSTING)
-        for name in (*ITEM, "size", *BITMAPS):
-            described[name] = batch[name].fill_null(0).to_numpy()
+        for name in (*ITEM, "size", "bits0"):
+            described[name] = batch[name].to_numpy()
         described["is_wide"] = batch[BITMAPS[-1]].is_valid().to_numpy(zero_copy_only=False)
+        further = np.column_stack([batch[name].fill_null(0).to_numpy() for name in _FURTHER])
 
         keys, counts = _keys(batch["prefix"])
         item, place = batches.spread(counts)
@@ -67,19 +70,25 @@ def _pack(lengths: Broadcast, max_level: int, buckets: int, items: Iterator[pa.R
         postings = described.take(item[order])
         postings["key"], postings["remaining"] = keys[order], postings["size"] - place[order]
         starts = batches.run_starts(bucket[order])
-        yield bucket[order[starts]], batches.packed_runs(postings, starts)
+        of_wide = further.take(item[order][postings["is_wide"]], axis=0).ravel()
+        wide_starts = batches.bounds_of(postings["is_wide"])[starts] * len(_FURTHER)
+        yield bucket[order[starts]], batches.packed_runs(postings, starts), batches.packed_runs(of_wide, wide_starts)
 
 
 def _screen(bucket: pa.Table, threshold: Fraction) -> pa.Table:
-    postings = np.concatenate([batches.raw_bytes(chunk)[0] for chunk in bucket["postings"].chunks]).view(_POSTING)
-    postings = postings.take(np.argsort(postings["key"].astype(np.int64) << 32 | postings["size"]))
+    postings, further = (batches.raw_bytes(bucket[name].combine_chunks())[0] for name in ("postings", "further"))
+    postings = postings.view(_POSTING)
+    bitmaps = np.zeros((len(postings), len(BITMAPS)), np.int64)
+    bitmaps[:, 0], bitmaps[postings["is_wide"], 1:] = postings["bits0"], further.view("<i8").reshape(-1, len(_FURTHER))
+    order = np.argsort(postings["key"].astype(np.int64) << 32 | postings["size"])
+    postings, bitmaps = postings.take(order), bitmaps.take(order, axis=0)
     doc_id, part = (postings[name].copy() for name in ITEM)
     is_screened = bucket["bucket"][0].as_py() >= 0
 
     # The distance to a posting's closest earlier partner is in the high half, and that one's place in the low.
     closest = np.full(len(postings), _NO_PARTNER)
     stays = np.full(len(postings), not is_screened)
-    for a, b, distance in _passing_pairs(postings, threshold) if is_screened else ():
+    for a, b, distance in _passing_pairs(postings, bitmaps, threshold) if is_screened else ():
         stays[a] = stays[b] = True
         earlier = np.where((doc_id[a] < doc_id[b]) | (doc_id[a] == doc_id[b]) & (part[a] < part[b]), a, b)
         np.minimum.at(closest, a + b - earlier, distance << 32 | earlier)
@@ -87,26 +96,29 @@ def _screen(bucket: pa.Table, threshold: Fraction) -> pa.Table:
     postings, closest = postings[stays], closest[stays]
     partner = closest & (2**32 - 1)
     guess = {"distance": closest >> 32, "other_doc_id": doc_id[partner], "other_part": part[partner]}
-    columns = {name: postings[name].copy() for name in _FIELDS} | {"is_screened": np.full(len(postings), is_screened)}
-    nulls = dict.fromkeys(BITMAPS[1:], ~postings["is_wide"]) | dict.fromkeys(guess, closest == _NO_PARTNER)
+    columns = {name: postings[name].copy() for name in _FIELDS} | dict(zip(_FURTHER, bitmaps[stays, 1:].T.copy()))
+    columns["is_screened"] = np.full(len(postings), is_screened)
+    nulls = dict.fromkeys(_FURTHER, ~postings["is_wide"]) | dict.fromkeys(guess, closest == _NO_PARTNER)
     return pa.table({name: pa.array(values, mask=nulls.get(name)) for name, values in (columns | guess).items()})
 
 
-def _passing_pairs(postings: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _passing_pairs(
+    postings: np.ndarray, bitmaps: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Sorted by key and size, each posting meets those after it for as long as its length and position allow."""
     least, whole = threshold.as_integer_ratio()
     key, size, remaining = (postings[name].astype(np.int64) for name in ("key", "size", "remaining"))
-    bitmaps = np.array([postings[name] for name in BITMAPS]).view(np.uint64)
+    bitmaps, folded = bitmaps.view(np.uint64), postings["bits0"].astype(np.uint64)
     longest_partner = np.minimum(remaining * (least + whole) // least - size, 2**31)
     ends = (key << 32 | size).searchsorted((key << 32) + longest_partner, "right")
 
     meeting, step = np.arange(len(postings)), 1
     while len(meeting := meeting[meeting + step < ends[meeting]]):
         allowed = (size[meeting] + size[meeting + step]) * (whole - least) // (whole + least)
-        close = np.bitwise_count(bitmaps[0, meeting] ^ bitmaps[0, meeting + step]) <= allowed
+        close = np.bitwise_count(folded[meeting] ^ folded[meeting + step]) <= allowed
         if len(a := meeting[close]):
             b = a + step
-            flips = (bitmaps[:, a] ^ bitmaps[:, b]) * (postings["is_wide"][a] & postings["is_wide"][b])
+            flips = (bitmaps[a] ^ bitmaps[b]).T * (postings["is_wide"][a] & postings["is_wide"][b])
             flips[0] = np.bitwise_xor.reduce(flips)
             distance = np.bitwise_count(flips).sum(axis=0, dtype=np.int64)
             passing = (distance <= allowed[close]) & (remaining[b] * (least + whole) >= (size[a] + size[b]) * least)

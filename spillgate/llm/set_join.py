@@ -15,7 +15,6 @@ So the join works on postings, one for each prefix member of each item:
 The filters only discard pairs that cannot match, and every pair that is reported is verified.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
@@ -50,16 +49,10 @@ def reaches(overlap: Column, total_size: Column, threshold: Fraction) -> Column:
     return overlap.cast("long") * (least + whole) >= total_size.cast("long") * least
 
 
-def earlier_matches(
-    postings: DataFrame,
-    sets: DataFrame,
-    threshold: Fraction,
-    work: Workspace,
-    members: Callable[[Column], Column] = lambda content: content,
-) -> DataFrame:
+def earlier_matches(postings: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """Find every item that is similar to an earlier one, and name one such as `other_doc_id`.
 
-    `sets` has a `content` for each item, from which `members` makes the array of its distinct members.
+    `sets` has the array of distinct `members` of each item.
 
     The postings of a key take turns as partners: a few drawn by hash go first, then ever more. An item
     stops searching at its first verified match. A group of near copies of any size so costs a few
@@ -78,13 +71,12 @@ def earlier_matches(
             meetings = salted_join(partners, searching, ["key"], OTHER_ITEM, lane_rows=PARTNERS_PER_TASK)
         else:
             meetings = salted_join(searching, partners, ["key"], ITEM)
-        found.append(work.store(_verified(work.store(_candidates(meetings, threshold)), sets, threshold, members)))
+        pairs = salted_join(work.store(_candidates(meetings, threshold)), _as_other(sets), OTHER_ITEM, ITEM)
+        found.append(work.store(_verified(pairs, sets, threshold)))
     return reduce(DataFrame.union, found)
 
 
-def screened_matches(
-    suspects: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace, members: Callable[[Column], Column]
-) -> DataFrame:
+def screened_matches(suspects: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """`earlier_matches` for the stored result of `prefix_screen`.
 
     Each item first tries its closest partner, which settles nearly all near copies with one pair. Only the
@@ -93,13 +85,14 @@ def screened_matches(
     screened, long_lists = suspects.where("is_screened"), suspects.where("not is_screened").select(*POSTING)
     searching = screened.where(F.isnotnull("distance"))
     closest = searching.groupBy(*ITEM).agg(F.min(F.struct("distance", *OTHER_ITEM)).alias("closest"))
-    guesses = work.store(closest.select(*ITEM, "closest.*").where(_other_is_earlier()))
-    found = [work.store(_verified(guesses, sets, threshold, members))]
+    guesses = closest.select(*ITEM, "closest.*").where(_other_is_earlier())
+    other_sets = _as_other(sets).hint("merge")
+    found = [work.store(_verified(guesses.join(other_sets, OTHER_ITEM), sets, threshold))]
 
     meetings = searching.select(*POSTING).join(found[0], ITEM, "left_anti").join(_as_partners(screened), "key")
-    found.append(_verified(work.store(_candidates(meetings, threshold)), sets, threshold, members))
+    found.append(_verified(_candidates(meetings, threshold).join(other_sets, OTHER_ITEM), sets, threshold))
     if not long_lists.isEmpty():
-        found.append(earlier_matches(long_lists, sets, threshold, work, members))
+        found.append(earlier_matches(long_lists, sets, threshold, work))
     return reduce(DataFrame.union, found)
 
 
@@ -124,12 +117,12 @@ def _passes_filters(threshold: Fraction) -> Column:
     return length & position & parity
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, members: Callable[[Column], Column]) -> DataFrame:
-    both = salted_join(pairs, _as_other(sets), OTHER_ITEM, ITEM).join(sets.hint("merge"), ITEM)
-    own, other = members(F.col("content")), members(F.col("other_content"))
-    arrays = both.select(*ITEM, "other_doc_id", own.alias("own"), other.alias("other"))
-    similar = reaches(F.size(F.array_intersect("own", "other")), F.size("own") + F.size("other"), threshold)
-    matches = arrays.groupBy(*ITEM).agg(F.min(F.when(similar, F.col("other_doc_id"))).alias("other_doc_id"))
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The items that match in any of their pairs, which come with their `other_members`."""
+    both = pairs.join(sets.hint("merge"), ITEM)
+    overlap = F.size(F.array_intersect("members", "other_members"))
+    similar = reaches(overlap, F.size("members") + F.size("other_members"), threshold)
+    matches = both.groupBy(*ITEM).agg(F.min(F.when(similar, F.col("other_doc_id"))).alias("other_doc_id"))
     return matches.where(F.isnotnull("other_doc_id"))
 
 

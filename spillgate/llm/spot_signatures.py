@@ -140,12 +140,12 @@ def _sets_of(docs: DataFrame, prefixes: DataFrame, work: Workspace) -> DataFrame
 
     wanted = work.store(prefixes.select("doc_id").distinct())
     sets = attach(docs.select("doc_id", "signatures"), wanted, "doc_id", "inner").distinct()
-    content = F.col("signatures").alias("content")
-    return sets.select("doc_id", F.lit(0).alias("part"), content, *map(bitmap, range(len(BITMAPS))))
+    members = F.col("signatures").alias("members")
+    return sets.select("doc_id", F.lit(0).alias("part"), members, *map(bitmap, range(len(BITMAPS))))
 
 
 def _postings(prefixes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Each length partition has an index of its own, which also holds the sets of the partition below."""
     own = length_partition(F.col("size"), threshold)
-    placed = prefixes.join(sets.drop("content"), "doc_id").withColumn("partition", F.explode(F.array(own, own + 1)))
+    placed = prefixes.join(sets.drop("members"), "doc_id").withColumn("partition", F.explode(F.array(own, own + 1)))
     return placed.withColumn("key", F.xxhash64("partition", "signature")).drop("partition", "signature")
