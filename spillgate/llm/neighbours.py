@@ -20,7 +20,9 @@ FIRST_RADIUS = 0.5
 RADIUS_GROWTH = 2.0
 # Half the width of a window, in radii. About here near and far vectors differ most in their collisions.
 HALF_WINDOW = 1.4
-LINES_AT_ONCE = 16
+# A sorted array is cut into at most this many pages, so that a vector's page fits one byte.
+PAGES = 255
+LINES_AT_ONCE = 32
 
 
 def nearest_neighbours(
@@ -77,13 +79,15 @@ class CollisionIndex:
         lengths = _lengths(vectors)
         self._scale = lengths.max()
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (lengths / self._scale) ** 2)])
+        self._rounded = lifted[:, :-1].astype(np.float32)
         self._lines = _random_lines(lines, lifted.shape[1], seed)
 
         projections = self._lines @ lifted.T
         order = np.argsort(projections, axis=1)
         self._sorted = np.take_along_axis(projections, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
-        np.put_along_axis(self._places, order, np.arange(len(vectors))[None], axis=1)
+        self._page_rows = math.ceil(len(vectors) / PAGES)
+        self._pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(vectors))[None] // self._page_rows, axis=1)
 
         # A vector at the radius collides on each line with this chance, and a nearer one more often.
         chance = math.erf(HALF_WINDOW / math.sqrt(2))
@@ -94,7 +98,8 @@ class CollisionIndex:
     def search(self, queries: np.ndarray, own_rows: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """The best rows and their scores for each query, without its own row, which is -1 if it has none."""
         lengths = _lengths(queries)
-        centres = self._lines[:, :-1] @ (queries / lengths[:, None]).T
+        directions = queries / lengths[:, None]
+        centres = self._lines[:, :-1] @ directions.T
         best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
         seen = own_rows[:, None] == np.arange(len(self._vectors))
         radii = dict.fromkeys(range(len(queries)), FIRST_RADIUS)
@@ -102,8 +107,9 @@ class CollisionIndex:
             starts, widths = self._windows(centres[:, list(radii)], np.array(list(radii.values())))
             searching, radii = radii, {}
             for (query, radius), start, width in zip(searching.items(), starts, widths):
-                rows = np.flatnonzero((self._collisions(start, width) >= self._least_collisions) & ~seen[query])
+                rows = np.flatnonzero(self._collides_enough(start, width) & ~seen[query])
                 seen[query, rows] = True
+                rows = self._contenders(directions[query], rows, k)
                 _, scores = best[query] = self._verify(queries[query], rows, best[query], k)
                 cosine = scores[-1] / lengths[query] / self._scale if len(scores) == k else -math.inf
                 distance = math.sqrt(max(0.0, 2 - 2 * cosine))
@@ -112,28 +118,36 @@ class CollisionIndex:
         return best
 
     def _windows(self, centres: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query and line, the first place in its window and the number of places."""
+        """For each query and line, the first page that its window touches and the number of such pages."""
         reach = HALF_WINDOW * radii
         starts = np.array([line.searchsorted(own - reach, "left") for line, own in zip(self._sorted, centres)])
         ends = np.array([line.searchsorted(own + reach, "right") for line, own in zip(self._sorted, centres)])
-        return starts.T.astype(self._places.dtype), (ends - starts).T.astype(self._places.dtype)
+        starts, ends = starts // self._page_rows, -(-ends // self._page_rows)
+        return starts.T.astype(np.uint8), (ends - starts).T.astype(np.uint8)
 
-    def _collisions(self, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
-        counts = np.zeros(self._places.shape[1], np.uint16)
+    def _collides_enough(self, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        counts = np.zeros(self._pages.shape[1], np.uint16)
         for first in range(0, len(starts), LINES_AT_ONCE):
             some = slice(first, first + LINES_AT_ONCE)
-            # Places are unsigned, so one before the window wraps around to a large number.
-            inside = self._places[some] - starts[some, None] < widths[some, None]
+            # Pages are unsigned, so one before the window wraps around to a large number.
+            inside = self._pages[some] - starts[some, None] < widths[some, None]
             counts += inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
-        return counts
+        return counts >= self._least_collisions
 
-    def _verify(self, query: np.ndarray, rows: np.ndarray, best: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(self, direction: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+        """The rows that can be among their best `k`, judged in single precision with room for its rounding."""
         self.verified += len(rows)
+        if len(rows) <= k:
+            return rows
+        cosines = self._rounded.take(rows, axis=0) @ direction.astype(np.float32)
+        rounding = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[cosines >= np.partition(cosines, -k)[-k] - rounding]
+
+    def _verify(self, query: np.ndarray, rows: np.ndarray, best: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a matrix product, einsum gives equal rows exactly equal scores.
         scores = np.concatenate([best[1], np.einsum("ij,j->i", self._vectors[rows], query)])
         rows = np.concatenate([best[0], rows])
-        top = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -math.inf))
-        top = top[np.lexsort((rows[top], -scores[top]))[:k]]
+        top = np.lexsort((rows, -scores))[:k]
         return rows[top], scores[top]
 
 
