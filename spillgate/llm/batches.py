@@ -78,7 +78,9 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     data, bounds = raw_bytes(strings)
     starts, sizes = bounds[:-1], np.diff(bounds)
     eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
-    hashes = scramble(eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.view(np.uint64)
+    hashes = eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
+    hashes += sizes.view(np.uint64)
 
     longer = np.flatnonzero(sizes > 8)
     owner, step = spread((sizes[longer] - 1) // 8)
@@ -90,9 +92,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64: a permutation of the unsigned 64-bit numbers that mixes all bits."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Counts keys over a whole table in a fixed number of hashed counters, small enough to broadcast."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,18 +23,18 @@ def count_levels(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], bit
     shard_size, [column] = 2**bits // SHARDS, rows.columns
 
     def count(arriving: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(2**bits, np.int64)
+        counts = np.zeros(2**bits, np.uint32)
         for piece in batches.pieces(arriving, column):
-            np.add.at(counts, _counter(keys_of(piece[column]), len(counts)), 1)
+            np.add.at(counts, _counter(keys_of(piece[column]), len(counts)), np.uint32(1))
         for shard, own in enumerate(counts.reshape(SHARDS, shard_size)):
             used = np.flatnonzero(own)
             yield [shard], [used.astype(np.int32).tobytes()], [own[used].tobytes()]
 
     def add_up(arriving: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals: dict[int, np.ndarray] = {}
+        totals = defaultdict(lambda: np.zeros(shard_size, np.int64))
         for row in (row for batch in arriving for row in batch.to_pylist()):
-            own = totals.setdefault(row["shard"], np.zeros(shard_size, np.int64))
-            own[np.frombuffer(row["counters"], np.int32)] += np.frombuffer(row["counts"], np.int64)
+            own = totals[row["shard"]]
+            own[np.frombuffer(row["counters"], np.int32)] += np.frombuffer(row["counts"], np.uint32)
         for shard, own in totals.items():
             yield [shard], [level_of(own).tobytes()]
 

@@ -70,7 +70,8 @@ def judge_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 22)
         surviving = F.array_except(F.collect_list("part"), F.collect_list("matched")).alias("kept")
         kept = store(parts.repartition("doc_id").groupBy("doc_id").agg(surviving))
     rarity.unpersist()
-    return _rewrite(packed(docs, "doc_id").join(kept.hint("merge"), "doc_id", "left"))
+    # A hash join holds only the line numbers, where a merge join would sort the texts.
+    return _rewrite(packed(docs, "doc_id").join(kept.hint("shuffle_hash"), "doc_id", "left"))
 
 
 def _hashed_words(texts: pa.Array) -> np.ndarray:

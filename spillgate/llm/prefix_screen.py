@@ -63,8 +63,11 @@ def _pack(lengths: Broadcast, max_level: int, buckets: int, items: Iterator[pa.R
 
         keys, counts = _keys(batch["prefix"])
         item, place = batches.spread(counts)
+        levels = counters.look_up(lengths.value, keys)
+        has_company = levels > counters.level_of(1)
+        keys, item, place, levels = (values[has_company] for values in (keys, item, place, levels))
         scattered = (batches.scramble(described["doc_id"].astype(np.uint64)) % buckets).astype(np.int64)
-        bucket = np.where(counters.look_up(lengths.value, keys) > max_level, -1 - scattered[item], keys % buckets)
+        bucket = np.where(levels > max_level, -1 - scattered[item], keys % buckets)
 
         order = np.argsort(bucket)
         postings = described.take(item[order])
