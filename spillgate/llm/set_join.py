@@ -33,6 +33,7 @@ POSTING = ["key", *ITEM, "size", "remaining", *BITMAPS]
 FIRST_TURN_ROWS = 8
 TURN_GROWTH = 24
 PARTNERS_PER_TASK = 10_000
+SECOND_TRY_SHARE = 1 / 16
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -79,8 +80,9 @@ def earlier_matches(postings: DataFrame, sets: DataFrame, threshold: Fraction, w
 def screened_matches(suspects: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """`earlier_matches` for the stored result of `prefix_screen`.
 
-    Each item first tries its closest partner, which settles nearly all near copies with one pair. Only the
-    rest meet their other partners, and only the lists that were too long to screen take turns.
+    Each item first tries its closest partner, which settles most near copies with one pair. The rest try
+    a share of their partners, drawn by hash, and only those still without a match meet all the others.
+    Lists that were too long to screen take turns.
     """
     screened, long_lists = suspects.where("is_screened"), suspects.where("not is_screened").select(*POSTING)
     searching = screened.where(F.isnotnull("distance"))
@@ -89,8 +91,11 @@ def screened_matches(suspects: DataFrame, sets: DataFrame, threshold: Fraction,
     other_sets = _as_other(sets).hint("merge")
     found = [work.store(_verified(guesses.join(other_sets, OTHER_ITEM), sets, threshold))]
 
-    meetings = searching.select(*POSTING).join(found[0], ITEM, "left_anti").join(_as_partners(screened), "key")
-    found.append(_verified(_candidates(meetings, threshold).join(other_sets, OTHER_ITEM), sets, threshold))
+    is_drawn = hash_fraction(*ITEM) < SECOND_TRY_SHARE
+    for partners in (screened.where(is_drawn), screened.where(~is_drawn)):
+        searching = work.store(searching.select(*POSTING).join(found[-1], ITEM, "left_anti"))
+        pairs = _candidates(searching.join(_as_partners(partners), "key"), threshold)
+        found.append(work.store(_verified(pairs.join(other_sets, OTHER_ITEM), sets, threshold)))
     if not long_lists.isEmpty():
         found.append(earlier_matches(long_lists, sets, threshold, work))
     return reduce(DataFrame.union, found)
