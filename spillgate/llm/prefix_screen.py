@@ -21,10 +21,11 @@ from spillgate.llm.set_join import BITMAPS, ITEM
 
 BUCKET_ROWS = 100_000
 MAX_LIST_ROWS = 10_000
+LANE_MEMBERS = 2**20
 
 _SUSPECT = (
     "key int, doc_id long, part int, size int, remaining int, bits0 long, bits1 long, bits2 long, bits3 long,"
-    " is_screened boolean, distance long, other_doc_id long, other_part int"
+    " is_screened boolean, lanes int, distance long, other_doc_id long, other_part int"
 )
 # A packed posting. The further bitmaps of the wide ones are packed apart, in the same order.
 _FIELDS = {"key": "<i4", "doc_id": "<i8", "part": "<i4", "size": "<i4", "remaining": "<i4", "bits0": "<i8"}
@@ -38,13 +39,15 @@ def suspects(items: DataFrame, threshold: Fraction, counter_bits: int) -> DataFr
 
     Keys with over `MAX_LIST_ROWS` postings, which would swell a bucket, are scattered and passed on whole, with
     `is_screened` false. Of the others, one that passes with earlier postings names the item of the closest as
-    `other_doc_id` and `other_part`, with the `distance` of their bitmaps.
+    `other_doc_id` and `other_part`, with the `distance` of their bitmaps. `lanes` says into how many shares of
+    about `LANE_MEMBERS` members the sets of the key's suspects divide.
     """
     lengths = counters.count_levels(items.select("prefix"), lambda prefixes: _keys(prefixes)[0], counter_bits)
     postings = items.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0] or 1
     pack = partial(_pack, lengths, counters.level_of(MAX_LIST_ROWS), ceil(postings / BUCKET_ROWS))
     buckets = batches.map_batches(items, pack, "bucket long, postings binary, further binary").groupBy("bucket")
-    return buckets.applyInArrow(lambda bucket: _screen(bucket, threshold), _SUSPECT)
+    screen = partial(_screen, threshold, LANE_MEMBERS)
+    return buckets.applyInArrow(lambda bucket: screen(bucket), _SUSPECT)
 
 
 def _keys(prefixes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +81,7 @@ def _pack(lengths: Broadcast, max_level: int, buckets: int, items: Iterator[pa.R
         yield bucket[order[starts]], batches.packed_runs(postings, starts), batches.packed_runs(of_wide, wide_starts)
 
 
-def _screen(bucket: pa.Table, threshold: Fraction) -> pa.Table:
+def _screen(threshold: Fraction, lane_members: int, bucket: pa.Table) -> pa.Table:
     postings, further = (batches.raw_bytes(bucket[name].combine_chunks())[0] for name in ("postings", "further"))
     postings = postings.view(_POSTING)
     bitmaps = np.zeros((len(postings), len(BITMAPS)), np.int64)
@@ -101,10 +104,16 @@ def _screen(bucket: pa.Table, threshold: Fraction) -> pa.Table:
     guess = {"distance": closest >> 32, "other_doc_id": doc_id[partner], "other_part": part[partner]}
     columns = {name: postings[name].copy() for name in _FIELDS} | dict(zip(_FURTHER, bitmaps[stays, 1:].T.copy()))
     columns["is_screened"] = np.full(len(postings), is_screened)
+    columns["lanes"] = _lanes(postings, lane_members)
     nulls = dict.fromkeys(_FURTHER, ~postings["is_wide"]) | dict.fromkeys(guess, closest == _NO_PARTNER)
     return pa.table({name: pa.array(values, mask=nulls.get(name)) for name, values in (columns | guess).items()})
 
 
+def _lanes(postings: np.ndarray, lane_members: int) -> np.ndarray:
+    _, lists = np.unique(postings["key"], return_inverse=True)
+    return np.ceil(np.bincount(lists, postings["size"]) / lane_members).astype(np.int32)[lists]
+
+
 def _passing_pairs(
     postings: np.ndarray, bitmaps: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -18,7 +18,7 @@ The filters only discard pairs that cannot match, and every pair that is reporte
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillgate.functions.columns import hash_fraction
@@ -33,7 +33,6 @@ POSTING = ["key", *ITEM, "size", "remaining", *BITMAPS]
 FIRST_TURN_ROWS = 8
 TURN_GROWTH = 24
 PARTNERS_PER_TASK = 10_000
-SECOND_TRY_SHARE = 1 / 16
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -78,27 +77,51 @@ def earlier_matches(postings: DataFrame, sets: DataFrame, threshold: Fraction, w
 
 
 def screened_matches(suspects: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """`earlier_matches` for the stored result of `prefix_screen`.
+    """The items that are similar to an earlier one, some more than once, from the stored result of `prefix_screen`.
 
-    Each item first tries its closest partner, which settles most near copies with one pair. The rest try
-    a share of their partners, drawn by hash, and only those still without a match meet all the others.
-    Lists that were too long to screen take turns.
+    Each item first tries its closest partner, which settles most near copies with one pair. The rest go
+    through their other partners until one matches. Lists that were too long to screen take turns.
     """
     screened, long_lists = suspects.where("is_screened"), suspects.where("not is_screened").select(*POSTING)
     searching = screened.where(F.isnotnull("distance"))
     closest = searching.groupBy(*ITEM).agg(F.min(F.struct("distance", *OTHER_ITEM)).alias("closest"))
     guesses = closest.select(*ITEM, "closest.*").where(_other_is_earlier())
-    other_sets = _as_other(sets).hint("merge")
-    found = [work.store(_verified(guesses.join(other_sets, OTHER_ITEM), sets, threshold))]
-
-    is_drawn = hash_fraction(*ITEM) < SECOND_TRY_SHARE
-    for partners in (screened.where(is_drawn), screened.where(~is_drawn)):
-        searching = work.store(searching.select(*POSTING).join(found[-1], ITEM, "left_anti"))
-        pairs = _candidates(searching.join(_as_partners(partners), "key"), threshold)
-        found.append(work.store(_verified(pairs.join(other_sets, OTHER_ITEM), sets, threshold)))
+    settled = work.store(_verified(guesses.join(_as_other(sets).hint("merge"), OTHER_ITEM), sets, threshold))
+
+    unsettled = searching.select(*POSTING, "lanes").join(settled, ITEM, "left_anti")
+    found = [settled, _match_at_venues(unsettled, screened, sets, threshold, work)]
     if not long_lists.isEmpty():
         found.append(earlier_matches(long_lists, sets, threshold, work))
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, (items.select(*ITEM) for items in found))
+
+
+def _match_at_venues(
+    searching: DataFrame, screened: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace
+) -> DataFrame:
+    """The items of the `searching` postings that match any earlier item of their screened lists.
+
+    Items on the fringe of a group of near copies pass the filters with much of the group, so no pairs are
+    made. The sets go to a venue instead, where a semi join stops each item at its first match. A list's
+    venue is the least hash of its searching items. Lists with much the same items so share one, and a set
+    travels once for each venue, not for each key or pair. A list's partners are dealt over its `lanes`.
+    """
+    least_hash = F.min(F.xxhash64(*ITEM)).over(Window.partitionBy("key"))
+    searching = work.store(searching.withColumn("venue", F.xxhash64(least_hash, "lanes")))
+    venues = searching.groupBy("key").agg(F.min("venue").alias("venue"), F.min("lanes").alias("lanes"))
+
+    is_candidate = (F.col("key") == F.col("other_key")) & _other_is_earlier() & _passes_filters(threshold)
+    wanted = _as_other(screened.select(*POSTING)).join(searching.hint("shuffle_hash"), is_candidate, "left_semi")
+    partners = wanted.toDF(*POSTING).join(venues.hint("shuffle_hash"), "key")
+
+    def with_sets(postings: DataFrame, lane: Column) -> DataFrame:
+        items = postings.select(*ITEM, "size", *BITMAPS, "venue", "lanes").repartition(*ITEM).distinct()
+        return items.hint("shuffle_hash").join(sets, ITEM).withColumn("lane", lane)
+
+    seekers = with_sets(searching, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    others = _as_other(with_sets(partners, F.pmod(F.xxhash64(*ITEM), "lanes").cast("int")))
+    meet = (F.col("venue") == F.col("other_venue")) & (F.col("lane") == F.col("other_lane"))
+    is_match = F.when(_other_is_earlier() & _may_be_similar(threshold), _is_similar(threshold))
+    return seekers.join(others.hint("merge"), meet & is_match, "left_semi")
 
 
 def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -106,10 +129,17 @@ def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _other_is_earlier() -> Column:
-    return F.struct(*OTHER_ITEM) < F.struct(*ITEM)
+    doc_id, part, other_doc_id, other_part = map(F.col, [*ITEM, *OTHER_ITEM])
+    return (other_doc_id < doc_id) | (other_doc_id == doc_id) & (other_part < part)
 
 
 def _passes_filters(threshold: Fraction) -> Column:
+    position = reaches(F.least("remaining", "other_remaining"), F.col("size") + F.col("other_size"), threshold)
+    return position & _may_be_similar(threshold)
+
+
+def _may_be_similar(threshold: Fraction) -> Column:
+    """The length and bitmap filters, which hold for two items under whichever key they meet."""
     size, other_size = F.col("size"), F.col("other_size")
     total = size + other_size
     flips = [F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in BITMAPS]
@@ -117,18 +147,19 @@ def _passes_filters(threshold: Fraction) -> Column:
     least_difference = F.coalesce(sum(map(F.bit_count, quarters)), F.bit_count(flips[0]))
 
     length = reaches(F.least(size, other_size), total, threshold)
-    position = reaches(F.least("remaining", "other_remaining"), total, threshold)
     parity = reaches(F.shiftright(total - least_difference, 1), total, threshold)
-    return length & position & parity
+    return length & parity
+
+
+def _is_similar(threshold: Fraction) -> Column:
+    overlap = F.size(F.array_intersect("members", "other_members"))
+    return reaches(overlap, F.size("members") + F.size("other_members"), threshold)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The items that match in any of their pairs, which come with their `other_members`."""
-    both = pairs.join(sets.hint("merge"), ITEM)
-    overlap = F.size(F.array_intersect("members", "other_members"))
-    similar = reaches(overlap, F.size("members") + F.size("other_members"), threshold)
-    matches = both.groupBy(*ITEM).agg(F.min(F.when(similar, F.col("other_doc_id"))).alias("other_doc_id"))
-    return matches.where(F.isnotnull("other_doc_id"))
+    partner = F.min(F.when(_is_similar(threshold), F.col("other_doc_id"))).alias("other_doc_id")
+    return pairs.join(sets.hint("merge"), ITEM).groupBy(*ITEM).agg(partner).where(F.isnotnull("other_doc_id"))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -40,6 +40,20 @@ def test_stays_exact_when_long_lists_are_split_and_counters_collide(spark, monke
     assert by_id(judged.drop("row")) == brute_force(texts, Fraction(7, 10))
 
 
+def test_finds_a_match_that_is_not_the_closest_by_bitmap_in_any_lane(spark, monkeypatch):
+    # Lines this long fill their bitmaps, which then say little about who is closest.
+    monkeypatch.setattr(prefix_screen, "LANE_MEMBERS", 10_000)
+    rng = random.Random(3)
+    lines = []
+    for number in range(40):
+        replaced = set(rng.sample(range(2000), rng.randrange(90, 160)))
+        lines.append(" ".join(f"w{place}-{number}" if place in replaced else f"w{place}" for place in range(2000)))
+    texts = numbered(lines)
+    expected = brute_force(texts, Fraction(4, 5))
+    assert 5 < sum(removed for *_, removed in expected.values()) < 35
+    assert by_id(judge_lines(documents(spark, texts.items())).drop("row")) == expected
+
+
 def test_boundaries_null_ids_repeated_rows_and_other_columns(spark):
     rows = [
         (1, "a b c d\n\nd c b a a"),
