@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,39 @@ def matching(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFr
     return null_safe_join(rows, F.broadcast(wanted.distinct()) if is_small(keys) else wanted, columns, "left_semi")
 
 
+def _current_parts(folder: Folder, label: str, after: float = -1, before: float = float("inf")) -> dict[int, Folder]:
+    """The parts that hold each batch between two others once, by the first batch they cover, latest first.
+
+    A batch's own part is `<label>=N`, and `merged=N/since=M` stands for all parts from M to N.
+    """
+    named = [name.partition("=") for name in folder.names()]
+    own, merged = ({int(number) for name, _, number in named if name == kind} for kind in (label, "merged"))
+    parts = {}
+    for number in sorted(own | merged, reverse=True):
+        if after < number < before and number in merged:
+            [before] = (folder / f"merged={number}").numbers("since")
+            parts[before] = folder / f"merged={number}/since={before}"
+        elif after < number < before:
+            parts[number] = folder / f"{label}={number}"
+    return parts
+
+
+def _latest_tier(parts: dict[int, Folder]) -> tuple[dict[int, Folder], int]:
+    """The latest two parts, the next ones while they are not much larger than those together, and their bytes."""
+    taken, size = {}, 0
+    for since, part in parts.items():
+        if len(taken) >= 2 and part.size() > 2 * size:
+            break
+        taken[since], size = part, size + part.size()
+    return taken, size
+
+
+def _write_merged(rows: DataFrame, folder: Folder, since: int, until: int) -> OwnFolder:
+    staged = (folder / "_staging").fresh("merge")
+    rows.write.parquet(f"{staged.path}/since={since}")
+    return staged.move_to(folder / f"merged={until}")
+
+
 class KeyedTable:
     """A table with one row for each key, in which batches insert, update and remove rows.
 
@@ -82,30 +116,17 @@ class KeyedTable:
         whole = max((n for n in self.folder.numbers("whole") if n < before), default=None)
         if whole is None:
             return None, {}
-        merged, parts = self.folder.numbers("merged"), {}
-        for number in sorted(merged + self.folder.numbers("changes"), reverse=True):
-            if whole < number < before and number in merged:
-                [before] = (self.folder / f"merged={number}").numbers("since")
-                parts[before] = self.folder / f"merged={number}/since={before}"
-            elif whole < number < before:
-                parts[number] = self.folder / f"changes={number}"
-        return self.folder / f"whole={whole}", parts
+        return self.folder / f"whole={whole}", _current_parts(self.folder, "changes", whole, before)
 
     def _compact(self, batch: int, changes: DataFrame, whole: Folder, earlier: dict[int, Folder]) -> None:
-        taken, size = {}, 0
-        for since, part in earlier.items():
-            if len(taken) >= 2 and part.size() > 2 * size:
-                break
-            taken[since], size = part, size + part.size()
+        taken, size = _latest_tier(earlier)
         if taken:
             changes = changes.unionByName(self._changes(taken.values()))
 
         if taken == earlier and (not taken or whole.size() <= 2 * size):
             written = publish(self._overlay(whole.read(self.schema), changes), self.folder, f"whole={batch}")
         else:
-            staged = (self.folder / "_staging").fresh("merge")
-            self._newest(changes).write.parquet(f"{staged.path}/since={min(taken)}")
-            written = staged.move_to(self.folder / f"merged={batch}")
+            written = _write_merged(self._newest(changes), self.folder, min(taken), batch)
         # What this batch has read stays, since it is read again if the batch is repeated.
         needed = [f"{part.path}/" for part in (whole, *earlier.values())]
         for outdated in [own for own in self._written if not any(path.startswith(f"{own.path}/") for path in needed)]:
@@ -166,12 +187,17 @@ class DayIndex:
     A batch opens only the days that it touches, so its cost does not grow with the history. Unlike
     state behind a watermark, the index still takes a record that is months late. Days are numbered
     from the epoch.
+
+    Once a day has `max_parts` parts, the next batch to touch it merges the latest ones as `KeyedTable` does.
+    Rows keep their `batch`, so merging changes no result. Rows that `read` gave must be used before `add`.
     """
 
-    def __init__(self, folder: Folder, schema: str, time_column: str):
+    def __init__(self, folder: Folder, schema: str, time_column: str, max_parts: int = 16):
         self.folder = folder
         self.schema = schema
         self.time_column = time_column
+        self.max_parts = max_parts
+        self._written: dict[Folder, OwnFolder] = {}
 
     def days(self) -> list[int]:
         """The days that have rows."""
@@ -191,16 +217,36 @@ class DayIndex:
         for number in days:
             target = self.folder / f"day={number}/batch={batch}"
             if not target.exists():
-                (staged / f"day={number}").move_to(target)
+                self._merge(self.folder / f"day={number}", batch)
+                self._written[target] = (staged / f"day={number}").move_to(target)
         staged.remove()
         return days
 
     def read(self, days: Iterable[int], before: int | None = None) -> DataFrame:
         """The rows of these days with the `batch` that added them: all, or those before a batch."""
-        spark = self.folder.spark
-        schema = f"{self.schema}, batch bigint"
-        paths = [f"{self.folder.path}/day={number}" for number in sorted(set(days) & set(self.days()))]
-        if not paths or before == 0:
-            return no_rows(spark, schema)
-        rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).drop("day")
+        folders = (self.folder / f"day={number}" for number in sorted(set(days) & set(self.days())))
+        parts = (part for day in folders for part in _current_parts(day, "batch").items())
+        rows = self._rows([part for since, part in parts if before is None or since < before])
         return rows if before is None else rows.where(F.col("batch") < before)
+
+    def _rows(self, parts: Sequence[Folder]) -> DataFrame:
+        """A merged part holds `batch` as a column, and any other in its name."""
+        spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
+        tables = []
+        for kind in ("batch=", "since="):
+            if paths := [part.path for part in parts if part.path.rpartition("/")[2].startswith(kind)]:
+                rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+                tables.append(rows.drop("day", "merged", "since"))
+        return reduce(DataFrame.unionByName, tables) if tables else no_rows(spark, schema)
+
+    def _merge(self, day: Folder, batch: int) -> None:
+        """Only batches before this one are merged, as they are never repeated."""
+        if batch < self.max_parts or (day / f"merged={batch - 1}").exists():
+            return
+        parts = _current_parts(day, "batch", before=batch)
+        if len(parts) >= self.max_parts:
+            taken, _ = _latest_tier(parts)
+            merged = _write_merged(self._rows(list(taken.values())).hint("rebalance"), day, min(taken), batch - 1)
+            self._written[merged / f"since={min(taken)}"] = merged
+            for part in self._written.keys() & set(taken.values()):
+                self._written.pop(part).remove()

@@ -109,3 +109,16 @@ def test_a_day_index_opens_only_the_days_asked_for(spark, folder):
     assert tuples(index.read([first]), "batch") == [(0,), (1,)]
     assert tuples(index.read([first], before=1), "batch") == [(0,)]
     assert all(f"day={first}/" in file for file in index.read([first]).inputFiles())
+
+
+def test_a_day_index_merges_its_parts_and_removes_only_those_of_the_same_run(spark, folder):
+    row = spark.range(1).select(F.lit(START).alias("ts"))
+    for batches in ([0, 1], [1, 2, 3, 3, 4, 5, 6]):
+        index = DayIndex(folder, "ts timestamp", "ts", max_parts=3)
+        for batch in batches:
+            [day] = index.add(batch, row)
+
+    assert tuples(index.read([day]), "batch") == [(batch,) for batch in range(7)]
+    assert tuples(index.read([day], before=2), "batch") == [(0,), (1,)]
+    assert len(index.read([day]).inputFiles()) == 3
+    assert (folder / f"day={day}").names() == ["batch=0", "batch=1", "batch=5", "batch=6", "merged=4"]
