@@ -25,15 +25,23 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+
 
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.2, min_share_in_article: float = 0.7
+    pages: DataFrame,
+    min_pages: int = 3,
+    min_share: float = 0.2,
+    min_share_in_article: float = 0.7,
+    enough_pages: int = 5,
+    enough_pages_in_article: int = 10_000,
 ) -> DataFrame:
     """Return for each row `page_id`, `url`, the main `text` of its `html`, and `n_template_blocks` deleted.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks are
     joined by line feeds. A subtree belongs to the template if it is on at least `min_pages` different pages
-    of the host and on `min_share` of them. Where a page marks its article, only what is inside is left to
-    judge, and that needs `min_share_in_article`, since articles also quote each other. Pages with the same
-    text count as one, so copies of an article do not make it a template.
+    of the host, and either on `min_share` of them or on `enough_pages`, however large the host. Where a page
+    marks its article, only what is inside is left to judge, and that needs `min_share_in_article` or
+    `enough_pages_in_article`, since articles also quote each other.
+
+    Pages with the same text count as one, so copies of an article do not make it a template. Copies under
+    changing adverts do differ, so pages that would be left without text do not count towards enough pages.
 
     Null or textless HTML gives an empty text. A page whose URL has no host belongs to no site. Ids are only
     passed through, so they may be null or repeat.
@@ -45,19 +53,24 @@ def extract_main_text(
     with Workspace() as work:
         sited = parsed.where(F.isnotnull("host") & (F.size("subtrees") > 0))
         distinct = work.store(sited.select("host", "page", "is_marked", "subtrees").dropDuplicates(["host", "page"]))
-        subtrees = distinct.select("host", "page", "is_marked", F.inline("subtrees"))
+        sized = distinct.withColumn("n_blocks", F.array_max("subtrees.end"))
+        subtrees = sized.select("host", "page", "is_marked", "n_blocks", F.inline("subtrees"))
         held = distinct.select("host", F.explode(F.array_distinct("subtrees.hash")).alias("hash"))
         counts = held.groupBy("host", "hash").agg(F.count("*").alias("pages"))
         recurring = work.store(counts.where(F.col("pages") >= min_pages))
         sites = distinct.groupBy("host").agg(F.count("*").alias("site_pages"))
 
         share = (F.col("pages") / F.col("site_pages")).alias("share")
-        shares = salted_join(recurring, sites, ["host"], ["hash"]).select("host", "hash", share)
-        common = work.store(shares.where(F.col("share") >= min(min_share, min_share_in_article)))
-        needed = F.when(F.col("is_marked"), min_share_in_article).otherwise(min_share)
-        template = salted_join(subtrees, common, ["host", "hash"], ["page"]).where(F.col("share") >= needed)
-        blocks = template.select("page", F.explode(F.sequence("start", F.col("end") - 1)).alias("block"))
-        deleted = store(blocks.groupBy("page").agg(F.collect_set("block").alias("deleted")))
+        shares = salted_join(recurring, sites, ["host"], ["hash"]).select("host", "hash", "pages", share)
+        may_have_share = F.col("share") >= min(min_share, min_share_in_article)
+        may_have_count = F.col("pages") >= min(enough_pages, enough_pages_in_article)
+        common = work.store(shares.where(may_have_share | may_have_count))
+
+        has_share = F.col("share") >= F.when(F.col("is_marked"), min_share_in_article).otherwise(min_share)
+        has_count = F.col("pages") >= F.when(F.col("is_marked"), enough_pages_in_article).otherwise(enough_pages)
+        suspects = work.store(salted_join(subtrees, common, ["host", "hash"], ["page"]).where(has_share | has_count))
+        template = _without_emptied_pages(suspects, work).where(has_share | has_count)
+        deleted = store(_deleted_blocks(template).drop("n_blocks"))
 
     gone = F.coalesce("deleted", F.array())
     kept = F.array_except(F.transform("blocks", lambda _, number: number), gone)
@@ -74,6 +87,20 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def _deleted_blocks(subtrees: DataFrame) -> DataFrame:
+    blocks = subtrees.select("page", "n_blocks", F.explode(F.sequence("start", F.col("end") - 1)).alias("block"))
+    return blocks.groupBy("page", "n_blocks").agg(F.collect_set("block").alias("deleted"))
+
+
+def _without_emptied_pages(suspects: DataFrame, work: Workspace) -> DataFrame:
+    """The same subtrees, with `pages` less those that consist of suspects alone."""
+    emptied = _deleted_blocks(suspects).where(F.size("deleted") == F.col("n_blocks"))
+    on_emptied = suspects.join(emptied, "page", "left_semi")
+    counts = work.store(on_emptied.groupBy("host", "hash").agg(F.count_distinct("page").alias("emptied")))
+    counted = salted_join(suspects, counts, ["host", "hash"], ["page"], "left")
+    return counted.withColumn("pages", F.col("pages") - F.coalesce("emptied", F.lit(0)))
+
+
 def _read_pages(piece: pa.RecordBatch) -> Columns:
     pages = [read_page(html.decode(errors="replace")) for html in piece["html"].fill_null(b"").to_pylist()]
     return piece["page_id"], piece["url"], *map(list, zip(*pages))

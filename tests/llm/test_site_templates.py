@@ -74,3 +74,36 @@ def test_articles_keep_quotes_and_copies_but_lose_a_notice_on_nearly_all(spark):
         *((number, f"Story {number}" + "\nA much quoted line" * (number < 4)) for number in range(10)),
         *[(20, "One story")] * 5,
     ]
+
+
+def test_templates_on_a_small_share_of_a_large_host_go(spark):
+    # Made-up pages, in sections that each hold 3 to 10% of them.
+    sizes = [12, 16, 20, 24, 28, 32, 36, 32, 40, 40, 40, 40, 40]
+    sections = [section for section, size in enumerate(sizes) for _ in range(size)]
+
+    def page(number, section):
+        story = f"<div><p>Story {number}{'<p>A quoted line' * (number < 4)}</div>"
+        return f"<div>Notice {section}</div><div>Offer {number % 25}</div>{story}<div>Imprint {section}</div>"
+
+    site = [(number, f"http://large.example/{number}", page(number, part)) for number, part in enumerate(sections)]
+    assert texts(spark, [*site, (400, "http://other.example/", page(400, 0))]) == [
+        *((number, f"Story {number}" + "\nA quoted line" * (number < 4)) for number in range(400)),
+        (400, "Notice 0\nOffer 0\nStory 400\nImprint 0"),
+    ]
+
+
+def test_copies_of_a_story_under_changing_adverts_keep_the_story(spark):
+    # Made-up pages; the last twenty differ only in their advert.
+    stories = [f"Story {min(number, 300)}" for number in range(320)]
+    site = [(n, "http://large.example/", f"<div>Offer {n % 20}</div><p>{story}") for n, story in enumerate(stories)]
+    assert texts(spark, site) == list(enumerate(stories))
+
+
+def test_articles_need_a_higher_count(spark):
+    # Made-up articles; a fifth have the notice and a fiftieth the quote.
+    notice, quote = "if(id % 5 = 0, '<p>Subscribe today', '')", "if(id % 50 = 1, '<p>A quoted line', '')"
+    html = f"concat('<article><p>Story ', id, {notice}, {quote}) as html"
+    pages = spark.range(50_000).selectExpr("id as page_id", "'http://news.example/' as url", html)
+    assert tuples(extract_main_text(pages).where("page_id < 100"), "page_id", "text") == [
+        (number, f"Story {number}" + "\nA quoted line" * (number % 50 == 1)) for number in range(100)
+    ]
