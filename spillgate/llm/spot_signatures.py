@@ -31,12 +31,15 @@ ANCHORS = tuple(
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = 3, distance: int = 1) -> Column:
+def spot_signatures(
+    text: Column, anchors: Sequence[str] = ANCHORS, chain: int = 3, distance: int = 1, long_run: int = 12
+) -> Column:
     """The sorted, distinct 64-bit signatures of a whole text.
 
     Words are lower-cased runs of letters and digits. A chain takes every `distance`-th content word after
     its anchor, `chain` of them, or fewer at the end of the text. The start of the text is an anchor too.
-    A text without any common word gets a chain at every word, so that it can still be told from others.
+    A run without a common word gets a chain at every word if it has `long_run` words or is the whole text,
+    so that lists and other languages can still be told apart, whatever anchors stand around them.
     A null text, or one without words, has no signatures.
     """
 
@@ -45,13 +48,17 @@ def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int =
         return F.xxhash64(anchor, *links)
 
     def of_words(words: Column) -> Column:
-        spots = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*anchors), place)))
+        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*anchors), place)))
+        # Before the n-th anchor at place p lie p - n content words.
+        spots = F.transform(places, lambda place, n: place - n)
 
         def of_content(content: Column) -> Column:
-            # Before the n-th anchor at place p lie p - n content words.
-            anchored = F.transform(spots, lambda place, n: signature(F.get(words, place), content, place - n))
-            starts = F.when(F.size(content) == F.size(words), content).otherwise(F.slice(content, 1, 1))
-            return F.concat(anchored, F.transform(starts, lambda _, place: signature(F.lit(""), content, place)))
+            def of_spots(spots: Column) -> Column:
+                anchored = F.transform(spots, lambda spot, n: signature(F.get(words, spot + n), content, spot))
+                starts = _unanchored_starts(spots, F.size(content), F.least(F.size(words), F.lit(long_run)))
+                return F.concat(anchored, F.transform(starts, lambda start: signature(F.lit(""), content, start)))
+
+            return bind(spots, of_spots)
 
         return bind(F.filter(words, lambda word: ~word.isin(*anchors)), of_content)
 
@@ -114,6 +121,16 @@ def find_duplicates(fingerprints: DataFrame, threshold: float = 0.8) -> DataFram
         return store(links.groupBy("doc_id").agg(F.min("other_doc_id").alias("duplicate_of")))
 
 
+def _unanchored_starts(spots: Column, n_content: Column, long_run: Column) -> Column:
+    """The places of the first content word and of those in long runs, where the anchors cut the content at `spots`."""
+
+    def places(start: Column, end: Column) -> Column:
+        return F.when((end > start) & (end - start >= long_run), F.sequence(start, end - 1))
+
+    runs = F.zip_with(F.concat(F.lit([0]), spots), F.concat(spots, F.array(n_content)), places)
+    return F.concat(F.array_repeat(F.lit(0), F.least(n_content, F.lit(1))), F.flatten(F.array_compact(runs)))
+
+
 def _shared_prefixes(docs: DataFrame, firsts: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """The signatures of each distinct set that lie in its prefix and occur in another document.
 

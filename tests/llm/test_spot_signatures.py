@@ -1,4 +1,5 @@
 import re
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -16,7 +17,9 @@ def signatures_of(text, chain=3, distance=1):
             spots.append((word, len(content)))
         else:
             content.append(word)
+    runs = [range(*ends) for ends in pairwise([0, *(at for _, at in spots), len(content)])]
     spots += [("", place) for place in range(min(1, len(content)) if spots else len(content))]
+    spots += [("", place) for run in runs if len(run) >= 12 for place in run]
     return {(anchor, *content[at + distance - 1 : at + distance * chain : distance]) for anchor, at in spots}
 
 
@@ -35,6 +38,16 @@ def test_likeness_is_the_jaccard_similarity_of_anchored_chains(spark):
         assert (size, exact, pruned) == (len(own), jaccard(own, other), exact if exact >= 0.8 else 0.0)
 
 
+def test_a_stray_anchor_does_not_hide_the_words_around_it(spark):
+    # Made-up texts whose only common word is one "and".
+    words, others = ([f"{letter}{number}" for number in range(200)] for letter in "wx")
+    stray, unlike = [*words[:100], "and", *words[100:]], [*words[:3], *others, "and", *words[100:103]]
+    texts = spark.createDataFrame([tuple(map(" ".join, (stray, words, unlike)))], "a string, b string, c string")
+    signed = texts.select(*(spot_signatures(F.col(name)).alias(name) for name in "abc"))
+    [(size, near, far)] = tuples(signed, F.size("a"), likeness(signed.a, signed.b), likeness(signed.a, signed.c))
+    assert (size, near) == (201, 200 / 201) and far < 0.02
+
+
 def test_search_finds_exactly_the_documents_with_an_earlier_match(spark):
     texts = numbered(with_copies(seed=4))
     rows = [*texts.items(), *list(texts.items())[:20], (None, texts[0])]
