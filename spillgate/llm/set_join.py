@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillgate.functions.columns import hash_fraction
+from spillgate.llm.classes import merge_classes, relabel
 from spillgate.llm.scratch import Workspace
 from spillgate.operators.joins import salted_join
 
@@ -58,13 +59,9 @@ def earlier_matches(postings: DataFrame, sets: DataFrame, threshold: Fraction, w
     stops searching at its first verified match. A group of near copies of any size so costs a few
     pairs for each item, while an item without a match meets every posting of its keys.
     """
-    lists = work.store(postings.groupBy("key").count().where("count > 1"))
-    place = hash_fraction(*ITEM) * F.col("count") / FIRST_TURN_ROWS
-    turn = F.ceil(F.log(float(TURN_GROWTH), F.greatest(place, F.lit(1.0))))
-    entries = work.store(salted_join(postings, lists, ["key"], ITEM).withColumn("turn", turn).drop("count"))
-
+    entries, turns = _in_turns(postings, work)
     searching, found = entries.drop("turn"), []
-    for number in range((entries.agg(F.max("turn")).first()[0] or 0) + 1):
+    for number in range(turns):
         partners = _as_partners(entries.where(F.col("turn") == number))
         if found:
             searching = work.store(searching.join(found[-1], ITEM, "left_anti"))
@@ -76,6 +73,46 @@ def earlier_matches(postings: DataFrame, sets: DataFrame, threshold: Fraction, w
     return reduce(DataFrame.union, found)
 
 
+def links_and_classes(
+    postings: DataFrame, sets: DataFrame, known: DataFrame, threshold: Fraction, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Links from each `doc_id` to an earlier, similar `other_doc_id`, and the classes that all similar pairs form.
+
+    `known` has stored links to start from. Not every similar pair becomes a link, but every document with an
+    earlier match has one, and each pair that is left out lies within one class.
+
+    Partners take turns as in `earlier_matches`. After the first turn, the largest class under a key leads it.
+    A posting stops searching only once it has an earlier match and has joined that class. Of two postings
+    in different classes one therefore still searches, while a group of near copies does not meet itself.
+    """
+    entries, turns = _in_turns(postings, work)
+    turn, label = F.col("turn"), F.col("label")
+    meetings = salted_join(entries, _as_partners(entries.where(turn == 0)), ["key"], ITEM)
+    is_wanted = _other_is_earlier() | (turn > 0) & (F.col("doc_id") != F.col("other_doc_id"))
+    links = known.union(_links(meetings.where(is_wanted), sets, threshold, work))
+    classes, leads = merge_classes(None, links, work), None
+
+    for number in range(1, turns):
+        if leads is None:
+            long_lists = entries.join(entries.where(turn > 0).select("key").distinct(), "key", "left_semi")
+            sizes = relabel(long_lists.select("key", "doc_id"), "doc_id", classes).groupBy("key", "doc_id").count()
+            leads = work.store(sizes.groupBy("key").agg(F.max_by("doc_id", "count").alias("lead")))
+            searching = salted_join(entries, leads, ["key"], ITEM).select(*POSTING, "lead")
+        matched = links.select("doc_id", F.lit(True).alias("is_matched")).distinct()
+        labelled = relabel(relabel(searching.withColumn("label", F.col("doc_id")), "label", classes), "lead", classes)
+        labelled = labelled.drop("is_matched").join(matched, "doc_id", "left")
+        is_unmatched, is_outside = F.isnull("is_matched"), label != F.col("lead")
+        searching = work.store(labelled.where(is_unmatched | is_outside))
+
+        partners = _as_partners(entries.where(turn == number)).withColumn("other_label", F.col("other_doc_id"))
+        partners = work.store(relabel(partners, "other_label", classes))
+        meetings = salted_join(partners, searching, ["key"], OTHER_ITEM, lane_rows=PARTNERS_PER_TASK)
+        is_wanted = is_unmatched & _other_is_earlier() | is_outside & (label != F.col("other_label"))
+        found = _links(meetings.where(is_wanted), sets, threshold, work)
+        links, classes = links.union(found), merge_classes(classes, found, work)
+    return links, classes
+
+
 def screened_matches(suspects: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """The items that are similar to an earlier one, some more than once, from the stored result of `prefix_screen`.
 
@@ -95,6 +132,23 @@ def screened_matches(suspects: DataFrame, sets: DataFrame, threshold: Fraction,
     return reduce(DataFrame.union, (items.select(*ITEM) for items in found))
 
 
+def _in_turns(postings: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
+    """The postings that share their key, each with its `turn` as a partner, and the number of turns."""
+    lists = work.store(postings.groupBy("key").count().where("count > 1"))
+    place = hash_fraction(*ITEM) * F.col("count") / FIRST_TURN_ROWS
+    turn = F.ceil(F.log(float(TURN_GROWTH), F.greatest(place, F.lit(1.0))))
+    entries = work.store(salted_join(postings, lists, ["key"], ITEM).withColumn("turn", turn).drop("count"))
+    return entries, (entries.agg(F.max("turn")).first()[0] or 0) + 1
+
+
+def _links(meetings: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
+    """The similar pairs among these meetings, with the earlier document as `other_doc_id`."""
+    candidates = work.store(meetings.where(_passes_filters(threshold)).select(*ITEM, *OTHER_ITEM).distinct())
+    pairs = salted_join(candidates, _as_other(sets), OTHER_ITEM, ITEM).join(sets.hint("merge"), ITEM)
+    later, earlier = (pick("doc_id", "other_doc_id") for pick in (F.greatest, F.least))
+    return work.store(pairs.where(_is_similar(threshold)).select(later.alias("doc_id"), earlier.alias("other_doc_id")))
+
+
 def _match_at_venues(
     searching: DataFrame, screened: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace
 ) -> DataFrame:

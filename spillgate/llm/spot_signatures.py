@@ -101,6 +101,17 @@ def fingerprint_documents(docs: DataFrame, **options) -> DataFrame:
 def find_duplicates(fingerprints: DataFrame, threshold: float = 0.8) -> DataFrame:
     """List each `doc_id` that has a likeness of `threshold` or more to an earlier one, and one such as `duplicate_of`.
 
+    These are the rows of `duplicate_classes` that have a `duplicate_of`.
+    """
+    return duplicate_classes(fingerprints, threshold).where(F.isnotnull("duplicate_of"))
+
+
+def duplicate_classes(fingerprints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """List each `doc_id` that has a likeness of `threshold` or more to another, with `duplicate_of` and `class_id`.
+
+    `class_id` is the least id that a chain of such matches leads to. `duplicate_of` is one earlier match, not
+    always the first, or null if there is none.
+
     `fingerprints` is a stored table with the columns of `fingerprint_documents`. The search is exact.
     Documents meet only if they lie in neighbouring length partitions and share one of their rarest
     signatures, and only pairs that the bounds of `set_join` cannot rule out are intersected.
@@ -115,10 +126,13 @@ def find_duplicates(fingerprints: DataFrame, threshold: float = 0.8) -> DataFram
         prefixes = work.store(_shared_prefixes(docs, firsts, ratio, work))
         sets = work.store(_sets_of(docs, prefixes, work))
         postings = work.store(_postings(prefixes, sets, threshold))
-        near = set_join.earlier_matches(postings, sets.drop(*BITMAPS), ratio, work).select("doc_id", "other_doc_id")
         copies = salted_join(docs.drop("signatures"), firsts, ["fingerprint"], ["doc_id"]).where("first < doc_id")
-        links = near.union(copies.select("doc_id", "first"))
-        return store(links.groupBy("doc_id").agg(F.min("other_doc_id").alias("duplicate_of")))
+        known = work.store(copies.select("doc_id", F.col("first").alias("other_doc_id")))
+        links, classes = set_join.links_and_classes(postings, sets.drop(*BITMAPS), known, ratio, work)
+        matches = links.groupBy("doc_id").agg(F.min("other_doc_id").alias("duplicate_of"))
+        least = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+        named = salted_join(classes, least, ["label"], ["doc_id"])
+        return store(named.join(matches, "doc_id", "left").select("doc_id", "duplicate_of", "class_id"))
 
 
 def _unanchored_starts(spots: Column, n_content: Column, long_run: Column) -> Column:

@@ -1,11 +1,19 @@
+import random
 import re
 from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from spillgate.llm.scratch import store
-from spillgate.llm.spot_signatures import ANCHORS, find_duplicates, fingerprint_documents, likeness, spot_signatures
-from tests.llm.corpus import by_id, documents, numbered, plan_of, with_copies
+from spillgate.llm.spot_signatures import (
+    ANCHORS,
+    duplicate_classes,
+    find_duplicates,
+    fingerprint_documents,
+    likeness,
+    spot_signatures,
+)
+from tests.llm.corpus import by_id, documents, edited, numbered, plan_of, with_copies
 from tests.support import tuples
 
 
@@ -27,6 +35,14 @@ def jaccard(a, b):
     return len(a & b) / len(a | b) if a or b else 1.0
 
 
+def classes_of(sets):
+    classes = {}
+    for a in sorted(sets):
+        joined = {a} | {classes[b] for b in classes if jaccard(sets[a], sets[b]) >= 0.8}
+        classes = {b: min(joined) if label in joined else label for b, label in {**classes, a: a}.items()}
+    return classes
+
+
 def test_likeness_is_the_jaccard_similarity_of_anchored_chains(spark):
     texts = sorted(with_copies(seed=3), key=str)
     pairs = spark.createDataFrame(list(zip(range(len(texts)), texts, texts[1:])), "n long, a string, b string")
@@ -59,6 +75,25 @@ def test_search_finds_exactly_the_documents_with_an_earlier_match(spark):
     assert any(sets[doc_id] != sets[row.duplicate_of] for doc_id, row in found.items())
 
 
+def test_a_document_joins_the_classes_of_all_its_matches(spark):
+    def window(letter, start):
+        return " ".join(f"{letter}{number}" for number in range(start, start + 42))
+
+    # Made-up texts. The third matches the first two, which do not match each other. The others are a chain, and
+    # so many loose copies of one text that their posting lists take several turns.
+    rng = random.Random(5)
+    others = [window("b", 2 * step) for step in range(12)]
+    others += [edited(rng, window("c", rng.randrange(12)), rng.randrange(3)) for _ in range(900)]
+    texts = dict(enumerate([window("a", 0), window("a", 4), window("a", 2), *rng.sample(others, len(others))]))
+    found = by_id(duplicate_classes(store(fingerprint_documents(documents(spark, texts.items())))))
+    assert [tuple(found[doc_id]) for doc_id in range(3)] == [(0, None, 0), (1, None, 0), (2, 0, 0)]
+
+    sets = {doc_id: signatures_of(text) for doc_id, text in texts.items()}
+    assert {a: found[a].class_id if a in found else a for a in sets} == classes_of(sets)
+    for a, row in found.items():
+        assert row.duplicate_of in ([b for b in range(a) if jaccard(sets[a], sets[b]) >= 0.8] or [None])
+
+
 def test_fingerprints_ignore_case_and_punctuation_and_need_no_python(spark):
     texts = ["The red fox, of old!", "the RED fox of old", "The red cat of old", "red fox", "red cat", None, "?!"]
     fingerprints = fingerprint_documents(documents(spark, enumerate(texts)))
