@@ -24,6 +24,9 @@ SEGMENT_BITS = 10
 STRETCH_OFFSET_BITS = 18
 STRETCH_PARTITION_BITS = 4
 
+# A filter of positions has at most this many words, so it can always be broadcast.
+FILTER_WORDS = 2**20
+
 
 def laid_out_once(records: DataFrame, *layout: str) -> DataFrame:
     """Drop copies and group the rest by the columns of `layout`, in one shuffle.
@@ -37,6 +40,27 @@ def laid_out_once(records: DataFrame, *layout: str) -> DataFrame:
     return records.withColumn("_is_copy", same_partition & same_offset).where("not _is_copy").drop("_is_copy")
 
 
+def without_copies(records: DataFrame) -> DataFrame:
+    """Drop copies. The positions are counted first, so that records which come once can stay where they are."""
+    repeated = records.groupBy(*POSITION).count().where("count > 1")
+    suspects, single = split_at(records, repeated)
+    return single.unionByName(laid_out_once(suspects))
+
+
+def split_at(records: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that may be at one of the positions, and those that certainly are not. Neither is shuffled.
+
+    The positions' words are folded by hash into a filter of bounded size. The fuller that is, the more
+    other records are among the first.
+    """
+    slot = F.pmod(F.xxhash64("src_partition", F.shiftright("src_offset", WORD_BITS)), F.lit(FILTER_WORDS))
+    alike = positions.select(*[F.col(name).cast(records.schema[name].dataType) for name in POSITION])
+    words = alike.groupBy(slot.alias("_slot")).agg(marks_of(F.lit(True)).alias("_marks"))
+    looked_up = records.join(F.broadcast(words), slot == F.col("_slot"), "left")
+    marked = F.expr("getbit(coalesce(_marks, 0L), int(src_offset & 63)) <=> 1")
+    return looked_up.where(marked).drop(*words.columns), looked_up.where(~marked).drop(*words.columns)
+
+
 def mark(records: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row for each group of `by`, partition and `word`, with the `marks` of its records."""
     groups = dict.fromkeys([*by, "src_partition"])

@@ -3,16 +3,18 @@
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillgate.operators.joins import broadcast_if_small
-from spillgate.operators.positions import POSITION
+from spillgate.operators.positions import POSITION, split_at
 from spillgate.operators.steps import DEAD
 from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies
 from spillgate.sinks.topics import Step
 
+# `keep(name, compute)` gives the stored table of that name, and computes it only if there is none yet.
+Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 
 class Gate(Protocol):
     """A destination that answers each offer. Offers are outgoing rows with their `payload`, one for each position."""
@@ -25,29 +27,33 @@ class Gate(Protocol):
 
 
 def answered_by(
-    gate: Gate, outcomes: DataFrame, flow: Flow, policies: Policies, step: Step, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+    gate: Gate, outcomes: DataFrame, flow: Flow, policies: Policies, step: Step, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
     """Offer the sound records, and then the dead letters, those of the refused records among them.
 
-    Returns outgoing rows with `offered_to`, and with the `failure` at which their partition has to stop: a
-    letter's refusal, or an error that has no policy. Only the refusals are joined back to the records.
+    Returns outgoing rows with `offered_to`, and the positions with a `failure` at which their partition has to
+    stop: a letter's refusal, or an error that has no policy. The records are stored once, and only those that
+    may have been refused are shuffled to meet their refusal.
     """
+    sound, refused, has_route = F.isnull("error"), F.isnotnull("refusal"), F.isnotnull("route")
 
-    def offered(routed: DataFrame, chosen: Column) -> DataFrame:
-        refusals = store(gate.refusals(flow.encode(routed.where(chosen & F.isnotnull("route")), "payload"), step))
-        return routed.join(broadcast_if_small(refusals), list(POSITION), "left")
+    def offer(routed: DataFrame) -> DataFrame:
+        return gate.refusals(flow.encode(routed.where(has_route), "payload"), step)
 
-    sound, refused = F.isnull("error"), F.isnotnull("refusal")
-    first = offered(flow.route(outcomes, policies), sound).withColumns(
+    judged = keep("outcomes", lambda: flow.route(outcomes, policies).where(~sound | has_route))
+    refusals = keep("refusals", lambda: offer(judged.where(sound)))
+    suspects, others = split_at(judged, refusals)
+    # Refusals repeat a few texts, so their files are far smaller than a broadcast of them would be.
+    answered = suspects.join(refusals.hint("merge"), list(POSITION), "left").withColumns(
         {
             "first_topic": F.when(refused, F.col("route.topic")),
             "status": F.when(refused, DEAD).otherwise(F.col("status")),
             "error": F.coalesce("error", "refusal"),
         }
     )
-    second = offered(flow.route(first.drop("refusal"), policies), ~sound)
-    return flow.encode(
-        second.where(F.isnotnull("route") | ~sound),
-        F.array_compact(F.array("first_topic", "route.topic")).alias("offered_to"),
-        F.when(F.isnull("route"), F.col("error")).otherwise(F.col("refusal")).alias("failure"),
-    )
+    rerouted = keep("rerouted", lambda: flow.route(answered.drop("refusal"), policies))
+    routed = others.unionByName(rerouted, allowMissingColumns=True)
+    refused_letters = keep("refused-letters", lambda: offer(routed.where(~sound)))
+    unbound = routed.where(~has_route).select(*POSITION, F.col("error").alias("failure"))
+    offered_to = F.array_compact(F.array("first_topic", "route.topic")).alias("offered_to")
+    return flow.encode(routed, offered_to), unbound.union(refused_letters.select(*POSITION, "refusal"))

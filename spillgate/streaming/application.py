@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillgate.operators.joins import broadcast_if_small
-from spillgate.operators.positions import laid_out_once
+from spillgate.operators.positions import without_copies
 from spillgate.operators.steps import no_error
 from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies
@@ -15,7 +16,7 @@ from spillgate.plans.refusals import Gate, answered_by
 from spillgate.sinks.topics import Sink, Step
 from spillgate.sources.logs import Log, StoredLog, skip_finished
 from spillgate.streaming.progress import TAKE_UP, Progress
-from spillgate.streaming.runner import run_batches, storing
+from spillgate.streaming.runner import run_batches
 
 STOPS_IN_MESSAGE = 20
 
@@ -133,11 +134,7 @@ class Application:
         reaches = reaches.where(F.isnull("standing"))
 
         if self.gate:
-            offers = self._offer(_from_start(records, before), records.columns, step, judge)
-            plan = self.progress.plan(step, _advance(before, reaches.unionByName(_reaches(offers), True)))
-            rows = _covered(offers.drop("failure"), plan)
-            self.gate.settle(rows, step)
-            rows = rows.drop("offered_to")
+            rows = self._offer(records, before, reaches, step, judge)
         else:
             plan = self.progress.plan(step, _advance(before, reaches))
             rows = self.flow.outgoing(judge(_covered(records, plan)), self.policies)
@@ -145,14 +142,25 @@ class Application:
         self.progress.save(step)
 
     def _offer(
-        self, placed: DataFrame, columns: list[str], step: Step, judge: Callable[[DataFrame], DataFrame]
+        self,
+        records: DataFrame,
+        before: DataFrame,
+        reaches: DataFrame,
+        step: Step,
+        judge: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
+        """Plan the step by the gate's answers, and return the rows to write."""
+        keep = partial(self.progress.answers, step)
+        # Kept first, so that a repeat on a log that has grown passes no record which was not offered.
+        reached = keep("reaches", lambda: reaches)
+        placed = _from_start(records, before)
         pending = placed.where("failure is null and (next_offset is null or src_offset >= next_offset)")
-        outcomes = judge(laid_out_once(pending.select(*columns)))
-        with storing() as store:
-            return self.progress.answers(
-                step, lambda: answered_by(self.gate, store(outcomes), self.flow, self.policies, step, store)
-            )
+        outcomes = judge(without_copies(pending.select(*records.columns)))
+        offers, failures = answered_by(self.gate, outcomes, self.flow, self.policies, step, keep)
+        plan = self.progress.plan(step, _advance(before, reached.unionByName(_reaches(failures), True)))
+        rows = _covered(offers, plan)
+        self.gate.settle(rows, step)
+        return rows.drop("offered_to")
 
     def _write(self, rows: DataFrame, step: Step) -> None:
         separate = self.policies.separate_sinks()

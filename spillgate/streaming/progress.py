@@ -88,11 +88,11 @@ class Progress:
         behind = noted.join(self.stops(), "src_partition").where("last_offset >= src_offset")
         return sorted(row.file for row in behind.select("file").distinct().collect())
 
-    def answers(self, step: Step, ask: Callable[[], DataFrame]) -> DataFrame:
-        """What a destination answered in a step. It is kept until the step is saved, so that a repeat asks nothing."""
-        answers = self.folder / "answers"
+    def answers(self, step: Step, name: str, ask: Callable[[], DataFrame]) -> DataFrame:
+        """A table of a step's offers or answers. It is kept until the step is saved, so that a repeat asks nothing."""
+        answers = self.folder / f"answers/{name}"
         if not (answers / str(step)).is_published():
-            self._answers.append(publish(ask(), answers, str(step)))
+            self._answers.append(publish(ask(), answers, str(step), compression="zstd"))
         return (answers / str(step)).read()
 
     def unfinished(self) -> Step | None:

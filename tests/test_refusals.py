@@ -4,12 +4,16 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spillgate import ApplicationStopped, Client, jobs
 from spillgate.jobs.applications.wiring import build_application, run_on_log, written_by
+from spillgate.operators import positions
 from spillgate.plans.deliveries import DEFAULT_DLQ, OUTPUT_TOPIC
+from spillgate.sources.tables import BOOKING_RECORDS
 from tests.support import COLUMNS, START, booking, record, tuples, write_tables
 
 
@@ -80,3 +84,53 @@ def test_what_a_real_client_refuses_reaches_the_production_policy(folder, tmp_pa
     assert tuples(
         written_by(application), "out_topic", "error_type"
     ) == [("dlq", "access_denied"), (OUTPUT_TOPIC, None)]
+
+
+def test_only_a_refused_record_is_stored_twice_before_it_is_written(spark, tmp_path, monkeypatch):
+    copies, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        write(writer, path)
+        table = pq.read_table(path.removeprefix("file:"))
+        if {"msg_value", "out_value"} & set(table.column_names):
+            copies.extend(table["src_offset"].to_pylist())
+
+    log = [record(1, booking()), record(2, booking()), record(3, booking(2)), record(4, b"?")]
+    outage = restriction(1, OUTPUT_TOPIC, None, "sink_timeout", None, 2, 3)
+    data_dir = write_tables(tmp_path, booking_records=log, write_restrictions=[outage])
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    jobs.deliveries_refusal_policy_stream(spark, data_dir, applications=["app=publisher"])
+    assert sorted(copies) == [1, 1, 2, 2, 2, 4, 4]
+
+
+def test_a_filter_picks_few_records_and_loses_none_when_it_is_full(spark, monkeypatch):
+    log = spark.range(1000).selectExpr("int(id % 2) as src_partition", "id div 2 - 100 as src_offset")
+    copies = log.where("src_partition = 1 and src_offset % 90 = 0")
+    assert tuples(positions.split_at(log, copies)[0]) == tuples(copies)
+    monkeypatch.setattr(positions, "FILTER_WORDS", 1)
+    assert tuples(positions.without_copies(log.union(copies).union(copies))) == tuples(log)
+
+
+def test_a_batch_that_broke_off_between_its_offers_neither_repeats_nor_skips_one(spark, folder, tmp_path):
+    offered = []
+
+    class BreakingGate:
+        def refusals(self, offers, step):
+            offered.append(tuples(offers, "src_offset"))
+            if len(offered) == 2:
+                raise ConnectionError("made-up crash")
+            return offers.selectExpr("src_partition", "src_offset", "error as refusal").limit(0)
+
+        def settle(self, handled, step):
+            pass
+
+    def grown_by(*records):
+        return BOOKING_RECORDS.read(spark, write_tables(tmp_path, booking_records=records))
+
+    application = replace(build_application(folder, "app", "fixed", "dlq"), gate=BreakingGate())
+    with pytest.raises(ConnectionError):
+        application.catch_up(grown_by(record(1, booking()), record(2, b"?")))
+    for log in [grown_by(record(3, booking()))] * 2:
+        application.catch_up(log)
+    assert offered == [[(1,)], [(2,)], [(2,)], [(3,)], []]
+    assert tuples(written_by(application), "src_offset") == [(1,), (2,), (3,)]
