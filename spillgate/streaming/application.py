@@ -70,7 +70,8 @@ class Application:
 
         Applications can share the judging. With an `outline`, the records already have their outcomes in
         this flow, and the stops are found in the outline alone. It needs, for each partition and error,
-        the first and the last such record from the saved position on.
+        the first and the last such record from the saved position on. Each sink reads such records for
+        itself, so they should be a stored table.
         """
         judge = self.flow.outcomes if outline is None else lambda outcomes: outcomes
         if unfinished := self._unfinished(streamed=False):
@@ -134,11 +135,17 @@ class Application:
         reaches = reaches.where(F.isnull("standing"))
 
         if self.gate:
-            rows = self._offer(records, before, reaches, step, judge)
+            self._write(self._offer(records, before, reaches, step, judge), step)
         else:
             plan = self.progress.plan(step, _advance(before, reaches))
             rows = self.flow.outgoing(judge(_covered(records, plan)), self.policies)
-        self._write(rows, step)
+            if outline is None and self.policies.separate_sinks():
+                try:
+                    self._write(rows.persist(), step)
+                finally:
+                    rows.unpersist()
+            else:
+                self._write(rows, step)
         self.progress.save(step)
 
     def _offer(
@@ -163,19 +170,11 @@ class Application:
         return rows.drop("offered_to")
 
     def _write(self, rows: DataFrame, step: Step) -> None:
-        separate = self.policies.separate_sinks()
-        if not separate:
-            self.sink.write(rows, step)
-            return
-        rest = rows.persist()
-        try:
-            for sink, phases in separate.items():
-                published = F.col("error.phase").isin(phases).eqNullSafe(True)
-                sink.write(rest.where(published), step)
-                rest = rest.where(~published)
-            self.sink.write(rest, step)
-        finally:
-            rows.unpersist()
+        for sink, phases in self.policies.separate_sinks().items():
+            published = F.col("error.phase").isin(phases).eqNullSafe(True)
+            sink.write(rows.where(published), step)
+            rows = rows.where(~published)
+        self.sink.write(rows, step)
 
     def _unfinished(self, streamed: bool) -> Step | None:
         step = self.progress.unfinished()

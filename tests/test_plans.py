@@ -12,7 +12,7 @@ from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES
 from spillgate.session import session_settings
 from spillgate.sources.logs import skip_finished
 from spillgate.sources.tables import BOOKING_RECORDS
-from tests.support import tuples
+from tests.support import COLUMNS, booking, record, tuples, write_tables
 
 
 @pytest.fixture
@@ -24,6 +24,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def write_plans(plan_of, monkeypatch):
+    """The plans of all Parquet writes that the test makes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 def test_the_flow_parses_once_and_neither_shuffles_nor_calls_python(spark, small_data, plan_of):
     written = DELIVERIES.apply(BOOKING_RECORDS.read(spark, small_data), DELIVERY_RULES)
     plan = plan_of(written.where("error.type = 'null_field' and out_topic like 'null%'"))
@@ -110,3 +123,12 @@ def test_values_are_shuffled_once(spark, small_data, plan_of, monkeypatch, job):
         job(spark, small_data)
     shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
     assert sum(bool(re.search("(msg|out)_value", columns)) for columns in shuffled) == 1
+
+
+def test_configured_publishers_read_the_judged_log_without_a_cache(spark, tmp_path, write_plans):
+    settings = dict(zip(COLUMNS["app_settings"], ("app", "publisher", "fixed", "fixed", "dlq")))
+    log = [record(1, booking()), record(2, b"?"), record(3, booking(-1))]
+    data_dir = write_tables(tmp_path, booking_records=log, app_settings=[settings])
+    counts = tuples(jobs.deliveries_configured_apps(spark, data_dir), "status", "out_partition", "row_count")
+    assert counts == [("accepted", -1, 1), ("dead", -1, 1), ("dead", 0, 1)]
+    assert not any("InMemoryRelation" in plan for plan in write_plans)
