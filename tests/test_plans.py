@@ -132,3 +132,11 @@ def test_configured_publishers_read_the_judged_log_without_a_cache(spark, tmp_pa
     counts = tuples(jobs.deliveries_configured_apps(spark, data_dir), "status", "out_partition", "row_count")
     assert counts == [("accepted", -1, 1), ("dead", -1, 1), ("dead", 0, 1)]
     assert not any("InMemoryRelation" in plan for plan in write_plans)
+
+
+def test_a_streamed_batch_is_decoded_once_for_both_sinks_without_a_cache(spark, tmp_path, write_plans):
+    data_dir = write_tables(tmp_path, booking_records=[record(1, booking()), record(2, b"?")])
+    result = jobs.deliveries_publisher_stream(spark, data_dir)
+    assert tuples(result, "src_offset", "out_partition") == [(1, None), (2, 0)]
+    assert not any("InMemoryRelation" in plan for plan in write_plans)
+    assert sum("from_json(" in plan for plan in write_plans) == 1
