@@ -21,6 +21,7 @@ from spillgate.sinks.topics import KafkaTopics, TopicTables
 from spillgate.sources.logs import KafkaLog, StoredLog
 from spillgate.streaming.application import Application, ApplicationStopped
 from spillgate.streaming.progress import Progress
+from spillgate.streaming.runner import SharedTables
 
 __all__ = [
     "Application",
@@ -37,6 +38,7 @@ __all__ = [
     "RestrictedTopics",
     "Rule",
     "Rules",
+    "SharedTables",
     "StoredLog",
     "Topic",
     "TopicTables",

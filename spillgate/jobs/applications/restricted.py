deliveries_refusal_policy_stream: judge a common batch once

Symptom: Each of the four applications dropped copies from, decoded and stored the same batch, then read all of it again just to find its dead letters.
Evidence: On 1,222,839 records the job read 72,698,688 rows, with 16 scans of the log; the four decodes took half of the tasks' CPU time.
Fix: Applications that stream the same files from the same positions share one table of outcomes, stored by status so that letters are read apart. Each keeps its own stream, answers, quotas and progress.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2971 -> 1961 s, shuffle 2.25 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 16.50 -> 9.71 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 440 -> 176 MB; at 6 GB of input CPU 12716 -> 7461 s, shuffle 18.04 -> 14.25 GB, spill 5.33 -> 0.00 GB, read 102.15 -> 60.36 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 890 -> 638 MB; with hot keys, at 1 GB of input CPU 2836 -> 1930 s, shuffle 2.26 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 16.50 -> 9.71 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 440 -> 176 MB.

@@ -13,6 +13,7 @@ from spillgate.sinks.folders import output_folder
 from spillgate.sinks.restrictions import RestrictedTopics
 from spillgate.sources.tables import WRITE_RESTRICTIONS
 from spillgate.streaming.application import Application
+from spillgate.streaming.runner import SharedTables
 
 APPLICATIONS = ("dispatch-routed=rules", "dispatch-fixed=fixed", "dispatch-publisher=publisher", "dispatch-strict=stop")
 
@@ -32,13 +33,16 @@ def deliveries_refusal_policy_stream(
     published or stops its partition, like any production failure. A refused dead letter always stops, and
     the next run offers its record again. With `raise_on_stop`, as on the command line, a stop is raised once
     the other applications have finished. Returns what was written, and the stops.
+
+    Each application has its own stream. Those that get the same batch decode it and drop its copies only once.
     """
     folder = output_folder(spark, output)
     restrictions = WRITE_RESTRICTIONS.read(spark, data_dir)
+    shared = SharedTables(spark)
 
     def build(application_id: str, policy: str) -> Application:
         gate = RestrictedTopics(restrictions, application_id, wiring.home_of(folder, application_id) / "quotas")
-        return replace(wiring.build_application(folder, application_id, policy, dlq_topic), gate=gate)
+        return replace(wiring.build_application(folder, application_id, policy, dlq_topic), gate=gate, shared=shared)
 
     def run(application: Application) -> None:
         with wiring.logging_stops(raise_on_stop):

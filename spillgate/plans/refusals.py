@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillgate.operators.positions import POSITION, split_at
-from spillgate.operators.steps import DEAD
+from spillgate.operators.steps import DEAD, has_status, no_error
 from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies
 from spillgate.sinks.topics import Step
@@ -27,22 +27,23 @@ class Gate(Protocol):
 
 
 def answered_by(
-    gate: Gate, outcomes: DataFrame, flow: Flow, policies: Policies, step: Step, keep: Keep
+    gate: Gate, judged: DataFrame, flow: Flow, policies: Policies, step: Step, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
     """Offer the sound records, and then the dead letters, those of the refused records among them.
 
     Returns outgoing rows with `offered_to`, and the positions with a `failure` at which their partition has to
-    stop: a letter's refusal, or an error that has no policy. The records are stored once, and only those that
-    may have been refused are shuffled to meet their refusal.
+    stop: a letter's refusal, or an error that has no policy. `judged` are stored outcomes with their `route`, and
+    only those that may have been refused are shuffled to meet their refusal.
     """
-    sound, refused, has_route = F.isnull("error"), F.isnotnull("refusal"), F.isnotnull("route")
+    dead, refused, has_route = has_status(DEAD), F.isnotnull("refusal"), F.isnotnull("route")
 
     def offer(routed: DataFrame) -> DataFrame:
         return gate.refusals(flow.encode(routed.where(has_route), "payload"), step)
 
-    judged = keep("outcomes", lambda: flow.route(outcomes, policies).where(~sound | has_route))
-    refusals = keep("refusals", lambda: offer(judged.where(sound)))
-    suspects, others = split_at(judged, refusals)
+    # Without an error and a policy, sound records are read without the columns that only a letter needs.
+    sound = flow.route(judged.where(~dead).withColumn("error", no_error()), Policies())
+    refusals = keep("refusals", lambda: offer(sound))
+    suspects, others = split_at(sound, refusals)
     # Refusals repeat a few texts, so their files are far smaller than a broadcast of them would be.
     answered = suspects.join(refusals.hint("merge"), list(POSITION), "left").withColumns(
         {
@@ -51,9 +52,11 @@ def answered_by(
             "error": F.coalesce("error", "refusal"),
         }
     )
-    rerouted = keep("rerouted", lambda: flow.route(answered.drop("refusal"), policies))
-    routed = others.unionByName(rerouted, allowMissingColumns=True)
-    refused_letters = keep("refused-letters", lambda: offer(routed.where(~sound)))
-    unbound = routed.where(~has_route).select(*POSITION, F.col("error").alias("failure"))
+    rerouted = keep("answered", lambda: flow.route(answered.drop("refusal"), policies))
+    doubtful = judged.where(dead).unionByName(rerouted, allowMissingColumns=True)
+    letters = doubtful.where(dead)
+    refused_letters = keep("refused-letters", lambda: offer(letters))
+    unbound = letters.where(~has_route).select(*POSITION, F.col("error").alias("failure"))
+    routed = others.unionByName(doubtful, allowMissingColumns=True)
     offered_to = F.array_compact(F.array("first_topic", "route.topic")).alias("offered_to")
     return flow.encode(routed, offered_to), unbound.union(refused_letters.select(*POSITION, "refusal"))

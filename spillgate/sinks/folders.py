@@ -15,6 +15,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spillgate.session import session_settings
+
+# A task that writes to fewer folders than this keeps a file open in each, and need not sort its rows.
+# The open files share the memory that one file's row group would take.
+OPEN_FILES = 4
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
@@ -152,6 +159,16 @@ def write_scratch(rows: DataFrame, **options: str) -> OwnFolder:
     return folder
 
 
+def write_scratch_by(rows: DataFrame, column: str, **options: str) -> OwnFolder:
+    """`write_scratch` with a folder for each of a column's very few values, so that a filter skips the others."""
+    folder = shared_folder(rows.sparkSession).fresh("scratch")
+    writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES // OPEN_FILES).options(**options)
+    with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        writer.partitionBy(column).parquet(folder.path)
+    folder.remove_on_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from the shared folder."""
     return write_scratch(rows).read(rows.schema)

@@ -1,6 +1,7 @@
 """An application: a flow with failure policies, a sink and saved progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +17,7 @@ from spillgate.plans.refusals import Gate, answered_by
 from spillgate.sinks.topics import Sink, Step
 from spillgate.sources.logs import Log, StoredLog, skip_finished
 from spillgate.streaming.progress import TAKE_UP, Progress
-from spillgate.streaming.runner import run_batches, stored
+from spillgate.streaming.runner import SharedTables, run_batches, stored
 
 STOPS_IN_MESSAGE = 20
 
@@ -44,6 +45,8 @@ class Application:
 
     With a `gate`, everything is first offered to a destination that may refuse it. A refused record is a
     production failure, and a refused dead letter stops its partition. Each position is offered only once.
+    Such applications can be given the same `shared`, to judge only once the files that they stream at the same
+    time from the same positions. Their policies must then give a failure the same route each time they are asked.
     """
 
     application_id: str
@@ -52,6 +55,7 @@ class Application:
     sink: Sink
     progress: Progress
     gate: Gate | None = None
+    shared: SharedTables | None = None
 
     @property
     def may_stop(self) -> bool:
@@ -135,7 +139,7 @@ class Application:
         reaches = reaches.where(F.isnull("standing"))
 
         if self.gate:
-            self._write(self._offer(records, before, reaches, step, judge), step)
+            self._offer(records, before, reaches, step, judge)
         else:
             plan = self.progress.plan(step, _advance(before, reaches))
             rows = self.flow.outgoing(judge(_covered(records, plan)), self.policies)
@@ -154,19 +158,33 @@ class Application:
         reaches: DataFrame,
         step: Step,
         judge: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Plan the step by the gate's answers, and return the rows to write."""
+    ) -> None:
+        """Plan the step by the gate's answers, and write the rows that the plan covers."""
         keep = partial(self.progress.answers, step)
         # Kept first, so that a repeat on a log that has grown passes no record which was not offered.
         reached = keep("reaches", lambda: reaches)
         placed = _from_start(records, before)
         pending = placed.where("failure is null and (next_offset is null or src_offset >= next_offset)")
         outcomes = judge(without_copies(pending.select(*records.columns)))
-        offers, failures = answered_by(self.gate, outcomes, self.flow, self.policies, step, keep)
-        plan = self.progress.plan(step, _advance(before, reached.unionByName(_reaches(failures), True)))
-        rows = _covered(offers, plan)
-        self.gate.settle(rows, step)
-        return rows.drop("offered_to")
+        with self._judged(outcomes, before, reached, step) as judged:
+            offers, failures = answered_by(self.gate, judged, self.flow, self.policies, step, keep)
+            plan = self.progress.plan(step, _advance(before, reached.unionByName(_reaches(failures), True)))
+            rows = _covered(offers, plan)
+            self.gate.settle(rows, step)
+            self._write(rows.drop("offered_to"), step)
+
+    @contextmanager
+    def _judged(self, outcomes: DataFrame, before: DataFrame, reached: DataFrame, step: Step) -> Iterator[DataFrame]:
+        """The outcomes as a stored table with their `route`, without the sound records that go nowhere."""
+        routed = self.flow.route(outcomes, self.policies).where("error is not null or route is not null")
+        if self.shared is None or "file" not in reached.columns:
+            yield self.progress.answers(step, "outcomes", lambda: routed)
+            return
+        # A stream repeats a batch with the same files, so these outcomes need not outlive a crash.
+        files = frozenset(reached.select("file").distinct().collect())
+        batch = self.flow, files, frozenset(before.collect()), step.batch == TAKE_UP
+        with self.shared.stored(batch, routed.drop("route"), by="status", compression="zstd") as judged:
+            yield self.flow.route(judged, self.policies)
 
     def _write(self, rows: DataFrame, step: Step) -> None:
         for sink, phases in self.policies.separate_sinks().items():

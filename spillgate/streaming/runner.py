@@ -1,11 +1,13 @@
 """Runs a stream through a function that handles one batch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spillgate.sinks.folders import Folder, write_scratch
+from spillgate.sinks.folders import Folder, OwnFolder, write_scratch, write_scratch_by
 
 POLL_SECONDS = 2
 
@@ -73,3 +75,37 @@ def storing() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """`stored` for any number of tables, which all go at the end of the block."""
     with ExitStack() as tables:
         yield lambda rows: tables.enter_context(stored(rows))
+
+
+@dataclass
+class _SharedTable:
+    folder: OwnFolder | None = None
+    users: int = 0
+    writing: Lock = field(default_factory=Lock)
+
+
+class SharedTables:
+    """Tables of `write_scratch_by` for streams that run side by side and may need the same rows."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._tables: dict[Hashable, _SharedTable] = {}
+        self._lock = Lock()
+
+    @contextmanager
+    def stored(self, key: Hashable, rows: DataFrame, by: str, **options: str) -> Iterator[DataFrame]:
+        """The first to ask for a key writes its rows, or the next if that fails. The last to leave removes them."""
+        with self._lock:
+            table = self._tables.setdefault(key, _SharedTable())
+            table.users += 1
+        try:
+            with table.writing:
+                table.folder = table.folder or write_scratch_by(rows, by, **options)
+            yield Folder(self.spark, table.folder.path).read(rows.schema)
+        finally:
+            with self._lock:
+                table.users -= 1
+                if table.users == 0:
+                    del self._tables[key]
+                    if table.folder:
+                        table.folder.remove()

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,11 @@ from spillgate import ApplicationStopped, Client, jobs
 from spillgate.jobs.applications.wiring import build_application, run_on_log, written_by
 from spillgate.operators import positions
 from spillgate.plans.deliveries import DEFAULT_DLQ, OUTPUT_TOPIC
+from spillgate.sinks.folders import Folder
+from spillgate.sinks.restrictions import RestrictedTopics
 from spillgate.sources.tables import BOOKING_RECORDS
-from tests.support import COLUMNS, START, booking, record, tuples, write_tables
+from spillgate.streaming.runner import SharedTables
+from tests.support import COLUMNS, START, assert_matches_sql, booking, record, tuples, write_tables
 
 
 def restriction(number, topic, application, reason, max_records, start, end):
@@ -134,3 +138,64 @@ def test_a_batch_that_broke_off_between_its_offers_neither_repeats_nor_skips_one
         application.catch_up(log)
     assert offered == [[(1,)], [(2,)], [(2,)], [(3,)], []]
     assert tuples(written_by(application), "src_offset") == [(1,), (2,), (3,)]
+
+
+def test_applications_decode_a_common_batch_once_and_read_letters_apart(spark, tmp_path, monkeypatch):
+    plans, write, settle, all_there = [], DataFrameWriter.parquet, RestrictedTopics.settle, Barrier(4, timeout=300)
+
+    def explain_and_write(writer, path):
+        plans.append((path, writer._df._jdf.queryExecution().optimizedPlan().toString(), writer._df.inputFiles()))
+        write(writer, path)
+
+    def settle_together(gate, handled, step):
+        all_there.wait()
+        settle(gate, handled, step)
+
+    data_dir = write_tables(tmp_path, booking_records=[record(1, booking()), record(2, b"?")], write_restrictions=[])
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(RestrictedTopics, "settle", settle_together)
+    assert jobs.deliveries_refusal_policy_stream(spark, data_dir).count() == 8
+    assert sum("from_json(" in plan for _, plan, _ in plans) == 1
+    [(plan, files)] = [(plan, files) for path, plan, files in plans if "/published/" in path]
+    assert any("/status=dead/" in file for file in files) and "NOT (status" not in plan
+
+
+@pytest.mark.parametrize("values", [[booking(), None, b"", booking(None), booking(), booking(2)], [booking(2)]])
+def test_a_common_batch_keeps_null_empty_and_repeated_records(spark, tmp_path, values):
+    log = [
+        record(offset, value, partition=partition, key=key)
+        for partition, key in enumerate([None, ""])
+        for offset, value in enumerate(values)
+    ]
+    restrictions = [
+        restriction(1, OUTPUT_TOPIC, None, "quota_exceeded", 1, 0, None),
+        restriction(2, DEFAULT_DLQ, "dispatch-fixed", "quota_exceeded", 2, 0, None),
+    ]
+    data_dir = write_tables(tmp_path, booking_records=log * 2, write_restrictions=restrictions)
+    result = jobs.deliveries_refusal_policy_stream(spark, data_dir)
+    assert_matches_sql(result, "deliveries_refusal_policy_stream", data_dir)
+
+
+def test_applications_share_no_batch_when_their_files_or_positions_differ(spark, folder, tmp_path):
+    def run(offsets, *applications):
+        data_dir = write_tables(tmp_path, booking_records=[record(offset, booking()) for offset in offsets])
+        return jobs.deliveries_refusal_policy_stream(spark, data_dir, folder.path, applications)
+
+    outages = [restriction(n, OUTPUT_TOPIC, name, "sink_timeout", None, n, n + 1) for n, name in [(2, "a"), (3, "b")]]
+    write_tables(tmp_path, write_restrictions=outages)
+    run([1, 2, 3], "a=stop", "b=stop")
+    result = run([4], "a=fixed", "b=fixed", "c=fixed")
+    assert tuples(result, "application_id", "src_offset") == [(name, n) for name in "abc" for n in (1, 2, 3, 4)]
+    assert tuples(result.where("outcome != 'written'"), "application_id", "src_offset") == [("a", 2), ("b", 3)]
+
+
+def test_a_shared_table_survives_a_failed_write_and_goes_with_its_last_user(spark):
+    shared = SharedTables(spark)
+    broken = spark.range(1).where(F.raise_error("made-up crash").isNull())
+    with pytest.raises(Exception, match="made-up crash"), shared.stored("key", broken):
+        pass
+    with shared.stored("key", spark.range(2)) as first:
+        with shared.stored("key", spark.range(2)) as second:
+            assert sorted(second.inputFiles()) == sorted(first.inputFiles())
+        assert tuples(first) == [(0,), (1,)]
+    assert not any(Folder(spark, file).exists() for file in first.inputFiles())
