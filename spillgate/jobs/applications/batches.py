@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillgate.functions.times import instant, utc_date
-from spillgate.jobs.applications.wiring import RULES, build_application, logging_stops, of_all, side_by_side, written_by
+from spillgate.jobs.applications.wiring import (
+    RULES,
+    build_application,
+    logging_stops,
+    of_all,
+    side_by_side,
+    topics_unsorted,
+    written_by,
+)
 from spillgate.jobs.offsets.commits import latest_commits
 from spillgate.operators.joins import broadcast_if_small, lookup_table
 from spillgate.operators.outgoing import legible
@@ -14,7 +22,7 @@ from spillgate.operators.positions import POSITION, count_once, laid_out_once
 from spillgate.operators.routing import UNPINNED
 from spillgate.operators.steps import ACCEPTED, DEAD, FILTERED, has_status
 from spillgate.plans.deliveries import DELIVERIES, routed_bookings
-from spillgate.sinks.folders import materialize, no_rows, output_folder
+from spillgate.sinks.folders import materialize, no_rows, output_folder, write_scratch_by
 from spillgate.sinks.tables import VersionedTable
 from spillgate.sources.tables import APP_SETTINGS, BOOKING_RECORDS, OFFSET_COMMITS
 from spillgate.streaming.application import Application
@@ -45,7 +53,8 @@ def deliveries_configured_apps(
     """Run every application of the settings over the log, and count where each one's records end.
 
     The log is decoded and judged once for all, and one summary of it gives every application's stops. Each
-    has its own output and progress, so one that stops or fails does not hold up the others.
+    has its own output and progress, so one that stops or fails does not hold up the others. The outcomes are
+    stored by status, so no sink reads the filtered records, and a publisher reads only the dead ones.
     """
     folder = output_folder(spark, output)
     applications = []
@@ -55,15 +64,17 @@ def deliveries_configured_apps(
     if not applications:
         return no_rows(spark, _COUNTS_SCHEMA)
     judged = DELIVERIES.outcomes(BOOKING_RECORDS.read(spark, data_dir))
-    outcomes = materialize(judged.withColumn("msg_value", F.when(has_status(DEAD), F.col("msg_value"))))
+    trimmed = judged.withColumn("msg_value", F.when(has_status(DEAD), F.col("msg_value")))
+    outcomes = write_scratch_by(trimmed, "status").read(trimmed.schema)
     ends = F.explode(F.array("first_offset", "last_offset")).alias("src_offset")
     outline = materialize(_segments(outcomes, _positions(applications)).select("src_partition", ends, "error"))
 
     def catch_up(application: Application) -> None:
         with logging_stops():
-            application.catch_up(outcomes, outline)
+            application.catch_up(outcomes.where(~has_status(FILTERED)), outline)
 
-    side_by_side(applications, catch_up, at_once)
+    with topics_unsorted(spark):
+        side_by_side(applications, catch_up, at_once)
     return _count_endings(applications, outcomes)
 
 
@@ -120,27 +131,36 @@ def _every_record(records: DataFrame) -> DataFrame:
 
 
 def _positions(applications: list[Application]) -> DataFrame:
-    return of_all(applications, lambda each: each.progress.positions().select("src_partition", "next_offset"))
+    return of_all(applications, lambda each: each.progress.positions().drop("failure"))
 
 
 def _segments(outcomes: DataFrame, positions: DataFrame) -> DataFrame:
     """The rows and offsets of each outcome, apart for each stretch between two applications' positions."""
-    cuts = lookup_table(positions.groupBy("src_partition").agg(F.collect_set("next_offset").alias("cuts")))
+    offsets = positions.withColumn("cut", F.explode(F.array("start_offset", "next_offset")))
+    cuts = lookup_table(offsets.groupBy("src_partition").agg(F.collect_set("cut").alias("cuts")))
     segment = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("src_offset"))).alias("segment")
     return (
         outcomes.join(cuts, "src_partition", "left")
         .groupBy("src_partition", segment, "status", "error")
         .agg(
             F.count("*").alias("rows"),
+            F.count("src_offset").alias("rows_with_offset"),
             F.min("src_offset").alias("first_offset"),
             F.max("src_offset").alias("last_offset"),
         )
     )
 
 
+def _letters_and_earlier_bookings(application: Application) -> DataFrame:
+    """What is written, but for the last run's bookings. As two filters, this skips their files; as one it would not."""
+    written, is_letter, run = written_by(application), F.isnotnull("error_type"), application.progress.last_run()
+    letters = written.where(is_letter)
+    return letters.union(written.where(~is_letter & (F.col("run") < run))) if run > 1 else letters
+
+
 def _count_endings(applications: list[Application], outcomes: DataFrame) -> DataFrame:
-    """Accepted and dead rows are counted in the outputs, the others in the log's segments."""
-    written = of_all(applications, written_by).select(
+    """Letters and the bookings of earlier runs are counted in the outputs, all other rows in the log's segments."""
+    written = of_all(applications, _letters_and_earlier_bookings).select(
         "application_id",
         F.when(F.isnull("error_type"), ACCEPTED).otherwise(DEAD).alias("status"),
         "out_topic",
@@ -148,11 +168,19 @@ def _count_endings(applications: list[Application], outcomes: DataFrame) -> Data
     )
     positions = _positions(applications)
     unprocessed = F.col("first_offset") >= F.col("next_offset")
-    unwritten = (
+    in_last_run = ~unprocessed & (F.isnull("start_offset") | (F.col("first_offset") >= F.col("start_offset")))
+    published = has_status(ACCEPTED) & in_last_run
+    others = (
         _segments(outcomes, positions)
         .join(positions, "src_partition")
-        .where(unprocessed | has_status(FILTERED))
-        .select("application_id", F.when(unprocessed, "unprocessed").otherwise(FILTERED).alias("status"), "rows")
+        .where(unprocessed | published | has_status(FILTERED))
+        .select(
+            "application_id",
+            F.when(unprocessed, "unprocessed").otherwise(F.col("status")).alias("status"),
+            F.when(published, DELIVERIES.output_topic).alias("out_topic"),
+            F.when(published, UNPINNED).alias("out_partition"),
+            F.when(published, F.col("rows_with_offset")).otherwise(F.col("rows")).alias("rows"),
+        )
     )
-    endings = written.withColumn("rows", F.lit(1)).unionByName(unwritten, allowMissingColumns=True)
+    endings = written.withColumn("rows", F.lit(1)).unionByName(others, allowMissingColumns=True)
     return endings.groupBy(*written.columns).agg(F.sum("rows").alias("row_count"))

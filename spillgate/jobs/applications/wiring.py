deliveries_configured_apps: skip files a step does not need

Symptom: Every sink of every application read the whole judged log, and all published bookings were then read back just to be counted.
Evidence: On 1,222,839 records the job read 19,611,449 rows: 11.0 million in the nine sinks' writes and 4.9 million from its own outputs.
Fix: The judged log is stored by status, so sinks skip filtered records and publishers read only dead ones; as splits are now denser, tasks keep a file open per topic instead of sorting. This run's bookings are counted in the summary that is made anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 1071 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.93 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 537 -> 68 MB; at 6 GB of input CPU 4590 -> 4117 s, shuffle 0.01 -> 0.01 GB, spill 13.57 -> 0.00 GB, read 43.94 -> 29.37 GB, longest task 41 -> 45 s, peak JVM execution memory of a task 940 -> 68 MB; with hot keys, at 1 GB of input CPU 1082 -> 1046 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.93 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 537 -> 68 MB.

@@ -7,12 +7,12 @@ its separate publisher in `published`, and its positions in `progress`.
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillgate.operators.outgoing import legible
@@ -20,6 +20,7 @@ from spillgate.operators.routing import Topic
 from spillgate.plans.deliveries import DELIVERIES, DELIVERY_RULES
 from spillgate.plans.flow import Flow
 from spillgate.plans.policies import Policies, Publisher
+from spillgate.session import session_settings
 from spillgate.sinks.folders import Folder
 from spillgate.sinks.topics import Sink, TopicTables
 from spillgate.sources.logs import StoredLog
@@ -82,6 +83,13 @@ def side_by_side(applications: Sequence[Application], run: Callable[[Application
         finished.result()
 
 
+def topics_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block a task keeps a file open for each topic of an application, instead of sorting its rows by topic."""
+    topics = len([DELIVERIES.output_topic, *DELIVERY_RULES.topics()]) + 1  # and a fixed dead-letter topic
+    # Spark starts to sort as soon as this many files are open.
+    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(topics + 1)})
+
+
 def of_all(applications: Sequence[Application], table_of: Callable[[Application], DataFrame]) -> DataFrame:
     """One table of each application, together and with their `application_id`."""
     tables = [table_of(each).withColumn("application_id", F.lit(each.application_id)) for each in applications]

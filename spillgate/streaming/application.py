@@ -188,9 +188,9 @@ class Application:
 
     def _write(self, rows: DataFrame, step: Step) -> None:
         for sink, phases in self.policies.separate_sinks().items():
-            published = F.col("error.phase").isin(phases).eqNullSafe(True)
+            published = F.col("error.phase").isin(phases)
             sink.write(rows.where(published), step)
-            rows = rows.where(~published)
+            rows = rows.where(~published.eqNullSafe(True))
         self.sink.write(rows, step)
 
     def _unfinished(self, streamed: bool) -> Step | None:

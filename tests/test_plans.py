@@ -140,3 +140,14 @@ def test_a_streamed_batch_is_decoded_once_for_both_sinks_without_a_cache(spark,
     assert tuples(result, "src_offset", "out_partition") == [(1, None), (2, 0)]
     assert not any("InMemoryRelation" in plan for plan in write_plans)
     assert sum("from_json(" in plan for plan in write_plans) == 1
+
+
+def test_configured_applications_skip_the_files_that_they_do_not_need(spark, tmp_path, write_plans, plan_of):
+    settings = dict(zip(COLUMNS["app_settings"], ("app", "publisher", "fixed", "fixed", "dlq")))
+    log = [record(1, booking()), record(2, b"?"), record(3, booking(2))]
+    data_dir = write_tables(tmp_path, booking_records=log, app_settings=[settings])
+    counts = jobs.deliveries_configured_apps(spark, data_dir)
+    to_publisher, to_topics = [plan for plan in write_plans if "out_value" in plan]
+    assert re.search(r"PushedFilters: .*EqualTo\(error.phase,deserialization\)", to_publisher)
+    assert re.search(r"PartitionFilters: .*NOT \(status#\d+ = filtered\)", to_topics)
+    assert plan_of(counts).count("PushedFilters: [IsNotNull(error.type)]") == 2
