@@ -4,6 +4,8 @@ It relies on each partition arriving in offset order from batch to batch. Within
 will do, and a partition is spread over many tasks.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ def stream_drop_resends(
     def handle(records: DataFrame, batch: int) -> None:
         digests = records.select(*POSITION, "ts", _message_digest().alias("digest"))
         lowest = digests.groupBy("digest", "src_partition", "ts").agg(F.min("src_offset").alias("src_offset"))
-        with stored(lowest) as firsts:
+        # With an empty index, as for a first backlog, the lookup drops out of the plan and these are used only once.
+        with stored(lowest) if messages.days() else nullcontext(lowest) as firsts:
             known = matching(messages.read(messages.days_shared_with(firsts), before=batch), firsts, ["digest"])
             new = firsts.join(known, "digest", "left_anti").select(*POSITION, "digest")
             kept = records.join(new, list(POSITION)).dropDuplicates(POSITION)

@@ -182,3 +182,12 @@ def test_a_manifest_is_published_once_as_soon_as_its_stops_are_booked(spark, fol
     ]
     awaited = KeyedTable(folder / "awaited", "src_offset bigint, delivery_id string", ["src_offset", "delivery_id"])
     assert tuples(awaited.read()) == [(3, None), (3, "")]
+
+
+def test_resends_of_null_and_empty_messages_go_in_the_first_batch_and_after_a_restart(spark, folder, tmp_path):
+    messages = [(key, value) for key in (None, "") for value in (None, b"", booking())]
+    for first in (0, 100):
+        log = [record(first + n, value, key=key, minute=0) for n, (key, value) in enumerate(messages * 2)]
+        kept = jobs.stream_drop_resends(spark, write_tables(tmp_path, booking_records=log * 2), folder.path)
+        assert tuples(kept, "src_offset", "msg_key") == [(n, key) for n, (key, _) in enumerate(messages)]
+    assert TopicTables(folder / "topics").read().count() == len(messages)

@@ -151,3 +151,17 @@ def test_configured_applications_skip_the_files_that_they_do_not_need(spark, tmp
     assert re.search(r"PushedFilters: .*EqualTo\(error.phase,deserialization\)", to_publisher)
     assert re.search(r"PartitionFilters: .*NOT \(status#\d+ = filtered\)", to_topics)
     assert plan_of(counts).count("PushedFilters: [IsNotNull(error.type)]") == 2
+
+
+def test_digests_are_stored_only_when_earlier_messages_are_looked_up(spark, folder, tmp_path, write_plans):
+    def hashing_plan(offset):
+        write_plans.clear()
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            data_dir = write_tables(tmp_path, booking_records=[record(offset, booking())])
+            jobs.stream_drop_resends(spark, data_dir, folder.path)
+        [plan] = [plan for plan in write_plans if "sha2(" in plan]
+        return plan
+
+    backlog, later = hashing_plan(1), hashing_plan(2)
+    assert "out_value" in backlog and "Broadcast" not in backlog
+    assert "out_value" not in later
