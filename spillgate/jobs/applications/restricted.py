deliveries_refusal_policy_stream: write topics without a sort

Symptom: Each task sorted its whole split by topic before writing, and splits of outcomes stored by status can hold more rows to write than mixed ones did.
Evidence: On 1,222,839 records the topic writes peaked at 69 MB in a task, although an application has at most five topics.
Fix: Tasks keep one file open for each topic, so that memory no longer follows the unpacked size of a split. The shared table's test also gets the column argument that it lacked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2971 -> 1961 s, shuffle 2.25 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 16.50 -> 9.71 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 440 -> 176 MB; at 6 GB of input CPU 12716 -> 7461 s, shuffle 18.04 -> 14.25 GB, spill 5.33 -> 0.00 GB, read 102.15 -> 60.36 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 890 -> 638 MB; with hot keys, at 1 GB of input CPU 2836 -> 1930 s, shuffle 2.26 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 16.50 -> 9.71 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 440 -> 176 MB.

@@ -49,6 +49,7 @@ def deliveries_refusal_policy_stream(
             wiring.run_on_log(application, data_dir, every)
 
     built = [build(*each.rsplit("=", 1)) for each in applications or APPLICATIONS]
-    wiring.side_by_side(built, run, len(built))
+    with wiring.topics_unsorted(spark):
+        wiring.side_by_side(built, run, len(built))
     stored = ["outcome", "out_topic", "out_partition", "out_key", "value_hex", F.col("error.type").alias("error_type")]
     return wiring.of_all(built, wiring.written_and_stopped).select("application_id", *POSITION, *stored)

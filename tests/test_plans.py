@@ -165,3 +165,24 @@ def test_digests_are_stored_only_when_earlier_messages_are_looked_up(spark, fold
     backlog, later = hashing_plan(1), hashing_plan(2)
     assert "out_value" in backlog and "Broadcast" not in backlog
     assert "out_value" not in later
+
+
+@pytest.mark.parametrize(
+    "job, arguments",
+    [(jobs.deliveries_configured_apps, {}), (jobs.deliveries_refusal_policy_stream, {"applications": ["app=rules"]})],
+)
+def test_outcomes_stored_by_status_reach_their_topics_without_a_sort(spark, tmp_path, monkeypatch, job, arguments):
+    open_files, write, setting = [], DataFrameWriter.parquet, "spark.sql.maxConcurrentOutputFileWriters"
+
+    def note_and_write(writer, path):
+        if "/topics/" in path:
+            open_files.append(int(writer._df.sparkSession.conf.get(setting)))
+        write(writer, path)
+
+    settings = dict(zip(COLUMNS["app_settings"], ("app", "rules", "rules", "rules", None)))
+    data_dir = write_tables(tmp_path, booking_records=[record(1, b"?")], app_settings=[settings], write_restrictions=[])
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with session_settings(spark, {setting: "0"}):
+        job(spark, data_dir, **arguments)
+        assert spark.conf.get(setting) == "0"
+    assert min(open_files) > len([DELIVERIES.output_topic, *DELIVERY_RULES.topics()])

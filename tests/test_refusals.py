@@ -190,12 +190,12 @@ def test_applications_share_no_batch_when_their_files_or_positions_differ(spark,
 
 
 def test_a_shared_table_survives_a_failed_write_and_goes_with_its_last_user(spark):
-    shared = SharedTables(spark)
-    broken = spark.range(1).where(F.raise_error("made-up crash").isNull())
-    with pytest.raises(Exception, match="made-up crash"), shared.stored("key", broken):
+    shared, rows = SharedTables(spark), spark.range(2).selectExpr("id", "id % 2 as kind")
+    broken = rows.where(F.raise_error("made-up crash").isNull())
+    with pytest.raises(Exception, match="made-up crash"), shared.stored("key", broken, "kind"):
         pass
-    with shared.stored("key", spark.range(2)) as first:
-        with shared.stored("key", spark.range(2)) as second:
+    with shared.stored("key", rows, "kind") as first:
+        with shared.stored("key", rows, "kind") as second:
             assert sorted(second.inputFiles()) == sorted(first.inputFiles())
-        assert tuples(first) == [(0,), (1,)]
+        assert tuples(first) == [(0, 0), (1, 1)]
     assert not any(Folder(spark, file).exists() for file in first.inputFiles())
